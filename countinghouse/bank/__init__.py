@@ -3,3 +3,8 @@
 Each row of ``ledger`` is one transaction; entries have no id, so equal rows all count. Each row
 of ``allocations`` puts a customer on a node for a period. Node ids start again in every region.
 """
+
+from countinghouse.sources.schemas import CUSTOMER_NODES, CUSTOMER_TRANSACTIONS
+
+BUSINESS = "bank"
+INPUTS = (CUSTOMER_TRANSACTIONS, CUSTOMER_NODES)

@@ -1,17 +1,19 @@
 """Balances and money flows. Undated transactions are left out, and accounts start from 0.
 
-The ledger is summed per day or month before a customer's rows are brought together, so the
-busiest account is no more work than one that is used daily.
+A busy account is summed per day or month before its rows are brought together, so it is no more
+work than one that is used daily.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countinghouse.bank.nodes import NODE, complete_periods
+from countinghouse.bank.nodes import NODE, node_calendar
 from countinghouse.bank.transactions import DEPOSIT, dated, is_type
 from countinghouse.functions.dates import month_name, month_start
+from countinghouse.functions.numbers import percent
 from countinghouse.operators.histories import carry_through_months
-from countinghouse.operators.intervals import join_period_in_force
+from countinghouse.operators.intervals import join_in_force
+from countinghouse.operators.skew import shrink_hot_keys
 
 
 def signed_amount() -> Column:
@@ -20,6 +22,26 @@ def signed_amount() -> Column:
     return F.when(is_type(DEPOSIT), amount).otherwise(-amount)
 
 
+def postings(ledger: DataFrame) -> DataFrame:
+    """Dated transactions as ``txn_count`` and ``net_amount``, one row a day for busy accounts."""
+    entries = dated(ledger).select(
+        "customer_id", "txn_date", F.lit(1).alias("txn_count"), signed_amount().alias("net_amount")
+    )
+
+    def daily(busy: DataFrame) -> DataFrame:
+        return busy.groupBy("customer_id", "txn_date").agg(
+            F.count("*").alias("txn_count"), F.sum("net_amount").alias("net_amount")
+        )
+
+    return shrink_hot_keys(entries, ["customer_id"], daily)
+
+
+def running_balances(ledger: DataFrame) -> DataFrame:
+    """The :func:`postings`, each with the customer's ``balance`` at the end of its day."""
+    through_the_day = Window.partitionBy("customer_id").orderBy("txn_date")
+    return postings(ledger).withColumn("balance", F.sum("net_amount").over(through_the_day))
+
+
 def closing_balance(ledger: DataFrame) -> DataFrame:
     """Each customer's net change and closing balance for every month with a transaction.
 
@@ -48,25 +70,23 @@ def month_end_balances(ledger: DataFrame) -> DataFrame:
     The lowest balance is taken at the end of each day. Unless there is a transaction on the 1st,
     the opening balance is therefore one of the candidates.
     """
-    balance = F.sum("net_amount").over(Window.partitionBy("customer_id").orderBy("txn_date"))
-    opening = F.min_by(F.col("balance") - F.col("net_amount"), "txn_date")
+    closing = F.max_by("balance", "txn_date")
+    opening = closing - F.sum("net_amount")
     opens_quietly = F.dayofmonth(F.min("txn_date")) > 1
     active_months = (
-        _daily_totals(ledger)
-        .withColumn("balance", balance)
+        running_balances(ledger)
         .groupBy("customer_id", month_start("txn_date").alias("month"))
         .agg(
             opening.alias("opening_balance"),
-            F.max_by("balance", "txn_date").alias("closing_balance"),
+            closing.alias("closing_balance"),
             F.least(F.min("balance"), F.when(opens_quietly, opening)).alias("lowest_balance"),
         )
     )
-    last_month = ledger.agg(month_start(F.max("txn_date"))).scalar()
 
     def unless_carried(name: str) -> Column:
         return F.when(F.col("carried"), F.col("closing_balance")).otherwise(F.col(name)).alias(name)
 
-    return carry_through_months(active_months, ["customer_id"], "month", last_month).select(
+    return with_quiet_months(active_months, ledger).select(
         "customer_id",
         F.last_day("month").alias("month_end"),
         unless_carried("opening_balance"),
@@ -75,32 +95,49 @@ def month_end_balances(ledger: DataFrame) -> DataFrame:
     )
 
 
+def balance_growth(ledger: DataFrame, growth_percent: int = 5) -> DataFrame:
+    """Each month's accounts: how many were overdrawn, and how many grew by over a percentage.
+
+    Growth has a meaning only for accounts that opened the month in credit, so those are the base
+    of ``grew_percent``.
+    """
+    opening, closing = F.col("opening_balance"), F.col("closing_balance")
+    in_credit = F.count_if(opening > 0)
+    grew = F.count_if((opening > 0) & ((closing - opening) * 100 > opening * growth_percent))
+    return (
+        month_end_balances(ledger)
+        .groupBy("month_end")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count_if(F.col("lowest_balance") < 0).alias("overdrawn"),
+            in_credit.alias("opened_in_credit"),
+            grew.alias("grew"),
+            percent(grew, in_credit, 2).alias("grew_percent"),
+        )
+        .orderBy("month_end")
+    )
+
+
+def with_quiet_months(active_months: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Repeat each customer's row, as ``carried``, for every quiet ``month`` to the ledger's end."""
+    last_month = ledger.agg(month_start(F.max("txn_date"))).scalar()
+    return carry_through_months(active_months, ["customer_id"], "month", last_month)
+
+
 def txn_by_node(ledger: DataFrame, allocations: DataFrame) -> DataFrame:
     """Each node's monthly transactions, customers and net flow.
 
-    A transaction goes to the node that its customer had that day. Where allocations overlap, the
-    one that started last wins, then the smallest region and node. With none, both are null.
+    A transaction goes to the node that its customer had that day, by :func:`node_calendar`.
+    With none, region and node are both null.
     """
-    periods = (
-        complete_periods(allocations)
-        .groupBy("customer_id", *NODE, "start_date")
-        .agg(F.max("end_date").alias("end_date"))
-    )
-    precedence = [F.desc("start_date"), *map(F.asc, NODE)]
+    months = dated(ledger).select(month_start("txn_date").alias("month")).distinct()
+    calendar = node_calendar(allocations, months)
     return (
-        join_period_in_force(_daily_totals(ledger), periods, ["customer_id"], "txn_date", precedence)
-        .groupBy(*NODE, month_start("txn_date").alias("month_start"))
+        join_in_force(postings(ledger), calendar, ["customer_id"], "txn_date")
+        .groupBy(*NODE, "month_start")
         .agg(
             F.sum("txn_count").alias("txn_count"),
             F.count_distinct("customer_id").alias("customer_count"),
             F.sum("net_amount").alias("net_amount"),
         )
     )
-
-
-def _daily_totals(ledger: DataFrame) -> DataFrame:
-    return (
-        dated(ledger)
-        .groupBy("customer_id", "txn_date")
-        .agg(F.count("*").alias("txn_count"), F.sum(signed_amount()).alias("net_amount"))
-    )

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from countinghouse.functions.dates import OPEN_END
 from countinghouse.functions.numbers import rounded_mean
 from countinghouse.operators.histories import state_changes
-from countinghouse.operators.intervals import merge_periods
+from countinghouse.operators.intervals import days_in_force, merge_periods
 from countinghouse.operators.markov import long_run_shares
+from countinghouse.operators.skew import shrink_hot_keys
 
 NODE = ["region_id", "node_id"]
 # The quantiles of an allocation's length that are reported, by column name.
@@ -16,15 +17,17 @@ QUANTILES = {"median_days": 0.5, "p80_days": 0.8, "p95_days": 0.95}
 
 def total_nodes(allocations: DataFrame) -> DataFrame:
     """The number of different nodes over all regions, a null region included."""
-    per_region = allocations.groupBy("region_id").agg(F.count_distinct("node_id").alias("nodes"))
-    return per_region.agg(F.sum("nodes").alias("total_nodes"))
+    return nodes_per_region(allocations).agg(F.sum("distinct_nodes").alias("total_nodes"))
 
 
 def nodes_per_region(allocations: DataFrame) -> DataFrame:
     """Each region's allocations to a node, repeats included, and its different nodes."""
     return (
         allocations.groupBy("region_id")
-        .agg(F.count("node_id").alias("node_count"), F.count_distinct("node_id").alias("distinct_nodes"))
+        .agg(
+            F.count("node_id").alias("node_count"),
+            F.count_distinct("node_id").alias("distinct_nodes"),
+        )
         .orderBy("region_id")
     )
 
@@ -51,12 +54,9 @@ def reallocation_percentiles(allocations: DataFrame, accuracy: int = 10_000) ->
     The percentiles come from a mergeable sketch, and are off by at most ``1 / accuracy`` in rank.
     """
     lengths = F.percentile_approx(_length().cast("bigint"), list(QUANTILES.values()), accuracy)
-    return (
-        _closed(allocations)
-        .distinct()
-        .groupBy("region_id")
-        .agg(F.count("*").alias("period_count"), *(lengths[i].alias(name) for i, name in enumerate(QUANTILES)))
-    )
+    percentiles = [lengths[position].alias(name) for position, name in enumerate(QUANTILES)]
+    periods = _closed(allocations).distinct()
+    return periods.groupBy("region_id").agg(F.count("*").alias("period_count"), *percentiles)
 
 
 def node_stays(allocations: DataFrame) -> DataFrame:
@@ -75,6 +75,21 @@ def node_stays(allocations: DataFrame) -> DataFrame:
     )
 
 
+def node_calendar(allocations: DataFrame, months: DataFrame) -> DataFrame:
+    """The one node that each customer had on each day of the months, as :func:`days_in_force`.
+
+    Where allocations overlap, the one that started last wins, then the smallest region and node.
+    """
+
+    def longest_per_start(busy: DataFrame) -> DataFrame:
+        same_start = busy.groupBy("customer_id", *NODE, "start_date")
+        return same_start.agg(F.max("end_date").alias("end_date"))
+
+    periods = shrink_hot_keys(complete_periods(allocations), ["customer_id"], longest_per_start)
+    precedence = [F.desc("start_date"), *map(F.asc, NODE)]
+    return days_in_force(periods, ["customer_id"], months, precedence)
+
+
 def node_flow_rank(allocations: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each node's incoming moves, and the share of customers it would hold in the long run.
 
@@ -82,11 +97,19 @@ def node_flow_rank(allocations: DataFrame, damping: float = 0.85) -> DataFrame:
     node's PageRank over those moves.
     """
     placed = allocations.dropna(subset=[*NODE, "start_date"])
-    arrivals = state_changes(placed, ["customer_id"], "start_date", NODE)
-    moves = arrivals.groupBy(F.col("previous").alias("source"), F.struct(*NODE).alias("target")).count()
+    moves = (
+        state_changes(placed, ["customer_id"], "start_date", NODE)
+        .groupBy(F.col("previous").alias("source"), F.struct(*NODE).alias("target"))
+        .count()
+    )
     return long_run_shares(moves, damping).select("state.*", "moves_in", "share")
 
 
+def allocated_customers(allocations: DataFrame) -> DataFrame:
+    """The customers with any allocation at all, each once."""
+    return allocations.select("customer_id").distinct()
+
+
 def complete_periods(allocations: DataFrame) -> DataFrame:
     """The allocations that have no null and cover at least one day."""
     known = F.col("region_id").isNotNull() & F.col("node_id").isNotNull()

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countinghouse.bank import balances, nodes, segments, transactions
+from countinghouse.bank import BUSINESS, audit, balances, interest, nodes, segments, transactions
 from countinghouse.sources.inputs import read_table, read_tables
 from countinghouse.sources.schemas import CUSTOMER_NODES, CUSTOMER_TRANSACTIONS
+from countinghouse.sources.store import open_store
 
 
 def total_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +84,16 @@ def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.month_end_balances(read_table(spark, data_dir, CUSTOMER_TRANSACTIONS))
 
 
+def balance_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts grew by more than 5% in each month, and how many were overdrawn."""
+    return balances.balance_growth(read_table(spark, data_dir, CUSTOMER_TRANSACTIONS))
+
+
+def monthly_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interest that each customer's daily balances earn in each month, at an example rate."""
+    return interest.monthly_interest(read_table(spark, data_dir, CUSTOMER_TRANSACTIONS))
+
+
 def txn_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's monthly traffic and net flow."""
     tables = read_tables(spark, data_dir, CUSTOMER_TRANSACTIONS, CUSTOMER_NODES)
@@ -92,3 +103,9 @@ def txn_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in five segments by account use."""
     return segments.customer_segments(read_table(spark, data_dir, CUSTOMER_TRANSACTIONS))
+
+
+def feed_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the doubtful transactions and allocations, and count them by check."""
+    tables = read_tables(spark, data_dir, CUSTOMER_TRANSACTIONS, CUSTOMER_NODES)
+    return audit.audit_feeds(*tables, open_store(spark, output_dir, BUSINESS))

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.bank.transactions import DEPOSIT, PURCHASE, WITHDRAWAL, is_type
+from countinghouse.bank.transactions import TYPES, is_type
 from countinghouse.sources.scratch import materialize
 
 FEATURES = ("deposit_count", "purchase_count", "withdrawal_count", "mean_amount")
@@ -14,7 +14,7 @@ FEATURES = ("deposit_count", "purchase_count", "withdrawal_count", "mean_amount"
 def account_usage(ledger: DataFrame) -> DataFrame:
     """Each customer's transactions of the three types, and the mean size of all their amounts."""
     return ledger.groupBy("customer_id").agg(
-        *(F.count_if(is_type(kind)).alias(f"{kind}_count") for kind in (DEPOSIT, PURCHASE, WITHDRAWAL)),
+        *(F.count_if(is_type(txn_type)).alias(f"{txn_type}_count") for txn_type in TYPES),
         F.coalesce(F.avg(F.abs("txn_amount")), F.lit(0.0)).alias("mean_amount"),
     )
 

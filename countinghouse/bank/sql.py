@@ -39,7 +39,8 @@ WITH periods AS (
 ), starts AS (
     SELECT DISTINCT place, start_date AS stay_start FROM periods p
     WHERE NOT EXISTS (
-        FROM periods o WHERE o.place = p.place AND p.start_date - 1 BETWEEN o.start_date AND o.end_date
+        FROM periods o
+        WHERE o.place = p.place AND p.start_date - 1 BETWEEN o.start_date AND o.end_date
     )
 )
 SELECT customer_id, region_id, node_id, stay_start, max(end_date) AS stay_end,
@@ -104,7 +105,7 @@ FROM ledger GROUP BY customer_id, month_start
 WINDOW so_far AS (PARTITION BY customer_id ORDER BY month_start)
 """
 
-MONTH_END_BALANCES = f"""
+_DAILY_BALANCES = f"""
 {_DATED}, calendar AS (
     SELECT customer_id, unnest(generate_series(
                min(month_start), (SELECT last_day(max(txn_date)) FROM ledger), INTERVAL 1 DAY
@@ -116,6 +117,10 @@ MONTH_END_BALANCES = f"""
     FROM calendar LEFT JOIN ledger USING (customer_id, txn_date)
     GROUP BY customer_id, txn_date
 )
+"""
+
+MONTH_END_BALANCES = f"""
+{_DAILY_BALANCES}
 SELECT customer_id, last_day(txn_date) AS month_end,
        arg_min(balance - change, txn_date)::BIGINT AS opening_balance,
        arg_max(balance, txn_date)::BIGINT AS closing_balance,
@@ -123,6 +128,21 @@ SELECT customer_id, last_day(txn_date) AS month_end,
 FROM days GROUP BY ALL
 """
 
+BALANCE_GROWTH = f"""
+SELECT month_end, count(*) AS accounts, count(*) FILTER (lowest_balance < 0) AS overdrawn,
+       count(*) FILTER (opening_balance > 0) AS opened_in_credit,
+       count(*) FILTER (opening_balance > 0 AND closing_balance > 1.05 * opening_balance) AS grew,
+       {rounded("100 * grew", "opened_in_credit", 2)} AS grew_percent
+FROM ({MONTH_END_BALANCES}) GROUP BY 1 ORDER BY 1
+"""
+
+MONTHLY_INTEREST = f"""
+{_DAILY_BALANCES}
+SELECT customer_id, last_day(txn_date) AS month_end, sum(balance)::BIGINT AS dollar_days,
+       ({rounded("6 * dollar_days", "365")} * 0.01)::DECIMAL(18, 2) AS interest
+FROM days WHERE balance > 0 GROUP BY 1, 2
+"""
+
 TXN_BY_NODE = f"""
 {_DATED}, placed AS (
     SELECT *, (
@@ -137,3 +157,24 @@ SELECT allocation.region_id AS region_id, allocation.node_id AS node_id, month_s
        sum(amount)::BIGINT AS net_amount
 FROM placed GROUP BY ALL
 """
+
+FEED_AUDIT = """
+WITH ledger_checks AS (
+    SELECT count(*) - count(txn_date) AS undated_transaction,
+           count(*) - count(*) FILTER (lower(txn_type) IN ('deposit', 'purchase', 'withdrawal'))
+               AS unknown_type,
+           count(*) - count(txn_amount) AS no_amount,
+           count(*) FILTER (txn_amount < 0) AS negative_amount,
+           count(*) FILTER (customer_id NOT IN (SELECT customer_id FROM customer_nodes))
+               AS never_allocated
+    FROM customer_transactions
+), period_checks AS (
+    SELECT count(*) FILTER (copies > 1) AS repeated_period,
+           count(*) - count(region_id::TEXT || node_id || start_date || end_date)
+               AS incomplete_period,
+           count(*) FILTER (end_date < start_date) AS ends_before_start
+    FROM (SELECT *, count(*) AS copies FROM customer_nodes GROUP BY ALL)
+)
+UNPIVOT (FROM ledger_checks POSITIONAL JOIN period_checks)
+ON COLUMNS(*) INTO NAME check_name VALUE failed_rows
+"""

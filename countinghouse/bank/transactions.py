@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countinghouse.bank.nodes import allocated_customers
 from countinghouse.functions.dates import month_name, month_start
-from countinghouse.functions.numbers import WIDE_INTEGER, percent, rounded_mean, sum_or_zero
+from countinghouse.functions.numbers import WIDE_INTEGER, bit, percent, rounded_mean, sum_or_zero
 
 DEPOSIT, PURCHASE, WITHDRAWAL = "deposit", "purchase", "withdrawal"
+TYPES = (DEPOSIT, PURCHASE, WITHDRAWAL)
 
 
 def is_type(*types: str) -> Column:
@@ -74,11 +76,11 @@ def customer_month_ratio(ledger: DataFrame, allocations: DataFrame) -> DataFrame
     Undated transactions count as a thirteenth month. A customer's months are kept as bits, so the
     ledger is read once and reduced to one row per customer before the join.
     """
-    month_bit = F.call_function("shiftleft", F.lit(1), F.coalesce(F.month("txn_date"), F.lit(0)))
+    month_bit = bit(F.coalesce(F.month("txn_date"), F.lit(0)))
     customers = ledger.groupBy("customer_id").agg(
         F.count("*").alias("transactions"), F.bit_count(F.bit_or(month_bit)).alias("months")
     )
-    allocated = allocations.select("customer_id").distinct().withColumn("allocated", F.lit(True))
+    allocated = allocated_customers(allocations).withColumn("allocated", F.lit(True))
     months = sum_or_zero(F.when(F.col("allocated"), F.col("months")))
     return customers.join(allocated, "customer_id", "left").agg(
         percent(months, F.sum("transactions"), 2).alias("percentage_of_customers")

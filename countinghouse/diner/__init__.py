@@ -3,3 +3,8 @@
 Each row of ``sales`` is one item sold, so equal rows all count. Sales without a guest card form
 one customer, null. Names and ids compare exactly, and products that share a name count together.
 """
+
+from countinghouse.sources.schemas import DINER_SALES, MEMBERS, MENU
+
+BUSINESS = "diner"
+INPUTS = (DINER_SALES, MEMBERS, MENU)

@@ -1,13 +1,9 @@
-"""The loyalty scheme: points, and what members bought before and after joining.
-
-A customer is a member from their join date on. A sale is neither before nor after joining if
-either date is unknown.
-"""
+"""The points that sales earn under the loyalty scheme."""
 
 import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.diner.spending import menu_sales
@@ -70,78 +66,3 @@ def promo_points(
             F.sum(F.when(F.col("order_date") <= statement_day, earned)).alias("january_points"),
         )
     )
-
-
-def premember_spend(sales: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
-    """How many items each member bought before joining, and what they cost."""
-    return (
-        lookup_join(menu_sales(sales, menu), members, ["customer_id"])
-        .where(~has_joined())
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("cnt"), F.sum("price").alias("total"))
-    )
-
-
-def first_member_item(sales: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
-    """Every item that each member bought on their first visit as a member."""
-    return _items_of_one_visit(sales, members, menu, has_joined(), F.min("order_date"))
-
-
-def last_premember_item(sales: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
-    """Every item that each member bought on their last visit before joining."""
-    return _items_of_one_visit(sales, members, menu, ~has_joined(), F.max("order_date"))
-
-
-def member_flag(sales: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
-    """Every sale, on the menu or not, marked ``Y`` if the customer was a member that day."""
-    with_join_date = lookup_join(sales, members, ["customer_id"], "left")
-    return _itemised(with_join_date, menu, has_joined())
-
-
-def member_ranking(sales: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
-    """As :func:`member_flag`, with each ``Y`` sale's rank by date among the customer's.
-
-    Sales of one day share a rank and leave a gap after it. Ranks are worked out from daily
-    counts and joined back, so that no task has to sort all the sales of a busy card.
-    """
-    sold_so_far = F.sum("items").over(Window.partitionBy("customer_id").orderBy("order_date"))
-    ranks = (
-        _member_visits(sales, members)
-        .where(has_joined())
-        .select("customer_id", "order_date", (sold_so_far - F.col("items") + 1).alias("ranking"))
-    )
-    ranked = lookup_join(sales, ranks, ["customer_id", "order_date"], "left")
-    return _itemised(ranked, menu, F.col("ranking").isNotNull(), "ranking")
-
-
-def has_joined() -> Column:
-    """Whether ``order_date`` is on or after ``join_date``; null if either is unknown."""
-    return F.col("order_date") >= F.col("join_date")
-
-
-def _member_visits(sales: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per member and day with a sale, so the calendar bounds every member's rows."""
-    visits = sales.groupBy("customer_id", "order_date").agg(F.count("*").alias("items"))
-    return visits.join(members, "customer_id")
-
-
-def _items_of_one_visit(
-    sales: DataFrame, members: DataFrame, menu: DataFrame, eligible: Column, chosen_day: Column
-) -> DataFrame:
-    sold = menu_sales(sales, menu)
-    chosen = (
-        _member_visits(sold, members)
-        .where(eligible)
-        .groupBy("customer_id", "join_date")
-        .agg(chosen_day.alias("order_date"))
-    )
-    return lookup_join(sold, chosen, ["customer_id", "order_date"]).select(
-        "customer_id", "product_name", "order_date", "join_date"
-    )
-
-
-def _itemised(sales: DataFrame, menu: DataFrame, is_member: Column, *also: str) -> DataFrame:
-    member = F.when(is_member, "Y").otherwise("N").alias("member")
-    return lookup_join(sales, menu, ["product_id"], "left").select(
-        "customer_id", "order_date", "product_name", "price", member, *also
-    )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.diner.loyalty import HOUSE_SCHEME, PointsScheme, has_joined
-from countinghouse.diner.spending import favourite_item
+from countinghouse.diner.loyalty import HOUSE_SCHEME, PointsScheme
+from countinghouse.diner.membership import has_joined
+from countinghouse.functions.numbers import sum_or_zero
 from countinghouse.operators.joins import lookup_join
 
 
@@ -14,32 +15,21 @@ def customer_profile(
     """Visits, spend, points and favourite item of everyone who has a card or a membership.
 
     Visits count any sale; the rest counts only products on the menu. Counts and sums are 0
-    rather than null, and a tie for favourite goes to the name that sorts first. Sales are reduced
-    to days and to items before a customer's rows are brought together.
+    rather than null, and a tie for favourite goes to the name that sorts first.
     """
     carded = sales.where(F.col("customer_id").isNotNull())
-    visits = (
-        lookup_join(carded, menu, ["product_id"], "left")
-        .groupBy("customer_id", "order_date")
-        .agg(F.sum("price").alias("spent"), F.sum(scheme.everyday_points()).alias("earned"))
+    described = lookup_join(carded, members, ["customer_id"], "left")
+    described = lookup_join(described, menu, ["product_id"], "left")
+    # Each membership is also a row of its own, which keeps the members who never bought.
+    rows = described.unionByName(members, allowMissingColumns=True)
+    # The calendar bounds a customer's set of days, and the menu bounds the tally behind the mode.
+    return rows.groupBy("customer_id").agg(
+        F.min("join_date").alias("join_date"),
+        F.size(F.collect_set("order_date")).cast("bigint").alias("total_visits"),
+        F.min("order_date").alias("first_visit"),
+        F.max("order_date").alias("last_visit"),
+        sum_or_zero("price").alias("amt_spent"),
+        sum_or_zero(F.when(has_joined(), F.col("price"))).alias("member_spend"),
+        sum_or_zero(scheme.everyday_points()).alias("points"),
+        F.mode("product_name", deterministic=True).alias("favourite_item"),
     )
-    totals = (
-        visits.join(members, "customer_id", "full")
-        .groupBy("customer_id")
-        .agg(
-            F.min("join_date").alias("join_date"),
-            F.count("order_date").alias("total_visits"),
-            F.min("order_date").alias("first_visit"),
-            F.max("order_date").alias("last_visit"),
-            F.sum("spent").alias("amt_spent"),
-            F.sum(F.when(has_joined(), F.col("spent"))).alias("member_spend"),
-            F.sum("earned").alias("points"),
-        )
-        .fillna(0)
-    )
-    favourites = (
-        favourite_item(carded, menu)
-        .groupBy("customer_id")
-        .agg(F.min("product_name").alias("favourite_item"))
-    )
-    return totals.join(favourites, "customer_id", "left")

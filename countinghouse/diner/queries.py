@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countinghouse.diner import loyalty, profiles, spending, tastes
+from countinghouse.diner import BUSINESS, audit, loyalty, membership, profiles, spending, tastes
 from countinghouse.sources.inputs import read_table, read_tables
 from countinghouse.sources.schemas import DINER_SALES, MEMBERS, MENU
+from countinghouse.sources.store import open_store
 
 
 def total_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,17 +35,17 @@ def favourite_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_member_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each member bought on their first visit as a member."""
-    return loyalty.first_member_item(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
+    return membership.first_member_item(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
 
 
 def last_premember_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each member bought on their last visit before joining."""
-    return loyalty.last_premember_item(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
+    return membership.last_premember_item(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
 
 
 def premember_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each member bought before joining."""
-    return loyalty.premember_spend(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
+    return membership.premember_spend(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +60,17 @@ def promo_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale, marked by whether it was to a member."""
-    return loyalty.member_flag(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
+    return membership.member_flag(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
 
 
 def member_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale, with members' purchases ranked by date."""
-    return loyalty.member_ranking(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
+    return membership.member_ranking(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
+
+
+def membership_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members' visits and spend in the four weeks before and after joining."""
+    return membership.membership_effect(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +81,9 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five untried products for each customer."""
     return tastes.recommendations(*read_tables(spark, data_dir, DINER_SALES, MENU))
+
+
+def sales_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the sales that the analyses leave out or cannot credit, and count them by check."""
+    tables = read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU)
+    return audit.audit_sales(*tables, open_store(spark, output_dir, BUSINESS))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.operators.joins import lookup_join
 from countinghouse.operators.ranking import top_per_group
+from countinghouse.operators.skew import drop_hot_repeats
 
 
 def menu_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
@@ -27,13 +28,11 @@ def first_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
 
     Sales carry no time of day, so all items of that day tie for first.
     """
-    first_bought = (
-        menu_sales(sales.where(F.col("order_date").isNotNull()), menu)
-        .groupBy("customer_id", "product_name")
-        .agg(F.min("order_date").alias("order_date"))
-    )
-    return top_per_group(first_bought, ["customer_id"], F.asc("order_date")).select(
-        "customer_id", "order_date", F.col("product_name").alias("first_ordered_item")
+    dated = drop_hot_repeats(sales.where(F.col("order_date").isNotNull()), ["customer_id"])
+    return (
+        top_per_group(menu_sales(dated, menu), ["customer_id"], F.asc("order_date"))
+        .select("customer_id", "order_date", F.col("product_name").alias("first_ordered_item"))
+        .distinct()
     )
 
 

@@ -65,7 +65,8 @@ GROUP BY ALL
 PROMO_POINTS = f"""
 WITH rated AS (
     SELECT *, order_date - join_date AS day_no,
-           day_no IS NOT NULL AND (day_no BETWEEN 0 AND 6 OR lower(product_name) = 'sushi') AS bonus,
+           day_no IS NOT NULL
+               AND (day_no BETWEEN 0 AND 6 OR lower(product_name) = 'sushi') AS bonus,
            price::BIGINT * if(bonus, 20, 10) AS earned
     FROM {_MEMBERS_SALES}
 )
@@ -108,3 +109,31 @@ WITH totals AS (
 )
 SELECT * FROM totals LEFT JOIN favourites USING (customer_id)
 """
+
+MEMBERSHIP_EFFECT = """
+WITH spans AS (
+    SELECT *, order_date BETWEEN join_date - 28 AND join_date - 1 AS is_before,
+           order_date BETWEEN join_date AND join_date + 27 AS is_after
+    FROM members LEFT JOIN diner_sales USING (customer_id) LEFT JOIN menu USING (product_id)
+    WHERE join_date - 28 >= (SELECT min(order_date) FROM diner_sales)
+      AND join_date + 27 <= (SELECT max(order_date) FROM diner_sales)
+)
+SELECT date_trunc('month', join_date)::DATE AS join_month, count(DISTINCT customer_id) AS members,
+       count(DISTINCT (customer_id, order_date)) FILTER (is_before) AS visits_before,
+       count(DISTINCT (customer_id, order_date)) FILTER (is_after) AS visits_after,
+       coalesce(sum(price) FILTER (is_before), 0)::BIGINT AS spend_before,
+       coalesce(sum(price) FILTER (is_after), 0)::BIGINT AS spend_after
+FROM spans GROUP BY 1 ORDER BY 1
+"""
+
+SALES_AUDIT = """
+WITH checks AS (
+    SELECT count(*) - count(customer_id) AS no_card,
+           count(*) - count(order_date) AS undated,
+           count(*) - count(product_name) AS not_on_menu,
+           count(product_name) - count(price) AS unpriced,
+           count(members.customer_id) - count(join_date) AS member_without_join_date
+    FROM diner_sales LEFT JOIN menu USING (product_id) LEFT JOIN members USING (customer_id)
+)
+UNPIVOT checks ON COLUMNS(*) INTO NAME check_name VALUE failed_rows
+"""

@@ -2,12 +2,12 @@
 
 Customers are clustered into taste groups by the mix of products they buy. Each group ranks the
 whole menu, and a customer is offered the best products of their group that are new to them. No
-step pairs customers with each other, or every customer with every product.
+step pairs customers with each other, or every customer with every product, and no array is much
+longer than the menu.
 """
 
 import datetime
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
@@ -35,15 +35,24 @@ def recommendations(
     Later sales are not looked at, so they can be used to judge the suggestions.
     """
     training = sales.where(F.col("customer_id").isNotNull() & (F.col("order_date") <= last_day))
-    customers = taste_groups(baskets(training, menu), groups, seed)
-    return _best_untried(customers, group_rankings(customers, menu, groups), suggestions)
+    customers = taste_groups(materialize(baskets(training, menu), "baskets"), groups, seed)
+    rankings = materialize(group_rankings(customers, menu, groups), "group-rankings")
+
+    # Even if all that a customer has tried ranks first, this many places hold enough new products.
+    candidates = F.slice("ranking", 1, F.size("basket") + suggestions)
+    best = F.slice(F.array_except(candidates, "basket"), 1, suggestions)
+    return (
+        lookup_join(customers, rankings, ["taste_group"])
+        .select("customer_id", F.posexplode(best).alias("suggestion_no", "product_id"))
+        .withColumn("suggestion_no", F.col("suggestion_no") + 1)
+    )
 
 
 def baskets(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's menu products as one array, in which favourites occur more often.
 
-    A product is listed once for every doubling of its sales, which bounds an array by the menu
-    however much the customer buys.
+    A product is listed once for every doubling of its sales, which keeps an array short however
+    much the customer buys.
     """
     doublings = F.floor(F.log2(F.count("*"))).cast("int") + 1
     return (
@@ -55,45 +64,31 @@ def baskets(sales: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
-def taste_groups(customer_baskets: DataFrame, groups: int, seed: int) -> DataFrame:
-    """Each customer's ``taste_group``, by k-means on their basket's direction, and what they ``tried``."""
-    stored = materialize(customer_baskets, "baskets")
-    if stored.isEmpty():
-        grouped = stored.withColumn("taste_group", F.lit(0))
-    else:
-        stages = [
-            HashingTF(inputCol="basket", outputCol="counts", numFeatures=TASTE_DIMENSIONS),
-            Normalizer(inputCol="counts", outputCol="features"),
-            KMeans(k=groups, seed=seed, maxIter=10, predictionCol="taste_group"),
-        ]
-        grouped = Pipeline(stages=stages).fit(stored).transform(stored)
-    tried = F.array_distinct("basket").alias("tried")
-    return materialize(grouped.select("customer_id", "taste_group", tried), "taste-groups")
+def taste_groups(customers: DataFrame, groups: int, seed: int) -> DataFrame:
+    """Add each customer's ``taste_group``, found by k-means on the direction of their basket."""
+    if customers.isEmpty():
+        return customers.withColumn("taste_group", F.lit(0))
+    count = HashingTF(inputCol="basket", outputCol="counts", numFeatures=TASTE_DIMENSIONS)
+    scale = Normalizer(inputCol="counts", outputCol="features")
+    points = scale.transform(count.transform(customers))
+    model = KMeans(k=groups, seed=seed, maxIter=10, predictionCol="taste_group").fit(points)
+    return model.transform(points).drop("counts", "features")
 
 
 def group_rankings(customers: DataFrame, menu: DataFrame, groups: int) -> DataFrame:
-    """Every product's ``place`` in each group: by its buyers in the group, then by all its buyers."""
-    bought = customers.select("taste_group", F.explode("tried").alias("product_id"), F.lit(1).alias("buyers"))
+    """Each group's ``ranking`` of the whole menu: by buyers in the group, then by all buyers."""
+    bought = customers.select(
+        "taste_group",
+        F.explode(F.array_distinct("basket")).alias("product_id"),
+        F.lit(1).alias("buyers"),
+    )
     on_offer = menu.select(F.explode(F.lit(list(range(groups)))), "product_id", F.lit(0))
-    best_first = Window.partitionBy("taste_group").orderBy(F.desc("buyers"), F.desc("all_buyers"), "product_id")
-    places = (
+    best_first = F.struct(-F.col("buyers"), -F.col("all_buyers"), "product_id")
+    return (
         bought.union(on_offer)
         .groupBy("taste_group", "product_id")
         .agg(F.sum("buyers").alias("buyers"))
         .withColumn("all_buyers", F.sum("buyers").over(Window.partitionBy("product_id")))
-        .select("taste_group", F.row_number().over(best_first).alias("place"), "product_id")
-    )
-    return materialize(places, "group-rankings")
-
-
-def _best_untried(customers: DataFrame, rankings: DataFrame, suggestions: int) -> DataFrame:
-    # Even if all that a customer has tried ranks first, this many places hold enough new products.
-    places = F.sequence(F.lit(1), F.size("tried") + suggestions)
-    candidates = customers.withColumn("place", F.explode(places))
-    number = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
-    return (
-        lookup_join(candidates, rankings, ["taste_group", "place"])
-        .where(~F.array_contains("tried", F.col("product_id")))
-        .select("customer_id", number.alias("suggestion_no"), "product_id")
-        .where(F.col("suggestion_no") <= suggestions)
+        .groupBy("taste_group")
+        .agg(F.sort_array(F.collect_list(best_first))["product_id"].alias("ranking"))
     )

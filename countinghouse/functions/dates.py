@@ -19,6 +19,12 @@ def month_index(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def whole_months(start: Column, end: Column) -> Column:
+    """The most months that ``add_months`` can add to ``start`` without passing ``end``."""
+    months = month_index(end) - month_index(start)
+    return months - (F.add_months(start, months) > end).cast("int")
+
+
 def month_name(month: Column) -> Column:
     """The full English name of a month numbered 1 to 12."""
     return F.date_format(F.make_date(F.lit(2000), month, F.lit(15)), "MMMM")

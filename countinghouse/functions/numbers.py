@@ -1,4 +1,6 @@
-"""Exact rounding and money formatting."""
+"""Exact rounding, small sets as bits, and money formatting."""
+
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +41,16 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def bit(position: Column) -> Column:
+    """A bigint with only the bit from 0 to 63 set. Aggregating with ``bit_or`` gives a set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+
+
+def from_cents(cents: Column) -> Column:
+    """Whole cents as exact dollars with two decimals."""
+    return (cents.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
+
+
 def dollars(amount: Column) -> Column:
     """An amount as text such as ``$1204`` or ``$-0.75``, with the decimals of its type."""
     return F.concat(F.lit("$"), amount.cast("string"))

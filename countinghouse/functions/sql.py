@@ -1,4 +1,4 @@
-"""The column functions of this package in DuckDB's dialect, for the SQL that the tests compare with."""
+"""This package's column functions in DuckDB's dialect, for the SQL that the tests compare with."""
 
 
 def rounded(numerator: str, denominator: str, digits: int = 0) -> str:

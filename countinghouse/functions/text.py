@@ -1,4 +1,4 @@
-"""Read values out of free text. No input makes these expressions raise, with ANSI mode on or off."""
+"""Read values out of free text. No input makes these raise, with ANSI mode on or off."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 def count_by_label(parts: Sequence[DataFrame], labels: Sequence[str]) -> DataFrame:
     """How often each of the labels occurs in the one-column parts: ``label`` and ``count``."""
-    every_label = parts[0].sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(labels))).alias("label"), F.lit(0).alias("count")
-    )
-    occurrences = reduce(DataFrame.union, parts).withColumn("count", F.lit(1))
-    return every_label.union(occurrences).groupBy("label").agg(F.sum("count").alias("count"))
+    one_row = parts[0].sparkSession.range(1, numPartitions=1)
+    zeros = one_row.select(F.explode(F.lit(list(labels))).alias("label"), F.lit(0).alias("count"))
+    ones = reduce(DataFrame.union, parts).withColumn("count", F.lit(1))
+    return zeros.union(ones).groupBy("label").agg(F.sum("count").alias("count"))

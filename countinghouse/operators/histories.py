@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countinghouse.functions.dates import month_index
+from countinghouse.operators.skew import drop_hot_repeats
 
 
 def state_changes(log: DataFrame, keys: list[str], day: str, state: list[str]) -> DataFrame:
@@ -12,27 +13,28 @@ def state_changes(log: DataFrame, keys: list[str], day: str, state: list[str]) -
     Rows are ordered by day, then by state. The state before is added as the struct ``previous``,
     which is null on a key's first row.
 
-    Repeats are dropped before the rows are brought together, so a key brings at most one row per
-    day and state to its task, however much of the log it holds.
+    A hot key loses its repeats before its rows are brought together, so it brings at most one row
+    per day and state to its task, however much of the log it holds.
     """
     current = F.struct(*state)
     in_order = Window.partitionBy(*keys).orderBy(day, *state)
     return (
-        log.select(*keys, day, *state)
-        .distinct()
+        drop_hot_repeats(log.select(*keys, day, *state), keys)
         .withColumn("previous", F.lag(current).over(in_order))
         .where(~F.col("previous").eqNullSafe(current))
     )
 
 
-def carry_through_months(monthly: DataFrame, keys: list[str], month: str, last_month: Column) -> DataFrame:
+def carry_through_months(
+    monthly: DataFrame, keys: list[str], month: str, last_month: Column
+) -> DataFrame:
     """Fill the gaps in a table of one row per key and month by repeating the row before them.
 
     ``month`` names a column of first days of months. Each key runs from its own first month
     through ``last_month``. The added column ``carried`` is true on the repeats.
     """
     following = F.lead(month_index(month)).over(Window.partitionBy(*keys).orderBy(month))
-    span = F.coalesce(following, month_index(F.col("_last_month")) + 1) - month_index(month)
+    span = F.coalesce(following, month_index("_last_month") + 1) - month_index(month)
     return (
         monthly.withColumn("_last_month", last_month)
         .withColumn("_span", span)

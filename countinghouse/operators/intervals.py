@@ -4,78 +4,81 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countinghouse.functions.dates import month_start
+from countinghouse.functions.numbers import bit
+from countinghouse.operators.skew import drop_hot_repeats
 
 
 def merge_periods(periods: DataFrame, keys: list[str]) -> DataFrame:
     """Merge each key's periods that repeat, overlap or follow on the next day.
 
     Returns the keys, ``start_date``, ``end_date`` and ``period_count``, the number of distinct
-    periods merged. Repeats are dropped first, so the calendar bounds what a key brings to its task.
+    periods merged. A hot key loses its repeats first, so the calendar bounds its task.
     """
-    in_order = Window.partitionBy(*keys).orderBy("start_date", "end_date")
+    dates = ["start_date", "end_date"]
+    in_order = Window.partitionBy(*keys).orderBy(*dates)
     covered_to = F.max("end_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gaps_so_far = F.count_if("_after_gap").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    same_start, same_end = (F.lag(date).over(in_order).eqNullSafe(F.col(date)) for date in dates)
+    after_gap = F.datediff("start_date", covered_to) > 1
     return (
-        periods.select(*keys, "start_date", "end_date")
-        .distinct()
-        .withColumn("_after_gap", F.datediff("start_date", covered_to) > 1)
+        drop_hot_repeats(periods.select(*keys, *dates), keys)
+        .withColumns({"_after_gap": after_gap, "_repeat": same_start & same_end})
         .withColumn("_run", gaps_so_far)
         .groupBy(*keys, "_run")
         .agg(
             F.min("start_date").alias("start_date"),
             F.max("end_date").alias("end_date"),
-            F.count("*").alias("period_count"),
+            F.count_if(~F.col("_repeat")).alias("period_count"),
         )
         .drop("_run")
     )
 
 
-def join_period_in_force(
-    daily: DataFrame, periods: DataFrame, keys: list[str], day: str, precedence: list[Column]
+def days_in_force(
+    periods: DataFrame, keys: list[str], months: DataFrame, precedence: list[Column]
 ) -> DataFrame:
-    """Add to each row the columns of the one period of its key that is in force on its day.
+    """Settle which of a key's overlapping periods is in force on each day of the given months.
 
-    Of several periods that cover the day, the first by ``precedence`` wins. With none, the added
-    columns are null. ``daily`` should have one row per key and day.
-
-    Overlaps are settled before the join, month by month. A day therefore meets at most 31
-    periods and matches at most one, rather than being paired with every period of its key.
+    Of several periods that cover a day, the first by ``precedence`` wins. A period gives one row
+    for each ``month_start`` in which it wins a day, with those days as the bits of ``days``.
+    ``months`` has one column of distinct first days, and keeps an open period from being cut into
+    thousands of months that nobody asks about.
     """
-    details = [name for name in periods.columns if name not in (*keys, "start_date", "end_date")]
-    dated = daily.withColumn("_month", month_start(day))
-    months = dated.select("_month").distinct().agg(F.collect_list("_month")).scalar()
-    owners = _days_in_force(periods, keys, months, precedence)
-
-    left, right = dated.alias("dated"), owners.alias("owner")
-    same_month = [F.col(f"dated.{name}") == F.col(f"owner.{name}") for name in (*keys, "_month")]
-    in_force = F.getbit("_days", F.dayofmonth(day)) == 1
-    return left.join(right, [*same_month, in_force], "left").select(
-        *(f"dated.{name}" for name in daily.columns), *(f"owner.{name}" for name in details)
-    )
-
-
-def _days_in_force(
-    periods: DataFrame, keys: list[str], months: Column, precedence: list[Column]
-) -> DataFrame:
-    """Cut periods into the given months; bit ``n`` of ``_days`` is set if one wins on day ``n``."""
-    first_day = F.dayofmonth(F.greatest("start_date", "_month"))
-    last_day = F.dayofmonth(F.least("end_date", F.last_day("_month")))
+    first_day = F.dayofmonth(F.greatest("start_date", "month_start"))
+    last_day = F.dayofmonth(F.least("end_date", F.last_day("month_start")))
     ahead = (
-        Window.partitionBy(*keys, "_month")
+        Window.partitionBy(*keys, "month_start")
         .orderBy(*precedence)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     taken = F.coalesce(F.bit_or("_covered").over(ahead), F.lit(0))
-    touched = F.filter("_months", lambda m: m.between(month_start("start_date"), F.col("end_date")))
+    all_months = months.agg(F.collect_list(*months.columns)).scalar()
+    touched = F.filter("_months", lambda month: month.between(F.col("_first"), F.col("end_date")))
     return (
         periods.where(F.col("start_date") <= F.col("end_date"))
-        .withColumn("_months", months)
-        .select(*periods.columns, F.explode(touched).alias("_month"))
-        .withColumn("_covered", _bit(last_day + 1) - _bit(first_day))
-        .withColumn("_days", F.col("_covered").bitwiseAND(F.bitwise_not(taken)))
-        .where(F.col("_days") != 0)
+        .withColumns({"_months": all_months, "_first": month_start("start_date")})
+        .select(*periods.columns, F.explode(touched).alias("month_start"))
+        .withColumn("_covered", bit(last_day + 1) - bit(first_day))
+        .withColumn("days", F.col("_covered").bitwiseAND(F.bitwise_not(taken)))
+        .where(F.col("days") != 0)
+        .drop("start_date", "end_date", "_covered")
     )
 
 
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+def join_in_force(events: DataFrame, in_force: DataFrame, keys: list[str], day: str) -> DataFrame:
+    """Add to each event its ``month_start`` and the columns of the period in force on its day.
+
+    ``in_force`` comes from :func:`days_in_force`, so an event meets at most 31 periods and
+    matches at most one, rather than being paired with every period of its key. Without a match
+    the period's columns are null. A key's month goes to one task, so shrink hot keys first.
+    """
+    month_keys = [*keys, "month_start"]
+    details = [name for name in in_force.columns if name not in (*month_keys, "days")]
+    same_month = [F.col(f"event.{name}") == F.col(f"period.{name}") for name in month_keys]
+    on_the_day = F.getbit("period.days", F.dayofmonth(day)) == 1
+    return (
+        events.withColumn("month_start", month_start(day))
+        .alias("event")
+        .join(in_force.alias("period"), [*same_month, on_the_day], "left")
+        .select("event.*", *(f"period.{name}" for name in details))
+    )

@@ -1,29 +1,34 @@
 """Joins from a large table of facts to a table that describes their keys."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
-from countinghouse.operators.skew import hot_keys, is_small, shuffle_partitions, with_pieces
+from countinghouse.operators.skew import hot_keys, key_hash
+from countinghouse.session import shuffle_partitions, size_setting
+from countinghouse.sources.filesystem import input_bytes
+from countinghouse.sources.inputs import local_table
 
-# Spark searches a map entry by entry, so a longer dictionary is better joined than inlined.
-MAX_INLINE_ENTRIES = 256
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 # How many tasks at most share one key of a fan-out join; the right side is copied to each.
 MAX_FAN_OUT_BLOCKS = 256
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join facts to a lookup that has one row per key.
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join facts to a lookup that has one row per key, and no more rows than it is read from.
 
-    The lookup is broadcast if its input is small, so it must not have more rows than it reads.
+    The lookup is broadcast if its input files fit ``spark.sql.autoBroadcastJoinThreshold``.
     Otherwise this is a :func:`salted_join`. ``how`` is inner, left, left_semi or left_anti.
     """
-    if is_small(lookup):
+    if input_bytes(lookup) <= size_setting(lookup.sparkSession, BROADCAST_SETTING):
         return facts.join(F.broadcast(lookup), keys, how)
     return salted_join(facts, lookup, keys, how)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
     """A shuffle join that spreads the facts of each hot key over many tasks.
 
     Only the lookup rows of hot keys are copied. Unlike adaptive execution's skew handling, this
@@ -37,12 +42,17 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     hot = hot_keys(facts, keys)
     if not hot:
         return facts.join(lookup, keys, how)
-    pieces = F.col("_salt")
-    salted = with_pieces(facts, keys, hot, "_salt").withColumn(
-        "_salt", F.spark_partition_id() % pieces
+
+    hot_table = local_table(facts.sparkSession, hot.items(), "_hot_key bigint, _pieces int")
+    # Equal numbers of different widths hash differently, so both sides hash the facts' types.
+    typed_keys = [F.col(name).try_cast(facts.schema[name].dataType) for name in keys]
+    is_listed = key_hash(typed_keys) == F.col("_hot_key")
+    pieces = F.coalesce("_pieces", F.lit(1))
+    salted = facts.join(F.broadcast(hot_table), is_listed, "left").select(
+        *facts.columns, (F.spark_partition_id() % pieces).alias("_salt")
     )
-    copied = with_pieces(lookup, keys, hot, "_salt").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
+    copied = lookup.join(F.broadcast(hot_table), is_listed, "left").select(
+        *lookup.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
     )
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -54,32 +64,9 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) ->
     to every block. The partition count is fixed because adaptive execution, which sees only the
     small input, would put all the work into one task.
     """
-    partitions = shuffle_partitions(left)
+    partitions = shuffle_partitions(left.sparkSession)
     blocks = min(partitions, MAX_FAN_OUT_BLOCKS)
     dealt = left.withColumn("_block", F.pmod(F.hash(spread_by), F.lit(blocks)))
     copied = right.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     keys = [key, "_block"]
     return dealt.repartition(partitions, *keys).join(copied, keys, "left").drop("_block")
-
-
-def with_dictionary(rows: DataFrame, ids: Column, dictionary: DataFrame, name: str) -> DataFrame:
-    """Add a map that translates at least the ids in each row's ``ids`` array.
-
-    ``dictionary`` has two columns: a unique id and its value. A short one becomes a constant,
-    and the rows are not shuffled. A long one is joined once to each distinct array.
-    """
-    key, value = dictionary.schema
-    map_type = MapType(key.dataType, value.dataType)
-    entries = dictionary.limit(MAX_INLINE_ENTRIES + 1).collect()
-    if len(entries) <= MAX_INLINE_ENTRIES:
-        constant = F.create_map(*(F.lit(item) for entry in entries for item in entry))
-        return rows.withColumn(name, constant.cast(map_type))
-
-    keyed = rows.withColumn("_ids", F.sort_array(F.array_distinct(ids)))
-    wanted = keyed.select("_ids").distinct().withColumn(key.name, F.explode("_ids"))
-    maps = (
-        lookup_join(wanted, dictionary, [key.name])
-        .groupBy("_ids")
-        .agg(F.map_from_entries(F.collect_list(F.struct(key.name, value.name))).alias(name))
-    )
-    return salted_join(keyed, maps, ["_ids"], "left").drop("_ids")

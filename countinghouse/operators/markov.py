@@ -29,54 +29,66 @@ def long_run_shares(
     all of a state that has no moves out, spreads evenly.
 
     The table's length depends on the number of states, not on the population. A short one is
-    solved in memory, and a longer one by joins, with one stored step per iteration.
+    solved in memory, and a longer one by joins, with one stored table per step.
     """
-    # Each step shrinks the error by at least the damping factor.
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
-    counted = moves.select("source", "target", "count").limit(max_local_moves + 1).collect()
-    if len(counted) > max_local_moves:
-        return _iterate_with_joins(moves, damping, tolerance, steps)
+    if not 0 < damping < 1:
+        raise ValueError(f"damping must lie between 0 and 1, not {damping}")
+    # Each step shrinks the error, which starts below 2, by at least the damping factor.
+    steps = math.ceil(math.log(tolerance / 2) / math.log(damping))
+    moves = materialize(moves.select("source", "target", "count"), "moves")
+    if moves.count() <= max_local_moves:
+        return _iterate_in_memory(moves, damping, steps)
+    return _iterate_with_joins(moves, damping, steps, tolerance)
 
+
+def _iterate_in_memory(moves: DataFrame, damping: float, steps: int) -> DataFrame:
+    counted = moves.collect()
     states = list(dict.fromkeys(row.target for row in counted))
     index = {state: number for number, state in enumerate(states)}
-    edges = [(index[source], index[target], n) for source, target, n in counted if source is not None]
+    edges = [(index[a], index[b], count) for a, b, count in counted if a is not None]
     sources, targets, counts = np.array(edges, dtype=np.int64).reshape(-1, 3).T
+
     rates = damping * counts / np.bincount(sources, counts)[sources]
-    shares = np.zeros(len(states))
-    for _ in range(steps + 1):
+    shares = np.ones(len(states)) / max(len(states), 1)
+    for _ in range(steps):
         followed = np.bincount(targets, shares[sources] * rates, len(states))
         shares = followed + (1 - followed.sum()) / max(len(states), 1)
 
     moves_in = np.bincount(targets, counts, len(states)).astype(np.int64)
-    schema = StructType().add("state", moves.schema["target"].dataType)
-    schema = schema.add("moves_in", "long").add("share", "double")
+    state_type = moves.schema["target"].dataType
+    schema = StructType().add("state", state_type).add("moves_in", "long").add("share", "double")
     return local_table(moves.sparkSession, zip(states, moves_in, shares), schema)
 
 
-def _iterate_with_joins(moves: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:
-    moves = materialize(moves, "moves")
+def _iterate_with_joins(
+    moves: DataFrame, damping: float, steps: int, tolerance: float
+) -> DataFrame:
     is_move = F.col("source").isNotNull()
     leaving = moves.where(is_move).groupBy("source").agg(F.sum("count").alias("leaving"))
     rate = (damping * F.col("count") / F.col("leaving")).alias("rate")
-    rates = materialize(lookup_join(moves, leaving, ["source"]).select("source", "target", rate), "rates")
+    rates = lookup_join(moves, leaving, ["source"]).select("source", "target", rate)
+    rates = materialize(rates, "rates")
     states = moves.groupBy(F.col("target").alias("state")).agg(
-        F.sum(F.when(is_move, F.col("count")).otherwise(0)).alias("moves_in")
+        F.sum(F.when(is_move, F.col("count")).otherwise(0)).alias("moves_in"),
+        F.lit(0.0).alias("followed"),
     )
     state_count = states.count()
 
     # A share is what followed a move into the state, plus an even part of all that did not.
-    current, even_part = states.withColumn("followed", F.lit(0.0)), 1 / state_count
+    share = F.col("followed") + 1 / state_count
     for _ in range(steps):
-        shares = current.select(F.col("state").alias("source"), (F.col("followed") + even_part).alias("share"))
+        shares = states.select(F.col("state").alias("source"), share.alias("share"))
         inflow = (
             lookup_join(rates, shares, ["source"])
             .groupBy(F.col("target").alias("state"))
             .agg(F.sum(F.col("share") * F.col("rate")).alias("followed"))
         )
-        before = current.select("state", "moves_in", F.col("followed").alias("before"))
-        current = materialize(before.join(inflow, "state", "left").fillna({"followed": 0.0}), "shares")
-        followed, change = current.agg(F.sum("followed"), F.sum(F.abs(F.col("followed") - F.col("before")))).first()
-        even_part = (1 - followed) / state_count
+        before = states.select("state", "moves_in", F.col("followed").alias("before"))
+        states = materialize(before.join(inflow, "state", "left").fillna(0.0, "followed"), "shares")
+        followed, change = states.agg(
+            F.sum("followed"), F.sum(F.abs(F.col("followed") - F.col("before")))
+        ).first()
+        share = F.col("followed") + (1 - followed) / state_count
         if change < tolerance:
             break
-    return current.select("state", "moves_in", (F.col("followed") + even_part).alias("share"))
+    return states.select("state", "moves_in", share.alias("share"))

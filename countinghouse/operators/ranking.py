@@ -3,17 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countinghouse.operators.skew import hot_keys, with_pieces
+from countinghouse.operators.skew import route_hot_keys
+from countinghouse.session import shuffle_partitions
 from countinghouse.sources.scratch import materialize
 
 
-def top_per_group(totals: DataFrame, keys: list[str], order: Column) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
     """The rows that sort first in each group, with all ties.
 
-    A group ends up in one task, so pass rows that are already aggregated.
+    A group ends up in one task, so aggregate the rows or shrink their hot keys first.
     """
-    rank = F.dense_rank().over(Window.partitionBy(*keys).orderBy(order))
-    return totals.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def number_within(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
@@ -22,25 +23,23 @@ def number_within(rows: DataFrame, keys: list[str], order: list[str], name: str)
     Ordinary groups take one window. Hot groups are sorted across many tasks instead.
     """
     in_one_task = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    hot = hot_keys(rows, keys)
-    if not hot:
-        return rows.withColumn(name, in_one_task)
-    marked = with_pieces(rows, keys, hot, "_pieces")
-    ordinary = marked.where(F.col("_pieces") == 1).drop("_pieces")
-    large = marked.where(F.col("_pieces") > 1).drop("_pieces")
-    numbered = _number_across_tasks(large, keys, order, name, tasks=sum(hot.values()))
-    return ordinary.withColumn(name, in_one_task).unionByName(numbered)
+    return route_hot_keys(
+        rows,
+        keys,
+        ordinary=lambda small: small.withColumn(name, in_one_task),
+        hot=lambda large: _number_across_tasks(large, keys, order, name),
+    )
 
 
 def _number_across_tasks(
-    rows: DataFrame, keys: list[str], order: list[str], name: str, tasks: int
+    rows: DataFrame, keys: list[str], order: list[str], name: str
 ) -> DataFrame:
     """Sort into ranges, number within each range, and add the rows of the ranges before it."""
     # The input partition breaks ties, so that a run of identical rows can span ranges. Spark
     # picks the range bounds anew on each execution, so the ranges are stored before they are used.
     ranged = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(tasks, *keys, *order, "_origin")
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order, "_origin")
         .sortWithinPartitions(*keys, *order)
         .select(
             *rows.columns,

@@ -1,66 +1,79 @@
-"""Decide what is small enough to broadcast, and which keys are too large for one task."""
+"""Find the keys that are too large for one task, and give their rows a path of their own.
+
+Hot keys are found from a sample when a query is built. The sample steers only where rows go:
+every row is processed either way, and no result depends on it.
+"""
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.session import shuffle_partitions, size_setting
 from countinghouse.sources.filesystem import input_bytes
-from countinghouse.sources.inputs import local_table
-
-# The key sample covers about this much input per shuffle partition, which is hundreds of rows.
-_SAMPLED_BYTES_PER_PARTITION = 16 * 1024
-# A hot key is cut into pieces of at most this fraction of an average shuffle partition.
-_PIECE_SIZE = 0.25
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that the rows are read from fits ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
+# A key is hot if it exceeds one piece, and this many pieces make an average shuffle partition.
+PIECES_PER_PARTITION = 4
+# The sample covers this much input for each piece, which is about a hundred rows.
+SAMPLED_BYTES_PER_PIECE = 1024
+# Spark gives an input below this size to one task anyway, so it is not sampled.
+ONE_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle of the rows starts with."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+Step = Callable[[DataFrame], DataFrame]
 
 
-def key_hash(keys: list[str]) -> Column:
-    """One number per key, of any types and null or not. A collision only splits a key needlessly."""
+def key_hash(keys: Sequence[Column | str]) -> Column:
+    """One number per key, of any types and null or not. Keys that collide are hot together."""
     return F.xxhash64(*keys)
 
 
 def hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
-    """The keys that would fill a shuffle partition alone: :func:`key_hash` to pieces needed.
+    """The :func:`key_hash` of each hot key, with the number of pieces that its rows would fill.
 
-    There cannot be more of them than there are partitions. They are found from a sample, in one
-    job that runs now, unless the whole input is small. The answer steers only where rows go, so
-    no result depends on the sample.
+    There are fewer hot keys than pieces, however large the input. This runs one job now.
     """
-    if is_small(rows):
+    spark, size = rows.sparkSession, input_bytes(rows)
+    if size <= size_setting(spark, ONE_TASK_SETTING):
         return {}
-    partitions = shuffle_partitions(rows)
-    fraction = min(1.0, partitions * _SAMPLED_BYTES_PER_PARTITION / max(input_bytes(rows), 1))
+    pieces = shuffle_partitions(spark) * PIECES_PER_PARTITION
+    # The roll-up adds the size of the whole sample, under a null hash.
     largest = (
         rows.select(*keys)
-        .sample(fraction, seed=0)
+        .sample(min(1.0, pieces * SAMPLED_BYTES_PER_PIECE / size), seed=0)
         .select(key_hash(keys).alias("key"))
         .rollup("key")
         .count()
         .orderBy(F.desc("count"), F.asc_nulls_first("key"))
-        .limit(partitions + 1)
+        .limit(pieces)
     )
     sampled = dict(largest.collect())
-    per_partition = sampled.pop(None, 0) / partitions
-    return {
-        key: math.ceil(count / (per_partition * _PIECE_SIZE))
-        for key, count in sampled.items()
-        if count > per_partition
-    }
-
-
-def with_pieces(rows: DataFrame, keys: list[str], hot: dict[int, int], name: str) -> DataFrame:
-    """Add the number of pieces that each row's key is cut into, which is 1 unless it is hot."""
-    pieces = local_table(rows.sparkSession, hot.items(), f"_hot_key bigint, {name} int")
-    marked = rows.join(F.broadcast(pieces), key_hash(keys) == F.col("_hot_key"), "left")
-    return marked.drop("_hot_key").fillna({name: 1})
+    per_piece = sampled.pop(None, 0) / pieces
+    return {key: math.ceil(n / per_piece) for key, n in sampled.items() if n > per_piece}
+
+
+def route_hot_keys(rows: DataFrame, keys: list[str], ordinary: Step, hot: Step) -> DataFrame:
+    """Pass the rows of hot keys through one step and all others through another, and unite them.
+
+    ``ordinary`` may bring a whole key into one task, which is usually the cheaper plan. ``hot``
+    must not.
+    """
+    found = hot_keys(rows, keys)
+    if not found:
+        return ordinary(rows)
+    is_hot = key_hash(keys).isin(list(found))
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def shrink_hot_keys(rows: DataFrame, keys: list[str], shrink: Step) -> DataFrame:
+    """Pre-aggregate the rows of hot keys only, so that every key then fits in one task.
+
+    ``shrink`` merges rows without changing their columns or meaning, for example into daily
+    sums. Doing that for all keys would cost a second full shuffle and merge next to nothing.
+    """
+    return route_hot_keys(rows, keys, ordinary=lambda unchanged: unchanged, hot=shrink)
+
+
+def drop_hot_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """:func:`shrink_hot_keys` to their distinct rows, for steps that repeats do not affect."""
+    return shrink_hot_keys(rows, keys, lambda hot: hot.distinct())

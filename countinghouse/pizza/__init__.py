@@ -9,3 +9,15 @@ The analyses name their inputs by what they expect:
 The business calls an order delivered on different evidence in different reports (a pickup, a
 distance, a duration, or no cancellation), and each analysis says which it uses.
 """
+
+from countinghouse.sources import schemas
+
+BUSINESS = "pizza"
+INPUTS = (
+    schemas.CUSTOMER_ORDERS,
+    schemas.RUNNER_ORDERS,
+    schemas.RUNNERS,
+    schemas.RUNNER_RATING,
+    schemas.PIZZA_RECIPES,
+    schemas.PIZZA_TOPPINGS,
+)

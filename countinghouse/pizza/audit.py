@@ -4,11 +4,10 @@ The analyses join these feeds and so pass over rows that have no partner, or cou
 delivered in one report and not in another. The audit shows which rows those are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.operators.counting import count_by_label
-from countinghouse.operators.joins import lookup_join
+from countinghouse.operators.checks import failures, mark_known, store_failures
 from countinghouse.pizza.orders import summarize_orders
 from countinghouse.sources.store import TableStore
 
@@ -24,64 +23,51 @@ CHECK_NAMES = (
 )
 
 
+def audit_feeds(
+    lines: DataFrame,
+    dispatch: DataFrame,
+    submitted: DataFrame,
+    runners: DataFrame,
+    recipes: DataFrame,
+    store: TableStore,
+) -> DataFrame:
+    """Store each feed's failing rows as a table, and return how many rows fail each check."""
+    tables = {
+        "audit_lines": lambda: failing_lines(lines, dispatch, recipes),
+        "audit_ratings": lambda: failing_ratings(submitted, lines),
+        "audit_dispatch": lambda: failing_dispatch(dispatch, lines, runners),
+    }
+    return store_failures(store, tables, CHECK_NAMES)
+
+
 def failing_lines(lines: DataFrame, dispatch: DataFrame, recipes: DataFrame) -> DataFrame:
     """The lines that dispatch never reported or whose pizza is unknown, once per failed check."""
-    marked = _mark_known(lines, dispatch, "order_id", "reported")
-    marked = _mark_known(marked, recipes, "pizza_id", "on_menu")
-    return _failures(
+    marked = mark_known(lines, dispatch, "order_id", "reported")
+    marked = mark_known(marked, recipes, "pizza_id", "on_menu")
+    return failures(
         marked,
         lines.columns,
-        line_without_dispatch=F.col("reported").isNull(),
-        unknown_pizza=F.col("on_menu").isNull(),
+        line_without_dispatch=~F.col("reported"),
+        unknown_pizza=~F.col("on_menu"),
     )
 
 
 def failing_ratings(submitted: DataFrame, lines: DataFrame) -> DataFrame:
     """The submitted ratings of orders that nobody placed."""
-    marked = _mark_known(submitted, summarize_orders(lines), "order_id", "ordered")
-    return _failures(marked, submitted.columns, rating_without_order=F.col("ordered").isNull())
+    marked = mark_known(submitted, summarize_orders(lines), "order_id", "ordered")
+    return failures(marked, submitted.columns, rating_without_order=~F.col("ordered"))
 
 
 def failing_dispatch(dispatch: DataFrame, lines: DataFrame, runners: DataFrame) -> DataFrame:
     """The reports that contradict themselves, the orders or the runners, once per failed check."""
-    marked = _mark_known(dispatch, runners, "runner_id", "registered")
+    marked = mark_known(dispatch, runners, "runner_id", "registered")
     cancelled, picked_up = F.col("cancellation").isNotNull(), F.col("pickup_time").isNotNull()
-    return _failures(
+    return failures(
         marked.join(summarize_orders(lines), "order_id", "left"),
         dispatch.columns,
         dispatch_without_lines=F.col("line_count").isNull(),
-        unknown_runner=F.col("registered").isNull(),
+        unknown_runner=~F.col("registered"),
         cancelled_with_pickup=cancelled & picked_up,
         uncancelled_without_pickup=~cancelled & ~picked_up,
         pickup_before_order=F.col("pickup_time") < F.col("order_time"),
     )
-
-
-def audit_feeds(
-    lines: DataFrame,
-    dispatch: DataFrame,
-    submitted: DataFrame,
-    runners: DataFrame,
-    recipes: DataFrame,
-    store: TableStore,
-) -> DataFrame:
-    """Store each feed's failing rows as a table, and return how many rows fail each check."""
-    stored = store.replace_all(
-        {
-            "audit_lines": lambda: failing_lines(lines, dispatch, recipes),
-            "audit_ratings": lambda: failing_ratings(submitted, lines),
-            "audit_dispatch": lambda: failing_dispatch(dispatch, lines, runners),
-        }
-    )
-    failed = [table.select("check_name") for table in stored.values()]
-    return count_by_label(failed, CHECK_NAMES).toDF("check_name", "failed_rows")
-
-
-def _mark_known(rows: DataFrame, known: DataFrame, key: str, mark: str) -> DataFrame:
-    return lookup_join(rows, known.select(key, F.lit(True).alias(mark)), [key], "left")
-
-
-def _failures(rows: DataFrame, columns: list[str], **checks: Column) -> DataFrame:
-    verdicts = F.array(*(F.when(fails, name) for name, fails in checks.items()))
-    each_check = rows.select(F.explode(verdicts).alias("check_name"), *columns)
-    return each_check.where(F.col("check_name").isNotNull())

@@ -1,6 +1,6 @@
 """Turn the raw order and dispatch feeds into the tables that the analyses read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.text import (
@@ -16,12 +16,14 @@ LINES_TABLE = "prep_customer_orders"
 DISPATCH_TABLE = "prep_runner_orders"
 CHANGES_TABLE = "prep_order_changes"
 
+# A line's two lists of topping ids, and all the columns that say what goes on its pizza.
+LISTS = ["exclusions", "extras"]
+VARIANT = ["pizza_id", *LISTS]
+
 
 def clean_lines(customer_orders: DataFrame) -> DataFrame:
     """The order lines with their two lists trimmed, and every spelling of "none" made null."""
-    return customer_orders.withColumns(
-        {"exclusions": blank_to_null("exclusions"), "extras": blank_to_null("extras")}
-    )
+    return customer_orders.withColumns({name: blank_to_null(name) for name in LISTS})
 
 
 def clean_dispatch(dispatch_feed: DataFrame) -> DataFrame:
@@ -45,6 +47,12 @@ def uncancelled(dispatch: DataFrame) -> DataFrame:
     return dispatch.where(F.col("cancellation").isNull())
 
 
+def is_completed_trip() -> Column:
+    """Whether an order was picked up and not cancelled, with a distance and duration above zero."""
+    measured = (F.col("distance") > 0) & (F.col("duration") > 0)
+    return F.col("cancellation").isNull() & F.col("pickup_time").isNotNull() & measured
+
+
 def split_changes(lines: DataFrame) -> DataFrame:
     """The lines split so that each row holds at most one excluded and one added topping id.
 
@@ -52,7 +60,7 @@ def split_changes(lines: DataFrame) -> DataFrame:
     and at least one. Lines have no key, so ``row_num`` numbers them within their order by their
     content, which gives the same numbers on every run.
     """
-    content = ["pizza_id", "exclusions", "extras", "customer_id"]
+    content = [*VARIANT, "customer_id"]
     numbered = number_within(lines.select("order_id", *content), ["order_id"], content, "row_num")
     side_by_side = F.arrays_zip(id_list("exclusions"), id_list("extras"))
     return numbered.select(

@@ -76,26 +76,26 @@ def avg_pickup_time(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
 def avg_distance(lines: DataFrame, dispatch_feed: DataFrame) -> DataFrame:
     """Each customer's mean distance, over pizzas and over orders, for trips that took any time.
 
-    Distances are taken as reported, unrounded: text without a number is 0 km, and only a true
-    null is skipped.
+    Distances are taken as reported, to 12 digits either side of the point rather than rounded to
+    hundredths. Text without a number is 0 km, and only a true null is skipped.
     """
-    as_reported = F.coalesce(leading_decimal("distance", 34, 18), F.lit(0))
-    trips = dispatch_feed.where(starts_with_nonzero("duration")).select(
-        "order_id", F.when(F.col("distance").isNotNull(), as_reported).alias("km")
-    )
+    trips = dispatch_feed.where(starts_with_nonzero("duration")).select("order_id", "distance")
+    as_reported = F.coalesce(leading_decimal("distance", 24, 12), F.lit(0))
     orders = (
         lookup_join(lines, trips, ["order_id"])
-        .groupBy("order_id", "customer_id")
-        .agg(
-            F.sum("km").alias("line_km"),
-            F.count("km").alias("measured_lines"),
-            F.max("km").alias("order_km"),
-        )
+        .groupBy("order_id", "customer_id", "distance")
+        .agg(F.count("distance").alias("measured_lines"))
+        .withColumn("km", F.when(F.col("distance").isNotNull(), as_reported))
     )
-    per_line = F.try_divide(F.sum("line_km"), F.sum("measured_lines"))
+    # With a wider count the product would exceed 38 digits, and Spark would drop decimals.
+    line_km = F.sum(F.col("km") * F.col("measured_lines").cast("decimal(13,0)"))
+
+    def mean(total: Column, count: Column) -> Column:
+        return F.round(F.try_divide(total, count), 2).cast("double")
+
     return orders.groupBy("customer_id").agg(
-        F.round(per_line, 2).cast("double").alias("avg_distance_travelled"),
-        F.round(F.avg("order_km"), 2).cast("double").alias("avg_per_order"),
+        mean(line_km, F.sum("measured_lines")).alias("avg_distance_travelled"),
+        mean(F.sum("km"), F.count("distance")).alias("avg_per_order"),
     )
 
 

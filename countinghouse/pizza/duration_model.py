@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.operators.joins import lookup_join
-from countinghouse.pizza.cleaning import uncancelled
+from countinghouse.pizza.cleaning import is_completed_trip
+from countinghouse.sources.scratch import materialize
 
 FIRST_PREDICTED_DAY = datetime.date(2021, 4, 1)
 # A runner's or an hour's factor is pulled toward 1 as if by this many more ordinary deliveries.
@@ -22,7 +23,7 @@ PRIOR_WEIGHT = 3
 
 @dataclass(frozen=True)
 class DurationModel:
-    """A fitted model: an expression for the typical log duration, and each runner's offset from it."""
+    """An expression for the typical log duration, and each runner's offset from it."""
 
     typical_log_minutes: Column
     runner_offsets: DataFrame
@@ -34,36 +35,34 @@ class DurationModel:
         return with_offsets.select(*trips.columns, F.exp(log_minutes).alias("predicted_duration"))
 
 
-def completed_trips(dispatch: DataFrame) -> DataFrame:
-    """The uncancelled orders that have a pickup, and a distance and duration above zero."""
-    measured = (F.col("distance") > 0) & (F.col("duration") > 0)
-    return uncancelled(dispatch).where(measured & F.col("pickup_time").isNotNull())
-
-
 def fit_durations(trips: DataFrame) -> DurationModel:
-    """Fit the model to :func:`completed_trips`, in two aggregating passes."""
+    """Fit the model to the reports of completed trips, in two aggregating passes."""
     typical = _fit_distance_and_hour(trips)
     offset = F.sum(F.log("duration") - typical) / (F.count("*") + PRIOR_WEIGHT)
     by_runner = trips.where(F.col("runner_id").isNotNull()).groupBy("runner_id")
-    return DurationModel(typical, by_runner.agg(offset.alias("runner_offset")))
+    offsets = materialize(by_runner.agg(offset.alias("runner_offset")), "runner-offsets")
+    return DurationModel(typical, offsets)
 
 
-def predicted_durations(dispatch: DataFrame, first_day: datetime.date = FIRST_PREDICTED_DAY) -> DataFrame:
+def predicted_durations(
+    dispatch: DataFrame, first_day: datetime.date = FIRST_PREDICTED_DAY
+) -> DataFrame:
     """Learn from trips picked up before ``first_day``; return the rest, actual beside predicted."""
-    trips = completed_trips(dispatch)
+    # Three passes read the trips, and their text is parsed for only one.
+    trips = materialize(dispatch.where(is_completed_trip()), "trips")
     is_past = F.col("pickup_time").cast("date") < first_day
     model = fit_durations(trips.where(is_past))
     return model.predict(trips.where(~is_past)).select("order_id", "duration", "predicted_duration")
 
 
 def _fit_distance_and_hour(trips: DataFrame) -> Column:
-    """Least squares with one slope on log distance and one level per hour, from 24 rows of moments."""
+    """Least squares with a slope on log distance and a level per hour, from 24 rows of moments."""
     x, y = F.log1p("distance"), F.log("duration")
     hourly = trips.groupBy(F.hour("pickup_time")).agg(
         F.count("*"), F.avg(x), F.avg(y), F.regr_sxx(y, x), F.regr_sxy(y, x)
     )
     hours, counts, mean_x, mean_y, sxx, sxy = np.array(hourly.collect()).reshape(-1, 6).T
-    # The added 1s lean the slope toward time in proportion to distance when there is little to go on.
+    # With little to go on, the added 1s lean toward time in proportion to distance.
     slope = (sxy.sum() + 1) / (sxx.sum() + 1)
     own_levels = mean_y - slope * mean_x
     overall = (counts * own_levels).sum() / max(counts.sum(), 1)

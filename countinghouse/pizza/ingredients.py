@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from countinghouse.functions.numbers import sum_or_zero
 from countinghouse.functions.text import id_list, leading_id
 from countinghouse.operators.joins import fan_out_join, lookup_join
-from countinghouse.pizza.cleaning import uncancelled
+from countinghouse.pizza.cleaning import VARIANT, uncancelled
 from countinghouse.pizza.menu import recipe_toppings
 from countinghouse.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def portions_used(
     A recipe gives one portion of each of its toppings, an exclusion takes that portion away if
     there is one, and every listing as an extra adds one.
     """
-    variants = _uncancelled_lines(lines, dispatch).groupBy("pizza_id", "exclusions", "extras").count()
+    variants = _uncancelled_lines(lines, dispatch).groupBy(*VARIANT).count()
     menu = recipes.select("pizza_id", F.array_distinct(id_list("toppings")).alias("recipe"))
     uses = (
         lookup_join(variants, menu, ["pizza_id"])
@@ -66,12 +66,9 @@ def usage_by_list(
     text and an exclusions text that start with its id: the lines with either text, and its use
     in recipes adjusted by those two counts.
     """
-    counts = materialize(
-        _uncancelled_lines(lines, dispatch)
-        .groupingSets([["pizza_id"], ["extras"], ["exclusions"]], "pizza_id", "extras", "exclusions")
-        .count(),
-        "list-counts",
-    )
+    each_alone = [[name] for name in VARIANT]
+    counts = _uncancelled_lines(lines, dispatch).groupingSets(each_alone, *VARIANT).count()
+    counts = materialize(counts, "list-counts")
     in_recipes = (
         counts.join(recipe_toppings(recipes), "pizza_id")
         .groupBy("topping_id")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.text import id_list
+from countinghouse.sources.store import TableStore
 
 # The two pizzas that reports and prices single out.
 MEAT_PIZZA = 1
@@ -15,11 +16,13 @@ EXTENDED_MENU_TABLE = "pizza_add_menu_item"
 
 
 def recipe_toppings(recipes: DataFrame) -> DataFrame:
-    """One row of ``pizza_id`` and ``topping_id`` for each id written in a recipe, repeats included."""
+    """A ``pizza_id`` and ``topping_id`` for each id written in a recipe, repeats included."""
     return recipes.select("pizza_id", F.explode(id_list("toppings")).alias("topping_id"))
 
 
-def standard_ingredients(recipes: DataFrame, recipe_rows: DataFrame, toppings: DataFrame) -> DataFrame:
+def standard_ingredients(
+    recipes: DataFrame, recipe_rows: DataFrame, toppings: DataFrame
+) -> DataFrame:
     """Each pizza with the sorted names of its known toppings; null if it has none.
 
     ``recipe_rows`` comes from :func:`recipe_toppings`. A repeated id is named once.
@@ -33,14 +36,31 @@ def standard_ingredients(recipes: DataFrame, recipe_rows: DataFrame, toppings: D
     return recipes.select("pizza_id", "pizza_name").join(names, "pizza_id", "left")
 
 
-def add_pizza_with_everything(
-    recipes: DataFrame, toppings: DataFrame, pizza_id: int = 3, pizza_name: str = "Supreme"
+def store_standard_ingredients(
+    recipes: DataFrame, toppings: DataFrame, store: TableStore
+) -> DataFrame:
+    """Store the :func:`recipe_toppings`, then the :func:`standard_ingredients` made from them."""
+    recipe_rows = store.replace(RECIPE_ROWS_TABLE, recipe_toppings(recipes))
+    by_name = standard_ingredients(recipes, recipe_rows, toppings)
+    return store.replace(STANDARD_INGREDIENTS_TABLE, by_name)
+
+
+def pizza_with_everything(
+    toppings: DataFrame, pizza_id: int = 3, pizza_name: str = "Supreme"
 ) -> DataFrame:
-    """The menu with a pizza that has every topping, in place of any pizza of that id."""
+    """The menu row of a pizza that has every topping, in order of id."""
     every_id = F.sort_array(F.collect_list("topping_id")).cast("array<string>")
-    new_pizza = toppings.agg(
+    return toppings.agg(
         F.lit(pizza_id).cast("bigint").alias("pizza_id"),
         F.lit(pizza_name).alias("pizza_name"),
         F.when(F.count("*") > 0, F.array_join(every_id, ", ")).alias("toppings"),
     )
-    return recipes.where(F.col("pizza_id") != pizza_id).unionByName(new_pizza)
+
+
+def extend_menu(recipes: DataFrame, toppings: DataFrame, store: TableStore) -> DataFrame:
+    """Store a copy of the menu, put :func:`pizza_with_everything` on it, and read it back.
+
+    The new pizza takes the place of any other with its id.
+    """
+    store.replace(EXTENDED_MENU_TABLE, recipes)
+    return store.upsert(EXTENDED_MENU_TABLE, pizza_with_everything(toppings), ["pizza_id"])

@@ -7,7 +7,7 @@ from countinghouse.functions.dates import weekday_name
 from countinghouse.functions.numbers import percent, sum_or_zero
 from countinghouse.functions.text import starts_with_nonzero
 from countinghouse.operators.joins import lookup_join
-from countinghouse.pizza.cleaning import uncancelled
+from countinghouse.pizza.cleaning import LISTS, uncancelled
 from countinghouse.pizza.menu import MEAT_PIZZA, VEGETARIAN_PIZZA
 
 
@@ -76,24 +76,32 @@ def largest_order(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
     )
 
 
-def changes_by_customer(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
-    """Each customer's pizzas with and without a change, in orders with a non-zero distance."""
-    changed = F.col("has_exclusions") | F.col("has_extras")
+def change_counts(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
+    """Each customer's pizzas in orders with a non-zero distance, by their kinds of change.
+
+    Any text is a change, even if it names no topping.
+    """
+    kinds = sum(F.col(name).isNotNull().cast("int") for name in LISTS)
+    changes = lines.select("order_id", "customer_id", kinds.alias("kinds"))
     return (
-        _delivered_changes(lines, dispatch)
+        lookup_join(changes, dispatch.where(F.col("distance") != 0), ["order_id"], "left_semi")
         .groupBy("customer_id")
-        .agg(F.count_if(changed).alias("atleast_one_change"), F.count_if(~changed).alias("no_change"))
+        .agg(
+            F.count_if(F.col("kinds") == 0).alias("no_change"),
+            F.count_if(F.col("kinds") >= 1).alias("atleast_one_change"),
+            F.count_if(F.col("kinds") == 2).alias("pizza_count_w_exclusions_extras"),
+        )
     )
 
 
-def both_changes(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
-    """Each customer's pizzas with both exclusions and extras, in orders with a non-zero distance."""
-    both = F.count_if(F.col("has_exclusions") & F.col("has_extras"))
-    return (
-        _delivered_changes(lines, dispatch)
-        .groupBy("customer_id")
-        .agg(both.alias("pizza_count_w_exclusions_extras"))
-    )
+def changes_by_customer(counts: DataFrame) -> DataFrame:
+    """From :func:`change_counts`, each customer's pizzas with and without a change."""
+    return counts.select("customer_id", "atleast_one_change", "no_change")
+
+
+def both_changes(counts: DataFrame) -> DataFrame:
+    """From :func:`change_counts`, each customer's pizzas with both exclusions and extras."""
+    return counts.select("customer_id", "pizza_count_w_exclusions_extras")
 
 
 def hourly_volume(lines: DataFrame) -> DataFrame:
@@ -111,16 +119,6 @@ def weekday_volume(lines: DataFrame) -> DataFrame:
     )
 
 
-def _delivered_changes(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
-    flags = lines.select(
-        "order_id",
-        "customer_id",
-        F.col("exclusions").isNotNull().alias("has_exclusions"),
-        F.col("extras").isNotNull().alias("has_extras"),
-    )
-    return lookup_join(flags, dispatch.where(F.col("distance") != 0), ["order_id"], "left_semi")
-
-
 def _volume_by(lines: DataFrame, period: Column) -> DataFrame:
     # The window sees one row per hour or weekday, plus one for lines without a time.
     all_lines = F.sum("pizza_count").over(Window.partitionBy())

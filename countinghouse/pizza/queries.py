@@ -7,6 +7,7 @@ back. Without one they use a new folder under ``spark.checkpoint.dir``.
 from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.pizza import (
+    BUSINESS,
     audit,
     cleaning,
     delivery,
@@ -15,6 +16,7 @@ from countinghouse.pizza import (
     menu,
     orders,
     ratings,
+    scorecards,
     takings,
     tickets,
 )
@@ -30,22 +32,26 @@ from countinghouse.sources.schemas import (
 )
 from countinghouse.sources.store import open_store
 
-BUSINESS = "pizza"
 
-
-def store_clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_clean_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the order lines with empty lists made null."""
     lines = cleaning.clean_lines(read_table(spark, data_dir, CUSTOMER_ORDERS))
     return open_store(spark, output_dir, BUSINESS).replace(cleaning.LINES_TABLE, lines)
 
 
-def store_clean_dispatch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_clean_dispatch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the dispatch reports with typed times, distances and durations."""
     dispatch = cleaning.clean_dispatch(read_table(spark, data_dir, RUNNER_ORDERS))
     return open_store(spark, output_dir, BUSINESS).replace(cleaning.DISPATCH_TABLE, dispatch)
 
 
-def store_order_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_order_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the order lines split into single exclusions and extras."""
     changes = cleaning.split_changes(*_cleaned(spark, data_dir, CUSTOMER_ORDERS))
     return open_store(spark, output_dir, BUSINESS).replace(cleaning.CHANGES_TABLE, changes)
@@ -74,12 +80,14 @@ def largest_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changes_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's delivered pizzas with and without changes."""
-    return orders.changes_by_customer(*_cleaned(spark, data_dir, CUSTOMER_ORDERS, RUNNER_ORDERS))
+    counts = orders.change_counts(*_cleaned(spark, data_dir, CUSTOMER_ORDERS, RUNNER_ORDERS))
+    return orders.changes_by_customer(counts)
 
 
 def both_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's delivered pizzas with both exclusions and extras."""
-    return orders.both_changes(*_cleaned(spark, data_dir, CUSTOMER_ORDERS, RUNNER_ORDERS))
+    counts = orders.change_counts(*_cleaned(spark, data_dir, CUSTOMER_ORDERS, RUNNER_ORDERS))
+    return orders.both_changes(counts)
 
 
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,17 +152,17 @@ def predicted_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The takings for pizzas alone."""
-    return takings.revenue(_sold_orders(spark, data_dir))
+    return takings.revenue(takings.grand_totals(_sold_orders(spark, data_dir)))
 
 
 def revenue_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
     """The takings if extras are charged for."""
-    return takings.revenue_with_extras(_sold_orders(spark, data_dir))
+    return takings.revenue_with_extras(takings.grand_totals(_sold_orders(spark, data_dir)))
 
 
 def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The takings less runners' pay."""
-    return takings.net_revenue(_sold_orders(spark, data_dir))
+    return takings.net_revenue(takings.grand_totals(_sold_orders(spark, data_dir)))
 
 
 def monthly_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,20 +210,21 @@ def ingredient_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickets.ingredient_summaries(*_cleaned(spark, data_dir, *tables))
 
 
-def store_standard_ingredients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_standard_ingredients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the recipes as rows, and each pizza's ingredients by name."""
     recipes, toppings = read_tables(spark, data_dir, PIZZA_RECIPES, PIZZA_TOPPINGS)
     store = open_store(spark, output_dir, BUSINESS)
-    recipe_rows = store.replace(menu.RECIPE_ROWS_TABLE, menu.recipe_toppings(recipes))
-    by_name = menu.standard_ingredients(recipes, recipe_rows, toppings)
-    return store.replace(menu.STANDARD_INGREDIENTS_TABLE, by_name)
+    return menu.store_standard_ingredients(recipes, toppings, store)
 
 
-def store_extended_menu(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_extended_menu(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the menu with a pizza that has every topping added."""
     recipes, toppings = read_tables(spark, data_dir, PIZZA_RECIPES, PIZZA_TOPPINGS)
-    extended = menu.add_pizza_with_everything(recipes, toppings)
-    return open_store(spark, output_dir, BUSINESS).replace(menu.EXTENDED_MENU_TABLE, extended)
+    return menu.extend_menu(recipes, toppings, open_store(spark, output_dir, BUSINESS))
 
 
 def store_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -224,13 +233,23 @@ def store_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return ratings.load_ratings(submitted, open_store(spark, output_dir, BUSINESS))
 
 
-def store_delivery_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_delivery_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one row for every rated delivery."""
-    lines, dispatch, submitted = _cleaned(spark, data_dir, CUSTOMER_ORDERS, RUNNER_ORDERS, RUNNER_RATING)
+    tables = CUSTOMER_ORDERS, RUNNER_ORDERS, RUNNER_RATING
+    lines, dispatch, submitted = _cleaned(spark, data_dir, *tables)
     report = ratings.delivery_report(lines, dispatch, ratings.accepted_ratings(submitted))
     return open_store(spark, output_dir, BUSINESS).replace(ratings.DELIVERY_REPORT_TABLE, report)
 
 
+def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each runner's orders, cancellations, wait, speed and rating in one row."""
+    tables = CUSTOMER_ORDERS, RUNNER_ORDERS, RUNNER_RATING
+    lines, dispatch, submitted = _cleaned(spark, data_dir, *tables)
+    return scorecards.runner_scorecard(lines, dispatch, ratings.accepted_ratings(submitted))
+
+
 def feed_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the rows on which the feeds disagree, and count them by check."""
     tables = CUSTOMER_ORDERS, RUNNER_ORDERS, RUNNER_RATING, RUNNERS, PIZZA_RECIPES

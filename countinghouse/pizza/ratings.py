@@ -36,15 +36,16 @@ def load_ratings(submitted: DataFrame, store: TableStore) -> DataFrame:
     return store.create_and_load(RATINGS_TABLE, RATINGS_COLUMNS, accepted_ratings(submitted))
 
 
-def delivery_report(lines: DataFrame, dispatch: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per rated and reported order: who, when, how fast, and how many pizzas.
+def order_ratings(ratings: DataFrame) -> DataFrame:
+    """One ``rating`` for each order with accepted ratings: the lowest, if there are several."""
+    return ratings.groupBy("order_id").agg(F.min("rating").alias("rating"))
 
-    ``ratings`` are accepted ones. An order that was rated several times gets its lowest rating.
-    """
-    lowest = ratings.groupBy("order_id").agg(F.min("rating").alias("rating"))
+
+def delivery_report(lines: DataFrame, dispatch: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per reported order with accepted ratings: who, when, how fast and how many pizzas."""
     return (
         summarize_orders(lines)
-        .join(lowest, "order_id")
+        .join(order_ratings(ratings), "order_id")
         .join(dispatch, "order_id")
         .select(
             "customer_id",

@@ -37,7 +37,9 @@ ORDER_CHANGES = f"""
     FROM lines
 )
 SELECT order_id, row_num, customer_id, pizza_id, removed[i] AS exclusions, added[i] AS extras
-FROM (SELECT *, unnest(generate_series(1, greatest(len(removed), len(added), 1))) AS i FROM numbered)
+FROM (
+    SELECT *, unnest(generate_series(1, greatest(len(removed), len(added), 1))) AS i FROM numbered
+)
 """
 
 ORDER_TOTALS = """
@@ -368,12 +370,28 @@ SELECT o.customer_id, order_id, d.runner_id, lowest.rating, o.order_time, d.pick
 FROM orders o JOIN dispatch d USING (order_id) JOIN lowest USING (order_id)
 """
 
+RUNNER_SCORECARD = f"""
+{_CLEAN}, orders AS (
+    SELECT *, (SELECT min(order_time) FROM lines l WHERE l.order_id = d.order_id) AS order_time,
+           (SELECT min(rating) FROM ({RATINGS}) a WHERE a.order_id = d.order_id) AS rating,
+           cancellation IS NULL AND pickup_time IS NOT NULL AND distance > 0 AND duration > 0 AS ok
+    FROM dispatch d WHERE runner_id IS NOT NULL
+)
+SELECT runner_id, count(*) AS total_orders, count(cancellation) AS cancelled_orders,
+       count(*) FILTER (ok) AS completed_trips,
+       {rounded(f"sum({_WAIT})", f"count({_WAIT})", 2)} AS avg_wait_minutes,
+       {rounded("6000 * sum(distance) FILTER (ok)", "100 * sum(duration) FILTER (ok)", 2)} AS speed,
+       count(rating) AS rated_orders, {rounded("sum(rating)", "count(rating)", 2)} AS avg_rating
+FROM orders GROUP BY runner_id
+"""
+
 FEED_AUDIT = f"""
 {_CLEAN}
 SELECT 'line_without_dispatch' AS check_name, count(*) AS failed_rows
 FROM lines ANTI JOIN dispatch USING (order_id)
 UNION ALL SELECT 'unknown_pizza', count(*) FROM lines ANTI JOIN pizza_recipes USING (pizza_id)
-UNION ALL SELECT 'rating_without_order', count(*) FROM runner_rating ANTI JOIN lines USING (order_id)
+UNION ALL SELECT 'rating_without_order', count(*) FROM runner_rating
+          ANTI JOIN lines USING (order_id)
 UNION ALL SELECT 'dispatch_without_lines', count(*) FROM dispatch ANTI JOIN lines USING (order_id)
 UNION ALL SELECT 'unknown_runner', count(*) FROM dispatch ANTI JOIN runners USING (runner_id)
 UNION ALL SELECT 'cancelled_with_pickup', count(*) FROM dispatch

@@ -38,6 +38,7 @@ def sold_orders(
     rounded to cents for each order, and is null if the distance is unknown.
     """
     price = F.when(F.col("pizza_id") == MEAT_PIZZA, tariff.meat_pizza).otherwise(tariff.other_pizza)
+    extras = F.array_size(F.split("extras", ","))
     bills = (
         lookup_join(lines, recipes, ["pizza_id"], "left_semi")
         .groupBy("order_id")
@@ -45,28 +46,39 @@ def sold_orders(
             F.min("order_time").alias("order_time"),
             F.count("*").alias("pizzas"),
             F.sum(price).alias("pizza_charge"),
-            (sum_or_zero(F.array_size(F.split("extras", ","))) * tariff.extra).alias("extras_charge"),
+            (sum_or_zero(extras) * tariff.extra).alias("extras_charge"),
         )
     )
     pay = F.round(F.col("distance") * F.lit(tariff.pay_per_km), 2).alias("runner_pay")
     return bills.join(uncancelled(dispatch).select("order_id", "runner_id", pay), "order_id")
 
 
-def revenue(orders: DataFrame) -> DataFrame:
-    """The takings of :func:`sold_orders` when changes and delivery are free; null without any."""
-    return orders.agg(dollars(F.sum("pizza_charge")).alias("total_revenue"))
+def grand_totals(orders: DataFrame) -> DataFrame:
+    """One row that adds up :func:`sold_orders`, with nulls if there is nothing to add.
+
+    ``left_over`` is the pizzas' charge less the runners' pay, over orders of known distance.
+    """
+    return orders.agg(
+        F.sum("pizza_charge").alias("pizza_charge"),
+        F.sum("extras_charge").alias("extras_charge"),
+        F.sum(F.col("pizza_charge") - F.col("runner_pay")).alias("left_over"),
+    )
+
+
+def revenue(totals: DataFrame) -> DataFrame:
+    """From :func:`grand_totals`, the takings when changes and delivery are free."""
+    return totals.select(dollars(F.col("pizza_charge")).alias("total_revenue"))
 
 
-def revenue_with_extras(orders: DataFrame) -> DataFrame:
-    """The takings of :func:`sold_orders` when extras are charged for; null without any."""
+def revenue_with_extras(totals: DataFrame) -> DataFrame:
+    """From :func:`grand_totals`, the takings when extras are charged for."""
     charged = F.col("pizza_charge") + F.col("extras_charge")
-    return orders.agg(dollars(F.sum(charged)).alias("total_revenue"))
+    return totals.select(dollars(charged).alias("total_revenue"))
 
 
-def net_revenue(orders: DataFrame) -> DataFrame:
-    """What is left of :func:`revenue` once runners are paid, over orders of known distance."""
-    left_over = F.col("pizza_charge") - F.col("runner_pay")
-    return orders.agg(dollars(F.sum(left_over)).alias("net_revenue"))
+def net_revenue(totals: DataFrame) -> DataFrame:
+    """From :func:`grand_totals`, what is left once runners are paid."""
+    return totals.select(dollars(F.col("left_over")).alias("net_revenue"))
 
 
 def monthly_payouts(orders: DataFrame) -> DataFrame:

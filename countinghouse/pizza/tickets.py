@@ -1,14 +1,18 @@
 """Readable descriptions of the pizzas ordered, for the kitchen.
 
-A line's toppings are worked out in arrays on the line itself, so lines are neither split nor
-regrouped. Names sort by code point, and ids of no known topping are ignored.
+Customers ask for the same changes again and again, so each text is worked out once per distinct
+list and then looked up. The lines themselves are never split into toppings and regrouped. Names
+sort by code point, and ids of no known topping are ignored.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.functions.numbers import bit
 from countinghouse.functions.text import id_list, leading_id
-from countinghouse.operators.joins import lookup_join, with_dictionary
+from countinghouse.operators.joins import lookup_join
+from countinghouse.pizza.cleaning import LISTS, VARIANT
+from countinghouse.sources.scratch import materialize
 
 
 def order_labels(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -17,15 +21,18 @@ def order_labels(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> D
     * ``order_item``: ``Quayside - Include Fig,Leek - Exclude Capers``
     * ``ticket_item``: ``Quayside - Exclude Capers - Extra Fig, Leek``
     """
-    listed = _with_change_ids(lookup_join(lines, recipes, ["pizza_id"], "left"))
-    named = _with_topping_names(listed, toppings, "added", "removed").withColumns(
-        {"added": _sorted_names(F.col("added")), "removed": _sorted_names(F.col("removed"))}
-    )
+    lists = lines.select(F.explode(F.array(*LISTS)).alias("list")).dropna().distinct()
+    names = _each_topping(lists, id_list("list"), toppings).groupBy("list").agg(_sorted_names())
+    names = materialize(names, "list-names")
+
+    named = lookup_join(lines, recipes, ["pizza_id"], "left")
+    named = lookup_join(named, names.toDF("extras", "added"), ["extras"], "left")
+    named = lookup_join(named, names.toDF("exclusions", "removed"), ["exclusions"], "left")
     order_item = F.concat(
-        "pizza_name", _section(" - Include ", "added", ","), _section(" - Exclude ", "removed", ",")
+        "pizza_name", _section("Include", "added", ","), _section("Exclude", "removed", ",")
     )
     ticket_item = F.concat(
-        "pizza_name", _section(" - Exclude ", "removed", ", "), _section(" - Extra ", "added", ", ")
+        "pizza_name", _section("Exclude", "removed", ", "), _section("Extra", "added", ", ")
     )
     return named.select(
         "order_id", "customer_id", order_item.alias("order_item"), ticket_item.alias("ticket_item")
@@ -38,20 +45,26 @@ def ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFrame)
     A topping gets one portion if it is in the recipe and not excluded, and one more each time it
     is listed as an extra.
     """
-    portions = F.concat(F.array_except("recipe", "removed"), F.col("added"))
-    listed = _with_change_ids(lookup_join(lines, _recipe_ids(recipes), ["pizza_id"]))
-    named = _with_topping_names(listed.withColumn("portions", portions), toppings, "portions")
-
-    def with_name(topping_id: Column) -> Column:
-        return F.struct(_name_of(topping_id).alias("name"), topping_id.alias("id"))
-
-    def with_multiple(topping: Column) -> Column:
-        count = F.size("portions") - F.size(F.array_remove("portions", topping["id"]))
-        return F.when(count > 1, F.concat(count, F.lit("x"), topping["name"])).otherwise(topping["name"])
+    # A null would match nothing when the texts are looked up.
+    lines = lines.fillna("", LISTS)
+    kept = F.array_except(id_list("toppings"), id_list("exclusions"))
+    variants = lookup_join(lines.select(VARIANT).distinct(), recipes, ["pizza_id"]).select(
+        *VARIANT, F.concat(kept, id_list("extras")).alias("portions")
+    )
+    times = F.size("portions") - F.size(F.array_remove("portions", F.col("topping_id")))
+    entry = F.concat_ws("x", F.when(times > 1, times), "topping_name").alias("entry")
+    entries = F.sort_array(F.collect_list(F.struct("topping_name", "topping_id", entry)))
+    texts = (
+        _each_topping(variants, F.array_distinct("portions"), toppings)
+        .groupBy(*VARIANT)
+        .agg(F.array_join(entries["entry"], ", ").alias("entries"))
+    )
 
-    by_name = F.sort_array(F.transform(F.array_distinct("portions"), with_name))
-    text = F.concat("pizza_name", F.lit(" : "), F.array_join(F.transform(by_name, with_multiple), ", "))
-    return named.select("order_id", "customer_id", "pizza_id", text.alias("ingredient_list"))
+    on_menu = lookup_join(lines, recipes, ["pizza_id"])
+    text = F.concat("pizza_name", F.lit(" : "), F.coalesce("entries", F.lit("")))
+    return lookup_join(on_menu, materialize(texts, "variant-texts"), VARIANT, "left").select(
+        "order_id", "customer_id", "pizza_id", text.alias("ingredient_list")
+    )
 
 
 def ingredient_summaries(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -62,58 +75,54 @@ def ingredient_summaries(lines: DataFrame, recipes: DataFrame, toppings: DataFra
     character of a list, and the recipe after it loses only the first exclusion. Lines with
     nothing left of their recipe are dropped.
     """
-    merged = lines.groupBy("order_id", "pizza_id", "exclusions").agg(
+    variant = ["pizza_id", "exclusions"]
+    # A null would match nothing when the texts are looked up.
+    lines = lines.fillna("", "exclusions")
+    exclusions = F.nullif("exclusions", F.lit(""))
+    variants = lookup_join(lines.select(variant).distinct(), recipes, ["pizza_id"])
+    kept = F.array_except(id_list("toppings"), F.array(leading_id(exclusions)))
+    recipe_texts = (
+        _each_topping(variants, kept, toppings)
+        .groupBy(*variant, "pizza_name")
+        .agg(F.array_join(_sorted_names(), ",").alias("kept"))
+    )
+
+    merged = lines.groupBy("order_id", *variant).agg(
         F.min("customer_id").alias("customer_id"),
         F.min("extras").alias("extras"),
-        F.bit_or(_digit_bit("extras", 1).bitwiseOR(_digit_bit("extras", -1))).alias("digit_bits"),
-    )
-    digits = F.sequence(F.lit(0), F.lit(9))
-    listed = lookup_join(merged, _recipe_ids(recipes), ["pizza_id"]).withColumns(
-        {
-            "added": F.filter(digits, lambda digit: F.getbit("digit_bits", digit) == 1),
-            "kept": F.array_except("recipe", F.array(leading_id("exclusions"))),
-        }
+        F.bit_or(_digit_bit("extras", 1).bitwiseOR(_digit_bit("extras", -1))).alias("digits"),
     )
-    named = _with_topping_names(listed, toppings, "added", "kept")
-    text = F.concat(
-        "pizza_name",
-        F.lit(" : "),
-        F.array_join(_sorted_names(F.col("added")), ","),
-        F.lit(" 2X "),
-        F.array_join(_sorted_names(F.col("kept")), ","),
+    added = F.coalesce("added", F.lit(""))
+    text = F.concat("pizza_name", F.lit(" : "), added, F.lit(" 2X "), "kept")
+    return (
+        lookup_join(merged, materialize(recipe_texts, "recipe-texts"), variant)
+        .join(F.broadcast(_digit_set_names(toppings)), "digits", "left")
+        .withColumns({"exclusions": exclusions, "ingredient_list": text})
+        .select("order_id", "customer_id", "pizza_id", "extras", "exclusions", "ingredient_list")
     )
-    return named.where(F.exists("kept", lambda kept: _name_of(kept).isNotNull())).select(
-        "order_id", "customer_id", "pizza_id", "extras", "exclusions", text.alias("ingredient_list")
-    )
-
-
-def _recipe_ids(recipes: DataFrame) -> DataFrame:
-    return recipes.select("pizza_id", "pizza_name", id_list("toppings").alias("recipe"))
-
-
-def _with_change_ids(lines: DataFrame) -> DataFrame:
-    return lines.withColumns({"added": id_list("extras"), "removed": id_list("exclusions")})
 
 
-def _with_topping_names(rows: DataFrame, toppings: DataFrame, *id_columns: str) -> DataFrame:
-    dictionary = toppings.select("topping_id", "topping_name")
-    return with_dictionary(rows, F.concat(*id_columns), dictionary, "topping_names")
+def _each_topping(rows: DataFrame, ids: Column, toppings: DataFrame) -> DataFrame:
+    """Each row once for every known topping among its ids, with the topping's id and name."""
+    return lookup_join(rows.withColumn("topping_id", F.explode(ids)), toppings, ["topping_id"])
 
 
-def _name_of(topping_id: Column) -> Column:
-    return F.try_element_at("topping_names", topping_id)
-
-
-def _sorted_names(ids: Column) -> Column:
-    return F.sort_array(F.array_distinct(F.array_compact(F.transform(ids, _name_of))))
+def _sorted_names() -> Column:
+    return F.sort_array(F.collect_set("topping_name"))
 
 
 def _section(heading: str, names: str, separator: str) -> Column:
-    text = F.concat(F.lit(heading), F.array_join(names, separator))
-    return F.when(F.size(names) > 0, text).otherwise("")
+    return F.coalesce(F.concat(F.lit(f" - {heading} "), F.array_join(names, separator)), F.lit(""))
 
 
 def _digit_bit(text: str, position: int) -> Column:
     """The bit numbered by the character at a position, where anything but a digit reads as 0."""
-    digit = F.instr(F.lit("123456789"), F.substring(text, position, 1))
-    return F.call_function("shiftleft", F.lit(1), digit)
+    return bit(F.instr(F.lit("123456789"), F.substring(text, position, 1)))
+
+
+def _digit_set_names(toppings: DataFrame) -> DataFrame:
+    """The names ``added`` by each set of ``digits``, held as bits: 1,024 rows at most."""
+    digit_sets = toppings.sparkSession.range(2**10, numPartitions=1).toDF("digits")
+    ids = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda digit: F.getbit("digits", digit) == 1)
+    named = _each_topping(digit_sets, ids, toppings)
+    return named.groupBy("digits").agg(F.array_join(_sorted_names(), ",").alias("added"))

@@ -2,25 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countinghouse.bank import balances, nodes, transactions
+from countinghouse.bank import BUSINESS, INPUTS, balances, nodes, transactions
 from countinghouse.plans.summary import row_counts
 from countinghouse.sources.inputs import read_tables
-from countinghouse.sources.schemas import CUSTOMER_NODES, CUSTOMER_TRANSACTIONS
 from countinghouse.sources.store import open_store
 
 
 def bank_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the nine answers on nodes, activity and balances."""
-    allocations, ledger = read_tables(spark, data_dir, CUSTOMER_NODES, CUSTOMER_TRANSACTIONS)
+    ledger, allocations = read_tables(spark, data_dir, *INPUTS)
+    # The longest jobs come first, so that the short ones fill in around them.
     answers = {
-        "bank_total_nodes": lambda: nodes.total_nodes(allocations),
-        "bank_nodes_per_region": lambda: nodes.nodes_per_region(allocations),
-        "bank_customers_per_region": lambda: nodes.customers_per_region(allocations),
-        "bank_avg_reallocation_days": lambda: nodes.avg_reallocation_days(allocations),
-        "bank_txn_summary": lambda: transactions.txn_summary(ledger),
-        "bank_avg_deposits": lambda: transactions.avg_deposits(ledger),
-        "bank_active_customers": lambda: transactions.active_by_month_of_year(ledger),
         "bank_closing_balance": lambda: balances.closing_balance(ledger),
+        "bank_active_customers": lambda: transactions.active_by_month_of_year(ledger),
         "bank_customer_month_ratio": lambda: transactions.customer_month_ratio(ledger, allocations),
+        "bank_avg_deposits": lambda: transactions.avg_deposits(ledger),
+        "bank_txn_summary": lambda: transactions.txn_summary(ledger),
+        "bank_avg_reallocation_days": lambda: nodes.avg_reallocation_days(allocations),
+        "bank_customers_per_region": lambda: nodes.customers_per_region(allocations),
+        "bank_nodes_per_region": lambda: nodes.nodes_per_region(allocations),
+        "bank_total_nodes": lambda: nodes.total_nodes(allocations),
     }
-    return row_counts(open_store(spark, output_dir, "bank").replace_all(answers))
+    return row_counts(open_store(spark, output_dir, BUSINESS).replace_all(answers))

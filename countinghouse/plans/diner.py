@@ -2,28 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countinghouse.diner import loyalty, spending
+from countinghouse.diner import BUSINESS, INPUTS, loyalty, membership, spending
 from countinghouse.plans.summary import row_counts
 from countinghouse.sources.inputs import read_tables
-from countinghouse.sources.schemas import DINER_SALES, MEMBERS, MENU
 from countinghouse.sources.store import open_store
 
 
 def diner_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the twelve answers on spend, favourites and loyalty."""
-    sales, members, menu = read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU)
+    sales, members, menu = read_tables(spark, data_dir, *INPUTS)
+    # The longest jobs come first, so that the short ones fill in around them.
     answers = {
-        "diner_total_spend": lambda: spending.total_spend(sales, menu),
-        "diner_visit_days": lambda: spending.visit_days(sales),
+        "diner_member_ranking": lambda: membership.member_ranking(sales, members, menu),
+        "diner_first_member_item": lambda: membership.first_member_item(sales, members, menu),
+        "diner_last_premember_item": lambda: membership.last_premember_item(sales, members, menu),
         "diner_first_item": lambda: spending.first_item(sales, menu),
-        "diner_top_item": lambda: spending.top_item(sales, menu),
         "diner_favourite_item": lambda: spending.favourite_item(sales, menu),
-        "diner_first_member_item": lambda: loyalty.first_member_item(sales, members, menu),
-        "diner_last_premember_item": lambda: loyalty.last_premember_item(sales, members, menu),
-        "diner_premember_spend": lambda: loyalty.premember_spend(sales, members, menu),
-        "diner_points": lambda: loyalty.points(sales, menu),
+        "diner_member_flag": lambda: membership.member_flag(sales, members, menu),
+        "diner_visit_days": lambda: spending.visit_days(sales),
+        "diner_premember_spend": lambda: membership.premember_spend(sales, members, menu),
         "diner_promo_points": lambda: loyalty.promo_points(sales, members, menu),
-        "diner_member_flag": lambda: loyalty.member_flag(sales, members, menu),
-        "diner_member_ranking": lambda: loyalty.member_ranking(sales, members, menu),
+        "diner_points": lambda: loyalty.points(sales, menu),
+        "diner_total_spend": lambda: spending.total_spend(sales, menu),
+        "diner_top_item": lambda: spending.top_item(sales, menu),
     }
-    return row_counts(open_store(spark, output_dir, "diner").replace_all(answers))
+    return row_counts(open_store(spark, output_dir, BUSINESS).replace_all(answers))

@@ -1,77 +1,119 @@
 """The delivery report."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from countinghouse.pizza import cleaning, delivery, ingredients, menu, orders, ratings, takings, tickets
+from countinghouse.pizza import (
+    BUSINESS,
+    INPUTS,
+    cleaning,
+    delivery,
+    ingredients,
+    menu,
+    orders,
+    ratings,
+    takings,
+    tickets,
+)
 from countinghouse.plans.summary import row_counts
 from countinghouse.session import run_concurrently
-from countinghouse.sources import schemas
 from countinghouse.sources.inputs import read_tables
+from countinghouse.sources.scratch import materialize
 from countinghouse.sources.store import open_store
 
+Answers = dict[str, Callable[[], DataFrame]]
+
 
 def pizza_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the feeds, load the ratings, store every answer, and extend the menu.
 
     The answers read the stored clean tables, so the free text is parsed once. The extended menu
-    is a table of its own that no answer reads.
+    comes last, and is a table of its own that no answer reads.
     """
-    customer_orders, feed, runners, submitted, recipes, toppings = read_tables(
-        spark,
-        data_dir,
-        schemas.CUSTOMER_ORDERS,
-        schemas.RUNNER_ORDERS,
-        schemas.RUNNERS,
-        schemas.RUNNER_RATING,
-        schemas.PIZZA_RECIPES,
-        schemas.PIZZA_TOPPINGS,
-    )
-    store = open_store(spark, output_dir, "pizza")
+    raw_lines, feed, runners, submitted, recipes, toppings = read_tables(spark, data_dir, *INPUTS)
+    store = open_store(spark, output_dir, BUSINESS)
 
-    lines, dispatch, accepted, recipe_rows = run_concurrently(
+    lines, dispatch, accepted, standard = run_concurrently(
         spark,
         [
-            lambda: store.replace(cleaning.LINES_TABLE, cleaning.clean_lines(customer_orders)),
+            lambda: store.replace(cleaning.LINES_TABLE, cleaning.clean_lines(raw_lines)),
             lambda: store.replace(cleaning.DISPATCH_TABLE, cleaning.clean_dispatch(feed)),
             lambda: ratings.load_ratings(submitted, store),
-            lambda: store.replace(menu.RECIPE_ROWS_TABLE, menu.recipe_toppings(recipes)),
+            lambda: menu.store_standard_ingredients(recipes, toppings, store),
         ],
     )
-    stored = {cleaning.LINES_TABLE: lines, cleaning.DISPATCH_TABLE: dispatch, ratings.RATINGS_TABLE: accepted}
+    stored = {
+        cleaning.LINES_TABLE: lines,
+        cleaning.DISPATCH_TABLE: dispatch,
+        ratings.RATINGS_TABLE: accepted,
+        menu.STANDARD_INGREDIENTS_TABLE: standard,
+    }
 
-    sold = takings.sold_orders(lines, dispatch, recipes)
-    # The longest jobs come first, so that the short ones fill in around them.
-    answers = {
-        "pizza_ingredient_lists": lambda: tickets.ingredient_summaries(lines, recipes, toppings),
-        "pizza_ingredient_usage": lambda: ingredients.usage_by_list(lines, dispatch, recipes, toppings),
-        "pizza_order_labels": lambda: tickets.order_labels(lines, recipes, toppings),
-        cleaning.CHANGES_TABLE: lambda: cleaning.split_changes(lines),
-        ratings.DELIVERY_REPORT_TABLE: lambda: ratings.delivery_report(lines, dispatch, accepted),
+    sections = [
+        lambda: store.replace_all(_order_answers(lines, dispatch, feed, recipes)),
+        lambda: store.replace_all(_runner_answers(lines, dispatch, feed, runners, accepted)),
+        lambda: store.replace_all(_ingredient_answers(lines, dispatch, recipes, toppings)),
+        lambda: store.replace_all(_money_answers(lines, dispatch, recipes)),
+    ]
+    for section in run_concurrently(spark, sections):
+        stored |= section
+
+    stored[menu.EXTENDED_MENU_TABLE] = menu.extend_menu(recipes, toppings, store)
+    return row_counts(stored)
+
+
+def _order_answers(
+    lines: DataFrame, dispatch: DataFrame, feed: DataFrame, recipes: DataFrame
+) -> Answers:
+    changes = materialize(orders.change_counts(lines, dispatch), "change-counts")
+    return {
         "pizza_order_totals": lambda: orders.order_totals(lines),
         "pizza_delivered_by_type": lambda: orders.delivered_by_type(lines, feed, recipes),
         "pizza_types_by_customer": lambda: orders.types_by_customer(lines),
         "pizza_largest_order": lambda: orders.largest_order(lines, dispatch),
-        "pizza_changes_by_customer": lambda: orders.changes_by_customer(lines, dispatch),
-        "pizza_both_changes": lambda: orders.both_changes(lines, dispatch),
+        "pizza_changes_by_customer": lambda: orders.changes_by_customer(changes),
+        "pizza_both_changes": lambda: orders.both_changes(changes),
         "pizza_hourly_volume": lambda: orders.hourly_volume(lines),
         "pizza_weekday_volume": lambda: orders.weekday_volume(lines),
+    }
+
+
+def _runner_answers(
+    lines: DataFrame, dispatch: DataFrame, feed: DataFrame, runners: DataFrame, accepted: DataFrame
+) -> Answers:
+    return {
+        ratings.DELIVERY_REPORT_TABLE: lambda: ratings.delivery_report(lines, dispatch, accepted),
+        "pizza_avg_pickup_time": lambda: delivery.avg_pickup_time(lines, dispatch),
+        "pizza_avg_distance": lambda: delivery.avg_distance(lines, feed),
+        "pizza_prep_time_by_size": lambda: delivery.prep_time_by_size(lines, dispatch),
         "pizza_signups_by_week": lambda: delivery.signups_by_week(runners),
         "pizza_deliveries_by_runner": lambda: delivery.deliveries_by_runner(feed),
         "pizza_success_by_runner": lambda: delivery.success_by_runner(dispatch),
-        "pizza_avg_pickup_time": lambda: delivery.avg_pickup_time(lines, dispatch),
-        "pizza_prep_time_by_size": lambda: delivery.prep_time_by_size(lines, dispatch),
-        "pizza_avg_distance": lambda: delivery.avg_distance(lines, feed),
         "pizza_duration_range": lambda: delivery.duration_range(dispatch),
         "pizza_delivery_speed": lambda: delivery.delivery_speed(dispatch),
-        "pizza_revenue": lambda: takings.revenue(sold),
-        "pizza_revenue_with_extras": lambda: takings.revenue_with_extras(sold),
-        "pizza_net_revenue": lambda: takings.net_revenue(sold),
+    }
+
+
+def _ingredient_answers(
+    lines: DataFrame, dispatch: DataFrame, recipes: DataFrame, toppings: DataFrame
+) -> Answers:
+    kitchen = recipes, toppings
+    return {
+        cleaning.CHANGES_TABLE: lambda: cleaning.split_changes(lines),
+        "pizza_ingredient_lists": lambda: tickets.ingredient_summaries(lines, *kitchen),
+        "pizza_ingredient_usage": lambda: ingredients.usage_by_list(lines, dispatch, *kitchen),
+        "pizza_order_labels": lambda: tickets.order_labels(lines, *kitchen),
         "pizza_top_extra": lambda: ingredients.top_extra(lines, toppings),
         "pizza_top_exclusion": lambda: ingredients.top_exclusion(lines, toppings),
-        menu.STANDARD_INGREDIENTS_TABLE: lambda: menu.standard_ingredients(recipes, recipe_rows, toppings),
     }
-    stored |= store.replace_all(answers)
 
-    extended = menu.add_pizza_with_everything(recipes, toppings)
-    stored[menu.EXTENDED_MENU_TABLE] = store.replace(menu.EXTENDED_MENU_TABLE, extended)
-    return row_counts(stored)
+
+def _money_answers(lines: DataFrame, dispatch: DataFrame, recipes: DataFrame) -> Answers:
+    sold = takings.sold_orders(lines, dispatch, recipes)
+    totals = materialize(takings.grand_totals(sold), "grand-totals")
+    return {
+        "pizza_revenue": lambda: takings.revenue(totals),
+        "pizza_revenue_with_extras": lambda: takings.revenue_with_extras(totals),
+        "pizza_net_revenue": lambda: takings.net_revenue(totals),
+    }

@@ -6,10 +6,12 @@ from countinghouse.plans.summary import row_counts
 from countinghouse.sources.inputs import read_table
 from countinghouse.sources.schemas import SUBSCRIPTIONS
 from countinghouse.sources.store import open_store
-from countinghouse.subscriptions import annual, funnel, history
+from countinghouse.subscriptions import BUSINESS, annual, funnel, history
 
 
-def subscription_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def subscription_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the twelve answers on trials, upgrades and churn."""
     log = read_table(spark, data_dir, SUBSCRIPTIONS)
     answers = {
@@ -26,4 +28,4 @@ def subscription_report(spark: SparkSession, data_dir: str, output_dir: str | No
         "subs_days_to_annual_bins": lambda: annual.days_to_annual_bins(log),
         "subs_downgrades": lambda: funnel.downgrades(log),
     }
-    return row_counts(open_store(spark, output_dir, "subscriptions").replace_all(answers))
+    return row_counts(open_store(spark, output_dir, BUSINESS).replace_all(answers))

@@ -1,6 +1,7 @@
-"""Start a Spark session, and run several of its jobs at once."""
+"""Start a Spark session, read its settings, and run several of its jobs at once."""
 
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -9,19 +10,49 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+# Used by build_session wherever neither the caller nor the cluster has chosen a value.
+RECOMMENDED_SETTINGS = {
+    # Streaming state has one entry per customer, which would outgrow the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lets a join skip its sorts once Spark has measured that the smaller side fits in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+_SIZE = re.compile(r"(?P<number>-?[0-9]+)(?P<unit>[kmgtp]?)b?")
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+
 T = TypeVar("T")
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one.
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with the recommended settings and no web UI, or return the running one.
 
-    The library works in any session. Anything not given here comes from ``spark-submit`` or the
-    cluster's defaults.
+    ``settings`` override both. The library works in any other session too.
     """
-    builder = SparkSession.builder.appName("countinghouse")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    spark = (
+        SparkSession.builder.appName("countinghouse")
+        .config(map={"spark.ui.enabled": "false", **(settings or {})})
+        .getOrCreate()
+    )
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """The value of a setting such as ``10MB``, in bytes."""
+    size = _SIZE.fullmatch(spark.conf.get(name).strip().lower())
+    return int(size["number"]) * 1024 ** _SIZE_UNITS.index(size["unit"])
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -1,4 +1,7 @@
-"""The few file operations that the DataFrame API lacks, on any file system that Spark can read."""
+"""The few file operations that the DataFrame API lacks, on any file system that Spark can read.
+
+This is the only module that calls into the JVM directly.
+"""
 
 import re
 
@@ -16,10 +19,17 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def is_folder(spark: SparkSession, location: str) -> bool:
-    """Whether an existing location is a folder rather than a file."""
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute path with its scheme, which means the same to a catalog."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def file_stamp(spark: SparkSession, location: str) -> str | None:
+    """An existing file's size and time, which change when it is replaced; None for a folder."""
     file_system, path = _resolve(spark, location)
-    return file_system.getFileStatus(path).isDirectory()
+    status = file_system.getFileStatus(path)
+    return None if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -1,12 +1,15 @@
 """Read input tables with their declared schemas."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from countinghouse.session import run_concurrently
+from countinghouse.sources.filesystem import escape_glob
 from countinghouse.sources.schemas import InputTable
 
 
@@ -15,33 +18,27 @@ class SchemaError(ValueError):
 
 
 def read_table(spark: SparkSession, data_dir: str, table: InputTable) -> DataFrame:
-    """The table's declared columns; any others are ignored.
+    """The table's declared columns, in their declared order; any others are ignored.
 
     Spark would read a missing column as nulls, so the stored schema is compared first.
 
     Raises:
         SchemaError: naming every column that is missing or mistyped.
     """
-    path = table.path(data_dir)
-    stored = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
-    problems = []
-    for field in table.schema:
-        if field.name not in stored:
-            problems.append(f"{field.name} is missing")
-        elif stored[field.name] != field.dataType:
-            found, declared = stored[field.name].simpleString(), field.dataType.simpleString()
-            problems.append(f"{field.name} is {found}, not {declared}")
-    if problems:
-        raise SchemaError(f"{path}: {'; '.join(problems)}")
-    return spark.read.schema(table.schema).parquet(path)
+    path = escape_glob(table.path(data_dir))
+    if problems := _differences(spark.read.parquet(path).schema, table.schema):
+        raise SchemaError(f"{table.path(data_dir)}: {'; '.join(problems)}")
+    return spark.read.schema(table.schema).parquet(path).select(table.schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: InputTable) -> list[DataFrame]:
-    """Several tables of one folder, in the order given."""
-    return [read_table(spark, data_dir, table) for table in tables]
+    """Several tables of one folder in the order given, listed and checked side by side."""
+    return run_concurrently(spark, [partial(read_table, spark, data_dir, t) for t in tables])
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows from memory as a DataFrame.
 
     They go through Arrow, so that Spark knows their size and needs no Python worker to read them.
@@ -50,3 +47,15 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _differences(stored: StructType, declared: StructType) -> list[str]:
+    stored_types = {field.name.lower(): field.dataType.simpleString() for field in stored}
+    problems = []
+    for field in declared:
+        found, expected = stored_types.get(field.name), field.dataType.simpleString()
+        if found is None:
+            problems.append(f"{field.name} is missing")
+        elif found != expected:
+            problems.append(f"{field.name} is {found}, not {expected}")
+    return problems

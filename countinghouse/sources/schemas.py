@@ -22,6 +22,7 @@ class InputTable:
     schema: StructType
 
     def path(self, data_dir: str) -> str:
+        """Where the table lies in a data folder."""
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
 

@@ -13,14 +13,16 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a single-machine session may leave that unset, and then gets a temporary folder.
+    Only a single-machine session may leave that unset, and then gets a temporary folder. All of
+    an application's paths lie under its id, so that they are easy to expire once it has ended.
     """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return f"{shared.rstrip('/')}/countinghouse/{label}-{uuid.uuid4().hex}"
+    return f"{shared.rstrip('/')}/countinghouse-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:

@@ -1,5 +1,6 @@
 """A folder of named result tables."""
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -8,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.session import run_concurrently
 from countinghouse.sources import versions
-from countinghouse.sources.filesystem import find
+from countinghouse.sources.filesystem import find, qualified
 from countinghouse.sources.scratch import output_folder
 
-CONCURRENT_WRITES = 8
+logger = logging.getLogger(__name__)
 
 
 class TableStore:
@@ -24,11 +25,12 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = qualified(spark, str(root))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as read back."""
         folder = versions.write_version(rows, self._table_dir(name), self._next_number(name))
+        logger.info("Stored %s in %s", name, folder)
         return versions.read_versions(self.spark, folder, schema=rows.schema)
 
     def replace_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -37,7 +39,14 @@ class TableStore:
         def write(name: str) -> DataFrame:
             return self.replace(name, tables[name]())
 
-        return dict(zip(tables, run_concurrently(self.spark, [partial(write, n) for n in tables])))
+        stored = run_concurrently(self.spark, [partial(write, name) for name in tables])
+        return dict(zip(tables, stored))
+
+    def upsert(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Insert the rows in place of any with the same non-null keys, and read the table back."""
+        current = self.read(name)
+        others = current.join(rows, keys, "left_anti")
+        return self.replace(name, others.unionByName(rows).select(current.columns))
 
     def create_and_load(self, name: str, columns: str, rows: DataFrame) -> DataFrame:
         """As :meth:`replace`, but declare an empty table first and append the rows to it.
@@ -56,7 +65,9 @@ class TableStore:
             rows.write.insertInto(loading)
             schema = self.spark.table(loading).schema
         finally:
+            # The table is external, so this removes only its entry in the catalog.
             self.spark.sql(f"DROP TABLE `{loading}`")
+        logger.info("Loaded %s into %s", name, folder)
         return versions.read_versions(self.spark, folder, schema=schema)
 
     def exists(self, name: str) -> bool:
@@ -94,5 +105,5 @@ class TableStore:
 
 
 def open_store(spark: SparkSession, output_dir: str | None, business: str) -> TableStore:
-    """A business's own tables under ``output_dir``, or under a new shared folder if that is None."""
+    """A business's tables under ``output_dir``, or under a new shared folder if that is None."""
     return TableStore(spark, output_folder(spark, output_dir, business))

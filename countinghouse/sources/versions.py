@@ -37,7 +37,9 @@ def write_version(rows: DataFrame, table_dir: str, number: int, **options: objec
     return folder
 
 
-def read_versions(spark: SparkSession, *folders: str, schema: StructType | None = None) -> DataFrame:
+def read_versions(
+    spark: SparkSession, *folders: str, schema: StructType | None = None
+) -> DataFrame:
     """The rows of one or more version folders. Giving the schema saves reading it from a file."""
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(*map(escape_glob, folders))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countinghouse.bank.balances import signed_amount
+from countinghouse.sources.schemas import CUSTOMER_TRANSACTIONS
 from countinghouse.streaming.job import StreamJob
 from countinghouse.streaming.tables import UpsertTable
 
@@ -15,11 +16,14 @@ class Balances(StreamJob):
     is shuffled. Each batch writes only the customers that it changed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
+    name = "balances"
+    inputs = (CUSTOMER_TRANSACTIONS,)
+
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+        super().__init__(spark, output_dir)
         self.balances = UpsertTable(
             spark,
-            f"{folder}/balances",
+            f"{self.folder}/balances",
             "customer_id bigint, txn_count bigint, balance bigint, last_txn_date date",
             keys=["customer_id"],
         )
@@ -32,7 +36,7 @@ class Balances(StreamJob):
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.balances.write(batch, batch_id):
+        if not self.balances.upsert(batch, batch_id):
             # Spark saves its state only while a batch is computed, so a repeated one must run too.
             batch.write.format("noop").mode("append").save()
 

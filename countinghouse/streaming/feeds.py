@@ -4,35 +4,51 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from countinghouse.session import shuffle_partitions, size_setting
 from countinghouse.sources import versions
-from countinghouse.sources.filesystem import escape_glob, is_folder
+from countinghouse.sources.filesystem import escape_glob, file_stamp, find, input_bytes
 from countinghouse.sources.inputs import read_table
 from countinghouse.sources.schemas import InputTable
 
-# A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
-MIN_BATCHES = 3
-MAX_FILES_PER_BATCH = 10_000
+# Spark would otherwise skip a file that is more than a week older than the newest one.
+MAX_FILE_AGE = "36500d"
 
 
-def read_feed(spark: SparkSession, data_dir: str, table: InputTable, work_dir: str) -> DataFrame:
+def read_feed(
+    spark: SparkSession, data_dir: str, table: InputTable, work_dir: str, min_batches: int = 1
+) -> DataFrame:
     """An input table as a stream with its declared schema, oldest files first.
 
-    A folder is read in place, and files added to it later are picked up. Spark cannot stream a
-    single file, so such a table is first cut into pieces under ``work_dir``, once and in its
-    stored order.
+    A batch holds at most one file split per shuffle partition, and what has arrived so far takes
+    at least ``min_batches`` if it has that many files.
+
+    A folder is read in place, and files added to it later are picked up. Spark cannot stream part
+    of a file, so a table that is a single file is first cut into pieces under ``work_dir``, once.
     """
     rows = read_table(spark, data_dir, table)
     folder = table.path(data_dir)
-    if not is_folder(spark, folder):
-        folder = _cut_into_pieces(rows, f"{work_dir}/feeds/{table.name}")
+    split_bytes = size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    batch_bytes = shuffle_partitions(spark) * split_bytes
+    if stamp := file_stamp(spark, folder):
+        folder = _cut_into_pieces(rows, f"{work_dir}/feeds/{table.name}", stamp, min_batches)
         rows = versions.read_versions(spark, folder, schema=table.schema)
-    files_per_batch = min(max(len(rows.inputFiles()) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(escape_glob(folder))
-
-
-def _cut_into_pieces(rows: DataFrame, pieces_dir: str) -> str:
-    if earlier := versions.complete_versions(rows.sparkSession, pieces_dir):
+    if min_batches > 1:
+        batch_bytes = min(batch_bytes, input_bytes(rows) // min_batches + 1)
+    return (
+        spark.readStream.schema(table.schema)
+        .options(maxBytesPerTrigger=batch_bytes, maxFileAge=MAX_FILE_AGE)
+        .parquet(escape_glob(folder))
+    )
+
+
+def _cut_into_pieces(rows: DataFrame, pieces_dir: str, stamp: str, pieces: int) -> str:
+    spark, stamped_dir = rows.sparkSession, f"{pieces_dir}/{stamp}"
+    if earlier := versions.complete_versions(spark, stamped_dir):
         return earlier[0]
-    piece_rows = math.ceil(rows.count() / MIN_BATCHES)
-    return versions.write_version(rows, pieces_dir, 0, maxRecordsPerFile=piece_rows)
+    if find(spark, pieces_dir, "*/v*/_SUCCESS"):
+        raise RuntimeError(
+            f"The file behind {pieces_dir} was replaced after the stream began. Start again in "
+            "a new output folder, or keep the table as a folder to which files are added."
+        )
+    piece_rows = math.ceil(rows.count() / pieces)
+    return versions.write_version(rows, stamped_dir, 0, maxRecordsPerFile=piece_rows)

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countinghouse.functions.dates import hour_start
+from countinghouse.sources.schemas import CUSTOMER_ORDERS
 from countinghouse.streaming.job import StreamJob, within_range_of
 from countinghouse.streaming.tables import AppendTable, TotalsTable
 
+ORDER_HOUR = ["hour_start", "order_id"]
+
 
 class HourlyOrders(StreamJob):
     """Each hour's lines and exact number of distinct orders. Lines without a time are left out.
@@ -16,26 +19,33 @@ class HourlyOrders(StreamJob):
     and, without a watermark, hold all orders in the executors for good.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
-        self.seen = AppendTable(spark, f"{folder}/seen_orders", "hour_start timestamp_ntz, order_id bigint")
-        self.counts = TotalsTable(
-            spark,
-            f"{folder}/hourly_counts",
-            "hour_start timestamp_ntz, pizza_count bigint, order_count bigint",
-            keys=["hour_start"],
-        )
+    name = "hourly_orders"
+    inputs = (CUSTOMER_ORDERS,)
+
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+        super().__init__(spark, output_dir)
+        counts = "hour_start timestamp_ntz, pizza_count bigint, order_count bigint"
+        self.seen = AppendTable(spark, f"{self.folder}/seen_orders", f"order_id bigint, {counts}")
+        self.counts = TotalsTable(spark, f"{self.folder}/hourly_counts", counts, ["hour_start"])
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         timed = lines.where(F.col("order_time").isNotNull())
         return timed.select(hour_start(F.col("order_time")).alias("hour_start"), "order_id")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        seen_before = within_range_of(self.seen.read(before=batch_id), batch, "order_id")
-        self.seen.write(batch.distinct().join(seen_before, batch.columns, "left_anti"), batch_id)
-        new_lines = batch.select("hour_start", F.lit(1).alias("pizza_count"), F.lit(0).alias("order_count"))
-        new_orders = self.seen.added_by(batch_id).select("hour_start", F.lit(0), F.lit(1))
-        self.counts.write(new_lines.union(new_orders), batch_id)
+        counted = (
+            within_range_of(self.seen.read(before=batch_id), batch, "order_id")
+            .where(F.col("order_count") == 1)
+            .select(*ORDER_HOUR, F.lit(True).alias("counted"))
+        )
+        arrived = (
+            batch.groupBy(*ORDER_HOUR)
+            .agg(F.count("*").alias("pizza_count"))
+            .join(counted, ORDER_HOUR, "left")
+            .withColumn("order_count", F.col("counted").isNull().cast("bigint"))
+        )
+        self.seen.append(arrived, batch_id)
+        self.counts.add(self.seen.read(since=batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

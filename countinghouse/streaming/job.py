@@ -1,17 +1,33 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from countinghouse.sources.schemas import InputTable
+from countinghouse.sources.scratch import output_folder
+from countinghouse.streaming.feeds import read_feed
+
+# A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
+BACKLOG_BATCHES = 3
+
 
 class StreamJob(ABC):
-    """A table that follows a stream. Its content, working tables and progress share one folder."""
+    """A table that follows a stream.
+
+    Its content, working tables and progress share the folder ``<output_dir>/streams/<name>``.
+    Without ``output_dir`` it starts afresh in a new folder under ``spark.checkpoint.dir``.
+    """
+
+    name: ClassVar[str]
+    inputs: ClassVar[tuple[InputTable, ...]]
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+        self.spark = spark
+        self.folder = output_folder(spark, output_dir, f"streams/{self.name}")
 
     @abstractmethod
     def prepare(self, *feeds: DataFrame) -> DataFrame:
@@ -25,11 +41,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The table as of the last complete batch."""
 
+    def catch_up(self, data_dir: str) -> DataFrame:
+        """Work off the input files that have arrived since the last run; return the result."""
+        self.start(*self._feeds(data_dir, BACKLOG_BATCHES)).awaitTermination()
+        return self.result()
+
+    def follow(self, data_dir: str, every: str) -> StreamingQuery:
+        """Keep looking for new input files at an interval such as ``"5 minutes"``."""
+        return self.start(*self._feeds(data_dir, min_batches=1), every=every)
+
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the feeds from where the last run stopped.
+        """Run on streams from any replayable source, one for each of :attr:`inputs`.
 
-        The query looks for new rows at an interval such as ``every="1 minute"``. Without one, it
-        works off what has arrived so far and ends.
+        Without ``every`` the query ends once it has worked off what has arrived so far.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -41,10 +65,8 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, *feeds: DataFrame) -> DataFrame:
-        """Work off what has arrived so far, and return the :meth:`result`."""
-        self.start(*feeds).awaitTermination()
-        return self.result()
+    def _feeds(self, data_dir: str, min_batches: int) -> list[DataFrame]:
+        return [read_feed(self.spark, data_dir, t, self.folder, min_batches) for t in self.inputs]
 
 
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:

@@ -7,6 +7,7 @@ from countinghouse.operators.joins import lookup_join
 from countinghouse.pizza.cleaning import clean_dispatch
 from countinghouse.pizza.delivery import wait_minutes
 from countinghouse.session import run_concurrently
+from countinghouse.sources.schemas import CUSTOMER_ORDERS, RUNNER_ORDERS
 from countinghouse.streaming.job import StreamJob, within_range_of
 from countinghouse.streaming.tables import AppendTable
 
@@ -14,50 +15,56 @@ from countinghouse.streaming.tables import AppendTable
 class PickupWaits(StreamJob):
     """One row for each timed line whose order has a valid pickup, with the minutes between them.
 
-    New lines are matched with all pickups so far, and new pickups with the lines that found none
-    when they came. An order is reported once, so each line is matched once. Spark's own join of
-    two streams would keep every line in the executors for good, a huge order's all in one task.
+    New lines are matched with all pickups so far, and new pickups with all earlier lines. An
+    order is reported once, so each line is matched once. Both sides are kept in tables: Spark's
+    own join of two streams would keep them in the executors for good, a huge order in one task.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
-        self.pickups = AppendTable(
-            spark, f"{folder}/pickups", "order_id bigint, runner_id bigint, pickup_time timestamp_ntz"
+    name = "pickup_waits"
+    inputs = (CUSTOMER_ORDERS, RUNNER_ORDERS)
+
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+        super().__init__(spark, output_dir)
+        self.lines = AppendTable(
+            spark,
+            f"{self.folder}/lines",
+            "order_id bigint, pizza_id bigint, order_time timestamp_ntz",
         )
-        self.early_lines = AppendTable(
-            spark, f"{folder}/early_lines", "order_id bigint, pizza_id bigint, order_time timestamp_ntz"
+        self.pickups = AppendTable(
+            spark,
+            f"{self.folder}/pickups",
+            "order_id bigint, runner_id bigint, pickup_time timestamp_ntz",
         )
         self.waits = AppendTable(
             spark,
-            f"{folder}/waits",
+            f"{self.folder}/waits",
             "order_id bigint, pizza_id bigint, runner_id bigint, "
             "order_time timestamp_ntz, pickup_time timestamp_ntz, wait_minutes bigint",
         )
 
     def prepare(self, customer_orders: DataFrame, dispatch_feed: DataFrame) -> DataFrame:
         """Both feeds as one stream, in which lines have an order time and reports a pickup time."""
-        lines = customer_orders.select(self.early_lines.schema.names)
+        lines = customer_orders.select(self.lines.schema.names)
         reports = clean_dispatch(dispatch_feed).select(self.pickups.schema.names)
         return lines.unionByName(reports, allowMissingColumns=True)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.pickups.write(batch.where(F.col("pickup_time").isNotNull()), batch_id)
-        new_pickups = self.pickups.added_by(batch_id)
-        new_lines = batch.where(F.col("order_time").isNotNull()).select(self.early_lines.schema.names)
-
-        pickups = within_range_of(self.pickups.read(), new_lines, "order_id")
-        waiting = within_range_of(self.early_lines.read(before=batch_id), new_pickups, "order_id")
-        unmatched = lookup_join(new_lines, pickups, ["order_id"], "left_anti")
-        matched = lookup_join(new_lines, pickups, ["order_id"]).unionByName(
-            lookup_join(waiting, new_pickups, ["order_id"])
-        )
+        lines = batch.where(F.col("order_time").isNotNull())
+        pickups = batch.where(F.col("pickup_time").isNotNull())
         run_concurrently(
-            batch.sparkSession,
+            self.spark,
             [
-                lambda: self.early_lines.write(unmatched, batch_id),
-                lambda: self.waits.write(matched.withColumn("wait_minutes", wait_minutes()), batch_id),
+                lambda: self.lines.append(lines, batch_id),
+                lambda: self.pickups.append(pickups, batch_id),
             ],
         )
+        new_lines, new_pickups = self.lines.read(since=batch_id), self.pickups.read(since=batch_id)
+        all_pickups = within_range_of(self.pickups.read(), new_lines, "order_id")
+        earlier_lines = within_range_of(self.lines.read(before=batch_id), new_pickups, "order_id")
+        matched = lookup_join(new_lines, all_pickups, ["order_id"]).unionByName(
+            lookup_join(earlier_lines, new_pickups, ["order_id"])
+        )
+        self.waits.append(matched.withColumn("wait_minutes", wait_minutes()), batch_id)
 
     def result(self) -> DataFrame:
         return self.waits.read()

@@ -1,11 +1,12 @@
 """Moves between subscription plans, as plan changes arrive in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from countinghouse.sources.schemas import SUBSCRIPTIONS
 from countinghouse.streaming.job import StreamJob
 from countinghouse.streaming.tables import AppendTable, TotalsTable
-from countinghouse.subscriptions.history import in_history, plan_changes
+from countinghouse.subscriptions.history import in_history
 
 
 class PlanMoves(StreamJob):
@@ -13,15 +14,20 @@ class PlanMoves(StreamJob):
 
     A late row can fall between two known ones and undo the move between them. So for the customers
     in a batch, and only for them, the moves of their history before it are taken off the counts
-    and the moves of their history with it are added.
+    and the moves of their history with it are added. A batch's repeats are dropped as it is stored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
-        self.history = AppendTable(spark, f"{folder}/history", "customer_id bigint, plan_id int, start_date date")
+    name = "plan_moves"
+    inputs = (SUBSCRIPTIONS,)
+
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+        super().__init__(spark, output_dir)
+        self.history = AppendTable(
+            spark, f"{self.folder}/history", "customer_id bigint, plan_id int, start_date date"
+        )
         self.counts = TotalsTable(
             spark,
-            f"{folder}/move_counts",
+            f"{self.folder}/move_counts",
             "from_plan_id int, to_plan_id int, move_count bigint",
             keys=["from_plan_id", "to_plan_id"],
         )
@@ -30,16 +36,31 @@ class PlanMoves(StreamJob):
         return log.where(in_history())
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.history.write(batch.distinct(), batch_id)
-        arrived = self.history.added_by(batch_id)
+        self.history.append(batch.distinct(), batch_id)
+        arrived = self.history.read(since=batch_id)
         earlier = self.history.read(before=batch_id).join(arrived, "customer_id", "left_semi")
-        # The history before the batch weighs -1 and the one with it +1; earlier rows are in both.
-        both = earlier.withColumn("weight", F.explode(F.lit([-1, 1]))).unionByName(
-            arrived.withColumn("weight", F.lit(1))
-        )
-        moves = plan_changes(both, ["customer_id", "weight"]).where(F.col("previous_plan_id").isNotNull())
-        corrections = moves.select("previous_plan_id", "plan_id", "weight")
-        self.counts.write(corrections.toDF(*self.counts.schema.names), batch_id)
+        self.counts.add(_corrections(earlier, arrived), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
+
+
+def _corrections(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The moves among all the rows with a count of 1, and among the earlier ones with -1."""
+    rows = earlier.withColumn("known_plan_id", F.col("plan_id")).unionByName(
+        arrived, allowMissingColumns=True
+    )
+    in_order = Window.partitionBy("customer_id").orderBy("start_date", "plan_id")
+    rows_before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    last_known = F.last("known_plan_id", ignorenulls=True).over(rows_before)
+    return (
+        rows.select(
+            F.col("plan_id").alias("to_plan_id"),
+            F.lag("plan_id").over(in_order).alias("now"),
+            F.when(F.col("known_plan_id").isNotNull(), last_known).alias("before"),
+        )
+        .where(~F.col("now").eqNullSafe(F.col("before")))
+        .unpivot("to_plan_id", ["now", "before"], "history", "from_plan_id")
+        .where(F.col("from_plan_id") != F.col("to_plan_id"))
+        .withColumn("move_count", F.when(F.col("history") == "now", 1).otherwise(-1))
+    )

@@ -6,10 +6,7 @@ starts afresh in a new folder under ``spark.checkpoint.dir``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countinghouse.sources.schemas import CUSTOMER_ORDERS, CUSTOMER_TRANSACTIONS, RUNNER_ORDERS, SUBSCRIPTIONS
-from countinghouse.sources.scratch import output_folder
 from countinghouse.streaming.balances import Balances
-from countinghouse.streaming.feeds import read_feed
 from countinghouse.streaming.hourly_orders import HourlyOrders
 from countinghouse.streaming.pickup_waits import PickupWaits
 from countinghouse.streaming.plan_moves import PlanMoves
@@ -17,28 +14,19 @@ from countinghouse.streaming.plan_moves import PlanMoves
 
 def balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every bank customer's balance, from the ledger as a stream."""
-    folder = output_folder(spark, output_dir, "streams/balances")
-    ledger = read_feed(spark, data_dir, CUSTOMER_TRANSACTIONS, folder)
-    return Balances(spark, folder).catch_up(ledger)
+    return Balances(spark, output_dir).catch_up(data_dir)
 
 
 def hourly_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pizzas and orders per hour, from the order lines as a stream."""
-    folder = output_folder(spark, output_dir, "streams/hourly_orders")
-    lines = read_feed(spark, data_dir, CUSTOMER_ORDERS, folder)
-    return HourlyOrders(spark, folder).catch_up(lines)
+    return HourlyOrders(spark, output_dir).catch_up(data_dir)
 
 
 def pickup_waits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each pizza's wait, from the order lines and the dispatch reports as two streams."""
-    folder = output_folder(spark, output_dir, "streams/pickup_waits")
-    lines = read_feed(spark, data_dir, CUSTOMER_ORDERS, folder)
-    reports = read_feed(spark, data_dir, RUNNER_ORDERS, folder)
-    return PickupWaits(spark, folder).catch_up(lines, reports)
+    return PickupWaits(spark, output_dir).catch_up(data_dir)
 
 
 def plan_moves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Moves between plans, from the subscription log as a stream."""
-    folder = output_folder(spark, output_dir, "streams/plan_moves")
-    log = read_feed(spark, data_dir, SUBSCRIPTIONS, folder)
-    return PlanMoves(spark, folder).catch_up(log)
+    return PlanMoves(spark, output_dir).catch_up(data_dir)

@@ -20,82 +20,85 @@ class AppendTable:
         self.folder = folder
         self.schema = StructType.fromDDL(columns)
 
-    def write(self, rows: DataFrame, batch_id: int) -> bool:
+    def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Store a batch's rows, and say whether that was still to do."""
-        written = versions.complete_versions(self.spark, self.folder)
-        if max(written, default=batch_id) > batch_id:
+        latest = max(self.batches(), default=-1)
+        if latest > batch_id:
             raise RuntimeError(f"{self.folder} is past batch {batch_id}; was the checkpoint lost?")
-        if batch_id not in written:
+        if latest < batch_id:
             versions.write_version(rows.to(self.schema), self.folder, batch_id)
-        return batch_id not in written
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the numbered batch."""
-        written = versions.complete_versions(self.spark, self.folder)
-        batches = [number for number in written if before is None or number < before]
-        if not batches:
+        return latest < batch_id
+
+    def batches(self) -> list[int]:
+        """The numbers of the stored batches, ascending."""
+        return list(versions.complete_versions(self.spark, self.folder))
+
+    def read(self, since: int = 0, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those in a range of numbers."""
+        folders = [
+            folder
+            for number, folder in versions.complete_versions(self.spark, self.folder).items()
+            if number >= since and (before is None or number < before)
+        ]
+        if not folders:
             return local_table(self.spark, [], self.schema)
-        folders = [written[number] for number in self._needed(batches)]
         return versions.read_versions(self.spark, *folders, schema=self.schema)
 
-    def added_by(self, batch_id: int) -> DataFrame:
-        """The rows that one batch stored."""
-        folder = versions.complete_versions(self.spark, self.folder)[batch_id]
-        return versions.read_versions(self.spark, folder, schema=self.schema)
-
-    def _needed(self, batches: list[int]) -> list[int]:
-        """Those of the ascending batches that make up the table's content after the last."""
-        return batches
-
 
-class TotalsTable(AppendTable):
-    """A short table of counts by key, rewritten with each batch's increases and decreases."""
+class TotalsTable:
+    """A short table of counts by key, stored whole after each batch's increases and decreases."""
 
     def __init__(self, spark: SparkSession, folder: str, columns: str, keys: list[str]):
-        super().__init__(spark, folder, columns)
+        self.snapshots = AppendTable(spark, folder, columns)
         self.keys = keys
 
-    def write(self, rows: DataFrame, batch_id: int) -> bool:
-        """Add the rows to the totals. Keys whose totals all come to zero disappear."""
-        counts = [name for name in self.schema.names if name not in self.keys]
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Add the changes to the totals. Keys whose totals all come to zero disappear."""
+        current = self.read()
+        counts = [name for name in current.columns if name not in self.keys]
         totals = (
-            rows.unionByName(self.read(before=batch_id))
+            current.union(changes.select(current.columns))
             .groupBy(*self.keys)
             .agg(*(F.sum(name).alias(name) for name in counts))
             .where(sum(F.abs(name) for name in counts) > 0)
         )
-        return super().write(totals, batch_id)
+        self.snapshots.append(totals, batch_id)
 
-    def _needed(self, batches: list[int]) -> list[int]:
-        return batches[-1:]
+    def read(self) -> DataFrame:
+        """The totals as of the last complete batch."""
+        latest = max(self.snapshots.batches(), default=0)
+        return self.snapshots.read(since=latest, before=latest + 1)
 
 
-class UpsertTable(AppendTable):
+class UpsertTable:
     """A long table with one row per key, in which each batch updates or inserts some keys.
 
     A batch stores only its own keys, and reading takes each key's newest row. Every
-    ``compact_every`` batches the whole table is stored instead, which bounds what a read merges.
+    ``COMPACT_EVERY`` batches the whole table is stored instead, which bounds what a read merges.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, columns: str, keys: list[str], compact_every: int = 32):
-        super().__init__(spark, folder, f"{columns}, _batch bigint")
+    # Part of the stored layout: changing it makes existing tables unreadable.
+    COMPACT_EVERY = 32
+
+    def __init__(self, spark: SparkSession, folder: str, columns: str, keys: list[str]):
+        self.changes = AppendTable(spark, folder, f"{columns}, _batch bigint")
         self.keys = keys
-        self.compact_every = compact_every
 
-    def write(self, rows: DataFrame, batch_id: int) -> bool:
-        """Store the new rows of the keys that changed."""
+    def upsert(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store the new rows of the keys that changed, and say whether that was still to do."""
         rows = rows.withColumn("_batch", F.lit(batch_id))
-        if batch_id and batch_id % self.compact_every == 0:
-            rows = self._newest(rows.unionByName(super().read(before=batch_id)))
-        return super().write(rows, batch_id)
+        if batch_id and batch_id % self.COMPACT_EVERY == 0:
+            rows = self._newest(rows.unionByName(self._since_compaction()))
+        return self.changes.append(rows, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._newest(super().read(before)).drop("_batch")
+    def read(self) -> DataFrame:
+        """Each key's row as of the last complete batch."""
+        return self._newest(self._since_compaction()).drop("_batch")
 
-    def _needed(self, batches: list[int]) -> list[int]:
-        compacted = max((n for n in batches if n % self.compact_every == 0), default=0)
-        return [number for number in batches if number >= compacted]
+    def _since_compaction(self) -> DataFrame:
+        whole = [number for number in self.changes.batches() if number % self.COMPACT_EVERY == 0]
+        return self.changes.read(since=max(whole, default=0))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in self.schema.names if name not in self.keys]
-        return rows.groupBy(*self.keys).agg(*(F.max_by(name, "_batch").alias(name) for name in values))
+        values = [name for name in rows.columns if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*(F.max_by(v, "_batch").alias(v) for v in values))

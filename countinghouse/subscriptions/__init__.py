@@ -3,3 +3,8 @@
 Each row of ``log`` puts a customer on a plan until their next row. "All customers", the base of
 every percentage, are the distinct customers of the whole log, however incomplete their rows.
 """
+
+from countinghouse.sources.schemas import SUBSCRIPTIONS
+
+BUSINESS = "subscriptions"
+INPUTS = (SUBSCRIPTIONS,)

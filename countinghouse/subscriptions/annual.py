@@ -29,17 +29,17 @@ def days_to_annual(log: DataFrame) -> DataFrame:
 
     A customer's gaps add up to (trials x sum of annual days) - (annuals x sum of trial days).
     """
+    trials, annuals, day = F.col("trials"), F.col("annuals"), F.col("day")
     customers = (
         _milestones(log)
         .groupBy("customer_id")
         .agg(
-            F.sum("trials").cast(WIDE_INTEGER).alias("trials"),
-            F.sum("annuals").cast(WIDE_INTEGER).alias("annuals"),
-            F.sum(F.col("trials") * F.col("day")).alias("trial_days"),
-            F.sum(F.col("annuals") * F.col("day")).alias("annual_days"),
+            F.sum(trials).cast(WIDE_INTEGER).alias("trials"),
+            F.sum(annuals).cast(WIDE_INTEGER).alias("annuals"),
+            F.sum(trials * day).alias("trial_days"),
+            F.sum(annuals * day).alias("annual_days"),
         )
     )
-    trials, annuals = F.col("trials"), F.col("annuals")
     gaps = trials * F.col("annual_days") - annuals * F.col("trial_days")
     return customers.where(annuals > 0).agg(
         rounded_ratio(F.sum(gaps), F.sum(trials * annuals), 2).alias("average_days")
@@ -52,33 +52,21 @@ def days_to_annual_bins(log: DataFrame, width: int = 30) -> DataFrame:
     Under ``floor`` a gap of exactly 30 days falls in "31 - 60 days", as the report has always had
     it. Under ``right_closed`` bands hold what their labels say, and the first also takes gaps of
     zero or less.
-
-    Each trial day marks where its bands begin and end on the customer's timeline. The difference
-    of the running totals of annual rows at those two marks is the band's content.
     """
-    so_far = Window.partitionBy("customer_id").orderBy("at")
-    weight = F.col("weight").cast(WIDE_INTEGER)
-    pairs = F.sum(weight * F.col("annuals_so_far"))
-    gaps = F.sum(weight * (F.col("days_so_far") - F.col("annuals_so_far") * F.col("day")))
-
-    band = F.col("band")
-    first_day = F.when(_is_catch_all(F.col("scheme"), band), 0).otherwise(band * width + 1)
-    label = F.format_string("%d - %d days", first_day, (band + 1) * width)
+    is_floor, band = F.col("scheme") == FLOOR, F.col("band")
+    first_day = F.when(is_floor | (band > 0), band * width + 1).otherwise(0)
+    trials = F.col("trials").cast(WIDE_INTEGER)
+    pairs = F.sum(trials * F.col("annuals"))
+    gaps = F.sum(trials * (F.col("annual_days") - F.col("annuals") * F.col("day")))
     return (
-        _timeline_with_band_marks(log, width)
-        .withColumns(
-            {
-                "annuals_so_far": F.sum("annuals").over(so_far),
-                "days_so_far": F.sum(F.col("annuals") * F.col("day")).over(so_far),
-            }
-        )
+        _annuals_by_band(log, width)
+        .withColumn("band", F.when(is_floor, band).otherwise(F.greatest(band, F.lit(0))))
         .groupBy("scheme", "band")
         .agg(
-            label.alias("days"),
+            F.format_string("%d - %d days", first_day, (band + 1) * width).alias("days"),
             pairs.cast("bigint").alias("total_customers"),
             rounded_ratio(gaps, pairs, 2).alias("average_days"),
         )
-        .where(F.col("total_customers") > 0)
         .orderBy("scheme", "band")
         .drop("band")
     )
@@ -95,44 +83,41 @@ def _milestones(log: DataFrame) -> DataFrame:
     )
 
 
-def _timeline_with_band_marks(log: DataFrame, width: int) -> DataFrame:
-    """Each customer's annual days and band marks, placed by the day number ``at``.
+def _annuals_by_band(log: DataFrame, width: int) -> DataFrame:
+    """For each trial day, scheme and band: the customer's annual rows in it, and their day sum.
 
-    A row without a scheme carries a day's ``annuals``. The others are marks, which weigh plus the
-    day's trials on a band's last day and minus them on the day before its first.
+    Each band is a mark on the customer's timeline, placed ``at`` its last day among the annual
+    rows. A window over the ``width`` days up to a mark then adds up the band's content.
     """
-    scheme, band, day, sign = F.col("scheme"), F.col("band"), F.col("day"), F.col("sign")
     customer = Window.partitionBy("customer_id")
-    annual_day = F.when(F.col("annuals") > 0, day)
-
-    def band_of(annual: str) -> Column:
-        gap = F.col(annual) - day
-        return F.floor(F.when(scheme == FLOOR, gap).otherwise(F.greatest(gap - 1, F.lit(0))) / width)
-
-    band_end = day + (band + 1) * width - (scheme == FLOOR).cast("int")
-    return (
+    annual_day = F.when(F.col("annuals") > 0, F.col("day"))
+    days = (
         _milestones(log)
         .groupBy("customer_id", "day")
         .agg(F.sum("trials").alias("trials"), F.sum("annuals").alias("annuals"))
-        .withColumns({"first": F.min(annual_day).over(customer), "last": F.max(annual_day).over(customer)})
-        .where(F.col("first").isNotNull())
-        .withColumn("scheme", F.explode(F.lit([None, FLOOR, RIGHT_CLOSED])))
-        .where(F.when(scheme.isNull(), F.col("annuals")).otherwise(F.col("trials")) > 0)
-        .withColumn("band", F.explode_outer(F.when(scheme.isNotNull(), F.sequence(band_of("first"), band_of("last")))))
-        .withColumn("sign", F.explode_outer(F.when(scheme.isNotNull(), F.lit([1, -1]))))
-        .where(~(_is_catch_all(scheme, band) & (sign < 0)) | scheme.isNull())
-        .select(
-            "customer_id",
-            "day",
-            "scheme",
-            "band",
-            F.when(sign > 0, band_end).when(sign < 0, band_end - width).otherwise(day).alias("at"),
-            F.when(scheme.isNull(), F.col("annuals")).alias("annuals"),
-            (sign * F.col("trials")).alias("weight"),
-        )
+        .withColumn("first_annual", F.min(annual_day).over(customer))
+        .withColumn("last_annual", F.max(annual_day).over(customer))
+        .where(F.col("first_annual").isNotNull())
     )
-
-
-def _is_catch_all(scheme: Column, band: Column) -> Column:
-    """Whether this is the one band that has no lower edge."""
-    return (scheme == RIGHT_CLOSED) & (band == 0)
+    # Right-closed bands are the same bands one day later.
+    origin = F.col("day") + (F.col("scheme") == RIGHT_CLOSED).cast("int")
+
+    def band_of(day: str) -> Column:
+        return F.floor((F.col(day) - origin) / width)
+
+    # A day's row without a scheme stands for its annual rows, and the others become its marks.
+    is_mark = F.col("scheme").isNotNull()
+    bands = F.sequence(band_of("first_annual"), band_of("last_annual"))
+    timeline = (
+        days.withColumn("scheme", F.explode(F.lit([None, FLOOR, RIGHT_CLOSED])))
+        .where(F.when(is_mark, F.col("trials")).otherwise(F.col("annuals")) > 0)
+        .withColumn("band", F.explode_outer(bands))
+        .withColumn("at", F.coalesce(origin + (F.col("band") + 1) * width - 1, "day"))
+    )
+    annuals = F.when(~is_mark, F.col("annuals"))
+    in_band = customer.orderBy("at").rangeBetween(1 - width, Window.currentRow)
+    contents = {
+        "annuals": F.sum(annuals).over(in_band),
+        "annual_days": F.sum(annuals * F.col("day")).over(in_band),
+    }
+    return timeline.withColumns(contents).where(is_mark & F.col("annuals").isNotNull())

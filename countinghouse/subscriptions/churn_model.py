@@ -6,19 +6,24 @@ known. Being made of counts, it is the same on every run and cluster.
 """
 
 import datetime
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countinghouse.operators.skew import drop_hot_repeats
+from countinghouse.sources.inputs import local_table
 from countinghouse.subscriptions.history import (
     CHURN,
-    PRO_ANNUAL,
+    PAID_PLANS,
     TRIAL,
     YEAR_END,
     history_order,
     in_history,
 )
 
+LIVE_PLANS = (TRIAL, *PAID_PLANS)
+HORIZON_DAYS = 90
 # The first day of each band of time on a plan after the first. A trial lasts seven days.
 TENURE_BANDS = (7, 30, 60, 90, 120, 180, 270, 365)
 LOOK_BACK_STEP_DAYS = 30
@@ -26,56 +31,12 @@ LOOK_BACK_STEP_DAYS = 30
 PRIOR_WEIGHT = 20
 
 
-def churn_rates(log: DataFrame, day: datetime.date = YEAR_END, horizon_days: int = 90) -> DataFrame:
-    """The life table, from rows dated up to ``day``: one probability per live plan and tenure band."""
-    in_order = Window.partitionBy("customer_id").orderBy(F.desc("start_date"), F.desc("plan_id"))
-    churn_date = F.when(F.col("plan_id") == CHURN, F.col("start_date"))
-    last_look = F.lit(day - datetime.timedelta(horizon_days))
-
-    def looks_since(date: Column) -> Column:
-        return F.greatest(F.floor(F.datediff(last_look, date) / LOOK_BACK_STEP_DAYS) + 1, F.lit(0))
-
-    look_day = F.date_sub(last_look, (F.col("look") * LOOK_BACK_STEP_DAYS).cast("int"))
-    observed = (
-        log.where(in_history() & (F.col("start_date") <= day))
-        .select("customer_id", "plan_id", "start_date")
-        .distinct()
-        .withColumns(
-            {
-                "next_churn": F.min(churn_date).over(in_order),
-                "newest_look": looks_since(F.lag("start_date").over(in_order)),
-                "oldest_look": looks_since(F.col("start_date")) - 1,
-            }
-        )
-        .where(_is_live() & (F.col("newest_look") <= F.col("oldest_look")))
-        .withColumn("look", F.explode(F.sequence("newest_look", "oldest_look")))
-        .select(
-            "plan_id",
-            _tenure_band(look_day),
-            F.lit(1).alias("seen"),
-            (F.datediff("next_churn", look_day) <= horizon_days).alias("left"),
-        )
-    )
-    every_cell = (
-        log.sparkSession.range(TRIAL, PRO_ANNUAL + 1, numPartitions=1)
-        .select(F.col("id").cast("int").alias("plan_id"), F.lit(0).alias("seen"))
-        .withColumn("tenure_band", F.explode(F.lit(list(range(len(TENURE_BANDS) + 1)))))
-    )
-    plan = Window.partitionBy("plan_id")
-    plan_rate = (F.sum("left").over(plan) + 1) / (F.sum("seen").over(plan) + 2)
-    rate = (F.col("left") + PRIOR_WEIGHT * plan_rate) / (F.col("seen") + PRIOR_WEIGHT)
-    return (
-        observed.unionByName(every_cell, allowMissingColumns=True)
-        .groupBy("plan_id", "tenure_band")
-        .agg(F.sum("seen").alias("seen"), F.count_if("left").alias("left"))
-        .select("plan_id", "tenure_band", rate.alias("churn_probability"))
-    )
-
-
-def churn_scores(log: DataFrame, day: datetime.date = YEAR_END, horizon_days: int = 90) -> DataFrame:
+def churn_scores(
+    log: DataFrame, day: datetime.date = YEAR_END, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
     """Each customer on a live plan on ``day``, with their probability of churning in the horizon.
 
-    ``churned`` is what then happened, for judging the model. Rows after ``day`` affect nothing else.
+    ``churned`` is what then happened, for judging the model. Later rows affect nothing else.
     """
     known = F.col("start_date") <= day
     in_horizon = F.datediff("start_date", F.lit(day)).between(1, horizon_days)
@@ -87,20 +48,67 @@ def churn_scores(log: DataFrame, day: datetime.date = YEAR_END, horizon_days: in
             F.max(F.when(known, F.col("start_date"))).alias("start_date"),
             F.bool_or(in_horizon & (F.col("plan_id") == CHURN)).cast("int").alias("churned"),
         )
-        .where(_is_live())
-        .select("*", _tenure_band(F.lit(day)))
+        .where(F.col("plan_id").isin(*LIVE_PLANS))
+        .withColumn("tenure_band", _tenure_band(F.lit(day)))
     )
     # The life table always has 36 rows: four plans by nine bands.
-    rates = F.broadcast(churn_rates(log, day, horizon_days))
+    rates = F.broadcast(life_table(log, day, horizon_days))
     return customers.join(rates, ["plan_id", "tenure_band"]).select(
         "customer_id", "plan_id", "churned", "churn_probability"
     )
 
 
-def _is_live() -> Column:
-    return F.col("plan_id").between(TRIAL, PRO_ANNUAL)
+def life_table(
+    log: DataFrame, day: datetime.date = YEAR_END, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """The ``churn_probability`` of every live plan and tenure band, from rows up to ``day``."""
+    cells = product(LIVE_PLANS, range(len(TENURE_BANDS) + 1))
+    every_cell = local_table(log.sparkSession, cells, "plan_id int, tenure_band int")
+    plan = Window.partitionBy("plan_id")
+    plan_rate = (F.sum("left").over(plan) + 1) / (F.sum("seen").over(plan) + 2)
+    rate = (F.col("left") + PRIOR_WEIGHT * plan_rate) / (F.col("seen") + PRIOR_WEIGHT)
+    return (
+        _past_outcomes(log, day, horizon_days)
+        .unionByName(every_cell, allowMissingColumns=True)
+        .groupBy("plan_id", "tenure_band")
+        .agg(F.count("churned").alias("seen"), F.count_if("churned").alias("left"))
+        .select("plan_id", "tenure_band", rate.alias("churn_probability"))
+    )
+
+
+def _past_outcomes(log: DataFrame, day: datetime.date, horizon_days: int) -> DataFrame:
+    """Each live customer's plan and tenure on each look-back day, and whether they then churned.
+
+    Look 0 is the last day whose horizon has passed, and each further look is a step earlier.
+    A history row is seen by the looks from its own date until the customer's next row.
+    """
+    last_look = F.lit(day - datetime.timedelta(horizon_days))
+
+    def looks_since(date: Column | str) -> Column:
+        return F.greatest(F.floor(F.datediff(last_look, date) / LOOK_BACK_STEP_DAYS) + 1, F.lit(0))
+
+    known = log.where(in_history() & (F.col("start_date") <= day))
+    customer = Window.partitionBy("customer_id")
+    newest_first = customer.orderBy(F.desc("start_date"), F.desc("plan_id"))
+    churn_date = F.when(F.col("plan_id") == CHURN, F.col("start_date"))
+    spells = drop_hot_repeats(known, ["customer_id"]).select(
+        "plan_id",
+        "start_date",
+        F.min(churn_date).over(newest_first).alias("next_churn"),
+        looks_since(F.lag("start_date").over(newest_first)).alias("newest_look"),
+        (looks_since("start_date") - 1).alias("oldest_look"),
+    )
+
+    is_seen = F.col("plan_id").isin(*LIVE_PLANS) & (F.col("newest_look") <= F.col("oldest_look"))
+    look_day = F.date_sub(last_look, (F.col("look") * LOOK_BACK_STEP_DAYS).cast("int"))
+    churned = F.coalesce(F.datediff("next_churn", look_day) <= horizon_days, F.lit(False))
+    return (
+        spells.where(is_seen)
+        .withColumn("look", F.explode(F.sequence("newest_look", "oldest_look")))
+        .select("plan_id", _tenure_band(look_day).alias("tenure_band"), churned.alias("churned"))
+    )
 
 
 def _tenure_band(day: Column) -> Column:
     tenure = F.datediff(day, "start_date")
-    return sum((tenure >= first_day).cast("int") for first_day in TENURE_BANDS).alias("tenure_band")
+    return sum((tenure >= first_day).cast("int") for first_day in TENURE_BANDS)

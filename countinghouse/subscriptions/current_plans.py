@@ -5,15 +5,35 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.subscriptions.history import YEAR_END, history_order, in_history
 from countinghouse.sources.store import TableStore
+from countinghouse.subscriptions.history import YEAR_END, history_order, in_history
 
 CURRENT_PLANS_TABLE = "subs_current_plan"
 
 
+def update_current_plans(
+    log: DataFrame, store: TableStore, snapshot_day: datetime.date = YEAR_END
+) -> DataFrame:
+    """Merge the log into the stored table, and read it back.
+
+    The first run stores the rows up to ``snapshot_day`` as the table and merges the rest. Later
+    runs merge all that they are given, which may be the whole log or only its new rows. Readers
+    see the table as it was before a merge or after it, and a rerun finishes one that was stopped.
+    """
+    if store.exists(CURRENT_PLANS_TABLE):
+        current, changes = store.read(CURRENT_PLANS_TABLE), log
+    else:
+        in_snapshot = F.col("start_date") <= snapshot_day
+        current = store.replace(CURRENT_PLANS_TABLE, snapshot(log.where(in_snapshot)))
+        changes = log.where(~in_snapshot)
+    return store.replace(CURRENT_PLANS_TABLE, merge_changes(current, changes))
+
+
 def snapshot(log: DataFrame) -> DataFrame:
     """The table's starting content: each customer's latest history row, marked ``kept``."""
-    return _latest_rows(log).withColumns({"snapshot_plan_id": F.col("plan_id"), "outcome": F.lit("kept")})
+    return _latest_rows(log).withColumns(
+        {"snapshot_plan_id": F.col("plan_id"), "outcome": F.lit("kept")}
+    )
 
 
 def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
@@ -24,35 +44,27 @@ def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     any order.
     """
     incoming = _latest_rows(changes).select(
-        "customer_id", F.struct("plan_id", "start_date", history_order().alias("order")).alias("new")
+        "customer_id",
+        F.col("plan_id").alias("new_plan_id"),
+        F.col("start_date").alias("new_start_date"),
+        history_order().alias("new_order"),
     )
-    applies = F.col("plan_id").isNull() | (F.col("new.order") > history_order())
-    outcome = F.when(F.col("snapshot_plan_id").isNull(), "inserted").otherwise("updated")
-    updates = {"plan_id": F.col("new.plan_id"), "start_date": F.col("new.start_date"), "outcome": outcome}
-    return (
-        current.join(incoming, "customer_id", "full")
-        .withColumns({name: F.when(applies, new).otherwise(F.col(name)) for name, new in updates.items()})
-        .drop("new")
-    )
-
-
-def update_current_plans(log: DataFrame, store: TableStore, snapshot_day: datetime.date = YEAR_END) -> DataFrame:
-    """Store the snapshot unless the table exists, merge the later rows in, and read it back.
-
-    Readers see the table as it was before the merge or after it, and a rerun finishes a merge that
-    was stopped.
-    """
-    in_snapshot = F.col("start_date") <= snapshot_day
-    if store.exists(CURRENT_PLANS_TABLE):
-        current = store.read(CURRENT_PLANS_TABLE)
-    else:
-        current = store.replace(CURRENT_PLANS_TABLE, snapshot(log.where(in_snapshot)))
-    return store.replace(CURRENT_PLANS_TABLE, merge_changes(current, log.where(~in_snapshot)))
+    is_newer = F.col("plan_id").isNull() | (F.col("new_order") > history_order())
+    updates = {
+        "plan_id": F.col("new_plan_id"),
+        "start_date": F.col("new_start_date"),
+        "outcome": F.when(F.col("snapshot_plan_id").isNull(), "inserted").otherwise("updated"),
+    }
+    merged = {name: F.when(is_newer, new).otherwise(F.col(name)) for name, new in updates.items()}
+    return current.join(incoming, "customer_id", "full").withColumns(merged).select(current.columns)
 
 
 def _latest_rows(log: DataFrame) -> DataFrame:
     return (
         log.where(in_history())
         .groupBy("customer_id")
-        .agg(F.max_by("plan_id", history_order()).alias("plan_id"), F.max("start_date").alias("start_date"))
+        .agg(
+            F.max_by("plan_id", history_order()).alias("plan_id"),
+            F.max("start_date").alias("start_date"),
+        )
     )

@@ -43,7 +43,11 @@ def events_after_year(log: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     return (
         log.where(is_named_plan() & (F.col("start_date") > datetime.date(year, 12, 31)))
         .groupBy("plan_id")
-        .agg(plan_name(), F.min("start_date").alias("start_date"), F.count("*").alias("count_of_events"))
+        .agg(
+            plan_name(),
+            F.min("start_date").alias("start_date"),
+            F.count("*").alias("count_of_events"),
+        )
         .orderBy("plan_id")
     )
 

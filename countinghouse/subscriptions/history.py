@@ -16,6 +16,7 @@ from countinghouse.operators.histories import state_changes
 # The plan codes, and their names in the same order.
 TRIAL, BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL, CHURN = range(5)
 PLAN_NAMES = ("trial", "basic monthly", "pro monthly", "pro annual", "churn")
+PAID_PLANS = (BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL)
 
 REPORT_YEAR = 2020
 YEAR_END = datetime.date(REPORT_YEAR, 12, 31)
@@ -46,9 +47,9 @@ def history_order() -> Column:
     return F.unix_date("start_date") * F.lit(2**32) + F.col("plan_id")
 
 
-def plan_changes(log: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
+def plan_changes(log: DataFrame) -> DataFrame:
     """The history rows that start a plan, with ``previous_plan_id``, which is null on the first."""
-    changes = state_changes(log.where(in_history()), list(keys), "start_date", ["plan_id"])
+    changes = state_changes(log.where(in_history()), ["customer_id"], "start_date", ["plan_id"])
     return changes.withColumn("previous_plan_id", F.col("previous.plan_id")).drop("previous")
 
 
@@ -80,6 +81,7 @@ def plan_moves(log: DataFrame) -> DataFrame:
     return (
         plan_changes(log)
         .where(F.col("previous_plan_id").isNotNull())
-        .groupBy(F.col("previous_plan_id").alias("from_plan_id"), F.col("plan_id").alias("to_plan_id"))
-        .agg(F.count("*").alias("move_count"))
+        .groupBy("previous_plan_id", "plan_id")
+        .count()
+        .toDF("from_plan_id", "to_plan_id", "move_count")
     )

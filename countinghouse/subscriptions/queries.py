@@ -7,9 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from countinghouse.sources.inputs import read_table
 from countinghouse.sources.schemas import SUBSCRIPTIONS
 from countinghouse.sources.store import open_store
-from countinghouse.subscriptions import annual, churn_model, current_plans, funnel, history, retention
-
-BUSINESS = "subscriptions"
+from countinghouse.subscriptions import (
+    BUSINESS,
+    annual,
+    audit,
+    billing,
+    churn_model,
+    current_plans,
+    funnel,
+    history,
+    retention,
+)
 
 
 def total_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +25,9 @@ def total_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.total_customers(_log(spark, data_dir))
 
 
-def journeys(spark: SparkSession, data_dir: str, customer_ids: Sequence[int] = history.FEATURED_CUSTOMERS) -> DataFrame:
+def journeys(
+    spark: SparkSession, data_dir: str, customer_ids: Sequence[int] = history.FEATURED_CUSTOMERS
+) -> DataFrame:
     """The plan history of chosen customers."""
     return history.journeys(_log(spark, data_dir), customer_ids)
 
@@ -97,16 +107,33 @@ def plan_mix_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.plan_mix_forecast(_log(spark, data_dir))
 
 
+def payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment due by the end of the report year, at example prices."""
+    return billing.payments(_log(spark, data_dir))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How recurring revenue was gained and lost in each month, at example prices."""
+    return billing.revenue_bridge(_log(spark, data_dir))
+
+
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current customer's probability of churning within 90 days."""
     return churn_model.churn_scores(_log(spark, data_dir))
 
 
-def store_current_plans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_current_plans(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the changes since year end into the stored table of current plans."""
     store = open_store(spark, output_dir, BUSINESS)
     return current_plans.update_current_plans(_log(spark, data_dir), store)
 
 
+def log_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the doubtful plan changes, and count them by check."""
+    return audit.audit_log(_log(spark, data_dir), open_store(spark, output_dir, BUSINESS))
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SUBSCRIPTIONS)

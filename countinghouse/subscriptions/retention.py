@@ -12,10 +12,9 @@ from countinghouse.functions.dates import month_index, month_start
 from countinghouse.operators.histories import carry_through_months
 from countinghouse.sources.inputs import local_table
 from countinghouse.subscriptions.history import (
-    BASIC_MONTHLY,
     CHURN,
+    PAID_PLANS,
     PLAN_NAMES,
-    PRO_ANNUAL,
     TRIAL,
     history_order,
     is_named_plan,
@@ -23,16 +22,17 @@ from countinghouse.subscriptions.history import (
 
 
 def cohort_retention(log: DataFrame) -> DataFrame:
-    """For each month's first-time trials, how many pay and how many have churned at each month's end.
+    """Of each month's first-time trials, how many pay or have churned at each month's end.
 
     A customer adds a row only for a month in which they changed plan. Those changes are summed
     per cohort, and only the cohorts are carried through the calendar.
     """
-    cohort = F.min(F.when(F.col("had_trial"), F.col("month"))).over(Window.partitionBy("customer_id"))
-    in_order = Window.partitionBy("customer_id").orderBy("month")
+    customer = Window.partitionBy("customer_id")
+    cohort = F.min(F.when(F.col("had_trial"), F.col("month"))).over(customer)
+    in_order = customer.orderBy("month")
     states = {
         "cohort_size": is_named_plan(),
-        "paying": F.col("plan_id").between(BASIC_MONTHLY, PRO_ANNUAL),
+        "paying": F.col("plan_id").isin(*PAID_PLANS),
         "churned": F.col("plan_id") == CHURN,
     }
 
@@ -93,7 +93,7 @@ def _month_end_plans(log: DataFrame) -> DataFrame:
 
 
 def _monthly_steps(log: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The count of month-to-month steps between each two plans, and the final customers per plan."""
+    """The month-to-month steps between each two plans, and the final customers per plan."""
     in_order = Window.partitionBy("customer_id").orderBy("month")
     # One row per plan and the plan that followed it, if any: 30 at most.
     spells = (

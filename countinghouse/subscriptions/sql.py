@@ -73,7 +73,8 @@ FROM history WHERE previous_plan_id = 2 AND plan_id = 1
 
 PLAN_AFTER_TRIAL = f"""
 {_HISTORY}, taken AS (
-    SELECT arg_min(plan_id, step) AS plan_id FROM history h WHERE h.plan_id <> 0 GROUP BY customer_id
+    SELECT arg_min(plan_id, step) AS plan_id FROM history h
+    WHERE h.plan_id <> 0 GROUP BY customer_id
 )
 SELECT {_PLAN_NAME} AS plan_name, count(*) AS plans_after_trial,
        {rounded("100 * count(*)", f"({TOTAL_CUSTOMERS})", 4)} AS percentage
@@ -151,3 +152,62 @@ SELECT customer_id, arg_max(h.plan_id, step) AS plan_id, max(h.start_date) AS st
             ELSE 'updated' END AS outcome
 FROM history h GROUP BY customer_id
 """
+
+PAYMENTS = f"""
+WITH held AS (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY period_no) AS held_no,
+           CASE plan_id WHEN 1 THEN 1000 WHEN 2 THEN 2000 WHEN 3 THEN 20000 END AS cents,
+           if(plan_id = 3, 12, 1) AS months
+    FROM ({PLAN_PERIODS}) WHERE valid_from < valid_to
+), cycles AS (
+    SELECT *, unnest(generate_series(0, 12 * (2021 - year(valid_from)), months)) AS month_no
+    FROM held WHERE cents IS NOT NULL
+), due AS (
+    SELECT *, (valid_from + to_months(month_no))::DATE AS payment_date,
+           (valid_from + to_months(month_no + months))::DATE AS paid_to,
+           {rounded("cents::BIGINT * (paid_to - valid_to)", "paid_to - payment_date")} AS unused
+    FROM cycles WHERE payment_date < valid_to AND year(payment_date) <= 2020
+), credited AS (
+    SELECT *, row_number() OVER in_order AS payment_no,
+           if(lag(held_no) OVER in_order = held_no - 1, least(lag(unused) OVER in_order, cents), 0)
+               AS off
+    FROM due WINDOW in_order AS (PARTITION BY customer_id ORDER BY payment_date)
+)
+SELECT customer_id, payment_no, payment_date, plan_id, (off * 0.01)::DECIMAL(18, 2) AS credit,
+       ((cents - off) * 0.01)::DECIMAL(18, 2) AS amount
+FROM credited
+"""
+
+REVENUE_BRIDGE = f"""
+WITH rates AS (
+    SELECT date_trunc('month', valid_from)::DATE AS month_start,
+           CASE plan_id WHEN 1 THEN 120 WHEN 2 THEN 240 WHEN 3 THEN 200 ELSE 0 END AS rate,
+           rate - lag(rate, 1, 0) OVER (PARTITION BY customer_id ORDER BY period_no) AS change
+    FROM ({PLAN_PERIODS})
+)
+SELECT month_start,
+       sum(if(change = rate, change, 0))::DECIMAL(18, 2) AS gained,
+       sum(if(change > 0 AND change < rate, change, 0))::DECIMAL(18, 2) AS upgraded,
+       sum(if(change < 0 AND rate > 0, change, 0))::DECIMAL(18, 2) AS downgraded,
+       sum(if(rate = 0, change, 0))::DECIMAL(18, 2) AS lost,
+       (sum(sum(change)) OVER (ORDER BY month_start))::DECIMAL(18, 2) AS run_rate
+FROM rates GROUP BY 1 ORDER BY 1
+"""
+
+LOG_AUDIT = """
+WITH checks AS (
+    SELECT count(*) FILTER (copies > 1) AS repeated,
+           count(*) - count(start_date) AS undated,
+           count(*) - count(*) FILTER (plan_id BETWEEN 0 AND 4) AS unknown_plan,
+           count(*) FILTER (EXISTS (
+               FROM subscriptions o WHERE o.customer_id = s.customer_id
+               AND o.start_date = s.start_date AND o.plan_id > s.plan_id
+           )) AS replaced_same_day,
+           count(start_date) FILTER (plan_id IN (1, 2, 3) AND NOT EXISTS (
+               FROM subscriptions o WHERE o.customer_id = s.customer_id
+               AND o.start_date <= s.start_date AND o.plan_id = 0
+           )) AS paid_without_trial
+    FROM (SELECT *, count(*) AS copies FROM subscriptions GROUP BY ALL) s
+)
+UNPIVOT checks ON COLUMNS(*) INTO NAME check_name VALUE failed_rows
+"""

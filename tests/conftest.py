@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from countinghouse.operators.joins import BROADCAST_SETTING
+from countinghouse.operators.skew import ONE_TASK_SETTING
 from countinghouse.sources.inputs import local_table
 from countinghouse.sources.schemas import InputTable
 from countinghouse.sources.scratch import SHARED_FOLDER_SETTING
@@ -22,6 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -33,7 +36,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def nothing_is_small(spark):
     """Take the paths meant for large inputs: no broadcasts, and a search for hot keys."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {BROADCAST_SETTING: "-1", ONE_TASK_SETTING: "1b"}):
         yield
 
 

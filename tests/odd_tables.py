@@ -62,15 +62,16 @@ def _some_day(chance: random.Random, first: str, days: int) -> datetime.date | N
 
 def _diner(chance: random.Random) -> Tables:
     guests = ["g1", "G1 ", "", *(f"G{number}" for number in range(40))]
-    names = ["sushi", "Sushi", "sushi ", "ramen", "ramen", "Éclair", "灯籠 noodles", "Zest", "unsold"]
+    names = ["sushi", "Sushi", "sushi ", "ramen", "ramen", "Éclair", "灯籠", "Zest", "unsold"]
     prices = [10, 5, 7, None, 12, 0, 2**31 - 1, None, 3]
     products = [None, 99, *range(1, 9)]
     return {
         schemas.MENU: list(zip(range(1, 10), names, prices)),
         schemas.MEMBERS: [(guest, _some_day(chance, "2021-01-01", 40)) for guest in guests[10:]],
         schemas.DINER_SALES: [
-            (guest, _some_day(chance, "2020-12-25", 50), chance.choice(products))
+            (guest, _some_day(chance, first_day, 50), chance.choice(products))
             for guest in [None, *guests[:-3]]
+            for first_day in [chance.choice(["2020-12-01", "2020-12-25", "2020-12-25"])]
             for _ in range(chance.choice([1, 2, 8, 25]))
         ],
     }
@@ -109,7 +110,7 @@ def _pizza(chance: random.Random) -> Tables:
     return {
         schemas.CUSTOMER_ORDERS: chance.sample(lines, len(lines)),
         schemas.RUNNER_ORDERS: chance.sample(reports, len(reports)),
-        schemas.RUNNERS: [(runner, _some_day(chance, "2020-12-26", 800)) for runner in range(3, 80)],
+        schemas.RUNNERS: [(n, _some_day(chance, "2020-12-26", 800)) for n in range(3, 80)],
         schemas.RUNNER_RATING: [
             (chance.choice([None, *range(320)]), chance.choice(ratings), chance.choice(reviews))
             for _ in range(600)

@@ -27,7 +27,9 @@ DINER = {
     diner.promo_points: diner_sql.PROMO_POINTS,
     diner.member_flag: diner_sql.MEMBER_FLAG,
     diner.member_ranking: diner_sql.MEMBER_RANKING,
+    diner.membership_effect: diner_sql.MEMBERSHIP_EFFECT,
     diner.customer_profile: diner_sql.CUSTOMER_PROFILE,
+    diner.sales_audit: diner_sql.SALES_AUDIT,
 }
 PIZZA = {
     pizza.store_clean_lines: pizza_sql.CLEAN_LINES,
@@ -65,6 +67,7 @@ PIZZA = {
     pizza.store_extended_menu: pizza_sql.EXTENDED_MENU,
     pizza.store_ratings: pizza_sql.RATINGS,
     pizza.store_delivery_report: pizza_sql.DELIVERY_REPORT,
+    pizza.runner_scorecard: pizza_sql.RUNNER_SCORECARD,
 }
 SUBSCRIPTIONS = {
     subs.total_customers: subs_sql.TOTAL_CUSTOMERS,
@@ -84,6 +87,9 @@ SUBSCRIPTIONS = {
     subs.trials_by_month_of_year: subs_sql.TRIALS_BY_MONTH_OF_YEAR,
     subs.trials_by_calendar_month: subs_sql.TRIALS_BY_CALENDAR_MONTH,
     subs.store_current_plans: subs_sql.CURRENT_PLANS,
+    subs.payments: subs_sql.PAYMENTS,
+    subs.revenue_bridge: subs_sql.REVENUE_BRIDGE,
+    subs.log_audit: subs_sql.LOG_AUDIT,
 }
 BANK = {
     bank.total_nodes: bank_sql.TOTAL_NODES,
@@ -96,9 +102,12 @@ BANK = {
     bank.customer_month_ratio: bank_sql.CUSTOMER_MONTH_RATIO,
     bank.closing_balance: bank_sql.CLOSING_BALANCE,
     bank.month_end_balances: bank_sql.MONTH_END_BALANCES,
+    bank.balance_growth: bank_sql.BALANCE_GROWTH,
+    bank.monthly_interest: bank_sql.MONTHLY_INTEREST,
     bank.txn_by_node: bank_sql.TXN_BY_NODE,
     bank.active_by_month_of_year: bank_sql.ACTIVE_BY_MONTH_OF_YEAR,
     bank.active_by_calendar_month: bank_sql.ACTIVE_BY_CALENDAR_MONTH,
+    bank.feed_audit: bank_sql.FEED_AUDIT,
 }
 STREAMS = {
     streams.balances: stream_sql.BALANCES,
