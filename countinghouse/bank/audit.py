@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.bank.nodes import allocated_customers
+from countinghouse.bank.nodes import mark_allocated
 from countinghouse.bank.transactions import TYPES, is_type
-from countinghouse.operators.checks import failures, mark_known, store_failures
+from countinghouse.operators.checks import failures, store_failures
 from countinghouse.sources.store import TableStore
 
 CHECK_NAMES = (
@@ -13,7 +13,7 @@ CHECK_NAMES = (
     "unknown_type",
     "no_amount",
     "negative_amount",
-    "never_allocated",
+    "unallocated_customer",
     "repeated_period",
     "incomplete_period",
     "ends_before_start",
@@ -23,25 +23,32 @@ CHECK_NAMES = (
 def audit_feeds(ledger: DataFrame, allocations: DataFrame, store: TableStore) -> DataFrame:
     """Store each feed's failing rows as a table, and return how many rows fail each check."""
     tables = {
-        "audit_ledger": lambda: failing_transactions(ledger, allocations),
+        "audit_ledger": lambda: failing_transactions(ledger),
+        "audit_customers": lambda: failing_customers(ledger, allocations),
         "audit_allocations": lambda: failing_periods(allocations),
     }
     return store_failures(store, tables, CHECK_NAMES)
 
 
-def failing_transactions(ledger: DataFrame, allocations: DataFrame) -> DataFrame:
+def failing_transactions(ledger: DataFrame) -> DataFrame:
     """The doubtful transactions, once per failed check. Balances debit those of unknown type."""
     return failures(
-        mark_known(ledger, allocated_customers(allocations), "customer_id", "allocated"),
+        ledger,
         ledger.columns,
         undated_transaction=F.col("txn_date").isNull(),
         unknown_type=F.col("txn_type").isNull() | ~is_type(*TYPES),
         no_amount=F.col("txn_amount").isNull(),
         negative_amount=F.col("txn_amount") < 0,
-        never_allocated=~F.col("allocated"),
     )
 
 
+def failing_customers(ledger: DataFrame, allocations: DataFrame) -> DataFrame:
+    """The customers who have ``transactions`` but have never been on a node."""
+    customers = ledger.groupBy("customer_id").agg(F.count("*").alias("transactions"))
+    marked = mark_allocated(customers, allocations)
+    return failures(marked, customers.columns, unallocated_customer=~F.col("allocated"))
+
+
 def failing_periods(allocations: DataFrame) -> DataFrame:
     """Each distinct allocation with its number of ``copies``, once per failed check."""
     distinct = allocations.groupBy(*allocations.columns).agg(F.count("*").alias("copies"))

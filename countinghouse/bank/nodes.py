@@ -105,9 +105,10 @@ def node_flow_rank(allocations: DataFrame, damping: float = 0.85) -> DataFrame:
     return long_run_shares(moves, damping).select("state.*", "moves_in", "share")
 
 
-def allocated_customers(allocations: DataFrame) -> DataFrame:
-    """The customers with any allocation at all, each once."""
-    return allocations.select("customer_id").distinct()
+def mark_allocated(customers: DataFrame, allocations: DataFrame) -> DataFrame:
+    """Add to one row per customer whether they were ever ``allocated``, by any row at all."""
+    allocated = allocations.select("customer_id").distinct().withColumn("allocated", F.lit(True))
+    return customers.join(allocated, "customer_id", "left").fillna({"allocated": False})
 
 
 def complete_periods(allocations: DataFrame) -> DataFrame:

@@ -165,8 +165,9 @@ WITH ledger_checks AS (
                AS unknown_type,
            count(*) - count(txn_amount) AS no_amount,
            count(*) FILTER (txn_amount < 0) AS negative_amount,
-           count(*) FILTER (customer_id NOT IN (SELECT customer_id FROM customer_nodes))
-               AS never_allocated
+           count(DISTINCT customer_id)
+               FILTER (customer_id NOT IN (SELECT customer_id FROM customer_nodes))
+               AS unallocated_customer
     FROM customer_transactions
 ), period_checks AS (
     SELECT count(*) FILTER (copies > 1) AS repeated_period,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countinghouse.bank.nodes import allocated_customers
+from countinghouse.bank.nodes import mark_allocated
 from countinghouse.functions.dates import month_name, month_start
 from countinghouse.functions.numbers import WIDE_INTEGER, bit, percent, rounded_mean, sum_or_zero
 
@@ -80,9 +80,8 @@ def customer_month_ratio(ledger: DataFrame, allocations: DataFrame) -> DataFrame
     customers = ledger.groupBy("customer_id").agg(
         F.count("*").alias("transactions"), F.bit_count(F.bit_or(month_bit)).alias("months")
     )
-    allocated = allocated_customers(allocations).withColumn("allocated", F.lit(True))
     months = sum_or_zero(F.when(F.col("allocated"), F.col("months")))
-    return customers.join(allocated, "customer_id", "left").agg(
+    return mark_allocated(customers, allocations).agg(
         percent(months, F.sum("transactions"), 2).alias("percentage_of_customers")
     )
 

@@ -45,22 +45,23 @@ def store_standard_ingredients(
     return store.replace(STANDARD_INGREDIENTS_TABLE, by_name)
 
 
-def pizza_with_everything(
-    toppings: DataFrame, pizza_id: int = 3, pizza_name: str = "Supreme"
+def extend_menu(
+    recipes: DataFrame,
+    toppings: DataFrame,
+    store: TableStore,
+    pizza_id: int = 3,
+    pizza_name: str = "Supreme",
 ) -> DataFrame:
-    """The menu row of a pizza that has every topping, in order of id."""
+    """Store a copy of the menu, insert a pizza that has every topping, and read the table back.
+
+    The new pizza takes the place of any other with its id, so a rerun changes nothing.
+    """
+    stored = store.replace(EXTENDED_MENU_TABLE, recipes)
     every_id = F.sort_array(F.collect_list("topping_id")).cast("array<string>")
-    return toppings.agg(
-        F.lit(pizza_id).cast("bigint").alias("pizza_id"),
+    new_pizza = toppings.agg(
+        F.lit(pizza_id).alias("pizza_id"),
         F.lit(pizza_name).alias("pizza_name"),
         F.when(F.count("*") > 0, F.array_join(every_id, ", ")).alias("toppings"),
     )
-
-
-def extend_menu(recipes: DataFrame, toppings: DataFrame, store: TableStore) -> DataFrame:
-    """Store a copy of the menu, put :func:`pizza_with_everything` on it, and read it back.
-
-    The new pizza takes the place of any other with its id.
-    """
-    store.replace(EXTENDED_MENU_TABLE, recipes)
-    return store.upsert(EXTENDED_MENU_TABLE, pizza_with_everything(toppings), ["pizza_id"])
+    others = stored.where(F.col("pizza_id") != pizza_id)
+    return store.replace(EXTENDED_MENU_TABLE, others.unionByName(new_pizza))

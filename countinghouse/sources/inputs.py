@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, data_dir: str, table: InputTable) -> DataFra
         SchemaError: naming every column that is missing or mistyped.
     """
     path = escape_glob(table.path(data_dir))
-    if problems := _differences(spark.read.parquet(path).schema, table.schema):
+    if problems := _schema_problems(spark, path, table.schema):
         raise SchemaError(f"{table.path(data_dir)}: {'; '.join(problems)}")
     return spark.read.schema(table.schema).parquet(path).select(table.schema.names)
 
@@ -49,13 +49,18 @@ def local_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _differences(stored: StructType, declared: StructType) -> list[str]:
-    stored_types = {field.name.lower(): field.dataType.simpleString() for field in stored}
+def _schema_problems(spark: SparkSession, path: str, declared: StructType) -> list[str]:
+    stored = {name.lower(): kind for name, kind in spark.read.parquet(path).dtypes}
     problems = []
     for field in declared:
-        found, expected = stored_types.get(field.name), field.dataType.simpleString()
+        found, expected = stored.get(field.name), field.dataType.simpleString()
         if found is None:
             problems.append(f"{field.name} is missing")
-        elif found != expected:
+        elif found != expected and field.name not in _partition_columns(spark, path):
             problems.append(f"{field.name} is {found}, not {expected}")
     return problems
+
+
+def _partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that come from folder names. Spark only guesses their types."""
+    return [name.lower() for name in spark.read.schema(StructType()).parquet(path).columns]

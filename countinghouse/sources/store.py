@@ -12,6 +12,9 @@ from countinghouse.sources import versions
 from countinghouse.sources.filesystem import find, qualified
 from countinghouse.sources.scratch import output_folder
 
+# Unless this is off, Spark takes a table's location for a pattern.
+GLOB_OPTION = "__globPaths__"
+
 logger = logging.getLogger(__name__)
 
 
@@ -42,12 +45,6 @@ class TableStore:
         stored = run_concurrently(self.spark, [partial(write, name) for name in tables])
         return dict(zip(tables, stored))
 
-    def upsert(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Insert the rows in place of any with the same non-null keys, and read the table back."""
-        current = self.read(name)
-        others = current.join(rows, keys, "left_anti")
-        return self.replace(name, others.unionByName(rows).select(current.columns))
-
     def create_and_load(self, name: str, columns: str, rows: DataFrame) -> DataFrame:
         """As :meth:`replace`, but declare an empty table first and append the rows to it.
 
@@ -57,8 +54,8 @@ class TableStore:
         folder = versions.new_version_folder(self._table_dir(name), self._next_number(name))
         loading = f"{name}_loading_{uuid.uuid4().hex}"
         self.spark.sql(
-            f"CREATE TABLE `{loading}` ({columns}) USING parquet "
-            f"OPTIONS ('{versions.MARKER_OPTION}' = 'true') LOCATION :folder",
+            f"CREATE TABLE `{loading}` ({columns}) USING parquet LOCATION :folder "
+            f"OPTIONS ('{versions.MARKER_OPTION}' = 'true', '{GLOB_OPTION}' = 'false')",
             {"folder": folder},
         )
         try:

@@ -1,9 +1,11 @@
 """Helpers that the tests share."""
 
 import datetime
+import io
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from countinghouse.sources import versions
 from countinghouse.sources.schemas import InputTable
 
 day = datetime.date.fromisoformat
@@ -72,14 +75,41 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str, ordered=
     assert not ordered or found == expected, "the rows are right but out of order"
 
 
+def plan_text(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """A job's sudden end, made up for a test."""
+
+
+def stopping_at(table: str, number: int):
+    """Within the block, stop a job as soon as it has written a numbered version of the table."""
+    write_version = versions.write_version
+
+    def write_then_stop(content, table_dir, version, **options):
+        folder = write_version(content, table_dir, version, **options)
+        if table_dir.endswith(table) and version == number:
+            raise Stopped(folder)
+        return folder
+
+    return mock.patch.object(versions, "write_version", write_then_stop)
