@@ -76,9 +76,10 @@ def join_in_force(events: DataFrame, in_force: DataFrame, keys: list[str], day:
     details = [name for name in in_force.columns if name not in (*month_keys, "days")]
     same_month = [F.col(f"event.{name}") == F.col(f"period.{name}") for name in month_keys]
     on_the_day = F.getbit("period.days", F.dayofmonth(day)) == 1
+    # Spark's size estimate ignores that periods were cut into months, and would allow a broadcast.
     return (
         events.withColumn("month_start", month_start(day))
         .alias("event")
-        .join(in_force.alias("period"), [*same_month, on_the_day], "left")
+        .join(in_force.hint("merge").alias("period"), [*same_month, on_the_day], "left")
         .select("event.*", *(f"period.{name}" for name in details))
     )

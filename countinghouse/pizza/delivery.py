@@ -134,15 +134,18 @@ def prep_time_fit(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
 
     The line is null unless sizes vary, and the correlation unless waits vary too.
     """
-    spreads = F.stddev_pop("wait") * F.stddev_pop("line_count")
+    wait, size = F.col("wait"), F.col("line_count")
+    # Spark's own test for zero variance can miss, because merged moments are inexact.
+    sizes_vary, waits_vary = (F.min(value) < F.max(value) for value in (size, wait))
+    correlation = F.try_divide(F.covar_pop(wait, size), F.stddev_pop(wait) * F.stddev_pop(size))
     return (
         _order_waits(lines, dispatch)
-        .where(F.col("wait").isNotNull())
+        .where(wait.isNotNull())
         .agg(
             F.count("*").alias("order_count"),
-            F.regr_slope("wait", "line_count").alias("slope"),
-            F.regr_intercept("wait", "line_count").alias("intercept"),
-            F.try_divide(F.covar_pop("wait", "line_count"), spreads).alias("correlation"),
+            F.when(sizes_vary, F.regr_slope(wait, size)).alias("slope"),
+            F.when(sizes_vary, F.regr_intercept(wait, size)).alias("intercept"),
+            F.when(sizes_vary & waits_vary, correlation).alias("correlation"),
         )
     )
 

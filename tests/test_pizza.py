@@ -10,7 +10,7 @@ import pytest
 from countinghouse.pizza import cleaning, delivery, ingredients, menu, ratings, takings, tickets
 from countinghouse.sources import schemas
 from countinghouse.sources.store import TableStore
-from tests.support import day, moment, rows
+from tests.support import day, moment, rows, settings
 
 NOON = moment("2021-01-01 12:00")
 
@@ -72,6 +72,16 @@ def test_a_delivery_in_no_time_has_no_speed(dispatch):
     assert rows(speeds) == [(1, 7, 10.0, 0.0, None), (2, 7, 10.0, 0.53, 18.75)]
 
 
+def test_no_line_is_fitted_when_all_orders_have_one_size(spark, lines, dispatch):
+    ordered = lines(*(line(order) for order in range(400) for _ in range(7)))
+    reports = dispatch(*(report(order, f"12:{order % 60:02}:00") for order in range(400)))
+    # Merging the moments of several tasks can leave a variance that is tiny rather than zero.
+    for tasks in range(2, 12):
+        spread = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.enabled": "false"}
+        with settings(spark, spread):
+            assert rows(delivery.prep_time_fit(ordered, reports)) == [(400, None, None, None)]
+
+
 def test_labels_name_only_the_changes_made(lines, recipes, toppings):
     ordered = lines(line(1, extras="77"), line(2, 1, "1, 4", "5,2,5"), line(3, pizza=40))
     assert [row[2:] for row in rows(tickets.order_labels(ordered, recipes, toppings))] == [
