@@ -113,8 +113,9 @@ def run_stream(options: argparse.Namespace) -> None:
 def list_tables(options: argparse.Namespace) -> None:
     """List the folder that holds each of a business's stored tables."""
     store = open_store(_session(options), options.output, options.business)
-    for folder in store.superseded() if options.superseded else map(store.location, store.names()):
-        print(folder)
+    for name in store.names():
+        for folder in store.superseded(name) if options.superseded else [store.location(name)]:
+            print(folder)
 
 
 def _session(options: argparse.Namespace) -> SparkSession:

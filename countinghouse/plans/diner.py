@@ -18,7 +18,6 @@ def diner_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
         "diner_last_premember_item": lambda: membership.last_premember_item(sales, members, menu),
         "diner_first_item": lambda: spending.first_item(sales, menu),
         "diner_favourite_item": lambda: spending.favourite_item(sales, menu),
-        "diner_member_flag": lambda: membership.member_flag(sales, members, menu),
         "diner_visit_days": lambda: spending.visit_days(sales),
         "diner_premember_spend": lambda: membership.premember_spend(sales, members, menu),
         "diner_promo_points": lambda: loyalty.promo_points(sales, members, menu),
@@ -26,4 +25,10 @@ def diner_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
         "diner_total_spend": lambda: spending.total_spend(sales, menu),
         "diner_top_item": lambda: spending.top_item(sales, menu),
     }
-    return row_counts(open_store(spark, output_dir, BUSINESS).replace_all(answers))
+    store = open_store(spark, output_dir, BUSINESS)
+    stored = store.replace_all(answers)
+
+    # The ranking already holds the flags, which saves joining every sale to the members again.
+    flagged = stored["diner_member_ranking"].drop("ranking")
+    stored["diner_member_flag"] = store.replace("diner_member_flag", flagged)
+    return row_counts(stored)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.session import run_concurrently
 from countinghouse.sources import versions
-from countinghouse.sources.filesystem import find, qualified
+from countinghouse.sources.filesystem import qualified
 from countinghouse.sources.scratch import output_folder
 
 # Unless this is off, Spark takes a table's location for a pattern.
@@ -84,12 +84,12 @@ class TableStore:
 
     def names(self) -> list[str]:
         """The names of all tables, sorted."""
-        markers = find(self.spark, self.root, "*/v*/_SUCCESS")
-        return sorted({marker.split("/")[-3] for marker in markers})
+        return versions.written_tables(self.spark, self.root)
 
-    def superseded(self) -> list[str]:
-        """The folders of versions that a newer one has replaced."""
-        return [old for name in self.names() for old in list(self._versions(name).values())[:-1]]
+    def superseded(self, name: str) -> list[str]:
+        """The folders that a table's current version has replaced, half-written ones included."""
+        current = self._next_number(name) - 1
+        return versions.folders_before(self.spark, self._table_dir(name), current)
 
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -16,13 +16,26 @@ from countinghouse.sources.filesystem import escape_glob, find
 # Clusters can switch the marker off, so every write asks for it.
 MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-_MARKER_PATH = re.compile(r"(?P<folder>.*/v(?P<number>[0-9]+)-[0-9a-f]+)/_SUCCESS")
+_VERSION_PATH = re.compile(
+    r"(?P<folder>.*/(?P<table>[^/]+)/v(?P<number>[0-9]+)-[0-9a-f]+)(/_SUCCESS)?"
+)
+
+
+def written_tables(spark: SparkSession, root: str) -> list[str]:
+    """The sorted names of the folders under ``root`` that hold a complete version."""
+    return sorted({version["table"] for version in _find_versions(spark, root, "*/v*/_SUCCESS")})
 
 
 def complete_versions(spark: SparkSession, table_dir: str) -> dict[int, str]:
     """The folder of each completely written version, by ascending number."""
-    markers = map(_MARKER_PATH.fullmatch, find(spark, table_dir, "v*/_SUCCESS"))
-    return {int(marker["number"]): marker["folder"] for marker in markers if marker}
+    complete = _find_versions(spark, table_dir, "v*/_SUCCESS")
+    return {int(version["number"]): version["folder"] for version in complete}
+
+
+def folders_before(spark: SparkSession, table_dir: str, number: int) -> list[str]:
+    """The folders of all earlier versions, and of stopped attempts at them."""
+    attempts = _find_versions(spark, table_dir, "v*")
+    return [version["folder"] for version in attempts if int(version["number"]) < number]
 
 
 def new_version_folder(table_dir: str, number: int) -> str:
@@ -43,3 +56,8 @@ def read_versions(
     """The rows of one or more version folders. Giving the schema saves reading it from a file."""
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(*map(escape_glob, folders))
+
+
+def _find_versions(spark: SparkSession, folder: str, pattern: str) -> list[re.Match]:
+    matches = map(_VERSION_PATH.fullmatch, find(spark, folder, pattern))
+    return [match for match in matches if match]

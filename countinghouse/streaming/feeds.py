@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.session import shuffle_partitions, size_setting
 from countinghouse.sources import versions
-from countinghouse.sources.filesystem import escape_glob, file_stamp, find, input_bytes
+from countinghouse.sources.filesystem import escape_glob, file_stamp, input_bytes
 from countinghouse.sources.inputs import read_table
 from countinghouse.sources.schemas import InputTable
 
 # Spark would otherwise skip a file that is more than a week older than the newest one.
 MAX_FILE_AGE = "36500d"
+# The pieces of a single file are kept this short, so that each batch has work for many tasks.
+MAX_PIECE_ROWS = 200_000
 
 
 def read_feed(
@@ -33,7 +35,8 @@ def read_feed(
         folder = _cut_into_pieces(rows, f"{work_dir}/feeds/{table.name}", stamp, min_batches)
         rows = versions.read_versions(spark, folder, schema=table.schema)
     if min_batches > 1:
-        batch_bytes = min(batch_bytes, input_bytes(rows) // min_batches + 1)
+        # Files seldom fill a batch exactly, so the last batch is planned half empty.
+        batch_bytes = min(batch_bytes, math.ceil(input_bytes(rows) / (min_batches - 0.5)))
     return (
         spark.readStream.schema(table.schema)
         .options(maxBytesPerTrigger=batch_bytes, maxFileAge=MAX_FILE_AGE)
@@ -45,10 +48,10 @@ def _cut_into_pieces(rows: DataFrame, pieces_dir: str, stamp: str, pieces: int)
     spark, stamped_dir = rows.sparkSession, f"{pieces_dir}/{stamp}"
     if earlier := versions.complete_versions(spark, stamped_dir):
         return earlier[0]
-    if find(spark, pieces_dir, "*/v*/_SUCCESS"):
+    if versions.written_tables(spark, pieces_dir):
         raise RuntimeError(
             f"The file behind {pieces_dir} was replaced after the stream began. Start again in "
             "a new output folder, or keep the table as a folder to which files are added."
         )
-    piece_rows = math.ceil(rows.count() / pieces)
+    piece_rows = min(math.ceil(rows.count() / pieces), MAX_PIECE_ROWS)
     return versions.write_version(rows, stamped_dir, 0, maxRecordsPerFile=piece_rows)

@@ -8,7 +8,8 @@ from countinghouse.sources.schemas import CUSTOMER_ORDERS
 from countinghouse.streaming.job import StreamJob, within_range_of
 from countinghouse.streaming.tables import AppendTable, TotalsTable
 
-ORDER_HOUR = ["hour_start", "order_id"]
+# The day is stored beside the hour, so that a batch can skip the files of days it does not touch.
+ORDER_HOUR = ["day", "hour_start", "order_id"]
 
 
 class HourlyOrders(StreamJob):
@@ -25,16 +26,19 @@ class HourlyOrders(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         counts = "hour_start timestamp_ntz, pizza_count bigint, order_count bigint"
-        self.seen = AppendTable(spark, f"{self.folder}/seen_orders", f"order_id bigint, {counts}")
+        seen = f"day date, order_id bigint, {counts}"
+        self.seen = AppendTable(spark, f"{self.folder}/seen_orders", seen)
         self.counts = TotalsTable(spark, f"{self.folder}/hourly_counts", counts, ["hour_start"])
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        timed = lines.where(F.col("order_time").isNotNull())
-        return timed.select(hour_start(F.col("order_time")).alias("hour_start"), "order_id")
+        time = F.col("order_time")
+        return lines.where(time.isNotNull()).select(
+            time.cast("date").alias("day"), hour_start(time).alias("hour_start"), "order_id"
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         counted = (
-            within_range_of(self.seen.read(before=batch_id), batch, "order_id")
+            within_range_of(self.seen.read(before=batch_id), batch, "day")
             .where(F.col("order_count") == 1)
             .select(*ORDER_HOUR, F.lit(True).alias("counted"))
         )

@@ -4,13 +4,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from countinghouse.operators.joins import BROADCAST_SETTING
-from countinghouse.operators.skew import ONE_TASK_SETTING
 from countinghouse.sources.inputs import local_table
 from countinghouse.sources.schemas import InputTable
 from countinghouse.sources.scratch import SHARED_FOLDER_SETTING
 from tests.odd_tables import odd_tables, with_hot_keys
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,8 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def nothing_is_small(spark):
-    """Take the paths meant for large inputs: no broadcasts, and a search for hot keys."""
-    with settings(spark, {BROADCAST_SETTING: "-1", ONE_TASK_SETTING: "1b"}):
+    """Take the paths meant for large inputs."""
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -25,7 +25,13 @@ BROKEN_PICKUPS = (
     "2021-03-14 02:30:00.5|2021-03-14 02:30:00\n|2021-03-14  02:30:00|2021-03-14 02:30:00Z"
 ).split("|")
 # Year and month ends, and the nights on which American clocks skip and repeat an hour.
-AWKWARD_TIMES = ["2020-12-31 23:30", "2020-02-29 23:30", "2021-03-14 01:30", "2020-11-01 00:50"]
+AWKWARD_TIMES = [
+    "2020-02-29 23:30",
+    "2020-11-01 00:50",
+    "2020-12-31 23:30",
+    "2021-03-14 01:30",
+    "2021-03-31 23:30",
+]
 
 
 def odd_tables(seed: int) -> Tables:

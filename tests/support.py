@@ -13,12 +13,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from countinghouse.operators.joins import BROADCAST_SETTING
+from countinghouse.operators.skew import ONE_TASK_SETTING
 from countinghouse.sources import versions
 from countinghouse.sources.schemas import InputTable
 
 day = datetime.date.fromisoformat
 moment = datetime.datetime.fromisoformat
 
+# These make small inputs take the paths meant for large ones: no broadcasts, and hot keys sought.
+AS_IF_LARGE = {BROADCAST_SETTING: "-1", ONE_TASK_SETTING: "1b"}
+
 _DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -82,6 +87,19 @@ def plan_text(frame: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def query_name(query) -> str:
+    """A test id such as ``bank.total_nodes``."""
+    return f"{query.__module__.split('.')[1]}.{query.__name__}"
+
+
+def new_session(spark: SparkSession, values: dict) -> SparkSession:
+    """A session with other settings, which can be used alongside the first."""
+    session = spark.newSession()
+    for name, value in values.items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Change session settings for the length of a block."""

@@ -1,5 +1,7 @@
 """Every query with a fixed result gives what its DuckDB statement gives, on every kind of input."""
 
+from functools import partial
+
 import pytest
 
 from countinghouse.bank import queries as bank
@@ -8,11 +10,12 @@ from countinghouse.diner import queries as diner
 from countinghouse.diner import sql as diner_sql
 from countinghouse.pizza import queries as pizza
 from countinghouse.pizza import sql as pizza_sql
+from countinghouse.session import run_concurrently
 from countinghouse.streaming import queries as streams
 from countinghouse.streaming import sql as stream_sql
 from countinghouse.subscriptions import queries as subs
 from countinghouse.subscriptions import sql as subs_sql
-from tests.support import assert_matches_sql, settings, sql_rows
+from tests.support import AS_IF_LARGE, assert_matches_sql, new_session, query_name, sql_rows
 
 DINER = {
     diner.total_spend: diner_sql.TOTAL_SPEND,
@@ -116,40 +119,50 @@ STREAMS = {
     streams.pickup_waits: stream_sql.PICKUP_WAITS,
 }
 SORTED = {
+    diner.membership_effect,
     pizza.hourly_volume,
     pizza.weekday_volume,
     pizza.portions_used,
     subs.events_after_year,
     subs.plan_snapshot,
     subs.days_to_annual_bins,
+    subs.revenue_bridge,
     bank.nodes_per_region,
     bank.customers_per_region,
     bank.txn_summary,
+    bank.balance_growth,
     bank.active_by_month_of_year,
     bank.active_by_calendar_month,
 }
+STATEMENTS = DINER | PIZZA | SUBSCRIPTIONS | BANK | STREAMS
+
 
+@pytest.fixture(scope="module")
+def situations(spark, sample_dir, odd_dir, hot_dir, empty_dir):
+    """Each kind of input, with a session of its own where it needs other settings."""
+    return {
+        "sample": (spark, sample_dir),
+        "odd rows": (spark, odd_dir),
+        "odd rows, ANSI mode off": (new_session(spark, {"spark.sql.ansi.enabled": False}), odd_dir),
+        "hot keys, treated as large": (new_session(spark, AS_IF_LARGE), hot_dir),
+        "empty": (spark, empty_dir),
+    }
 
-def cases(statements):
-    params = [
-        pytest.param(query, statement, id=f"{query.__module__.split('.')[1]}.{query.__name__}")
-        for query, statement in statements.items()
-    ]
-    return pytest.mark.parametrize(("query", "statement"), params)
 
+@pytest.mark.parametrize("query", STATEMENTS, ids=query_name)
+def test_query_matches_its_statement(spark, situations, query):
+    def check(situation):
+        session, data_dir = situations[situation]
+        result = query(session, data_dir)
+        try:
+            assert_matches_sql(result, data_dir, STATEMENTS[query], ordered=query in SORTED)
+        except AssertionError as difference:
+            pytest.fail(f"{situation}: {difference}")
 
-@cases(DINER | PIZZA | SUBSCRIPTIONS | BANK | STREAMS)
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement, ordered=query in SORTED)
+    run_concurrently(spark, [partial(check, situation) for situation in situations])
 
 
 def test_fitted_line_matches_its_statement(spark, data_dir):
     (expected,) = sql_rows(data_dir, pizza_sql.PREP_TIME_FIT)
     (found,) = pizza.prep_time_fit(spark, data_dir).collect()
     assert list(found) == [value and pytest.approx(value, rel=1e-10) for value in expected]
-
-
-@cases(PIZZA)
-def test_free_text_reads_the_same_without_ansi_mode(spark, odd_dir, query, statement):
-    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
-        assert_matches_sql(query(spark, odd_dir), odd_dir, statement)

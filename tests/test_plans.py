@@ -10,13 +10,9 @@ from countinghouse.diner import queries as diner
 from countinghouse.operators.joins import BROADCAST_SETTING
 from countinghouse.pizza import queries as pizza
 from countinghouse.subscriptions import queries as subs
-from tests.support import plan_text, settings
+from tests.support import plan_text, query_name, settings
 
-ALL_QUERIES = [
-    pytest.param(query, id=f"{business}.{name}")
-    for business in BUSINESSES
-    for name, query in BUSINESSES[business].queries.items()
-]
+ALL_QUERIES = [query for business in BUSINESSES.values() for query in business.queries.values()]
 
 
 @pytest.fixture
@@ -33,7 +29,7 @@ def written_plans(spark, monkeypatch):
     return plans
 
 
-@pytest.mark.parametrize("query", ALL_QUERIES)
+@pytest.mark.parametrize("query", ALL_QUERIES, ids=query_name)
 @pytest.mark.usefixtures("nothing_is_small")
 def test_no_python_and_no_join_without_a_key(spark, hot_dir, written_plans, query):
     final = plan_text(query(spark, hot_dir))

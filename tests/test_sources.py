@@ -39,7 +39,7 @@ def test_replace_can_read_the_table_that_it_replaces(store, table):
     first = store.location("numbers")
     store.replace("numbers", store.read("numbers").withColumn("n", F.col("n") * 10))
     assert rows(store.read("numbers")) == [(10,), (20,)]
-    assert (store.names(), store.superseded()) == (["numbers"], [first])
+    assert (store.names(), store.superseded("numbers")) == (["numbers"], [first])
 
 
 def test_a_failed_write_leaves_the_previous_content(store, table, spark):
@@ -57,6 +57,8 @@ def test_files_left_by_a_killed_write_are_never_read(spark, table, tmp_path):
         store.read("menu")
     store.replace("menu", table(MENU, (2, "whole", 2)))
     assert rows(store.read("menu")) == [(2, "whole", 2)]
+    store.replace("menu", table(MENU))
+    assert len(store.superseded("menu")) == 2
 
 
 def test_an_empty_table_keeps_its_columns(store, table):
