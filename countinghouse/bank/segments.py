@@ -1,11 +1,11 @@
 """Group customers by how they use their accounts."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.bank.transactions import TYPES, is_type
+from countinghouse.operators.clustering import assign_clusters
 from countinghouse.sources.scratch import materialize
 
 FEATURES = ("deposit_count", "purchase_count", "withdrawal_count", "mean_amount")
@@ -26,16 +26,15 @@ def customer_segments(ledger: DataFrame, segments: int = 5, seed: int = 0) -> Da
     logarithms. The ledger is read once; fitting works on the stored per-customer rows.
     """
     usage = materialize(account_usage(ledger), "account-usage")
-    axes = _standardised_axes(usage)
-    if not axes:
-        return usage.withColumn("segment", F.lit(0))
-    points = usage.withColumn("features", array_to_vector(F.array(*axes)))
-    model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    points = usage.withColumn("features", array_to_vector(F.array(*_standardised_logs(usage))))
+    return assign_clusters(points, segments, "segment", seed)
 
 
-def _standardised_axes(usage: DataFrame) -> list[Column]:
-    """The features that vary between customers, as logarithms with mean 0 and variance 1."""
+def _standardised_logs(usage: DataFrame) -> list[Column]:
+    """The features as logarithms with mean 0 and variance 1, or as 0 if they never vary."""
     logs = [F.log1p(name) for name in FEATURES]
     moments = usage.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    return [(log - mean) / spread for log, (mean, spread) in zip(logs, moments) if spread]
+    return [
+        (log - mean) / spread if spread else F.lit(0.0)
+        for log, (mean, spread) in zip(logs, moments)
+    ]

@@ -8,12 +8,12 @@ longer than the menu.
 
 import datetime
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countinghouse.diner.spending import menu_sales
+from countinghouse.operators.clustering import assign_clusters
 from countinghouse.operators.joins import lookup_join
 from countinghouse.sources.scratch import materialize
 
@@ -66,13 +66,10 @@ def baskets(sales: DataFrame, menu: DataFrame) -> DataFrame:
 
 def taste_groups(customers: DataFrame, groups: int, seed: int) -> DataFrame:
     """Add each customer's ``taste_group``, found by k-means on the direction of their basket."""
-    if customers.isEmpty():
-        return customers.withColumn("taste_group", F.lit(0))
     count = HashingTF(inputCol="basket", outputCol="counts", numFeatures=TASTE_DIMENSIONS)
     scale = Normalizer(inputCol="counts", outputCol="features")
-    points = scale.transform(count.transform(customers))
-    model = KMeans(k=groups, seed=seed, maxIter=10, predictionCol="taste_group").fit(points)
-    return model.transform(points).drop("counts", "features")
+    points = scale.transform(count.transform(customers)).drop("counts")
+    return assign_clusters(points, groups, "taste_group", seed)
 
 
 def group_rankings(customers: DataFrame, menu: DataFrame, groups: int) -> DataFrame:

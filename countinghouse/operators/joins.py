@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.operators.skew import hot_keys, key_hash
+from countinghouse.operators.skew import find_hot_keys
 from countinghouse.session import shuffle_partitions, size_setting
 from countinghouse.sources.filesystem import input_bytes
-from countinghouse.sources.inputs import local_table
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 # How many tasks at most share one key of a fan-out join; the right side is copied to each.
@@ -19,42 +18,20 @@ def lookup_join(
     """Join facts to a lookup that has one row per key, and no more rows than it is read from.
 
     The lookup is broadcast if its input files fit ``spark.sql.autoBroadcastJoinThreshold``.
-    Otherwise this is a :func:`salted_join`. ``how`` is inner, left, left_semi or left_anti.
+    Otherwise only its rows for the facts' hot keys are, so those facts stay where they were read
+    and all others are shuffled. Unlike adaptive execution's skew handling, this also works when
+    the lookup is an aggregate or the join feeds one on the same key.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup cannot be the kept side of a {how} join")
     if input_bytes(lookup) <= size_setting(lookup.sparkSession, BROADCAST_SETTING):
         return facts.join(F.broadcast(lookup), keys, how)
-    return salted_join(facts, lookup, keys, how)
-
-
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
-) -> DataFrame:
-    """A shuffle join that spreads the facts of each hot key over many tasks.
-
-    Only the lookup rows of hot keys are copied. Unlike adaptive execution's skew handling, this
-    also works when the lookup is an aggregate or the join feeds one on the same key.
-
-    A fact's salt comes from its input partition. That separates identical rows too, and a task
-    that is run again after a failure sends each row where it went before.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would repeat the lookup rows of hot keys")
-    hot = hot_keys(facts, keys)
-    if not hot:
+    is_hot = find_hot_keys(facts, keys)
+    if is_hot is None:
         return facts.join(lookup, keys, how)
-
-    hot_table = local_table(facts.sparkSession, hot.items(), "_hot_key bigint, _pieces int")
-    # Equal numbers of different widths hash differently, so both sides hash the facts' types.
-    typed_keys = [F.col(name).try_cast(facts.schema[name].dataType) for name in keys]
-    is_listed = key_hash(typed_keys) == F.col("_hot_key")
-    pieces = F.coalesce("_pieces", F.lit(1))
-    salted = facts.join(F.broadcast(hot_table), is_listed, "left").select(
-        *facts.columns, (F.spark_partition_id() % pieces).alias("_salt")
-    )
-    copied = lookup.join(F.broadcast(hot_table), is_listed, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
-    )
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    shuffled = facts.where(~is_hot).join(lookup, keys, how)
+    in_place = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return shuffled.unionByName(in_place)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:

@@ -7,6 +7,9 @@ from countinghouse.operators.skew import route_hot_keys
 from countinghouse.session import shuffle_partitions
 from countinghouse.sources.scratch import materialize
 
+# Copies of one row are numbered in blocks of this many, which are spread over the tasks.
+BLOCK_ROWS = 10_000
+
 
 def top_per_group(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
     """The rows that sort first in each group, with all ties.
@@ -17,47 +20,53 @@ def top_per_group(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def number_within(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
-    """Number each group's rows from 1, ascending with nulls first, however large the group.
+def number_within(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Number each group's rows from 1, in ascending order of all other columns, nulls first.
 
-    Ordinary groups take one window. Hot groups are sorted across many tasks instead.
+    Ordinary groups take one window. No task sees a hot group whole: its distinct rows are counted,
+    given their runs of numbers, and then repeated.
     """
-    in_one_task = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return route_hot_keys(
-        rows,
-        keys,
-        ordinary=lambda small: small.withColumn(name, in_one_task),
-        hot=lambda large: _number_across_tasks(large, keys, order, name),
-    )
+    order = [column for column in rows.columns if column not in keys]
+    partitions = shuffle_partitions(rows.sparkSession)
+
+    def by_sorting(small: DataFrame) -> DataFrame:
+        return small.withColumn(name, F.row_number().over(Window.partitionBy(keys).orderBy(order)))
+
+    def by_counting(large: DataFrame) -> DataFrame:
+        counted = large.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+        first, last = F.col("_last") - F.col("_copies") + 1, F.col("_last")
+        numbers = F.sequence("_block", F.least(F.col("_block") + BLOCK_ROWS - 1, last))
+        return (
+            _running_total(counted, keys, order, "_copies", "_last")
+            .withColumn("_block", F.explode(F.sequence(first, last, F.lit(BLOCK_ROWS))))
+            .repartition(partitions, *keys, "_block")
+            .select(*rows.columns, F.explode(numbers.cast("array<int>")).alias(name))
+        )
+
+    return route_hot_keys(rows, keys, by_sorting, by_counting)
 
 
-def _number_across_tasks(
-    rows: DataFrame, keys: list[str], order: list[str], name: str
+def _running_total(
+    rows: DataFrame, keys: list[str], order: list[str], value: str, name: str
 ) -> DataFrame:
-    """Sort into ranges, number within each range, and add the rows of the ranges before it."""
-    # The input partition breaks ties, so that a run of identical rows can span ranges. Spark
-    # picks the range bounds anew on each execution, so the ranges are stored before they are used.
-    ranged = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order, "_origin")
-        .sortWithinPartitions(*keys, *order)
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().alias("_position"),
-        ),
-        "ranges",
-    )
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range"))
-    # At most one row per range plus one per hot key, whatever the size of the data.
-    shifts = (
+    """Add the sum of ``value`` through each row of its group, for a few very large groups.
+
+    The rows are sorted into ranges and summed within each, and the totals of the ranges before it
+    are added.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    # Spark picks the range bounds anew on each execution, so the ranges are stored before use.
+    ranged = rows.repartitionByRange(partitions, *keys, *order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
+
+    piece = F.struct(*keys, "_range")
+    ranges_before = F.sum(value).over(Window.partitionBy(keys).orderBy("_range")) - F.col(value)
+    # At most one row per range plus one per group.
+    offsets = (
         ranged.groupBy(*keys, "_range")
-        .agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
-        .select(
-            F.struct(*keys, "_range").alias("_piece"),
-            (rows_so_far - F.col("_rows") - F.col("_first") + 1).alias("_shift"),
-        )
+        .agg(F.sum(value).alias(value))
+        .select(piece.alias("_piece"), ranges_before.alias("_offset"))
     )
-    number = (F.col("_position") + F.col("_shift")).cast("int")
-    shifted = ranged.join(F.broadcast(shifts), F.struct(*keys, "_range") == F.col("_piece"))
-    return shifted.select(*rows.columns, number.alias(name))
+    within_range = F.sum(value).over(Window.partitionBy("_range", *keys).orderBy(order))
+    with_offsets = ranged.join(F.broadcast(offsets), piece == F.col("_piece"))
+    return with_offsets.select(*rows.columns, (F.col("_offset") + within_range).alias(name))

@@ -4,8 +4,7 @@ Hot keys are found from a sample when a query is built. The sample steers only w
 every row is processed either way, and no result depends on it.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,43 +12,42 @@ from pyspark.sql import functions as F
 from countinghouse.session import shuffle_partitions, size_setting
 from countinghouse.sources.filesystem import input_bytes
 
-# A key is hot if it exceeds one piece, and this many pieces make an average shuffle partition.
-PIECES_PER_PARTITION = 4
-# The sample covers this much input for each piece, which is about a hundred rows.
-SAMPLED_BYTES_PER_PIECE = 1024
+# A key is hot if it has more rows than one share, and this many shares make a shuffle partition.
+SHARES_PER_PARTITION = 4
+# The sample covers this much input for each share, which is about a hundred rows.
+SAMPLED_BYTES_PER_SHARE = 1024
 # Spark gives an input below this size to one task anyway, so it is not sampled.
 ONE_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def key_hash(keys: Sequence[Column | str]) -> Column:
-    """One number per key, of any types and null or not. Keys that collide are hot together."""
-    return F.xxhash64(*keys)
+def find_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
+    """A test for whether a key is hot among the rows, or None if none is. This runs one job now.
 
-
-def hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
-    """The :func:`key_hash` of each hot key, with the number of pieces that its rows would fill.
-
-    There are fewer hot keys than pieces, however large the input. This runs one job now.
+    The test applies to any table with the key columns. However large the input, there are fewer
+    hot keys than shares. Null counts as a key like any other.
     """
     spark, size = rows.sparkSession, input_bytes(rows)
     if size <= size_setting(spark, ONE_TASK_SETTING):
-        return {}
-    pieces = shuffle_partitions(spark) * PIECES_PER_PARTITION
+        return None
+    shares = shuffle_partitions(spark) * SHARES_PER_PARTITION
+    # Equal numbers of different widths hash differently, so the rows' own types are hashed.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     # The roll-up adds the size of the whole sample, under a null hash.
     largest = (
         rows.select(*keys)
-        .sample(min(1.0, pieces * SAMPLED_BYTES_PER_PIECE / size), seed=0)
-        .select(key_hash(keys).alias("key"))
-        .rollup("key")
+        .sample(min(1.0, shares * SAMPLED_BYTES_PER_SHARE / size), seed=0)
+        .select(key_hash.alias("hash"))
+        .rollup("hash")
         .count()
-        .orderBy(F.desc("count"), F.asc_nulls_first("key"))
-        .limit(pieces)
+        .orderBy(F.desc("count"), F.asc_nulls_first("hash"))
+        .limit(shares)
     )
     sampled = dict(largest.collect())
-    per_piece = sampled.pop(None, 0) / pieces
-    return {key: math.ceil(n / per_piece) for key, n in sampled.items() if n > per_piece}
+    one_share = sampled.pop(None, 0) / shares
+    hot = [hashed for hashed, count in sampled.items() if count > one_share]
+    return key_hash.isin(hot) if hot else None
 
 
 def route_hot_keys(rows: DataFrame, keys: list[str], ordinary: Step, hot: Step) -> DataFrame:
@@ -58,10 +56,9 @@ def route_hot_keys(rows: DataFrame, keys: list[str], ordinary: Step, hot: Step)
     ``ordinary`` may bring a whole key into one task, which is usually the cheaper plan. ``hot``
     must not.
     """
-    found = hot_keys(rows, keys)
-    if not found:
+    is_hot = find_hot_keys(rows, keys)
+    if is_hot is None:
         return ordinary(rows)
-    is_hot = key_hash(keys).isin(list(found))
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 

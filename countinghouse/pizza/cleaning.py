@@ -43,7 +43,7 @@ def clean_dispatch(dispatch_feed: DataFrame) -> DataFrame:
 
 
 def uncancelled(dispatch: DataFrame) -> DataFrame:
-    """The reports of orders that were not cancelled, whether or not they were picked up."""
+    """The rows of orders that were not cancelled, whether or not they were picked up."""
     return dispatch.where(F.col("cancellation").isNull())
 
 
@@ -60,8 +60,8 @@ def split_changes(lines: DataFrame) -> DataFrame:
     and at least one. Lines have no key, so ``row_num`` numbers them within their order by their
     content, which gives the same numbers on every run.
     """
-    content = [*VARIANT, "customer_id"]
-    numbered = number_within(lines.select("order_id", *content), ["order_id"], content, "row_num")
+    content = lines.select("order_id", *VARIANT, "customer_id")
+    numbered = number_within(content, ["order_id"], "row_num")
     side_by_side = F.arrays_zip(id_list("exclusions"), id_list("extras"))
     return numbered.select(
         "order_id",

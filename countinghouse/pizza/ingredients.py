@@ -106,7 +106,7 @@ def _most_listed(lines: DataFrame, column: str, toppings: DataFrame) -> DataFram
 
 
 def _uncancelled_lines(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
-    return lookup_join(lines, uncancelled(dispatch), ["order_id"], "left_semi")
+    return uncancelled(lookup_join(lines, dispatch, ["order_id"]))
 
 
 def _credited_lists(counts: DataFrame, column: str) -> DataFrame:

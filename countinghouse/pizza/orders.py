@@ -34,10 +34,10 @@ def order_totals(lines: DataFrame) -> DataFrame:
 
 def delivered_by_type(lines: DataFrame, dispatch_feed: DataFrame, recipes: DataFrame) -> DataFrame:
     """Pizzas of each name in orders whose reported distance starts with a non-zero number."""
-    travelled = dispatch_feed.where(starts_with_nonzero("distance"))
-    delivered = lookup_join(lines, travelled, ["order_id"], "left_semi")
+    reported = lookup_join(lines, dispatch_feed, ["order_id"])
     return (
-        lookup_join(delivered, recipes, ["pizza_id"])
+        lookup_join(reported, recipes, ["pizza_id"])
+        .where(starts_with_nonzero("distance"))
         .groupBy("pizza_name")
         .agg(F.count("*").alias("delivered_pizza_count"))
     )
@@ -84,7 +84,8 @@ def change_counts(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
     kinds = sum(F.col(name).isNotNull().cast("int") for name in LISTS)
     changes = lines.select("order_id", "customer_id", kinds.alias("kinds"))
     return (
-        lookup_join(changes, dispatch.where(F.col("distance") != 0), ["order_id"], "left_semi")
+        lookup_join(changes, dispatch, ["order_id"])
+        .where(F.col("distance") != 0)
         .groupBy("customer_id")
         .agg(
             F.count_if(F.col("kinds") == 0).alias("no_change"),

@@ -66,6 +66,12 @@ def test_suggestions_are_five_untried_products_or_all_that_remain(spark, data_di
         assert len(suggested[customer]) == min(5, len(untried))
 
 
+def test_the_only_customer_is_offered_products_that_never_sold(table):
+    menu = table(schemas.MENU, *((product, "dish", 1) for product in (3, 2, 1)))
+    sales = table(schemas.DINER_SALES, ("A", day("2021-01-01"), 2), ("A", day("2021-04-01"), 3))
+    assert rows(tastes.recommendations(sales, menu)) == [("A", 1, 1), ("A", 2, 3)]
+
+
 def test_suggestions_beat_the_best_sellers_on_later_sales(spark, sample_dir):
     past, later = purchases(sample_dir)
     sold = sum(past.values(), Counter())
@@ -237,6 +243,9 @@ def test_segments_explain_most_of_the_variance(spark, sample_dir):
     assert within <= 0.4 * (points**2).sum()
 
 
-def test_identical_accounts_share_one_segment(table):
-    ledger = table(schemas.CUSTOMER_TRANSACTIONS, *((n, None, "deposit", 7) for n in range(9)))
-    assert set(rows(segments.customer_segments(ledger), "segment")) == {(0,)}
+@pytest.mark.parametrize("kinds", [1, 2])
+def test_identical_accounts_share_a_segment(table, kinds):
+    entries = [(customer, None, "deposit", 7 + customer % kinds) for customer in range(9)]
+    found = segments.customer_segments(table(schemas.CUSTOMER_TRANSACTIONS, *entries))
+    assert len(set(rows(found, "segment"))) == kinds
+    assert len(set(rows(found, "mean_amount", "segment"))) == kinds

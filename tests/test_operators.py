@@ -30,12 +30,16 @@ def names(table):
     return table("key int, name string", *((key, f"name {key}") for key in range(0, 1200, 2)))
 
 
-def test_hot_keys_finds_the_large_keys_and_their_sizes(skewed):
-    assert sorted(skew.hot_keys(skewed, ["key"]).values()) == pytest.approx([6, 11], abs=1)
+def test_hot_keys_are_recognised_in_another_table(skewed, names):
+    assert rows(names.where(skew.find_hot_keys(skewed, ["key"]))) == [(0, "name 0")]
 
 
-def test_hot_keys_leaves_a_small_input_alone(table):
-    assert skew.hot_keys(table("key int", (1,), (1,)), ["key"]) == {}
+def test_even_keys_are_not_hot(skewed):
+    assert skew.find_hot_keys(skewed.where("key > 0"), ["key"]) is None
+
+
+def test_a_small_input_is_not_searched_for_hot_keys(table):
+    assert skew.find_hot_keys(table("key int", (1,), (1,)), ["key"]) is None
 
 
 def test_route_hot_keys_sends_every_row_one_way(skewed):
@@ -55,20 +59,20 @@ def test_drop_hot_repeats_bounds_the_hot_keys_and_keeps_the_rest(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_gives_the_rows_of_a_plain_join(skewed, names, how):
-    salted = joins.salted_join(skewed, names, ["key"], how)
-    assert rows(salted) == rows(skewed.join(names, "key", how))
+def test_lookup_join_gives_the_rows_of_a_plain_join(skewed, names, how):
+    joined = joins.lookup_join(skewed, names, ["key"], how)
+    assert rows(joined) == rows(skewed.join(names, "key", how))
 
 
-def test_salted_join_spreads_a_hot_key(skewed, names):
-    joined = joins.salted_join(skewed, names, ["key"]).select("key", F.spark_partition_id())
+def test_lookup_join_leaves_a_hot_key_spread_over_its_input_partitions(skewed, names):
+    joined = joins.lookup_join(skewed, names, ["key"]).select("key", F.spark_partition_id())
     tasks = Counter(task for key, task in joined.collect() if key == 0)
-    assert max(tasks.values()) < tasks.total() / 2
+    assert list(tasks.values()) == [250] * 12
 
 
-def test_salted_join_refuses_joins_that_keep_the_lookup(skewed, names):
+def test_lookup_join_refuses_joins_that_keep_the_lookup(skewed, names):
     with pytest.raises(ValueError, match="full"):
-        joins.salted_join(skewed, names, ["key"], "full")
+        joins.lookup_join(skewed, names, ["key"], "full")
 
 
 def test_lookup_join_broadcasts_a_small_lookup(spark, names):
@@ -76,8 +80,8 @@ def test_lookup_join_broadcasts_a_small_lookup(spark, names):
     assert "BroadcastHashJoin" in plan_text(joins.lookup_join(facts, names, ["key"]))
 
 
-def test_lookup_join_salts_when_the_lookup_is_too_large(skewed, names):
-    assert "_salt" in plan_text(joins.lookup_join(skewed, names, ["key"]))
+def test_lookup_join_shuffles_when_the_lookup_is_too_large(skewed, names):
+    assert "SortMergeJoin" in plan_text(joins.lookup_join(skewed, names, ["key"]))
 
 
 def test_fan_out_join_gives_the_rows_of_a_left_join(table):
@@ -87,14 +91,16 @@ def test_fan_out_join_gives_the_rows_of_a_left_join(table):
     assert rows(spread) == rows(left.join(right, "key", "left"))
 
 
-def test_number_within_equals_one_window_even_when_tasks_fail(skewed):
+def test_number_within_equals_one_window_even_when_tasks_fail(skewed, monkeypatch):
+    monkeypatch.setattr(ranking, "BLOCK_ROWS", 100)
+
     @F.udf("boolean")
     def fails_at_first(value):
         if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 4 == 0:
             raise RuntimeError("This failure is made up for the test")
         return True
 
-    numbered = ranking.number_within(skewed.where(fails_at_first("value")), ["key"], ["value"], "n")
+    numbered = ranking.number_within(skewed.where(fails_at_first("value")), ["key"], "n")
     window = F.row_number().over(Window.partitionBy("key").orderBy("value"))
     assert rows(numbered) == rows(skewed.withColumn("n", window))
 
