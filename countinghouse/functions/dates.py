@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 # The end date of a period that has not ended.
 OPEN_END = datetime.date(9999, 12, 31)
 
+# English names, which the reports use whatever the machine's locale.
+MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+).split()
+WEEKDAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday".split()
+
 
 def month_start(day: Column | str) -> Column:
     """The first day of the date's month."""
@@ -27,13 +33,12 @@ def whole_months(start: Column, end: Column) -> Column:
 
 def month_name(month: Column) -> Column:
     """The full English name of a month numbered 1 to 12."""
-    return F.date_format(F.make_date(F.lit(2000), month, F.lit(15)), "MMMM")
+    return F.element_at(F.lit(MONTH_NAMES), month)
 
 
 def weekday_name(day_of_week: Column) -> Column:
     """The full English name of a weekday numbered 1 (Sunday) to 7, as ``dayofweek`` gives it."""
-    a_saturday = F.lit(datetime.date(2000, 1, 1))
-    return F.date_format(F.date_add(a_saturday, day_of_week), "EEEE")
+    return F.element_at(F.lit(WEEKDAY_NAMES), day_of_week)
 
 
 def sunday_week(day: Column | str) -> Column:

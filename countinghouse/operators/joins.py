@@ -1,6 +1,6 @@
 """Joins from a large table of facts to a table that describes their keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countinghouse.operators.skew import find_hot_keys
@@ -8,23 +8,33 @@ from countinghouse.session import shuffle_partitions, size_setting
 from countinghouse.sources.filesystem import input_bytes
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+# Lookups up to this size are broadcast even where that threshold is switched off, because no
+# cluster gains from shuffling all its facts to meet a hundred rows.
+TINY_LOOKUP_SETTING = "spark.countinghouse.tinyLookupSize"
+TINY_LOOKUP_DEFAULT = "32k"
 # How many tasks at most share one key of a fan-out join; the right side is copied to each.
 MAX_FAN_OUT_BLOCKS = 256
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may be read from if it is to be broadcast whole."""
+    tiny = size_setting(spark, TINY_LOOKUP_SETTING, TINY_LOOKUP_DEFAULT)
+    return max(size_setting(spark, BROADCAST_SETTING), tiny)
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:
     """Join facts to a lookup that has one row per key, and no more rows than it is read from.
 
-    The lookup is broadcast if its input files fit ``spark.sql.autoBroadcastJoinThreshold``.
-    Otherwise only its rows for the facts' hot keys are, so those facts stay where they were read
-    and all others are shuffled. Unlike adaptive execution's skew handling, this also works when
-    the lookup is an aggregate or the join feeds one on the same key.
+    The lookup is broadcast if it is within the :func:`broadcast_limit`. Otherwise only its rows
+    for the facts' hot keys are, so those facts stay where they were read and all others are
+    shuffled. Unlike adaptive execution's skew handling, this also works when the lookup is an
+    aggregate or the join feeds one on the same key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be the kept side of a {how} join")
-    if input_bytes(lookup) <= size_setting(lookup.sparkSession, BROADCAST_SETTING):
+    if input_bytes(lookup) <= broadcast_limit(lookup.sparkSession):
         return facts.join(F.broadcast(lookup), keys, how)
     is_hot = find_hot_keys(facts, keys)
     if is_hot is None:
@@ -46,4 +56,6 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) ->
     dealt = left.withColumn("_block", F.pmod(F.hash(spread_by), F.lit(blocks)))
     copied = right.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     keys = [key, "_block"]
-    return dealt.repartition(partitions, *keys).join(copied, keys, "left").drop("_block")
+    # Spark's size estimate ignores the copies, and would allow a broadcast.
+    joined = dealt.repartition(partitions, *keys).join(copied.hint("merge"), keys, "left")
+    return joined.drop("_block")

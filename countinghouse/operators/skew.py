@@ -4,20 +4,21 @@ Hot keys are found from a sample when a query is built. The sample steers only w
 every row is processed either way, and no result depends on it.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.session import shuffle_partitions, size_setting
-from countinghouse.sources.filesystem import input_bytes
+from countinghouse.sources.filesystem import UNKNOWN_BYTES, input_bytes
 
 # A key is hot if it has more rows than one share, and this many shares make a shuffle partition.
 SHARES_PER_PARTITION = 4
 # The sample covers this much input for each share, which is about a hundred rows.
 SAMPLED_BYTES_PER_SHARE = 1024
-# Spark gives an input below this size to one task anyway, so it is not sampled.
-ONE_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# Spark merges partitions below this size, so a small input has few of them to keep even.
+MIN_PARTITION_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -29,15 +30,18 @@ def find_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     hot keys than shares. Null counts as a key like any other.
     """
     spark, size = rows.sparkSession, input_bytes(rows)
-    if size <= size_setting(spark, ONE_TASK_SETTING):
+    worth_having = math.ceil(size / size_setting(spark, MIN_PARTITION_SETTING))
+    partitions = min(shuffle_partitions(spark), worth_having)
+    if partitions <= 1:
         return None
-    shares = shuffle_partitions(spark) * SHARES_PER_PARTITION
+    shares = partitions * SHARES_PER_PARTITION
+    fraction = shares * SAMPLED_BYTES_PER_SHARE / size if size < UNKNOWN_BYTES else 1.0
     # Equal numbers of different widths hash differently, so the rows' own types are hashed.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     # The roll-up adds the size of the whole sample, under a null hash.
     largest = (
         rows.select(*keys)
-        .sample(min(1.0, shares * SAMPLED_BYTES_PER_SHARE / size), seed=0)
+        .sample(min(fraction, 1.0), seed=0)
         .select(key_hash.alias("hash"))
         .rollup("hash")
         .count()

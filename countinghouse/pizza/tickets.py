@@ -55,7 +55,7 @@ def ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFrame)
     entry = F.concat_ws("x", F.when(times > 1, times), "topping_name").alias("entry")
     entries = F.sort_array(F.collect_list(F.struct("topping_name", "topping_id", entry)))
     texts = (
-        _each_topping(variants, F.array_distinct("portions"), toppings)
+        _each_topping(variants, F.col("portions"), toppings)
         .groupBy(*VARIANT)
         .agg(F.array_join(entries["entry"], ", ").alias("entries"))
     )
@@ -104,7 +104,8 @@ def ingredient_summaries(lines: DataFrame, recipes: DataFrame, toppings: DataFra
 
 def _each_topping(rows: DataFrame, ids: Column, toppings: DataFrame) -> DataFrame:
     """Each row once for every known topping among its ids, with the topping's id and name."""
-    return lookup_join(rows.withColumn("topping_id", F.explode(ids)), toppings, ["topping_id"])
+    each_id = rows.withColumn("topping_id", F.explode(F.array_distinct(ids)))
+    return lookup_join(each_id, toppings, ["topping_id"])
 
 
 def _sorted_names() -> Column:

@@ -43,9 +43,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
-def size_setting(spark: SparkSession, name: str) -> int:
-    """The value of a setting such as ``10MB``, in bytes."""
-    size = _SIZE.fullmatch(spark.conf.get(name).strip().lower())
+def size_setting(spark: SparkSession, name: str, default: str | None = None) -> int:
+    """The value of a setting such as ``10MB``, in bytes. Spark's own settings need no default."""
+    value = spark.conf.get(name) if default is None else spark.conf.get(name, default)
+    size = _SIZE.fullmatch(value.strip().lower())
+    if not size:
+        raise ValueError(f"{name} should be a size such as 10MB, not {value!r}")
     return int(size["number"]) * 1024 ** _SIZE_UNITS.index(size["unit"])
 
 

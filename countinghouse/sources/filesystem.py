@@ -7,6 +7,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The size that Spark assumes for a source that cannot state one.
+UNKNOWN_BYTES = 2**63 - 1
+
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob; none if the folder does not exist."""
@@ -35,7 +38,7 @@ def file_stamp(spark: SparkSession, location: str) -> str | None:
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything the DataFrame reads. No job runs.
 
-    A source that cannot state its size counts as larger than any limit.
+    A source that cannot state its size counts as :data:`UNKNOWN_BYTES`, beyond any limit.
     """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))

@@ -134,7 +134,7 @@ SORTED = {
     bank.active_by_month_of_year,
     bank.active_by_calendar_month,
 }
-STATEMENTS = DINER | PIZZA | SUBSCRIPTIONS | BANK | STREAMS
+STATEMENTS = DINER | PIZZA | SUBSCRIPTIONS | BANK
 
 
 @pytest.fixture(scope="module")
@@ -162,6 +162,11 @@ def test_query_matches_its_statement(spark, situations, query):
     run_concurrently(spark, [partial(check, situation) for situation in situations])
 
 
+@pytest.mark.parametrize("stream", STREAMS, ids=query_name)
+def test_stream_ends_with_what_its_statement_gives(spark, data_dir, stream):
+    assert_matches_sql(stream(spark, data_dir), data_dir, STREAMS[stream])
+
+
 def test_fitted_line_matches_its_statement(spark, data_dir):
     (expected,) = sql_rows(data_dir, pizza_sql.PREP_TIME_FIT)
     (found,) = pizza.prep_time_fit(spark, data_dir).collect()

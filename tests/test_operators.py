@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.functions.dates import OPEN_END
 from countinghouse.operators import histories, intervals, joins, markov, ranking, skew
-from tests.support import day, plan_text, rows
+from tests.support import day, plan_text, rows, settings
 
 
 @pytest.fixture
@@ -42,6 +42,17 @@ def test_a_small_input_is_not_searched_for_hot_keys(table):
     assert skew.find_hot_keys(table("key int", (1,), (1,)), ["key"]) is None
 
 
+def test_many_partitions_do_not_make_a_small_inputs_keys_hot(spark, skewed):
+    with settings(spark, {"spark.sql.shuffle.partitions": 9000, skew.MIN_PARTITION_SETTING: "8k"}):
+        is_hot = skew.find_hot_keys(skewed, ["key"])
+    assert set(rows(skewed.where(is_hot), "key")) == {(0,), (None,)}
+
+
+def test_hot_keys_are_found_in_an_input_of_unknown_size(spark, skewed):
+    unsized = spark.createDataFrame(skewed.rdd, skewed.schema)
+    assert set(rows(skewed.where(skew.find_hot_keys(unsized, ["key"])), "key")) == {(0,), (None,)}
+
+
 def test_route_hot_keys_sends_every_row_one_way(skewed):
     routed = skew.route_hot_keys(
         skewed,
@@ -75,9 +86,10 @@ def test_lookup_join_refuses_joins_that_keep_the_lookup(skewed, names):
         joins.lookup_join(skewed, names, ["key"], "full")
 
 
-def test_lookup_join_broadcasts_a_small_lookup(spark, names):
+def test_a_tiny_lookup_is_broadcast_even_if_spark_would_not(spark, names):
     facts = spark.range(10**9).toDF("key")
-    assert "BroadcastHashJoin" in plan_text(joins.lookup_join(facts, names, ["key"]))
+    with settings(spark, {joins.BROADCAST_SETTING: "-1"}):
+        assert "BroadcastHashJoin" in plan_text(joins.lookup_join(facts, names, ["key"]))
 
 
 def test_lookup_join_shuffles_when_the_lookup_is_too_large(skewed, names):

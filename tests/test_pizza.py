@@ -101,6 +101,13 @@ def test_the_summary_reads_the_ends_of_lists_and_the_full_list_all(lines, recipe
     assert full.first().ingredient_list == "Meaty : Anchovy, 2xDuck, Ham"
 
 
+def test_a_very_long_list_is_read_to_its_end(lines, recipes, toppings):
+    inputs = lines(line(pizza=2, extras="5, " * 50_000 + "12")), recipes, toppings
+    assert tickets.order_labels(*inputs).first().order_item == "Green - Include Anchovy,Garlic"
+    listed = tickets.ingredient_lists(*inputs).first().ingredient_list
+    assert listed == "Green : Anchovy, Basil, Curd, 50000xGarlic"
+
+
 def test_usage_by_list_sees_only_first_ids(lines, dispatch, recipes, toppings):
     inputs = lines(line(extras="1"), line(extras="1, 5")), dispatch(report()), recipes, toppings
 
