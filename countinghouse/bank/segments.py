@@ -27,7 +27,7 @@ def customer_segments(ledger: DataFrame, segments: int = 5, seed: int = 0) -> Da
     """
     usage = materialize(account_usage(ledger), "account-usage")
     points = usage.withColumn("features", array_to_vector(F.array(*_standardised_logs(usage))))
-    return assign_clusters(points, segments, "segment", seed)
+    return assign_clusters(points, "customer_id", segments, "segment", seed)
 
 
 def _standardised_logs(usage: DataFrame) -> list[Column]:

@@ -69,7 +69,7 @@ def taste_groups(customers: DataFrame, groups: int, seed: int) -> DataFrame:
     count = HashingTF(inputCol="basket", outputCol="counts", numFeatures=TASTE_DIMENSIONS)
     scale = Normalizer(inputCol="counts", outputCol="features")
     points = scale.transform(count.transform(customers)).drop("counts")
-    return assign_clusters(points, groups, "taste_group", seed)
+    return assign_clusters(points, "customer_id", groups, "taste_group", seed)
 
 
 def group_rankings(customers: DataFrame, menu: DataFrame, groups: int) -> DataFrame:

@@ -1,19 +1,28 @@
 """Group rows by similarity."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+POINTS_PER_TASK = 50_000
+MAX_TASKS = 20_000
+
 
 def assign_clusters(
-    points: DataFrame, clusters: int, name: str, seed: int, passes: int = 10
+    points: DataFrame, key: str, clusters: int, name: str, seed: int, passes: int = 10
 ) -> DataFrame:
     """Replace the vector column ``features`` by the number of its k-means cluster, from 0.
 
+    K-means draws its start from each partition in turn, so the points are laid out by their unique
+    ``key`` first. The result then depends on the points and the seed, not on files or settings.
     With fewer distinct points than clusters, some numbers stay unused.
     """
-    if points.isEmpty():
+    tasks = min(math.ceil(points.count() / POINTS_PER_TASK), MAX_TASKS)
+    if not tasks:
         return points.withColumn(name, F.lit(0)).drop("features")
+    laid_out = points.repartition(tasks, key).sortWithinPartitions(key)
     # The default solver fails when there are fewer distinct points than clusters.
     k_means = KMeans(k=clusters, seed=seed, maxIter=passes, solver="row", predictionCol=name)
-    return k_means.fit(points).transform(points).drop("features")
+    return k_means.fit(laid_out).transform(points).drop("features")

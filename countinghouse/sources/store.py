@@ -33,7 +33,6 @@ class TableStore:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as read back."""
         folder = versions.write_version(rows, self._table_dir(name), self._next_number(name))
-        logger.info("Stored %s in %s", name, folder)
         return versions.read_versions(self.spark, folder, schema=rows.schema)
 
     def replace_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -64,7 +63,7 @@ class TableStore:
         finally:
             # The table is external, so this removes only its entry in the catalog.
             self.spark.sql(f"DROP TABLE `{loading}`")
-        logger.info("Loaded %s into %s", name, folder)
+        logger.info("Loaded %s", folder)
         return versions.read_versions(self.spark, folder, schema=schema)
 
     def exists(self, name: str) -> bool:

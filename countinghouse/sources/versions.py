@@ -5,6 +5,7 @@ its ``_SUCCESS`` marker there. Nothing is overwritten or renamed, so a write tha
 harms no reader, on object stores too.
 """
 
+import logging
 import re
 import uuid
 
@@ -20,6 +21,8 @@ _VERSION_PATH = re.compile(
     r"(?P<folder>.*/(?P<table>[^/]+)/v(?P<number>[0-9]+)-[0-9a-f]+)(/_SUCCESS)?"
 )
 
+logger = logging.getLogger(__name__)
+
 
 def written_tables(spark: SparkSession, root: str) -> list[str]:
     """The sorted names of the folders under ``root`` that hold a complete version."""
@@ -47,6 +50,7 @@ def write_version(rows: DataFrame, table_dir: str, number: int, **options: objec
     """Write the rows as the numbered version, and return its folder."""
     folder = new_version_folder(table_dir, number)
     rows.write.options(**options).option(MARKER_OPTION, True).parquet(folder)
+    logger.info("Stored %s", folder)
     return folder
 
 

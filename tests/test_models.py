@@ -16,11 +16,11 @@ from countinghouse.pizza import cleaning, duration_model
 from countinghouse.pizza import queries as pizza
 from countinghouse.pizza.sql import CLEAN_DISPATCH
 from countinghouse.sources import schemas
-from countinghouse.sources.inputs import read_table
+from countinghouse.sources.inputs import read_table, read_tables
 from countinghouse.subscriptions import churn_model
 from countinghouse.subscriptions import queries as subs
 from countinghouse.subscriptions.history import YEAR_END
-from tests.support import day, rows, sql_rows
+from tests.support import day, rows, settings, sql_rows
 
 COMPLETED_TRIPS = f"""
 SELECT order_id, duration, pickup_time >= '2021-04-01' FROM ({CLEAN_DISPATCH})
@@ -84,6 +84,14 @@ def test_suggestions_beat_the_best_sellers_on_later_sales(spark, sample_dir):
     assert hits(suggestions(spark, sample_dir)) > hits(best_sellers)
 
 
+def test_suggestions_ignore_later_sales_and_the_order_of_rows(spark, sample_dir):
+    sales, menu = read_tables(spark, sample_dir, schemas.DINER_SALES, schemas.MENU)
+    known = sales.where(F.col("order_date") <= tastes.LAST_TRAINING_DAY).repartition(5)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        rearranged = rows(tastes.recommendations(known, menu))
+    assert rows(tastes.recommendations(sales, menu)) == rearranged
+
+
 def test_every_later_trip_gets_a_usable_prediction(spark, data_dir):
     predicted = rows(pizza.predicted_durations(spark, data_dir))
     assert [row[:2] for row in predicted] == [

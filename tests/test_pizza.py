@@ -7,7 +7,17 @@ from decimal import Decimal
 
 import pytest
 
-from countinghouse.pizza import cleaning, delivery, ingredients, menu, ratings, takings, tickets
+from countinghouse.pizza import (
+    audit,
+    cleaning,
+    delivery,
+    ingredients,
+    menu,
+    ratings,
+    scorecards,
+    takings,
+    tickets,
+)
 from countinghouse.sources import schemas
 from countinghouse.sources.store import TableStore
 from tests.support import day, moment, rows, settings
@@ -133,6 +143,30 @@ def test_runners_are_paid_once_per_order(lines, dispatch, recipes, tariff, expec
     assert [answer(totals).first()[0] for answer in answers] == expected
 
 
+def test_a_scorecard_counts_each_order_once(table, lines, dispatch):
+    ordered = lines(line(), line(), line(order=2))
+    reports = dispatch(report(), report(2, "12:20:00", "2", "10"), report(3, cancellation="Rain"))
+    accepted = table("order_id bigint, rating int", (1, 5), (1, 2), (2, 5))
+    card = scorecards.runner_scorecard(ordered, reports, accepted)
+    assert rows(card) == [(7, 3, 1, 2, 15.0, 24.0, 2, 3.5)]
+
+
+def test_the_audit_lists_a_row_under_every_check_that_it_fails(table, lines, dispatch, recipes):
+    ordered = lines(line(), line(order=2, pizza=None))
+    reports = dispatch(report(pickup="11:59:59", cancellation="Rain"), report(3, pickup="soon"))
+    runners, shown = table(schemas.RUNNERS, (7, None)), ("order_id", "check_name")
+    assert rows(audit.failing_lines(ordered, reports, recipes), *shown) == [
+        (2, "line_without_dispatch"),
+        (2, "unknown_pizza"),
+    ]
+    assert rows(audit.failing_dispatch(reports, ordered, runners), *shown) == [
+        (1, "cancelled_with_pickup"),
+        (1, "pickup_before_order"),
+        (3, "dispatch_without_lines"),
+        (3, "uncancelled_without_pickup"),
+    ]
+
+
 def test_rejected_ratings_are_kept_with_their_reason(spark, table, tmp_path):
     sent = [(1, " 5 ", None), (2, "five", ""), (3, "4", "a" * 100 + " "), (None, "9", None)]
     store = TableStore(spark, tmp_path)
