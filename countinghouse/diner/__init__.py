@@ -2,6 +2,12 @@
 
 Each row of ``sales`` is one item sold, so equal rows all count. Sales without a guest card form
 one customer, null. Names and ids compare exactly, and products that share a name count together.
+
+The analyses name their input by the least that they need from :mod:`.purchases`:
+
+* ``items``: the sales with their menu entries, from ``itemise``.
+* ``purchases``: those with their membership too, from ``with_membership``.
+* ``history``: those with their ranks too, from ``purchase_history``.
 """
 
 from countinghouse.sources.schemas import DINER_SALES, MEMBERS, MENU

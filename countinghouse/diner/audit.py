@@ -3,32 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.operators.checks import failures, mark_known, store_failures
-from countinghouse.operators.joins import lookup_join
+from countinghouse.operators.checks import failures, store_failures
 from countinghouse.sources.store import TableStore
 
 CHECK_NAMES = ("no_card", "undated", "not_on_menu", "unpriced", "member_without_join_date")
 
 
-def audit_sales(
-    sales: DataFrame, members: DataFrame, menu: DataFrame, store: TableStore
-) -> DataFrame:
+def audit_sales(purchases: DataFrame, store: TableStore) -> DataFrame:
     """Store the failing sales as a table, and return how many fail each check."""
-    tables = {"audit_sales": lambda: failing_sales(sales, members, menu)}
-    return store_failures(store, tables, CHECK_NAMES)
+    return store_failures(store, {"audit_sales": lambda: failing_sales(purchases)}, CHECK_NAMES)
 
 
-def failing_sales(sales: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+def failing_sales(purchases: DataFrame) -> DataFrame:
     """The sales that lack a card, a date, a price or a member's join date, once per check."""
-    undated_members = members.where(F.col("join_date").isNull())
-    marked = mark_known(sales, undated_members, "customer_id", "undated_member")
-    on_menu = F.col("product_name").isNotNull()
     return failures(
-        lookup_join(marked, menu, ["product_id"], "left"),
-        sales.columns,
+        purchases,
+        ["customer_id", "order_date", "product_id"],
         no_card=F.col("customer_id").isNull(),
         undated=F.col("order_date").isNull(),
-        not_on_menu=~on_menu,
-        unpriced=on_menu & F.col("price").isNull(),
-        member_without_join_date=F.col("undated_member"),
+        not_on_menu=~F.col("on_menu"),
+        unpriced=F.col("on_menu") & F.col("price").isNull(),
+        member_without_join_date=F.col("enrolled") & F.col("join_date").isNull(),
     )

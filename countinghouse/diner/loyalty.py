@@ -6,9 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.diner.spending import menu_sales
-from countinghouse.operators.joins import lookup_join
-
 STATEMENT_DAY = datetime.date(2021, 1, 31)
 
 
@@ -35,16 +32,14 @@ class PointsScheme:
 HOUSE_SCHEME = PointsScheme()
 
 
-def points(sales: DataFrame, menu: DataFrame, scheme: PointsScheme = HOUSE_SCHEME) -> DataFrame:
+def points(items: DataFrame, scheme: PointsScheme = HOUSE_SCHEME) -> DataFrame:
     """The points that each customer would have, member or not."""
     earned = F.sum(scheme.everyday_points()).alias("points")
-    return menu_sales(sales, menu).groupBy("customer_id").agg(earned)
+    return items.where("on_menu").groupBy("customer_id").agg(earned)
 
 
 def promo_points(
-    sales: DataFrame,
-    members: DataFrame,
-    menu: DataFrame,
+    purchases: DataFrame,
     scheme: PointsScheme = HOUSE_SCHEME,
     statement_day: datetime.date = STATEMENT_DAY,
 ) -> DataFrame:
@@ -56,10 +51,9 @@ def promo_points(
     """
     in_welcome = F.datediff("order_date", "join_date").between(0, scheme.welcome_days - 1)
     is_bonus_product = F.lower("product_name") == scheme.bonus_product_name.lower()
-    earned = scheme.earned(in_welcome | (~in_welcome & F.col("is_bonus_product")))
-    priced = menu_sales(sales, menu.withColumn("is_bonus_product", is_bonus_product))
+    earned = scheme.earned(in_welcome | (~in_welcome & is_bonus_product))
     return (
-        lookup_join(priced, members, ["customer_id"])
+        purchases.where(F.col("on_menu") & F.col("enrolled"))
         .groupBy("customer_id")
         .agg(
             F.sum(earned).alias("total_points"),

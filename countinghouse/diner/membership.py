@@ -1,87 +1,57 @@
-"""What members bought before and after joining the loyalty scheme.
+"""What members bought before and after joining the loyalty scheme."""
 
-A customer is a member from their join date on. A sale is neither before nor after joining if
-either date is unknown.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.diner.spending import menu_sales
 from countinghouse.functions.dates import month_start
 from countinghouse.functions.numbers import sum_or_zero
-from countinghouse.operators.joins import lookup_join
-from countinghouse.operators.ranking import top_per_group
-from countinghouse.operators.skew import route_hot_keys
-from countinghouse.sources.scratch import materialize
-
-VISIT = ["customer_id", "order_date"]
-
-
-def has_joined() -> Column:
-    """Whether ``order_date`` is on or after ``join_date``; null if either is unknown."""
-    return F.col("order_date") >= F.col("join_date")
 
 
-def premember_spend(sales: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
-    """How many items each member bought before joining, and what they cost."""
+def premember_spend(purchases: DataFrame) -> DataFrame:
+    """How many menu items each member bought before joining, and what they cost."""
     return (
-        lookup_join(menu_sales(sales, menu), members, ["customer_id"])
-        .where(~has_joined())
+        purchases.where(F.col("on_menu") & ~F.col("joined"))
         .groupBy("customer_id")
         .agg(F.count("*").alias("cnt"), F.sum("price").alias("total"))
     )
 
 
-def first_member_item(sales: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+def first_member_item(history: DataFrame) -> DataFrame:
     """Every menu item that each member bought on their first visit as a member."""
-    return _one_visit(menu_sales(sales, menu), members, has_joined(), F.asc("order_date"))
+    return _nearest_to_joining(history.where(F.col("joined")))
 
 
-def last_premember_item(sales: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+def last_premember_item(history: DataFrame) -> DataFrame:
     """Every menu item that each member bought on their last visit before joining."""
-    return _one_visit(menu_sales(sales, menu), members, ~has_joined(), F.desc("order_date"))
+    return _nearest_to_joining(history.where(~F.col("joined")))
 
 
-def member_flag(sales: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+def member_flag(purchases: DataFrame) -> DataFrame:
     """Every sale, on the menu or not, marked ``Y`` if the customer was a member that day."""
-    return _itemised(lookup_join(sales, members, ["customer_id"], "left"), menu)
+    return purchases.select(*_flagged_sale())
 
 
-def member_ranking(sales: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+def member_ranking(history: DataFrame) -> DataFrame:
     """As :func:`member_flag`, with each ``Y`` sale's rank by date among the customer's.
 
     Sales of one day share a rank and leave a gap after it, as in 1, 1, 3.
     """
-    as_member_first = Window.partitionBy("customer_id").orderBy(has_joined().desc(), "order_date")
-    rank = F.when(has_joined(), F.rank().over(as_member_first)).cast("bigint")
+    ranking = F.when(F.col("joined"), F.col("date_rank")).cast("bigint")
+    return history.select(*_flagged_sale(), ranking.alias("ranking"))
 
-    def by_sorting(ordinary: DataFrame) -> DataFrame:
-        return ordinary.join(members, "customer_id", "left").withColumn("ranking", rank)
 
-    def by_counting(busy: DataFrame) -> DataFrame:
-        ranks = _visit_ranks(busy, members, has_joined(), F.asc("order_date"))
-        return lookup_join(busy, ranks, VISIT, "left")
-
-    ranked = route_hot_keys(sales, ["customer_id"], by_sorting, by_counting)
-    return _itemised(ranked, menu, "ranking")
-
-
-def membership_effect(
-    sales: DataFrame, members: DataFrame, menu: DataFrame, days: int = 28
-) -> DataFrame:
+def membership_effect(items: DataFrame, members: DataFrame, days: int = 28) -> DataFrame:
     """For each month's new members, their visits and spend in the ``days`` before and from joining.
 
     Only members whose two spans lie wholly within the dates of the sales are counted, so that the
     sides compare fairly.
     """
-    first_day, last_day = (sales.agg(end("order_date")).scalar() for end in (F.min, F.max))
+    first_day, last_day = (items.agg(end("order_date")).scalar() for end in (F.min, F.max))
     observed = members.where(
         (F.datediff("join_date", first_day) >= days)
         & (F.datediff(last_day, "join_date") >= days - 1)
     )
-    priced = lookup_join(sales, menu, ["product_id"], "left")
-    visits = priced.groupBy(*VISIT).agg(F.sum("price").alias("spent"))
+    visits = items.groupBy("customer_id", "order_date").agg(F.sum("price").alias("spent"))
     day_number = F.datediff("order_date", "join_date")
     before, after = day_number.between(-days, -1), day_number.between(0, days - 1)
     return (
@@ -98,36 +68,11 @@ def membership_effect(
     )
 
 
-def _one_visit(sold: DataFrame, members: DataFrame, eligible: Column, order: Column) -> DataFrame:
-    """Each member's eligible sales on the day that sorts first."""
-
-    def by_sorting(ordinary: DataFrame) -> DataFrame:
-        candidates = ordinary.join(members, "customer_id").where(eligible)
-        return top_per_group(candidates, ["customer_id"], order)
+def _nearest_to_joining(history: DataFrame) -> DataFrame:
+    nearest = history.where(F.col("on_menu") & (F.col("nearness_rank") == 1))
+    return nearest.select("customer_id", "product_name", "order_date", "join_date")
 
-    def by_counting(busy: DataFrame) -> DataFrame:
-        first = _visit_ranks(busy, members, eligible, order).where(F.col("ranking") == 1)
-        return lookup_join(busy, first.drop("ranking"), VISIT)
 
-    chosen = route_hot_keys(sold, ["customer_id"], by_sorting, by_counting)
-    return chosen.select("customer_id", "product_name", "order_date", "join_date")
-
-
-def _visit_ranks(
-    sales: DataFrame, members: DataFrame, eligible: Column, order: Column
-) -> DataFrame:
-    """The ``ranking`` that each member's eligible sales share on each day, from daily counts.
-
-    Joining this back spares the busiest cards a sort of all their sales in one task.
-    """
-    so_far = F.sum("count").over(Window.partitionBy("customer_id").orderBy(order))
-    visits = sales.groupBy(*VISIT).count().join(members, "customer_id").where(eligible)
-    ranks = visits.select(*VISIT, "join_date", (so_far - F.col("count") + 1).alias("ranking"))
-    return materialize(ranks, "visit-ranks")
-
-
-def _itemised(sales: DataFrame, menu: DataFrame, *also: str) -> DataFrame:
-    member = F.when(has_joined(), "Y").otherwise("N").alias("member")
-    return lookup_join(sales, menu, ["product_id"], "left").select(
-        "customer_id", "order_date", "product_name", "price", member, *also
-    )
+def _flagged_sale() -> list[Column | str]:
+    member = F.when(F.col("joined"), "Y").otherwise("N").alias("member")
+    return ["customer_id", "order_date", "product_name", "price", member]

@@ -4,24 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.diner.loyalty import HOUSE_SCHEME, PointsScheme
-from countinghouse.diner.membership import has_joined
 from countinghouse.functions.numbers import sum_or_zero
-from countinghouse.operators.joins import lookup_join
 
 
 def customer_profile(
-    sales: DataFrame, members: DataFrame, menu: DataFrame, scheme: PointsScheme = HOUSE_SCHEME
+    purchases: DataFrame, members: DataFrame, scheme: PointsScheme = HOUSE_SCHEME
 ) -> DataFrame:
     """Visits, spend, points and favourite item of everyone who has a card or a membership.
 
     Visits count any sale; the rest counts only products on the menu. Counts and sums are 0
     rather than null, and a tie for favourite goes to the name that sorts first.
     """
-    carded = sales.where(F.col("customer_id").isNotNull())
-    described = lookup_join(carded, members, ["customer_id"], "left")
-    described = lookup_join(described, menu, ["product_id"], "left")
+    carded = purchases.where(F.col("customer_id").isNotNull())
     # Each membership is also a row of its own, which keeps the members who never bought.
-    rows = described.unionByName(members, allowMissingColumns=True)
+    rows = carded.unionByName(members, allowMissingColumns=True)
     # The calendar bounds a customer's set of days, and the menu bounds the tally behind the mode.
     return rows.groupBy("customer_id").agg(
         F.min("join_date").alias("join_date"),
@@ -29,7 +25,7 @@ def customer_profile(
         F.min("order_date").alias("first_visit"),
         F.max("order_date").alias("last_visit"),
         sum_or_zero("price").alias("amt_spent"),
-        sum_or_zero(F.when(has_joined(), F.col("price"))).alias("member_spend"),
+        sum_or_zero(F.when(F.col("joined"), F.col("price"))).alias("member_spend"),
         sum_or_zero(scheme.everyday_points()).alias("points"),
         F.mode("product_name", deterministic=True).alias("favourite_item"),
     )

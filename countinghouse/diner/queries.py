@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.diner import BUSINESS, audit, loyalty, membership, profiles, spending, tastes
+from countinghouse.diner.purchases import itemise, purchase_history, with_membership
 from countinghouse.sources.inputs import read_table, read_tables
 from countinghouse.sources.schemas import DINER_SALES, MEMBERS, MENU
 from countinghouse.sources.store import open_store
@@ -10,7 +11,7 @@ from countinghouse.sources.store import open_store
 
 def total_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer has spent."""
-    return spending.total_spend(*read_tables(spark, data_dir, DINER_SALES, MENU))
+    return spending.total_spend(_items(spark, data_dir))
 
 
 def visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,62 +21,64 @@ def visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer bought on their first day."""
-    return spending.first_item(*read_tables(spark, data_dir, DINER_SALES, MENU))
+    return spending.first_item(_items(spark, data_dir))
 
 
 def top_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-selling item."""
-    return spending.top_item(*read_tables(spark, data_dir, DINER_SALES, MENU))
+    return spending.top_item(_items(spark, data_dir))
 
 
 def favourite_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer buys most."""
-    return spending.favourite_item(*read_tables(spark, data_dir, DINER_SALES, MENU))
+    return spending.favourite_item(_items(spark, data_dir))
 
 
 def first_member_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each member bought on their first visit as a member."""
-    return membership.first_member_item(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
+    return membership.first_member_item(_history(spark, data_dir))
 
 
 def last_premember_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each member bought on their last visit before joining."""
-    return membership.last_premember_item(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
+    return membership.last_premember_item(_history(spark, data_dir))
 
 
 def premember_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each member bought before joining."""
-    return membership.premember_spend(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
+    return membership.premember_spend(_purchases(spark, data_dir))
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's loyalty points under the everyday rules."""
-    return loyalty.points(*read_tables(spark, data_dir, DINER_SALES, MENU))
+    return loyalty.points(_items(spark, data_dir))
 
 
 def promo_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's points with the first week's bonus."""
-    return loyalty.promo_points(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
+    return loyalty.promo_points(_purchases(spark, data_dir))
 
 
 def member_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale, marked by whether it was to a member."""
-    return membership.member_flag(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
+    return membership.member_flag(_purchases(spark, data_dir))
 
 
 def member_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale, with members' purchases ranked by date."""
-    return membership.member_ranking(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
+    return membership.member_ranking(_history(spark, data_dir))
 
 
 def membership_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members' visits and spend in the four weeks before and after joining."""
-    return membership.membership_effect(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
+    sales, members, menu = read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU)
+    return membership.membership_effect(itemise(sales, menu), members)
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's visits, spend, membership, points and favourite in one row."""
-    return profiles.customer_profile(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
+    sales, members, menu = read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU)
+    return profiles.customer_profile(with_membership(sales, members, menu), members)
 
 
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,5 +88,16 @@ def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sales that the analyses leave out or cannot credit, and count them by check."""
-    tables = read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU)
-    return audit.audit_sales(*tables, open_store(spark, output_dir, BUSINESS))
+    return audit.audit_sales(_purchases(spark, data_dir), open_store(spark, output_dir, BUSINESS))
+
+
+def _items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return itemise(*read_tables(spark, data_dir, DINER_SALES, MENU))
+
+
+def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_membership(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchase_history(*read_tables(spark, data_dir, DINER_SALES, MEMBERS, MENU))

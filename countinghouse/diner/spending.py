@@ -3,19 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.operators.joins import lookup_join
 from countinghouse.operators.ranking import top_per_group
 from countinghouse.operators.skew import drop_hot_repeats
 
 
-def menu_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    """The sales of products that are on the menu, with their name and price."""
-    return lookup_join(sales, menu, ["product_id"])
-
-
-def total_spend(sales: DataFrame, menu: DataFrame) -> DataFrame:
+def total_spend(items: DataFrame) -> DataFrame:
     """Each customer's spend on menu products; null if none of them has a price."""
-    return menu_sales(sales, menu).groupBy("customer_id").agg(F.sum("price").alias("amt_spent"))
+    return items.where("on_menu").groupBy("customer_id").agg(F.sum("price").alias("amt_spent"))
 
 
 def visit_days(sales: DataFrame) -> DataFrame:
@@ -23,23 +17,22 @@ def visit_days(sales: DataFrame) -> DataFrame:
     return sales.groupBy("customer_id").agg(F.count_distinct("order_date").alias("total_visits"))
 
 
-def first_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    """The different items that each customer bought on their first day.
+def first_item(items: DataFrame) -> DataFrame:
+    """The different menu items that each customer bought on their first day.
 
     Sales carry no time of day, so all items of that day tie for first.
     """
-    dated = drop_hot_repeats(sales.where(F.col("order_date").isNotNull()), ["customer_id"])
-    return (
-        top_per_group(menu_sales(dated, menu), ["customer_id"], F.asc("order_date"))
-        .select("customer_id", "order_date", F.col("product_name").alias("first_ordered_item"))
-        .distinct()
+    dated = items.where(F.col("on_menu") & F.col("order_date").isNotNull()).select(
+        "customer_id", "order_date", F.col("product_name").alias("first_ordered_item")
     )
+    bounded = drop_hot_repeats(dated, ["customer_id"])
+    return top_per_group(bounded, ["customer_id"], F.asc("order_date")).distinct()
 
 
-def top_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    """The item sold most often, with its count. Ties go to the name that sorts first."""
+def top_item(items: DataFrame) -> DataFrame:
+    """The menu item sold most often, with its count. Ties go to the name that sorts first."""
     return (
-        menu_sales(sales, menu)
+        items.where("on_menu")
         .groupBy(F.col("product_name").alias("most_purchased_item"))
         .agg(F.count("*").alias("cnt_orders"))
         .orderBy(F.desc("cnt_orders"), "most_purchased_item")
@@ -47,10 +40,10 @@ def top_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
-def favourite_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    """The items that each customer bought most often, with all ties."""
+def favourite_item(items: DataFrame) -> DataFrame:
+    """The menu items that each customer bought most often, with all ties."""
     times_bought = (
-        menu_sales(sales, menu)
+        items.where("on_menu")
         .groupBy("customer_id", "product_name")
         .agg(F.count("*").alias("num_orders"))
     )

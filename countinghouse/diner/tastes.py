@@ -12,7 +12,7 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from countinghouse.diner.spending import menu_sales
+from countinghouse.diner.purchases import itemise
 from countinghouse.operators.clustering import assign_clusters
 from countinghouse.operators.joins import lookup_join
 from countinghouse.sources.scratch import materialize
@@ -56,7 +56,8 @@ def baskets(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """
     doublings = F.floor(F.log2(F.count("*"))).cast("int") + 1
     return (
-        menu_sales(sales, menu)
+        itemise(sales, menu)
+        .where("on_menu")
         .groupBy("customer_id", "product_id")
         .agg(F.array_repeat("product_id", doublings).alias("copies"))
         .groupBy("customer_id")

@@ -37,7 +37,8 @@ def find_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     shares = partitions * SHARES_PER_PARTITION
     fraction = shares * SAMPLED_BYTES_PER_SHARE / size if size < UNKNOWN_BYTES else 1.0
     # Equal numbers of different widths hash differently, so the rows' own types are hashed.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
     # The roll-up adds the size of the whole sample, under a null hash.
     largest = (
         rows.select(*keys)

@@ -1,34 +1,38 @@
 """The restaurant report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.diner import BUSINESS, INPUTS, loyalty, membership, spending
+from countinghouse.diner.purchases import purchase_history
 from countinghouse.plans.summary import row_counts
 from countinghouse.sources.inputs import read_tables
+from countinghouse.sources.scratch import materialize
 from countinghouse.sources.store import open_store
 
+# The longest jobs come first, so that the short ones fill in around them.
+ANSWERS = {
+    "diner_favourite_item": spending.favourite_item,
+    "diner_first_item": spending.first_item,
+    "diner_member_ranking": membership.member_ranking,
+    "diner_member_flag": membership.member_flag,
+    "diner_visit_days": spending.visit_days,
+    "diner_first_member_item": membership.first_member_item,
+    "diner_last_premember_item": membership.last_premember_item,
+    "diner_premember_spend": membership.premember_spend,
+    "diner_promo_points": loyalty.promo_points,
+    "diner_points": loyalty.points,
+    "diner_total_spend": spending.total_spend,
+    "diner_top_item": spending.top_item,
+}
+
 
 def diner_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the twelve answers on spend, favourites and loyalty."""
-    sales, members, menu = read_tables(spark, data_dir, *INPUTS)
-    # The longest jobs come first, so that the short ones fill in around them.
-    answers = {
-        "diner_member_ranking": lambda: membership.member_ranking(sales, members, menu),
-        "diner_first_member_item": lambda: membership.first_member_item(sales, members, menu),
-        "diner_last_premember_item": lambda: membership.last_premember_item(sales, members, menu),
-        "diner_first_item": lambda: spending.first_item(sales, menu),
-        "diner_favourite_item": lambda: spending.favourite_item(sales, menu),
-        "diner_visit_days": lambda: spending.visit_days(sales),
-        "diner_premember_spend": lambda: membership.premember_spend(sales, members, menu),
-        "diner_promo_points": lambda: loyalty.promo_points(sales, members, menu),
-        "diner_points": lambda: loyalty.points(sales, menu),
-        "diner_total_spend": lambda: spending.total_spend(sales, menu),
-        "diner_top_item": lambda: spending.top_item(sales, menu),
-    }
-    store = open_store(spark, output_dir, BUSINESS)
-    stored = store.replace_all(answers)
+    """Store the twelve answers on spend, favourites and loyalty.
 
-    # The ranking already holds the flags, which saves joining every sale to the members again.
-    flagged = stored["diner_member_ranking"].drop("ranking")
-    stored["diner_member_flag"] = store.replace("diner_member_flag", flagged)
-    return row_counts(stored)
+    The sales are joined and ranked once, and every answer reads that history.
+    """
+    history = materialize(purchase_history(*read_tables(spark, data_dir, *INPUTS)), "history")
+    answers = {name: partial(answer, history) for name, answer in ANSWERS.items()}
+    return row_counts(open_store(spark, output_dir, BUSINESS).replace_all(answers))

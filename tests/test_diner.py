@@ -1,12 +1,14 @@
 """The restaurant's rules, on cases small enough to work out by hand."""
 
 import datetime
+from itertools import product
 
 import pytest
 
 from countinghouse.diner import loyalty, membership, profiles, spending
+from countinghouse.diner.purchases import purchase_history
 from countinghouse.sources.schemas import DINER_SALES, MEMBERS, MENU
-from tests.support import day, rows
+from tests.support import AS_IF_LARGE, day, rows, settings
 
 JOINED = day("2021-01-28")
 SUSHI, RAMEN, UNPRICED, OFF_MENU = 1, 2, 3, 99
@@ -17,61 +19,70 @@ def on(days_from_joining):
 
 
 @pytest.fixture
-def menu(table):
-    return table(MENU, (SUSHI, "sushi", 7), (RAMEN, "ramen", 10), (UNPRICED, "tea", None))
+def members(table):
+    return table(MEMBERS, ("A", JOINED), ("idle", JOINED))
 
 
 @pytest.fixture
-def members(table):
-    return table(MEMBERS, ("A", JOINED), ("idle", JOINED))
+def history(table, members):
+    """Build the purchase history of some sales, which every analysis can read."""
+    menu = table(MENU, (SUSHI, "sushi", 7), (RAMEN, "ramen", 10), (UNPRICED, "tea", None))
+    return lambda *sales: purchase_history(table(DINER_SALES, *sales), members, menu)
 
 
-def test_items_of_one_day_tie_for_first_and_for_favourite(table, menu):
-    bought = [("A", on(0), SUSHI), ("A", on(0), RAMEN), ("A", on(-1), OFF_MENU)]
-    sales, both = table(DINER_SALES, *bought), [("ramen",), ("sushi",)]
-    assert rows(spending.first_item(sales, menu), "first_ordered_item") == both
-    assert rows(spending.favourite_item(sales, menu), "product_name") == both
-    assert rows(spending.top_item(sales, menu)) == [("ramen", 1)]
+def test_items_of_one_day_tie_for_first_and_for_favourite(history):
+    bought = history(("A", on(0), SUSHI), ("A", on(0), RAMEN), ("A", on(-1), OFF_MENU))
+    assert rows(spending.first_item(bought), "first_ordered_item") == [("ramen",), ("sushi",)]
+    assert rows(spending.favourite_item(bought), "product_name") == [("ramen",), ("sushi",)]
+    assert rows(spending.top_item(bought)) == [("ramen", 1)]
 
 
-def test_spend_is_unknown_when_nothing_has_a_price(table, menu):
-    sales = table(DINER_SALES, ("A", on(0), UNPRICED), (None, None, RAMEN), (None, None, RAMEN))
-    assert rows(spending.total_spend(sales, menu)) == [(None, 20), ("A", None)]
+def test_spend_is_unknown_when_nothing_has_a_price(history):
+    bought = history(("A", on(0), UNPRICED), (None, None, RAMEN), (None, None, RAMEN))
+    assert rows(spending.total_spend(bought)) == [(None, 20), ("A", None)]
 
 
-def test_the_welcome_bonus_lasts_seven_days(table, members, menu):
-    sales = table(DINER_SALES, *(("A", on(n), RAMEN) for n in (-1, 0, 6, 7)), ("A", None, SUSHI))
+def test_the_welcome_bonus_lasts_seven_days(history):
+    bought = history(*(("A", on(n), RAMEN) for n in (-1, 0, 6, 7)), ("A", None, SUSHI))
     total, by_end_of_january = 100 + 200 + 200 + 100 + 70, 100 + 200
-    assert rows(loyalty.promo_points(sales, members, menu)) == [("A", total, by_end_of_january)]
+    assert rows(loyalty.promo_points(bought)) == [("A", total, by_end_of_january)]
 
 
-def test_another_scheme_changes_the_points(table, menu):
-    sales = table(DINER_SALES, ("A", on(0), SUSHI), ("A", on(0), RAMEN))
+def test_another_scheme_changes_the_points(history):
+    bought = history(("A", on(0), SUSHI), ("A", on(0), RAMEN))
     scheme = loyalty.PointsScheme(points_per_dollar=1, bonus_factor=3, bonus_product_id=RAMEN)
-    assert rows(loyalty.points(sales, menu)) == [("A", 140 + 100)]
-    assert rows(loyalty.points(sales, menu, scheme)) == [("A", 7 + 30)]
+    assert rows(loyalty.points(bought)) == [("A", 140 + 100)]
+    assert rows(loyalty.points(bought, scheme)) == [("A", 7 + 30)]
 
 
-def test_membership_starts_on_the_join_date(table, members, menu):
-    sales = table(DINER_SALES, *(("A", on(n), RAMEN) for n in (-2, -1, 0, 0, 3)), ("B", on(1), 2))
-    ranked = rows(membership.member_ranking(sales, members, menu))
+def test_membership_starts_on_the_join_date(history):
+    bought = history(*(("A", on(n), RAMEN) for n in (-2, -1, 0, 0, 3)), ("B", on(1), RAMEN))
+    ranked = rows(membership.member_ranking(bought))
     assert [row[4] for row in ranked] == list("NNYYYN")
     assert [row[5] for row in ranked] == [None, None, 1, 1, 3, None]
-    assert rows(membership.first_member_item(sales, members, menu), "order_date") == [(on(0),)] * 2
-    assert rows(membership.last_premember_item(sales, members, menu), "order_date") == [(on(-1),)]
-    assert rows(membership.premember_spend(sales, members, menu)) == [("A", 2, 20)]
+    assert rows(membership.first_member_item(bought), "order_date") == [(on(0),), (on(0),)]
+    assert rows(membership.last_premember_item(bought), "order_date") == [(on(-1),)]
+    assert rows(membership.premember_spend(bought)) == [("A", 2, 20)]
+
+
+def test_busy_cards_get_the_same_history_as_quiet_ones(spark, history):
+    days = [None, on(-2), on(-1), on(0), on(3)]
+    sales = [*product([None, "A", "B"], days, [None, SUSHI, RAMEN, RAMEN, OFF_MENU])]
+    with settings(spark, AS_IF_LARGE):
+        from_daily_counts = rows(history(*sales), *sorted(history().columns))
+    assert from_daily_counts == rows(history(*sales), *sorted(history().columns))
 
 
-def test_membership_effect_compares_spans_of_equal_length(table, members, menu):
-    sales = table(DINER_SALES, *(("A", on(n), RAMEN) for n in (-3, -2, 0, 0, 1, 2)))
-    effect = membership.membership_effect(sales, members, menu, days=2)
+def test_membership_effect_compares_spans_of_equal_length(history, members):
+    bought = history(*(("A", on(n), RAMEN) for n in (-3, -2, 0, 0, 1, 2)))
+    effect = membership.membership_effect(bought, members, days=2)
     assert rows(effect) == [(day("2021-01-01"), 2, 1, 2, 10, 30)]
-    assert rows(membership.membership_effect(sales, members, menu, days=4)) == []
+    assert rows(membership.membership_effect(bought, members, days=4)) == []
 
 
-def test_profiles_include_members_who_never_bought(table, members, menu):
-    bought = [("A", on(-1), SUSHI), ("A", on(0), RAMEN), ("A", on(5), OFF_MENU), (None, on(0), 1)]
-    assert rows(profiles.customer_profile(table(DINER_SALES, *bought), members, menu)) == [
+def test_profiles_include_members_who_never_bought(history, members):
+    sales = [("A", on(-1), SUSHI), ("A", on(0), RAMEN), ("A", on(5), OFF_MENU), (None, on(0), 1)]
+    assert rows(profiles.customer_profile(history(*sales), members)) == [
         ("A", JOINED, 3, on(-1), on(5), 17, 10, 240, "ramen"),
         ("idle", JOINED, 0, None, None, 0, 0, 0, None),
     ]

@@ -45,6 +45,13 @@ def test_empty_answers_are_stored_and_listed(spark, empty_dir, tmp_path, busines
     assert set(open_store(spark, tmp_path, business).names()) >= set(tables)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_shared_history_serves_every_answer_with_hot_keys_too(spark, hot_dir, tmp_path):
+    diner_report(spark, hot_dir, tmp_path)
+    for name, statement in sql.DINER_TABLES.items():
+        assert_matches_sql(open_store(spark, tmp_path, "diner").read(name), hot_dir, statement)
+
+
 def test_a_bad_input_stops_the_job_before_it_writes(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", {schemas.DINER_SALES: [], schemas.MEMBERS: []})
     shutil.copy(schemas.MEMBERS.path(data_dir), schemas.MENU.path(data_dir))
