@@ -87,7 +87,8 @@ def _annuals_by_band(log: DataFrame, width: int) -> DataFrame:
     """For each trial day, scheme and band: the customer's annual rows in it, and their day sum.
 
     Each band is a mark on the customer's timeline, placed ``at`` its last day among the annual
-    rows. A window over the ``width`` days up to a mark then adds up the band's content.
+    rows. A window over the ``width`` days up to a mark then adds up the band's content. Rows
+    are counted per day first, so the calendar bounds every customer's timeline.
     """
     customer = Window.partitionBy("customer_id")
     annual_day = F.when(F.col("annuals") > 0, F.col("day"))
@@ -95,23 +96,19 @@ def _annuals_by_band(log: DataFrame, width: int) -> DataFrame:
         _milestones(log)
         .groupBy("customer_id", "day")
         .agg(F.sum("trials").alias("trials"), F.sum("annuals").alias("annuals"))
-        .withColumn("first_annual", F.min(annual_day).over(customer))
-        .withColumn("last_annual", F.max(annual_day).over(customer))
-        .where(F.col("first_annual").isNotNull())
+        .withColumn("upgrade_days", F.collect_list(annual_day).over(customer))
+        .where(F.size("upgrade_days") > 0)
     )
     # Right-closed bands are the same bands one day later.
     origin = F.col("day") + (F.col("scheme") == RIGHT_CLOSED).cast("int")
-
-    def band_of(day: str) -> Column:
-        return F.floor((F.col(day) - origin) / width)
+    bands = F.array_distinct(F.transform("upgrade_days", lambda d: F.floor((d - origin) / width)))
 
     # A day's row without a scheme stands for its annual rows, and the others become its marks.
     is_mark = F.col("scheme").isNotNull()
-    bands = F.sequence(band_of("first_annual"), band_of("last_annual"))
     timeline = (
         days.withColumn("scheme", F.explode(F.lit([None, FLOOR, RIGHT_CLOSED])))
         .where(F.when(is_mark, F.col("trials")).otherwise(F.col("annuals")) > 0)
-        .withColumn("band", F.explode_outer(bands))
+        .withColumn("band", F.explode_outer(F.when(is_mark, bands)))
         .withColumn("at", F.coalesce(origin + (F.col("band") + 1) * width - 1, "day"))
     )
     annuals = F.when(~is_mark, F.col("annuals"))
@@ -120,4 +117,4 @@ def _annuals_by_band(log: DataFrame, width: int) -> DataFrame:
         "annuals": F.sum(annuals).over(in_band),
         "annual_days": F.sum(annuals * F.col("day")).over(in_band),
     }
-    return timeline.withColumns(contents).where(is_mark & F.col("annuals").isNotNull())
+    return timeline.withColumns(contents).where(is_mark)

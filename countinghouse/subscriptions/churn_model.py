@@ -26,6 +26,8 @@ LIVE_PLANS = (TRIAL, *PAID_PLANS)
 HORIZON_DAYS = 90
 # The first day of each band of time on a plan after the first. A trial lasts seven days.
 TENURE_BANDS = (7, 30, 60, 90, 120, 180, 270, 365)
+# The model looks back about once a month for two years.
+LOOK_BACKS = 24
 LOOK_BACK_STEP_DAYS = 30
 # A band's rate is pulled toward its plan's as if by this many more customers.
 PRIOR_WEIGHT = 20
@@ -96,7 +98,7 @@ def _past_outcomes(log: DataFrame, day: datetime.date, horizon_days: int) -> Dat
         "start_date",
         F.min(churn_date).over(newest_first).alias("next_churn"),
         looks_since(F.lag("start_date").over(newest_first)).alias("newest_look"),
-        (looks_since("start_date") - 1).alias("oldest_look"),
+        (F.least(looks_since("start_date"), F.lit(LOOK_BACKS)) - 1).alias("oldest_look"),
     )
 
     is_seen = F.col("plan_id").isin(*LIVE_PLANS) & (F.col("newest_look") <= F.col("oldest_look"))

@@ -13,6 +13,7 @@ from countinghouse.sources import catalog, scratch
 from countinghouse.sources.inputs import SchemaError, read_table
 from countinghouse.sources.schemas import MENU
 from countinghouse.sources.store import TableStore
+from countinghouse.sources.versions import MARKER_OPTION
 from tests.support import rows, settings, write_file, write_tables
 
 
@@ -61,6 +62,13 @@ def test_files_left_by_a_killed_write_are_never_read(spark, table, tmp_path):
     assert len(store.superseded("menu")) == 2
 
 
+def test_tables_are_found_on_a_cluster_that_writes_no_success_markers(spark, store, table):
+    with settings(spark, {MARKER_OPTION: "false"}):
+        store.replace("plain", table("n int", (1,)))
+        store.create_and_load("typed", "n INT", table("n int", (1,)))
+    assert store.names() == ["plain", "typed"]
+
+
 def test_an_empty_table_keeps_its_columns(store, table):
     store.replace("menu", table(MENU))
     assert store.read("menu").schema == MENU.schema

@@ -58,6 +58,18 @@ def test_day_thirty_falls_in_another_band_under_each_scheme(log):
     ]
 
 
+def test_a_placeholder_date_gets_a_band_of_its_own(log):
+    upgrades = [(1, PRO_ANNUAL, date) for date in ("0001-01-01", "2020-01-08", "9999-12-31")]
+    bands = annual.days_to_annual_bins(log((1, TRIAL, "2020-01-01"), *upgrades))
+    assert [tuple(row)[:3] for row in bands.collect()] == [
+        ("floor", "-737429 - -737400 days", 1),
+        ("floor", "1 - 30 days", 1),
+        ("floor", "2914621 - 2914650 days", 1),
+        ("right_closed", "0 - 30 days", 2),
+        ("right_closed", "2914621 - 2914650 days", 1),
+    ]
+
+
 def test_a_trillion_pairs_are_counted_without_being_formed(spark):
     is_annual = (F.col("id") % 2).cast("int")
     changes = spark.range(2_000_000).select(
