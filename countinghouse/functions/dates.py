@@ -33,12 +33,12 @@ def whole_months(start: Column, end: Column) -> Column:
 
 def month_name(month: Column) -> Column:
     """The full English name of a month numbered 1 to 12."""
-    return F.element_at(F.lit(MONTH_NAMES), month)
+    return F.get(F.lit(MONTH_NAMES), month - 1)
 
 
 def weekday_name(day_of_week: Column) -> Column:
     """The full English name of a weekday numbered 1 (Sunday) to 7, as ``dayofweek`` gives it."""
-    return F.element_at(F.lit(WEEKDAY_NAMES), day_of_week)
+    return F.get(F.lit(WEEKDAY_NAMES), day_of_week - 1)
 
 
 def sunday_week(day: Column | str) -> Column:

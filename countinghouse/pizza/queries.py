@@ -243,11 +243,11 @@ def store_delivery_report(
     return open_store(spark, output_dir, BUSINESS).replace(ratings.DELIVERY_REPORT_TABLE, report)
 
 
-def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_by_runner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each runner's orders, cancellations, wait, speed and rating in one row."""
     tables = CUSTOMER_ORDERS, RUNNER_ORDERS, RUNNER_RATING
     lines, dispatch, submitted = _cleaned(spark, data_dir, *tables)
-    return scorecards.runner_scorecard(lines, dispatch, ratings.accepted_ratings(submitted))
+    return scorecards.scorecard_by_runner(lines, dispatch, ratings.accepted_ratings(submitted))
 
 
 def feed_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

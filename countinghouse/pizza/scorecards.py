@@ -10,7 +10,7 @@ from countinghouse.pizza.orders import summarize_orders
 from countinghouse.pizza.ratings import order_ratings
 
 
-def runner_scorecard(lines: DataFrame, dispatch: DataFrame, ratings: DataFrame) -> DataFrame:
+def scorecard_by_runner(lines: DataFrame, dispatch: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each runner's orders, cancellations, mean wait, overall speed and mean rating.
 
     Every order counts once, whatever its size. Speed is all the distance of the runner's completed

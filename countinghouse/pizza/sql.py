@@ -370,7 +370,7 @@ SELECT o.customer_id, order_id, d.runner_id, lowest.rating, o.order_time, d.pick
 FROM orders o JOIN dispatch d USING (order_id) JOIN lowest USING (order_id)
 """
 
-RUNNER_SCORECARD = f"""
+SCORECARD_BY_RUNNER = f"""
 {_CLEAN}, orders AS (
     SELECT *, (SELECT min(order_time) FROM lines l WHERE l.order_id = d.order_id) AS order_time,
            (SELECT min(rating) FROM ({RATINGS}) a WHERE a.order_id = d.order_id) AS rating,

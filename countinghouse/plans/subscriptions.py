@@ -1,5 +1,8 @@
 """The subscription report."""
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.plans.summary import row_counts
@@ -10,22 +13,29 @@ from countinghouse.subscriptions import BUSINESS, annual, funnel, history
 
 
 def subscription_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = history.REPORT_YEAR,
+    customer_ids: Sequence[int] = history.FEATURED_CUSTOMERS,
 ) -> DataFrame:
-    """Store the twelve answers on trials, upgrades and churn."""
+    """Store the twelve answers on trials, upgrades and churn.
+
+    ``year`` is that of the yearly figures, and ``customer_ids`` are those whose journeys are shown.
+    """
     log = read_table(spark, data_dir, SUBSCRIPTIONS)
     answers = {
         "subs_total_customers": lambda: funnel.total_customers(log),
-        "subs_journeys": lambda: history.journeys(log),
+        "subs_journeys": lambda: history.journeys(log, customer_ids),
         "subs_trials_by_month": lambda: funnel.trials_by_month_of_year(log),
-        "subs_events_after_year": lambda: funnel.events_after_year(log),
+        "subs_events_after_year": lambda: funnel.events_after_year(log, year),
         "subs_churn_rate": lambda: funnel.churn_rate(log),
         "subs_churn_after_trial": lambda: funnel.churn_after_trial(log),
         "subs_plan_after_trial": lambda: funnel.plan_after_trial(log),
-        "subs_plan_snapshot": lambda: funnel.plan_snapshot(log),
-        "subs_annual_upgrades": lambda: annual.annual_upgrades(log),
+        "subs_plan_snapshot": lambda: funnel.plan_snapshot(log, datetime.date(year, 12, 31)),
+        "subs_annual_upgrades": lambda: annual.annual_upgrades(log, year),
         "subs_days_to_annual": lambda: annual.days_to_annual(log),
         "subs_days_to_annual_bins": lambda: annual.days_to_annual_bins(log),
-        "subs_downgrades": lambda: funnel.downgrades(log),
+        "subs_downgrades": lambda: funnel.downgrades(log, year),
     }
     return row_counts(open_store(spark, output_dir, BUSINESS).replace_all(answers))

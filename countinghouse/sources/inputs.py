@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,7 +15,7 @@ from countinghouse.sources.schemas import InputTable
 
 
 class SchemaError(ValueError):
-    """An input lacks a declared column, or stores it as another type."""
+    """An input table is missing, lacks a declared column, or stores one as another type."""
 
 
 def read_table(spark: SparkSession, data_dir: str, table: InputTable) -> DataFrame:
@@ -23,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, table: InputTable) -> DataFra
     Spark would read a missing column as nulls, so the stored schema is compared first.
 
     Raises:
-        SchemaError: naming every column that is missing or mistyped.
+        SchemaError: if there is no such table, or naming every missing or mistyped column.
     """
     path = escape_glob(table.path(data_dir))
     if problems := _schema_problems(spark, path, table.schema):
@@ -50,7 +51,12 @@ def local_table(
 
 
 def _schema_problems(spark: SparkSession, path: str, declared: StructType) -> list[str]:
-    stored = {name.lower(): kind for name, kind in spark.read.parquet(path).dtypes}
+    try:
+        stored = {name.lower(): kind for name, kind in spark.read.parquet(path).dtypes}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return ["the table is missing"]
     problems = []
     for field in declared:
         found, expected = stored.get(field.name), field.dataType.simpleString()

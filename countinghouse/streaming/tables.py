@@ -23,8 +23,11 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Store a batch's rows, and say whether that was still to do."""
         latest = max(self.batches(), default=-1)
-        if latest > batch_id:
-            raise RuntimeError(f"{self.folder} is past batch {batch_id}; was the checkpoint lost?")
+        if batch_id not in (latest, latest + 1):
+            raise RuntimeError(
+                f"Batch {batch_id} does not follow on from {self.folder}. "
+                "The table or the stream's checkpoint has been lost."
+            )
         if latest < batch_id:
             versions.write_version(rows.to(self.schema), self.folder, batch_id)
         return latest < batch_id

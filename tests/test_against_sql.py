@@ -70,7 +70,7 @@ PIZZA = {
     pizza.store_extended_menu: pizza_sql.EXTENDED_MENU,
     pizza.store_ratings: pizza_sql.RATINGS,
     pizza.store_delivery_report: pizza_sql.DELIVERY_REPORT,
-    pizza.runner_scorecard: pizza_sql.RUNNER_SCORECARD,
+    pizza.scorecard_by_runner: pizza_sql.SCORECARD_BY_RUNNER,
 }
 SUBSCRIPTIONS = {
     subs.total_customers: subs_sql.TOTAL_CUSTOMERS,

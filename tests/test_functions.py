@@ -1,8 +1,13 @@
-"""The column functions, against Python's own arithmetic and calendar."""
+"""The column functions, against Python's own arithmetic and calendar.
+
+The malformed texts are made up for the tests.
+"""
 
 import datetime
 import math
-from decimal import Decimal
+import random
+from contextlib import suppress
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from fractions import Fraction
 
 import pytest
@@ -61,6 +66,39 @@ def test_id_list_keeps_order_and_repeats_however_long(check):
     check(text.id_list("x"), cases | {", ".join(map(str, range(5000))): list(range(5000))})
 
 
+def test_random_text_reads_as_it_does_character_by_character(table):
+    def number(written):
+        written = written.lstrip(" ")
+        for end in range(len(written), 0, -1):
+            if set(written[:end]) <= set("+-.0123456789") and written[end - 1] != ".":
+                with suppress(InvalidOperation):
+                    return Decimal(written[:end])
+        return None
+
+    def ids(written):
+        entries = [entry.strip(" ") for entry in written.split(",")]
+        return [int(entry) for entry in entries if entry.isascii() and entry.isdigit()]
+
+    chance, alphabet = random.Random(0), "00145599..,,  -+e\n\t٣k"
+    texts = [("".join(chance.choices(alphabet, k=chance.randrange(10))),) for _ in range(30_000)]
+    readings = table("x string", *texts).select(
+        "x",
+        text.leading_decimal("x", 12, 2),
+        text.leading_integer("x"),
+        text.starts_with_nonzero("x"),
+        text.leading_id("x"),
+        text.id_list("x"),
+    )
+    for written, *found in readings.collect():
+        value = number(written)
+        if value is None:
+            expected = [None, None, False, 0]
+        else:
+            cents, whole = value.quantize(Decimal("0.01"), ROUND_HALF_UP), int(value)
+            expected = [cents, whole, value != 0, whole if whole == value else None]
+        assert found == [*expected, ids(written)], repr(written)
+
+
 @pytest.mark.parametrize("digits", [0, 2])
 def test_rounded_ratio_is_exact(table, digits):
     def exact(top, bottom):
@@ -81,14 +119,14 @@ def test_dollars_prints_plain_digits(check):
 @pytest.mark.parametrize(
     ("expression", "code"),
     [
-        (lambda: F.format_string("%02d", dates.sunday_week("x")), "%U"),
+        (lambda: F.lpad(dates.sunday_week("x"), 2, "0"), "%U"),
         (lambda: dates.month_name(F.month("x")), "%B"),
         (lambda: dates.weekday_name(F.dayofweek("x")), "%A"),
     ],
 )
 def test_calendar_agrees_with_strftime(check, expression, code):
     days = [day("2016-12-20") + datetime.timedelta(offset) for offset in range(3000)]
-    check(expression(), {each: each.strftime(code) for each in days}, "date")
+    check(expression(), {each: each.strftime(code) for each in days} | {None: None}, "date")
 
 
 def test_whole_months_counts_a_short_months_end_as_reached(check):

@@ -147,7 +147,7 @@ def test_a_scorecard_counts_each_order_once(table, lines, dispatch):
     ordered = lines(line(), line(), line(order=2))
     reports = dispatch(report(), report(2, "12:20:00", "2", "10"), report(3, cancellation="Rain"))
     accepted = table("order_id bigint, rating int", (1, 5), (1, 2), (2, 5))
-    card = scorecards.runner_scorecard(ordered, reports, accepted)
+    card = scorecards.scorecard_by_runner(ordered, reports, accepted)
     assert rows(card) == [(7, 3, 1, 2, 15.0, 24.0, 2, 3.5)]
 
 

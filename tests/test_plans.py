@@ -56,6 +56,12 @@ def test_steps_on_one_key_share_a_shuffle(spark, sample_dir, query, shuffles):
     assert plan_text(query(spark, sample_dir)).count("Exchange hashpartitioning") == shuffles
 
 
+@pytest.mark.parametrize("query", [bank.txn_by_node, pizza.usage_by_list], ids=query_name)
+def test_a_side_that_was_multiplied_is_shuffled_however_small_its_files(spark, sample_dir, query):
+    last_join = re.search(r"\w+Join", plan_text(query(spark, sample_dir)))
+    assert last_join[0] == "SortMergeJoin"
+
+
 def test_orders_join_their_reports_and_ratings_with_one_shuffle_each(
     spark, sample_dir, written_plans
 ):

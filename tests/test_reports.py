@@ -52,6 +52,14 @@ def test_the_shared_history_serves_every_answer_with_hot_keys_too(spark, hot_dir
         assert_matches_sql(open_store(spark, tmp_path, "diner").read(name), hot_dir, statement)
 
 
+def test_the_subscription_report_can_be_run_for_another_year(spark, odd_dir, tmp_path):
+    subscription_report(spark, odd_dir, tmp_path, year=2021, customer_ids=[2])
+    store = open_store(spark, tmp_path, "subscriptions")
+    for name, statement in sql.SUBSCRIPTION_TABLES.items():
+        a_year_on = statement.replace("2021", "2022").replace("2020", "2021")
+        assert_matches_sql(store.read(name), odd_dir, a_year_on.replace("1, 87, 99, 290, 400", "2"))
+
+
 def test_a_bad_input_stops_the_job_before_it_writes(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", {schemas.DINER_SALES: [], schemas.MEMBERS: []})
     shutil.copy(schemas.MEMBERS.path(data_dir), schemas.MENU.path(data_dir))

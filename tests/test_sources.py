@@ -28,6 +28,11 @@ def test_read_table_names_every_missing_or_mistyped_column(spark, table, tmp_pat
         read_table(spark, tmp_path, MENU)
 
 
+def test_read_table_names_a_missing_table(spark, tmp_path):
+    with pytest.raises(SchemaError, match="menu.parquet: the table is missing"):
+        read_table(spark, tmp_path, MENU)
+
+
 def test_read_table_takes_partitions_other_orders_and_extra_columns(spark, table, tmp_path):
     stored = table("note int, PRICE int, product_id bigint, product_name string", (0, 9, 1, "a"))
     stored.write.partitionBy("product_id").parquet(MENU.path(tmp_path))

@@ -102,11 +102,12 @@ def test_a_replaced_input_file_is_refused(spark, tmp_path):
         Balances(spark, tmp_path).catch_up(data_dir)
 
 
-def test_a_table_refuses_a_batch_from_before_its_last(spark, table, tmp_path):
+def test_a_table_takes_only_its_last_batch_again_or_the_next(spark, table, tmp_path):
     numbers = AppendTable(spark, str(tmp_path), "n int")
     assert [numbers.append(table("n int", (n,)), n) for n in (0, 1, 1)] == [True, True, False]
-    with pytest.raises(RuntimeError, match="checkpoint"):
-        numbers.append(table("n int", (0,)), 0)
+    for out_of_turn in (0, 3):
+        with pytest.raises(RuntimeError, match="checkpoint"):
+            numbers.append(table("n int"), out_of_turn)
 
 
 def test_compaction_keeps_each_keys_newest_row(spark, table, tmp_path, monkeypatch):
