@@ -11,6 +11,7 @@ from countinghouse.operators.markov import long_run_shares
 from countinghouse.operators.skew import shrink_hot_keys
 
 NODE = ["region_id", "node_id"]
+PERIOD = ["customer_id", *NODE, "start_date", "end_date"]
 # The quantiles of an allocation's length that are reported, by column name.
 QUANTILES = {"median_days": 0.5, "p80_days": 0.8, "p95_days": 0.95}
 
@@ -55,7 +56,7 @@ def reallocation_percentiles(allocations: DataFrame, accuracy: int = 10_000) ->
     """
     lengths = F.percentile_approx(_length().cast("bigint"), list(QUANTILES.values()), accuracy)
     percentiles = [lengths[position].alias(name) for position, name in enumerate(QUANTILES)]
-    periods = _closed(allocations).distinct()
+    periods = _closed(allocations).select(PERIOD).distinct()
     return periods.groupBy("region_id").agg(F.count("*").alias("period_count"), *percentiles)
 
 
@@ -114,7 +115,7 @@ def mark_allocated(customers: DataFrame, allocations: DataFrame) -> DataFrame:
 def complete_periods(allocations: DataFrame) -> DataFrame:
     """The allocations that have no null and cover at least one day."""
     known = F.col("region_id").isNotNull() & F.col("node_id").isNotNull()
-    return allocations.where(known & (F.col("start_date") <= F.col("end_date")))
+    return allocations.where(known & (F.col("start_date") <= F.col("end_date"))).select(PERIOD)
 
 
 def _closed(allocations: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# How many actions one call of run_concurrently has in flight.
 MAX_CONCURRENT_JOBS = 8
 
 # Used by build_session wherever neither the caller nor the cluster has chosen a value.

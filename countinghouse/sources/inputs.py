@@ -21,7 +21,8 @@ class SchemaError(ValueError):
 def read_table(spark: SparkSession, data_dir: str, table: InputTable) -> DataFrame:
     """The table's declared columns, in their declared order; any others are ignored.
 
-    Spark would read a missing column as nulls, so the stored schema is compared first.
+    Spark would read a missing column as nulls, so the stored schema is compared first. As usual
+    in Spark, one file stands for a whole folder.
 
     Raises:
         SchemaError: if there is no such table, or naming every missing or mistyped column.

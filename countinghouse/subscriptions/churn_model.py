@@ -89,7 +89,9 @@ def _past_outcomes(log: DataFrame, day: datetime.date, horizon_days: int) -> Dat
     def looks_since(date: Column | str) -> Column:
         return F.greatest(F.floor(F.datediff(last_look, date) / LOOK_BACK_STEP_DAYS) + 1, F.lit(0))
 
-    known = log.where(in_history() & (F.col("start_date") <= day))
+    known = log.where(in_history() & (F.col("start_date") <= day)).select(
+        "customer_id", "plan_id", "start_date"
+    )
     customer = Window.partitionBy("customer_id")
     newest_first = customer.orderBy(F.desc("start_date"), F.desc("plan_id"))
     churn_date = F.when(F.col("plan_id") == CHURN, F.col("start_date"))

@@ -1,8 +1,10 @@
 """The bank's rules, on cases small enough to work out by hand."""
 
 from decimal import Decimal
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from countinghouse.bank import balances, interest, nodes, transactions
 from countinghouse.sources.schemas import CUSTOMER_NODES, CUSTOMER_TRANSACTIONS
@@ -93,3 +95,11 @@ def test_an_older_allocation_is_back_in_force_when_a_newer_one_ends(ledger, allo
     entries = ledger(*((1, f"2020-01-{n:02}", "deposit", n) for n in (4, 5, 10, 20, 21)))
     by_node = balances.txn_by_node(entries, periods)
     assert rows(by_node, "node_id", "net_amount") == [(None, 4), (1, 5 + 21), (2, 10 + 20)]
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_callers_extra_columns_change_nothing(winter, allocations):
+    plain = allocations(*[(1, "2021-01-01", "2021-01-11")] * 20)
+    with_row_ids = plain.withColumn("row_id", F.monotonically_increasing_id())
+    for analysis in (nodes.reallocation_percentiles, partial(balances.txn_by_node, winter)):
+        assert rows(analysis(with_row_ids)) == rows(analysis(plain))
