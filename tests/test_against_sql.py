@@ -6,6 +6,7 @@ import pytest
 
 from countinghouse.bank import queries as bank
 from countinghouse.bank import sql as bank_sql
+from countinghouse.cli import BUSINESSES
 from countinghouse.diner import queries as diner
 from countinghouse.diner import sql as diner_sql
 from countinghouse.pizza import queries as pizza
@@ -135,6 +136,18 @@ SORTED = {
     bank.active_by_calendar_month,
 }
 STATEMENTS = DINER | PIZZA | SUBSCRIPTIONS | BANK
+# These are estimates or unrounded, and have tests of their own below and in test_models.
+INEXACT = {
+    diner.recommendations,
+    pizza.prep_time_fit,
+    pizza.predicted_durations,
+    subs.churn_scores,
+    subs.plan_mix_forecast,
+    bank.customer_segments,
+    bank.monthly_customers,
+    bank.node_flow_rank,
+    bank.reallocation_percentiles,
+}
 
 
 @pytest.fixture(scope="module")
@@ -149,6 +162,11 @@ def situations(spark, sample_dir, odd_dir, hot_dir, empty_dir):
     }
 
 
+def test_no_query_is_left_out():
+    offered = {query for business in BUSINESSES.values() for query in business.queries.values()}
+    assert offered == STATEMENTS.keys() | INEXACT
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=query_name)
 def test_query_matches_its_statement(spark, situations, query):
     def check(situation):
