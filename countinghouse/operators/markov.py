@@ -42,7 +42,8 @@ def long_run_shares(
 
 
 def _iterate_in_memory(moves: DataFrame, damping: float, steps: int) -> DataFrame:
-    counted = moves.collect()
+    # A fixed order of addition gives the same shares to the last digit on every run.
+    counted = moves.orderBy("target", "source").collect()
     states = list(dict.fromkeys(row.target for row in counted))
     index = {state: number for number, state in enumerate(states)}
     edges = [(index[a], index[b], count) for a, b, count in counted if a is not None]

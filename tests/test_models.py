@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.bank import queries as bank
 from countinghouse.bank import segments, transactions
+from countinghouse.bank.nodes import node_flow_rank
 from countinghouse.diner import queries as diner
 from countinghouse.diner import tastes
 from countinghouse.functions.dates import OPEN_END
@@ -189,6 +190,14 @@ def test_node_flow_rank_equals_the_solved_equations(spark, data_dir):
     assert [row[3] for row in found] == pytest.approx(shares / shares.sum(), rel=1e-10)
 
 
+def test_node_flow_rank_ignores_repeats_and_order(spark, sample_dir):
+    allocations = read_table(spark, sample_dir, schemas.CUSTOMER_NODES)
+    doubled = allocations.union(allocations).repartition(7)
+    with settings(spark, {"spark.sql.shuffle.partitions": 5}):
+        rearranged = rows(node_flow_rank(doubled))
+    assert rows(node_flow_rank(allocations)) == rearranged
+
+
 def test_customer_estimates_are_close_to_exact_counts(spark, data_dir):
     monthly = sql_rows(
         data_dir,
