@@ -1,4 +1,4 @@
-"""The twelve input tables and their declared columns."""
+"""The thirteen input tables and their declared columns."""
 
 from dataclasses import dataclass
 
@@ -26,17 +26,18 @@ class InputTable:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
 
-def _table(name: str, **columns: DataType) -> InputTable:
+def input_table(name: str, **columns: DataType) -> InputTable:
+    """Declare a table by its name and the types of its columns."""
     return InputTable(name, StructType([StructField(*column) for column in columns.items()]))
 
 
-DINER_SALES = _table(
+DINER_SALES = input_table(
     "diner_sales", customer_id=StringType(), order_date=DateType(), product_id=LongType()
 )
-MENU = _table("menu", product_id=LongType(), product_name=StringType(), price=IntegerType())
-MEMBERS = _table("members", customer_id=StringType(), join_date=DateType())
+MENU = input_table("menu", product_id=LongType(), product_name=StringType(), price=IntegerType())
+MEMBERS = input_table("members", customer_id=StringType(), join_date=DateType())
 
-CUSTOMER_ORDERS = _table(
+CUSTOMER_ORDERS = input_table(
     "customer_orders",
     order_id=LongType(),
     customer_id=LongType(),
@@ -45,7 +46,7 @@ CUSTOMER_ORDERS = _table(
     extras=StringType(),
     order_time=TimestampNTZType(),
 )
-RUNNER_ORDERS = _table(
+RUNNER_ORDERS = input_table(
     "runner_orders",
     order_id=LongType(),
     runner_id=LongType(),
@@ -54,20 +55,27 @@ RUNNER_ORDERS = _table(
     duration=StringType(),
     cancellation=StringType(),
 )
-RUNNERS = _table("runners", runner_id=LongType(), registration_date=DateType())
-RUNNER_RATING = _table(
+RUNNERS = input_table("runners", runner_id=LongType(), registration_date=DateType())
+RUNNER_RATING = input_table(
     "runner_rating", order_id=LongType(), rating=StringType(), review=StringType()
 )
-PIZZA_RECIPES = _table(
+PIZZA_RECIPES = input_table(
     "pizza_recipes", pizza_id=LongType(), pizza_name=StringType(), toppings=StringType()
 )
-PIZZA_TOPPINGS = _table("pizza_toppings", topping_id=LongType(), topping_name=StringType())
+PIZZA_TOPPINGS = input_table("pizza_toppings", topping_id=LongType(), topping_name=StringType())
 
-SUBSCRIPTIONS = _table(
+SUBSCRIPTIONS = input_table(
     "subscriptions", customer_id=LongType(), plan_id=IntegerType(), start_date=DateType()
 )
+PLANS = input_table(
+    "plans",
+    plan_id=LongType(),
+    plan_name=StringType(),
+    price=IntegerType(),
+    billing_months=IntegerType(),
+)
 
-CUSTOMER_NODES = _table(
+CUSTOMER_NODES = input_table(
     "customer_nodes",
     customer_id=LongType(),
     region_id=LongType(),
@@ -75,7 +83,7 @@ CUSTOMER_NODES = _table(
     start_date=DateType(),
     end_date=DateType(),
 )
-CUSTOMER_TRANSACTIONS = _table(
+CUSTOMER_TRANSACTIONS = input_table(
     "customer_transactions",
     customer_id=LongType(),
     txn_date=DateType(),
