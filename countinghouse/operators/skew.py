@@ -4,54 +4,51 @@ Hot keys are found from a sample when a query is built. The sample steers only w
 every row is processed either way, and no result depends on it.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.session import shuffle_partitions, size_setting
+from countinghouse.session import shuffle_partitions
 from countinghouse.sources.filesystem import UNKNOWN_BYTES, input_bytes
 
 # A key is hot if it has more rows than one share, and this many shares make a shuffle partition.
 SHARES_PER_PARTITION = 4
-# The sample covers this much input for each share, which is about a hundred rows.
-SAMPLED_BYTES_PER_SHARE = 1024
-# Spark merges partitions below this size, so a small input has few of them to keep even.
-MIN_PARTITION_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# The sample should have this many rows for each share, and a key needs half of them to be hot.
+SAMPLED_ROWS_PER_SHARE = 100
+# The first guess at how much to sample takes a stored row to be this large.
+ASSUMED_ROW_BYTES = 10
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 def find_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
-    """A test for whether a key is hot among the rows, or None if none is. This runs one job now.
+    """A test for whether a key is hot among the rows, or None if none is. This samples them now.
 
     The test applies to any table with the key columns. However large the input, there are fewer
-    hot keys than shares. Null counts as a key like any other.
+    hot keys than shares, and however well it compresses, they are found. Null counts as a key like
+    any other.
     """
-    spark, size = rows.sparkSession, input_bytes(rows)
-    worth_having = math.ceil(size / size_setting(spark, MIN_PARTITION_SETTING))
-    partitions = min(shuffle_partitions(spark), worth_having)
-    if partitions <= 1:
-        return None
-    shares = partitions * SHARES_PER_PARTITION
-    fraction = shares * SAMPLED_BYTES_PER_SHARE / size if size < UNKNOWN_BYTES else 1.0
+    shares = shuffle_partitions(rows.sparkSession) * SHARES_PER_PARTITION
+    wanted, size = shares * SAMPLED_ROWS_PER_SHARE, input_bytes(rows)
     # Equal numbers of different widths hash differently, so the rows' own types are hashed.
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
-    # The roll-up adds the size of the whole sample, under a null hash.
-    largest = (
-        rows.select(*keys)
-        .sample(min(fraction, 1.0), seed=0)
-        .select(key_hash.alias("hash"))
-        .rollup("hash")
-        .count()
-        .orderBy(F.desc("count"), F.asc_nulls_first("hash"))
-        .limit(shares)
-    )
-    sampled = dict(largest.collect())
-    one_share = sampled.pop(None, 0) / shares
-    hot = [hashed for hashed, count in sampled.items() if count > one_share]
+
+    def largest(fraction: float) -> tuple[dict[int, int], int]:
+        sample = rows.select(*keys).sample(min(fraction, 1.0), seed=0)
+        # The roll-up adds the size of the whole sample, under a null hash.
+        counts = sample.select(key_hash.alias("hash")).rollup("hash").count()
+        counts = dict(counts.orderBy(F.desc("count"), "hash").limit(shares).collect())
+        return counts, counts.pop(None, 0)
+
+    fraction = wanted * ASSUMED_ROW_BYTES / max(size, 1) if size < UNKNOWN_BYTES else 1.0
+    counts, sampled = largest(fraction)
+    while fraction < 1 and sampled < wanted / 2:
+        fraction *= wanted / max(sampled, 1)
+        counts, sampled = largest(fraction)
+    one_share = max(sampled / shares, SAMPLED_ROWS_PER_SHARE / 2)
+    hot = [hashed for hashed, count in counts.items() if count > one_share]
     return key_hash.isin(hot) if hot else None
 
 

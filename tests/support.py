@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from countinghouse.operators.joins import BROADCAST_SETTING, TINY_LOOKUP_SETTING
-from countinghouse.operators.skew import MIN_PARTITION_SETTING
 from countinghouse.sources import versions
 from countinghouse.sources.schemas import InputTable
 
 day = datetime.date.fromisoformat
 moment = datetime.datetime.fromisoformat
 
-# These make small inputs take the paths meant for large ones: no broadcasts, and hot keys sought.
-AS_IF_LARGE = {BROADCAST_SETTING: "-1", TINY_LOOKUP_SETTING: "-1", MIN_PARTITION_SETTING: "1b"}
+# These make small inputs take the paths meant for large ones: no broadcasts, and several tasks.
+AS_IF_LARGE = {
+    BROADCAST_SETTING: "-1",
+    TINY_LOOKUP_SETTING: "-1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+}
 
 _DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 

@@ -38,12 +38,20 @@ def test_even_keys_are_not_hot(skewed):
     assert skew.find_hot_keys(skewed.where("key > 0"), ["key"]) is None
 
 
-def test_a_small_input_is_not_searched_for_hot_keys(table):
+def test_a_few_rows_make_no_hot_key(table):
     assert skew.find_hot_keys(table("key int", (1,), (1,)), ["key"]) is None
 
 
+@pytest.mark.parametrize("count, padding", [(3_000_000, 0), (4000, 2000)])
+def test_hot_keys_are_found_however_rows_compress(spark, tmp_path, count, padding):
+    one_key = spark.range(count).select(F.lit(7).alias("key"), F.randstr(padding).alias("padding"))
+    one_key.write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    assert stored.where(skew.find_hot_keys(stored, ["key"])).count() == count
+
+
 def test_many_partitions_do_not_make_a_small_inputs_keys_hot(spark, skewed):
-    with settings(spark, {"spark.sql.shuffle.partitions": 9000, skew.MIN_PARTITION_SETTING: "8k"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": 9000}):
         is_hot = skew.find_hot_keys(skewed, ["key"])
     assert set(rows(skewed.where(is_hot), "key")) == {(0,), (None,)}
 
