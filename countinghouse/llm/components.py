@@ -21,14 +21,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     node, until the stars agree. A node has one edge per task at most, and the centre of a star is
     never gathered with its edges, so a huge component burdens no single task.
     """
-    edges = materialize(links.mapInArrow(_as_stars, _EDGES), "stars")
+    edges = materialize(links.mapInArrow(_contract, _EDGES), "stars")
     while not (unsettled := materialize(_unsettled(edges), "unsettled")).isEmpty():
         jumped = lookup_join(edges, unsettled, ["root"], "left")
         jumped = jumped.select("node", F.coalesce("smallest", "root").alias("root"))
-        edges = materialize(jumped.repartition("node").mapInArrow(_as_stars, _EDGES), "stars")
+        edges = materialize(jumped.repartition("node").mapInArrow(_contract, _EDGES), "stars")
     return edges
 
 
+def as_stars(links: np.ndarray) -> pa.RecordBatch:
+    """The same for the links that one task holds, given as two rows of ids."""
+    ids, numbers = np.unique(links, return_inverse=True)
+    (left, right), roots = numbers.reshape(2, -1), np.arange(len(ids))
+    while (apart := left != right).any():
+        left, right = left[apart], right[apart]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+        left, right = roots[left], roots[right]
+    follows = ids[roots] != ids
+    return pa.record_batch({"node": ids[follows], "root": ids[roots[follows]]})
+
+
 def _unsettled(edges: DataFrame) -> DataFrame:
     """The ids that have several roots, or are a root and have one, with their ``smallest``."""
     as_node = F.struct(F.col("node").alias("root"), F.col("root").alias("above"))
@@ -42,17 +56,6 @@ def _unsettled(edges: DataFrame) -> DataFrame:
     )
 
 
-def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.array([side.to_numpy() for side in batch.columns], np.int64) for batch in batches]
-    if not ends:
-        return
-    ids, numbers = np.unique(np.hstack(ends), return_inverse=True)
-    (left, right), roots = numbers.reshape(2, -1), np.arange(len(ids))
-    while (apart := left != right).any():
-        left, right = left[apart], right[apart]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(above := roots[roots], roots):
-            roots = above
-        left, right = roots[left], roots[right]
-    follows = ids[roots] != ids
-    yield pa.record_batch({"node": ids[follows], "root": ids[roots[follows]]})
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if links := [[side.to_numpy() for side in batch.columns] for batch in batches]:
+        yield as_stars(np.hstack(links, dtype=np.int64))

@@ -9,10 +9,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from countinghouse.llm.arrays import hash_bytes, mix, offsets_of, pack, ranges, starts_run, unpack
+from countinghouse.llm.arrays import (
+    hash_bytes,
+    mix,
+    offsets_of,
+    owners_of,
+    pack,
+    ranges,
+    runs,
+    starts_run,
+    unpack,
+)
 from countinghouse.llm.words import spaced_words
 
-# Shingles of one document that are hashed at a time.
+# Shingles that are hashed, or counted, at a time.
 SHINGLE_BLOCK = 512
 
 
@@ -106,6 +116,25 @@ class MinHash:
         pairs = distinct.indices.to_numpy().reshape(2, -1).T
         return np.array([similar(sets[a], sets[b]) for a, b in pairs], bool)
 
+    def similar_pairs(self, texts: pa.Array) -> np.ndarray:
+        """Two rows with the numbers of the similar texts among a few, judged on their full sets.
+
+        The intersections are the product of a matrix of who has which shingle with itself.
+        """
+        sets = self.shingle_sets(texts)
+        sizes, shingles = np.array([len(values) for values in sets]), np.concatenate(sets)
+        order = np.argsort(shingles, kind="stable")
+        first = starts_run(shingles[order])
+        is_shared = ~(first & np.roll(first, -1))
+        rows, columns = owners_of(sizes)[order[is_shared]], np.cumsum(first[is_shared])
+        shared = np.zeros((len(sets), len(sets)))
+        for start, stop in pairwise(runs(columns // SHINGLE_BLOCK)[1]):
+            has = np.zeros((len(sets), SHINGLE_BLOCK), np.float32)
+            has[rows[start:stop], columns[start:stop] % SHINGLE_BLOCK] = 1
+            shared += has @ has.T
+        similar = 100 * shared >= self.percent * np.maximum(sizes + sizes[:, None] - shared, 1)
+        return np.array(np.nonzero(np.triu(similar, 1)))
+
 
 class PairTest:
     """The sequential test for pairs among some signatures, which it knows by their numbers."""

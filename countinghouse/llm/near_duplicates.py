@@ -2,8 +2,8 @@
 
 No step lists all pairs of a group. Documents with equal sets count as one. Each member of a band's
 bucket is first compared with the bucket's smallest id, which connects nearly all of a group at a
-linear cost. Only members that are still in different components are then compared, by signature
-and in tiles of bounded size, so no link that could join two groups is skipped.
+linear cost. Only members that are still in different components are then compared, inside tiles
+of bounded size that give out nothing but links, so none that could join two groups is skipped.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.llm.arrays import blocks, lengths_of, offsets_of, owners_of, ranges
-from countinghouse.llm.components import connected_components
+from countinghouse.llm.components import as_stars, connected_components
 from countinghouse.llm.minhash import MinHash, PairTest
 from countinghouse.llm.tasks import map_column, slices
 from countinghouse.operators.joins import lookup_join
@@ -22,11 +22,14 @@ from countinghouse.sources.scratch import materialize
 
 # A tile compares two blocks of a bucket, each of about this many documents.
 BLOCK_DOCS = 500
+# In a block, a long document counts as one for every so many shingles.
+SHINGLES_PER_DOC = 2000
 # Pairs that a task tests at a time.
 PAIR_BLOCK = 50_000
 
 _SKETCH = "n_shingles long, digest binary, signature binary"
 _PAIRS = "doc_id long, other_id long"
+_TILE = ["bucket", "first", "second"]
 
 
 def find_near_duplicates(
@@ -50,12 +53,11 @@ def find_near_duplicates(
 
     with_leaders = members.select("doc_id", F.col("leader").alias("other_id"))
     with_leaders = with_leaders.where(F.col("doc_id") != F.col("other_id")).distinct()
-    likely = _prune(materialize(with_leaders, "pairs"), candidates, minhash)
-    roots = connected_components(_confirm(materialize(likely, "pairs"), candidates, minhash))
+    likely = materialize(_prune(materialize(with_leaders, "pairs"), candidates, minhash), "pairs")
+    roots = connected_components(materialize(_confirm(likely, candidates, minhash), "links"))
 
-    tiles = _open_tiles(members, roots, candidates, block_docs)
-    likely = materialize(_prune_tiles(tiles, minhash), "pairs")
-    bridges = materialize(_confirm(likely, candidates, minhash), "bridges")
+    contenders = _prune_tiles(_open_tiles(members, roots, candidates, block_docs), minhash)
+    bridges = materialize(_confirm_tiles(contenders, candidates, minhash), "bridges")
     if not bridges.isEmpty():
         roots = connected_components(roots.union(bridges))
 
@@ -120,7 +122,7 @@ def _attach(pairs: DataFrame, candidates: DataFrame, *columns: str) -> DataFrame
     """The pairs with these columns of both documents; the second's names start with ``other_``."""
     own = candidates.select("doc_id", *columns)
     other = own.toDF("other_id", *(f"other_{name}" for name in columns))
-    return lookup_join(pairs.join(own, "doc_id"), other, ["other_id"])
+    return lookup_join(pairs, other, ["other_id"]).join(own, "doc_id")
 
 
 def _prune(pairs: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
@@ -158,19 +160,21 @@ def _open_tiles(
     A bucket's largest component fills the last blocks, which need not meet each other. Leaders are
     left out, because they have been compared with every member.
     """
+    standing = candidates.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
+        "doc_id",
+        F.coalesce("root", "doc_id").alias("root"),
+        F.ceil(F.col("n_shingles") / SHINGLES_PER_DOC).alias("weight"),
+    )
     followers = members.where((F.col("size") > 2) & (F.col("doc_id") != F.col("leader")))
-    followers = followers.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    root = F.coalesce("root", "doc_id").alias("root")
-    followers = materialize(followers.select("bucket", "band", "doc_id", root), "followers")
-    outer_blocks = F.ceil((F.sum("count") - F.max("count")) / block_docs)
+    followers = materialize(followers.drop("size", "leader").join(standing, "doc_id"), "followers")
     layouts = (
         followers.groupBy("bucket", "root")
-        .count()
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("count", "root")).root.alias("largest"),
-            outer_blocks.alias("outer"),
-            F.ceil(F.max("count") / block_docs).alias("inner"),
+            F.max(F.struct("weight", "root")).root.alias("largest"),
+            F.ceil((F.sum("weight") - F.max("weight")) / block_docs).alias("outer"),
+            F.ceil(F.max("weight") / block_docs).alias("inner"),
         )
         .where(F.col("outer") > 0)
     )
@@ -194,22 +198,36 @@ def _open_tiles(
 
 
 def _prune_tiles(tiles: DataFrame, minhash: MinHash) -> DataFrame:
-    """The tiles' pairs from different components that survive the test, each from one band only."""
+    """Each tile's members that survive the test with a member of another component.
+
+    A pair counts only in the first band that it shares, so that its texts travel once.
+    """
     fewest = minhash.fewest_matches()
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, ids, roots, sizes, signatures = batch["members"].flatten().flatten()
             test = PairTest(minhash, fewest, sizes, signatures)
-            ids, roots = ids.to_numpy(), roots.to_numpy()
-            bands = np.repeat(batch["band"].to_numpy(), lengths_of(batch["members"]))
+            owners, survives = owners_of(lengths_of(batch["members"])), np.zeros(len(ids), bool)
+            roots, bands = roots.to_numpy(), batch["band"].to_numpy()[owners]
             for pairs in _tile_pairs(batch):
-                pairs = pairs[:, roots[pairs[0]] != roots[pairs[1]]]
+                pairs = pairs[:, (roots[pairs[0]] != roots[pairs[1]]) & ~survives[pairs].all(0)]
                 pairs = pairs[:, test.survivors(*pairs)]
-                pairs = pairs[:, test.first_shared_band(*pairs) == bands[pairs[0]]]
-                yield pa.record_batch({"doc_id": ids[pairs[1]], "other_id": ids[pairs[0]]})
+                survives[pairs[:, test.first_shared_band(*pairs) == bands[pairs[0]]]] = True
+            yield batch.select(_TILE).take(owners).append_column("doc_id", ids).filter(survives)
+
+    return tiles.mapInArrow(prune, "bucket long, first long, second long, doc_id long")
+
+
+def _confirm_tiles(contenders: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Enough links to connect those contenders of each tile whose full sets are similar."""
+
+    def confirm(tile: pa.Table) -> pa.Table:
+        links = tile["doc_id"].to_numpy()[minhash.similar_pairs(tile["text"].combine_chunks())]
+        return pa.Table.from_batches([as_stars(links)])
 
-    return tiles.mapInArrow(prune, _PAIRS)
+    texts = contenders.join(candidates.select("doc_id", "text"), "doc_id")
+    return texts.groupBy(_TILE).applyInArrow(confirm, "node long, root long")
 
 
 def _tile_pairs(tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
