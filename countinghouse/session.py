@@ -38,10 +38,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         .config(map={"spark.ui.enabled": "false", **(settings or {})})
         .getOrCreate()
     )
-    for name, value in RECOMMENDED_SETTINGS.items():
+    prefer_settings(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def prefer_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give the session those of the settings for which nobody has chosen a value."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def size_setting(spark: SparkSession, name: str, default: str | None = None) -> int:
