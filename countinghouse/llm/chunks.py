@@ -1,5 +1,6 @@
 """Tokenise each distinct word-like chunk once, rather than every time that it occurs."""
 
+import string
 from collections.abc import Callable
 
 import numpy as np
@@ -14,14 +15,16 @@ MEMO_CHUNKS = 400_000
 
 # The first UTF-8 bytes of all white space characters.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 
 class ChunkMemo:
     """Encodes texts chunk by chunk, and remembers the chunks that it used last.
 
-    Texts are cut before every space that is followed by something other than white space. The
-    byte-level split pattern always starts a new pre-token there and never looks back, so the ids
-    are those of the whole text.
+    Texts are cut before the space that opens a word, and between a letter and a punctuation mark.
+    The byte-level split pattern always starts a new pre-token there and never looks back, so the
+    ids are those of the whole text.
     """
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = MEMO_CHUNKS):
@@ -31,9 +34,8 @@ class ChunkMemo:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null one."""
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = is_cut[offsets] = True
+        is_cut, marks = starts_word(data), np.flatnonzero(_IS_MARK.take(data[1:])) + 1
+        is_cut[marks[_IS_LETTER[data[marks - 1]]]] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = pack(data, cuts).dictionary_encode()
         ids = self._look_up(chunks.dictionary).take(chunks.indices)
@@ -52,6 +54,13 @@ class ChunkMemo:
         return ids.take(entries)
 
 
+def starts_word(data: np.ndarray) -> np.ndarray:
+    """For each byte and for the end: whether it is a space, and the next is sure not to be one."""
+    found, spaces = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] == ord(" "))
+    found[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
+    return found
+
+
 def join_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """One list for each run of lists between two offsets."""
     return as_lists(lists.flatten(), offsets_of(lengths_of(lists))[offsets])

@@ -16,13 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from countinghouse.llm.arrays import as_lists, lengths_of, offsets_of
-from countinghouse.llm.chunks import TOKEN_LISTS, ChunkMemo
+from countinghouse.llm.arrays import as_lists, flat_bytes, lengths_of, offsets_of, pack
+from countinghouse.llm.chunks import TOKEN_LISTS, ChunkMemo, starts_word
 from countinghouse.llm.tasks import share, slices
 from countinghouse.sources.filesystem import escape_glob, find
 from countinghouse.sources.versions import MARKER_OPTION
 
+# Text that is encoded at a time, and new words that go to the tokenizer as one input.
+SLICE_BYTES, WORDS_PER_CALL = 5 << 20, 32
+
 _DOCUMENT_COLUMNS = "doc_id long, offset long, end_offset long, ids array<int>"
 _SHARD_COLUMNS = "shard int, shard_docs long, shard_tokens long, shard_start long"
 
@@ -120,7 +124,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for part in slices(batches):
+        for part in slices(batches, SLICE_BYTES):
             ids = encoder.value.encode(part["text"])
             lengths = lengths_of(ids)
             ended = np.insert(ids.flatten().to_numpy(), np.cumsum(lengths), end_id)
@@ -152,8 +156,18 @@ class _Encoder:
 
     def __init__(self, definition: str):
         self.definition, self.tokenizer = definition, None
-        by_chunk = _splits_at_spaces(json.loads(definition))
-        self.encode = ChunkMemo(self._encode_each).encode if by_chunk else self._encode_each
+        self.encode, parsed = self._encode_each, json.loads(definition)
+        if _is_plain_byte_level(parsed):
+            self.encode, ids = ChunkMemo(self._encode_chunks).encode, parsed["model"]["vocab"]
+            self.token_bytes = np.bincount(list(ids.values()), list(map(len, ids))).astype(int)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """A call costs more than a word, so words go in together and are told apart by length."""
+        data, offsets = flat_bytes(chunks)
+        joins_on = starts_word(data)[offsets] & (np.diff(offsets, append=0) > 1)
+        joins_on[::WORDS_PER_CALL] = False
+        ids = self._encode_each(pack(data, offsets[~joins_on]).cast(pa.string())).flatten()
+        return as_lists(ids, np.searchsorted(offsets_of(self.token_bytes[ids.to_numpy()]), offsets))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         if self.tokenizer is None:
@@ -169,15 +183,17 @@ class _Encoder:
         return pa.array([encoding.ids for encoding in encoded], TOKEN_LISTS)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def _is_plain_byte_level(definition: dict) -> bool:
     """Whether a tokenizer is plain byte-level BPE, for which :class:`ChunkMemo` is exact."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
 
