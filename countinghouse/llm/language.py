@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countinghouse.llm.arrays import code_points, mix, owners_of
-from countinghouse.llm.tasks import map_column, share, slices
+from countinghouse.llm.tasks import map_batches, map_column, share, slices
 from countinghouse.llm.words import letter_words
 from countinghouse.sources.inputs import local_table
 from countinghouse.sources.scratch import materialize
@@ -80,7 +80,7 @@ def fit_languages(
     if not 1 <= slot_bits <= MAX_SLOT_BITS:
         raise ValueError(f"slot_bits must be from 1 to {MAX_SLOT_BITS}, not {slot_bits}")
     counted = examples.select("text", "lang").dropna()
-    counted = counted.mapInArrow(_count_grams, "lang string, gram long, uses double")
+    counted = map_batches(counted, _count_grams, "lang string, gram long, uses double")
     counts = materialize(counted.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")), "grams")
     totals = counts.groupBy("lang").agg(F.sum("uses").alias("total"))
     totals = totals.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1).collect()

@@ -11,9 +11,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from countinghouse.llm.arrays import blocks, lengths_of
+from countinghouse.session import prefer_settings
 
 # How much text an array function sees at once. Its working memory is some tens of times as much.
 SLICE_BYTES = 2 << 20
+# Spark would hand over up to 64 MB of text at once, and hold it outside the heap on both sides.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3900k"}
 
 
 def column(name: str) -> Column:
@@ -28,6 +31,12 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
             yield batch[block]
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for long texts: in small batches, unless the session has chosen a size."""
+    prefer_settings(rows.sparkSession, SMALL_BATCHES)
+    return rows.mapInArrow(function, schema)
+
+
 def map_column(
     rows: DataFrame,
     source: str,
@@ -53,7 +62,7 @@ def map_column(
             yield pa.record_batch(part.columns[1:] + derived.columns, names=names)
 
     numbered = inputs.toDF(*(f"c{number}" for number in range(len(kept) + 1)))
-    return numbered.mapInArrow(derive, schema)
+    return map_batches(numbered, derive, schema)
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.llm.arrays import runs, starts_run
-from countinghouse.llm.tasks import map_column, share, slices
+from countinghouse.llm.tasks import map_batches, map_column, share, slices
 from countinghouse.llm.words import letter_words
 from countinghouse.session import run_concurrently
 from countinghouse.sources.scratch import materialize
@@ -146,7 +146,7 @@ def _vocabulary(examples: DataFrame, limit: int) -> tuple[pa.Array, dict[bool, i
     """The tokens' names by number, and how many texts each class has."""
     enough = F.when(F.col("name").endswith("-"), MIN_STEM_TEXTS).otherwise(MIN_WORD_TEXTS)
     widespread = (
-        examples.mapInArrow(_texts_per_name, "name string, texts long")
+        map_batches(examples, _texts_per_name, "name string, texts long")
         .groupBy("name")
         .agg(F.sum("texts").alias("texts"))
         .where(F.col("texts") >= enough)
@@ -184,7 +184,7 @@ def _count_bigrams(examples: DataFrame, vocabulary: pa.Array) -> DataFrame:
             yield pa.record_batch([keys.dictionary, *by_class], names=["key", *CLASSES])
 
     return (
-        examples.mapInArrow(count, "key long, ordinary long, toxic long")
+        map_batches(examples, count, "key long, ordinary long, toxic long")
         .groupBy(
             F.shiftright("key", 32).alias("previous"),
             F.col("key").bitwiseAND(0xFFFFFFFF).alias("token"),
