@@ -2,94 +2,71 @@
 
 import math
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from countinghouse.operators.joins import lookup_join
-from countinghouse.sources.inputs import local_table
 from countinghouse.sources.scratch import materialize
 
-# A table of counted moves up to this long is solved in memory, in milliseconds.
-MAX_LOCAL_MOVES = 100_000
+# The steps that run as one job, before their result is stored.
+STEPS_PER_TABLE = 10
+# The population is a whole number, so that no sum depends on the order of its terms.
+POPULATION = 2**61
 
 
-def long_run_shares(
-    moves: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    max_local_moves: int = MAX_LOCAL_MOVES,
-) -> DataFrame:
+def long_run_shares(moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """Each ``state`` with its ``moves_in`` and its stationary ``share``.
 
-    ``moves`` has one row per ``source`` and ``target`` with a ``count``. Every state must occur
-    as a target; a row with a null source introduces a state without being a move. At each step
-    the part ``damping`` of a state's population follows its moves in proportion. The rest, and
-    all of a state that has no moves out, spreads evenly.
+    ``moves`` has one row per ``source`` and ``target`` with a ``count``. A row with a null source
+    introduces a state without being a move. At each step the part ``damping`` of a state's
+    population follows its moves in proportion. The rest, and all of a state that has no moves out,
+    spreads evenly. The shares' errors add up to about ``tolerance`` at most.
 
-    The table's length depends on the number of states, not on the population. A short one is
-    solved in memory, and a longer one by joins, with one stored table per step.
+    A state's row carries its moves, so a step is one shuffle. Letting what has no way out vanish
+    only scales the result, so no step needs a total and the shares are normalised once.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
-    # Each step shrinks the error, which starts below 2, by at least the damping factor.
-    steps = math.ceil(math.log(tolerance / 2) / math.log(damping))
-    moves = materialize(moves.select("source", "target", "count"), "moves")
-    if moves.count() <= max_local_moves:
-        return _iterate_in_memory(moves, damping, steps)
-    return _iterate_with_joins(moves, damping, steps, tolerance)
+    states = materialize(_states(moves), "states")
+    even_part = POPULATION // max(states.count(), 1)
+    fresh = F.lit(int(even_part * (1 - damping))).cast("long")
 
+    def flow(state, people, facts):
+        return F.struct(state.alias("state"), people.alias("people"), facts.alias("facts"))
 
-def _iterate_in_memory(moves: DataFrame, damping: float, steps: int) -> DataFrame:
-    # A fixed order of addition gives the same shares to the last digit on every run.
-    counted = moves.orderBy("target", "source").collect()
-    states = list(dict.fromkeys(row.target for row in counted))
-    index = {state: number for number, state in enumerate(states)}
-    edges = [(index[a], index[b], count) for a, b, count in counted if a is not None]
-    sources, targets, counts = np.array(edges, dtype=np.int64).reshape(-1, 3).T
-
-    rates = damping * counts / np.bincount(sources, counts)[sources]
-    shares = np.ones(len(states)) / max(len(states), 1)
-    for _ in range(steps):
-        followed = np.bincount(targets, shares[sources] * rates, len(states))
-        shares = followed + (1 - followed.sum()) / max(len(states), 1)
+    moving = damping * F.col("people") / F.col("facts.moves_out")
+    sent = F.transform(
+        "facts.exits", lambda way: flow(way.target, F.floor(moving * way["count"]), F.lit(None))
+    )
+    flows = F.inline(F.concat(F.array(flow(F.col("state"), fresh, F.col("facts"))), sent))
+    arrived = F.sum("people").alias("people"), F.any_value("facts", True).alias("facts")
 
-    moves_in = np.bincount(targets, counts, len(states)).astype(np.int64)
-    state_type = moves.schema["target"].dataType
-    schema = StructType().add("state", state_type).add("moves_in", "long").add("share", "double")
-    return local_table(moves.sparkSession, zip(states, moves_in, shares), schema)
+    states = states.withColumn("people", F.lit(even_part))
+    # Each step shrinks the error by at least the damping factor, so a change bounds what is left.
+    shrinkage, before = damping**STEPS_PER_TABLE, F.col("facts.before")
+    change = F.try_divide(F.sum(F.abs(F.col("people") - before)), F.sum("people"))
+    for _ in range(math.ceil(math.log(tolerance) / math.log(shrinkage))):
+        states = states.withColumn("facts", F.col("facts").withField("before", F.col("people")))
+        for _ in range(STEPS_PER_TABLE):
+            states = states.select(flows).groupBy("state").agg(*arrived)
+        states = materialize(states, "states")
+        if (states.agg(change).first()[0] or 0) * shrinkage < tolerance * (1 - shrinkage):
+            break
+    share = F.col("people") / states.agg(F.sum("people")).scalar()
+    return states.select("state", "facts.moves_in", share.alias("share"))
 
 
-def _iterate_with_joins(
-    moves: DataFrame, damping: float, steps: int, tolerance: float
-) -> DataFrame:
+def _states(moves: DataFrame) -> DataFrame:
+    """Each ``state`` with the ``facts`` that no step changes: its moves in, out and to where."""
     is_move = F.col("source").isNotNull()
-    leaving = moves.where(is_move).groupBy("source").agg(F.sum("count").alias("leaving"))
-    rate = (damping * F.col("count") / F.col("leaving")).alias("rate")
-    rates = lookup_join(moves, leaving, ["source"]).select("source", "target", rate)
-    rates = materialize(rates, "rates")
-    states = moves.groupBy(F.col("target").alias("state")).agg(
-        F.sum(F.when(is_move, F.col("count")).otherwise(0)).alias("moves_in"),
-        F.lit(0.0).alias("followed"),
+    leaving = F.col("end") == "source"
+    facts = F.struct(
+        F.sum(F.when(is_move & ~leaving, F.col("count")).otherwise(0)).alias("moves_in"),
+        F.sum(F.when(leaving, F.col("count"))).alias("moves_out"),
+        F.collect_list(F.when(leaving, F.struct("target", "count"))).alias("exits"),
+    )
+    return (
+        moves.withColumn("end", F.explode(F.lit(["source", "target"])))
+        .where(is_move | ~leaving)
+        .groupBy(F.when(leaving, F.col("source")).otherwise(F.col("target")).alias("state"))
+        .agg(facts.alias("facts"))
     )
-    state_count = states.count()
-
-    # A share is what followed a move into the state, plus an even part of all that did not.
-    share = F.col("followed") + 1 / state_count
-    for _ in range(steps):
-        shares = states.select(F.col("state").alias("source"), share.alias("share"))
-        inflow = (
-            lookup_join(rates, shares, ["source"])
-            .groupBy(F.col("target").alias("state"))
-            .agg(F.sum(F.col("share") * F.col("rate")).alias("followed"))
-        )
-        before = states.select("state", "moves_in", F.col("followed").alias("before"))
-        states = materialize(before.join(inflow, "state", "left").fillna(0.0, "followed"), "shares")
-        followed, change = states.agg(
-            F.sum("followed"), F.sum(F.abs(F.col("followed") - F.col("before")))
-        ).first()
-        share = F.col("followed") + (1 - followed) / state_count
-        if change < tolerance:
-            break
-    return states.select("state", "moves_in", share.alias("share"))

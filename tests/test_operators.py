@@ -180,17 +180,16 @@ def test_join_in_force_equals_a_search_of_all_periods(table, periods):
     assert rows(joined, "k", "d", "number") == [(*event, winner(*event)) for event in events]
 
 
-@pytest.mark.parametrize("max_local_moves", [100, 0], ids=["in memory", "by joins"])
-def test_long_run_shares_solve_the_balance_equations(table, max_local_moves):
+def test_long_run_shares_solve_the_balance_equations(table):
     # Nothing enters state 0, and nothing leaves state 3.
     moves = [(None, 0, 4), (0, 1, 3), (0, 2, 1), (1, 2, 5), (2, 1, 2), (2, 3, 2)]
     rates = np.array([[0, 0.75, 0.25, 0], [0, 0, 1, 0], [0, 0.5, 0, 0.5], [0.25] * 4])
     expected = np.linalg.solve(np.eye(4) - 0.3 * rates.T, np.full(4, 0.7 / 4))
 
     counted = table("source int, target int, count bigint", *moves)
-    found = rows(markov.long_run_shares(counted, 0.3, 1e-5, max_local_moves))
+    found = rows(markov.long_run_shares(counted, 0.3))
     assert [row[:2] for row in found] == [(0, 0), (1, 5), (2, 6), (3, 2)]
-    assert [row[2] for row in found] == pytest.approx(expected, abs=1e-5)
+    assert [row[2] for row in found] == pytest.approx(expected, abs=1e-11)
 
 
 def _day(number: int) -> datetime.date:
