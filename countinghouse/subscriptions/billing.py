@@ -1,7 +1,4 @@
-"""What customers are charged, and how recurring revenue moves.
-
-The log holds no prices. The defaults here are examples, to be replaced by the real price list.
-"""
+"""What customers are charged, and how recurring revenue moves."""
 
 import datetime
 from collections.abc import Mapping
@@ -10,16 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countinghouse.functions.dates import month_start, whole_months
+from countinghouse.functions.dates import OPEN_END, month_start, whole_months
 from countinghouse.functions.numbers import from_cents, rounded_ratio, sum_or_zero
-from countinghouse.subscriptions.history import (
-    BASIC_MONTHLY,
-    PRO_ANNUAL,
-    PRO_MONTHLY,
-    YEAR_END,
-    plan_changes,
-    plan_periods,
-)
+from countinghouse.subscriptions.history import plan_periods
+
+# A price list with more plans than this is refused as a mistake.
+MAX_PLANS = 1000
 
 
 @dataclass(frozen=True)
@@ -30,30 +23,31 @@ class Price:
     months: int
 
 
-EXAMPLE_PRICES = {
-    BASIC_MONTHLY: Price(10_00, months=1),
-    PRO_MONTHLY: Price(20_00, months=1),
-    PRO_ANNUAL: Price(200_00, months=12),
-}
+def price_list(plans: DataFrame) -> dict[int, Price]:
+    """The price of each plan that has a positive ``price`` in dollars and ``billing_months``."""
+    priced = plans.where((F.col("price") > 0) & (F.col("billing_months") > 0)).take(MAX_PLANS + 1)
+    if len(priced) > MAX_PLANS:
+        raise ValueError(f"A price list has {MAX_PLANS} plans at most")
+    return {plan.plan_id: Price(100 * plan.price, plan.billing_months) for plan in priced}
 
 
 def payments(
-    log: DataFrame, through: datetime.date = YEAR_END, prices: Mapping[int, Price] = EXAMPLE_PRICES
+    log: DataFrame, prices: Mapping[int, Price], through: datetime.date | None = None
 ) -> DataFrame:
-    """Every payment that fell due up to a day, numbered for each customer.
+    """Every payment due up to a day, by default the log's last, numbered for each customer.
 
     A priced plan is paid in advance: on the day it starts, and on that day of each later cycle
     until it ends, or on the last day of a month that is too short. A plan held for less than a day
     is not charged. On a direct switch between priced plans, the unused days of the last payment
-    become a ``credit`` against the next one, up to its price.
+    become a ``credit``, which is set against later payments until it is used up.
     """
     cents = _by_plan("plan_id", {plan: price.cents for plan, price in prices.items()})
     months = _by_plan("plan_id", {plan: price.months for plan, price in prices.items()})
 
     def due(cycle: Column) -> Column:
-        return F.add_months("valid_from", cycle * months)
+        return F.add_months("valid_from", (cycle * months).cast("int"))
 
-    last_day = F.least(F.date_sub("valid_to", 1), F.lit(through))
+    last_day = F.least(F.date_sub("valid_to", 1), "through")
     last_cycle = F.floor(whole_months(F.col("valid_from"), last_day) / months).cast("int")
     paid_from, paid_to = due(F.col("last_cycle")), due(F.col("last_cycle") + 1)
     unused = rounded_ratio(
@@ -62,15 +56,24 @@ def payments(
 
     in_order = Window.partitionBy("customer_id").orderBy("valid_from")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    granted = F.coalesce(F.when(cents.isNotNull(), F.lag(unused).over(in_order)), F.lit(0))
+    charged = F.coalesce(cents * (F.col("last_cycle") + 1), F.lit(0))
+    surplus = F.coalesce(F.sum(F.col("granted") - charged).over(earlier), F.lit(0))
+    # Credit never goes below zero, so what is left is the surplus above its lowest point so far.
     carried_over = {
-        "unused_before": F.coalesce(F.lag(unused).over(in_order), F.lit(0)),
+        "available": F.col("granted") + F.col("surplus") - F.min("surplus").over(in_order),
         "paid_before": F.coalesce(F.sum(F.col("last_cycle") + 1).over(earlier), F.lit(0)),
     }
-    credit = F.when(F.col("cycle") == 0, F.least("unused_before", cents)).otherwise(0)
+    left = F.col("available") - cents * F.col("cycle")
+    credit = F.least(F.greatest(left, F.lit(0)), cents)
+    last_logged = log.where(F.col("start_date") < OPEN_END).agg(F.max("start_date")).scalar()
     return (
         plan_periods(log)
+        .withColumn("through", F.lit(through) if through else last_logged)
         .where(F.col("valid_from") <= last_day)
         .withColumn("last_cycle", last_cycle)
+        .withColumn("granted", granted)
+        .withColumn("surplus", surplus)
         .withColumns(carried_over)
         .withColumn("cycle", F.explode(F.sequence(F.lit(0), "last_cycle")))
         .select(
@@ -84,11 +87,12 @@ def payments(
     )
 
 
-def revenue_bridge(log: DataFrame, prices: Mapping[int, Price] = EXAMPLE_PRICES) -> DataFrame:
+def revenue_bridge(log: DataFrame, prices: Mapping[int, Price]) -> DataFrame:
     """How the yearly run rate moved in each month with a plan change, and where it then stood.
 
     The run rate is what the plans held would bring in over a year. It is ``gained`` from customers
     who start to pay, ``lost`` to those who stop, and ``upgraded`` or ``downgraded`` by the rest.
+    Of several changes on one day, only the last plan counts.
     """
     yearly = {plan: price.cents * 12 // price.months for plan, price in prices.items()}
     before = F.coalesce(_by_plan("previous_plan_id", yearly), F.lit(0))
@@ -100,11 +104,14 @@ def revenue_bridge(log: DataFrame, prices: Mapping[int, Price] = EXAMPLE_PRICES)
         "lost": after == 0,
     }
     moves = [sum_or_zero(F.when(test, after - before)).alias(name) for name, test in kinds.items()]
-    # The window sees one row per month.
+    in_order = Window.partitionBy("customer_id").orderBy("valid_from")
+    # This window sees one row per month.
     run_rate = F.sum(sum(map(F.col, kinds))).over(Window.orderBy("month_start"))
     return (
-        plan_changes(log)
-        .groupBy(month_start("start_date").alias("month_start"))
+        plan_periods(log)
+        .where(F.col("valid_from") < F.col("valid_to"))
+        .withColumn("previous_plan_id", F.lag("plan_id").over(in_order))
+        .groupBy(month_start("valid_from").alias("month_start"))
         .agg(*moves)
         .withColumn("run_rate", run_rate)
         .withColumns({name: from_cents(F.col(name)) for name in (*kinds, "run_rate")})
@@ -114,4 +121,4 @@ def revenue_bridge(log: DataFrame, prices: Mapping[int, Price] = EXAMPLE_PRICES)
 
 def _by_plan(plan: str, values: Mapping[int, int]) -> Column:
     entries = (F.lit(item) for entry in values.items() for item in entry)
-    return F.try_element_at(F.create_map(*entries), plan)
+    return F.try_element_at(F.create_map(*entries).cast("map<bigint, bigint>"), plan)

@@ -1,16 +1,17 @@
 """Estimate which current customers are about to churn.
 
 The model is a life table: the share of customers who churned within the horizon, by plan and time
-on that plan. It is learned by looking back at several earlier days whose outcomes are already
+on that plan. It is learned by looking back at earlier days whose outcomes are already
 known. Being made of counts, it is the same on every run and cluster.
 """
 
 import datetime
-from itertools import product
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countinghouse.functions.numbers import sum_or_zero
 from countinghouse.operators.skew import drop_hot_repeats
 from countinghouse.sources.inputs import local_table
 from countinghouse.subscriptions.history import (
@@ -26,9 +27,10 @@ LIVE_PLANS = (TRIAL, *PAID_PLANS)
 HORIZON_DAYS = 90
 # The first day of each band of time on a plan after the first. A trial lasts seven days.
 TENURE_BANDS = (7, 30, 60, 90, 120, 180, 270, 365)
-# The model looks back about once a month for two years.
-LOOK_BACKS = 24
+# The model looks back about once a month, through the whole history.
 LOOK_BACK_STEP_DAYS = 30
+# Earlier dates stand for "unknown", and would be looked back at thousands of times.
+FIRST_REAL_DAY = datetime.date(1970, 1, 2)
 # A band's rate is pulled toward its plan's as if by this many more customers.
 PRIOR_WEIGHT = 20
 
@@ -73,44 +75,46 @@ def life_table(
         _past_outcomes(log, day, horizon_days)
         .unionByName(every_cell, allowMissingColumns=True)
         .groupBy("plan_id", "tenure_band")
-        .agg(F.count("churned").alias("seen"), F.count_if("churned").alias("left"))
+        .agg(sum_or_zero("seen").alias("seen"), sum_or_zero("left").alias("left"))
         .select("plan_id", "tenure_band", rate.alias("churn_probability"))
     )
 
 
 def _past_outcomes(log: DataFrame, day: datetime.date, horizon_days: int) -> DataFrame:
-    """Each live customer's plan and tenure on each look-back day, and whether they then churned.
+    """For each spell on a live plan and each band: the looks that saw it, and saw it churn.
 
-    Look 0 is the last day whose horizon has passed, and each further look is a step earlier.
-    A history row is seen by the looks from its own date until the customer's next row.
+    The latest look is on the last day whose horizon has passed, and each other is a step earlier.
+    Looks are counted rather than listed, so a long history costs no more than a short one.
     """
     last_look = F.lit(day - datetime.timedelta(horizon_days))
 
-    def looks_since(date: Column | str) -> Column:
-        return F.greatest(F.floor(F.datediff(last_look, date) / LOOK_BACK_STEP_DAYS) + 1, F.lit(0))
+    def looks_since(date: str, plus_days: int = 0) -> Column:
+        days = F.datediff(last_look, date) - plus_days
+        return F.greatest(F.floor(days / LOOK_BACK_STEP_DAYS) + 1, F.lit(0))
 
-    known = log.where(in_history() & (F.col("start_date") <= day)).select(
-        "customer_id", "plan_id", "start_date"
-    )
+    def outcomes(band: int, first: int, after: int | None) -> Column:
+        too_late = F.greatest("after_end", looks_since("start_date", after) if after else F.lit(0))
+        seen = looks_since("start_date", first) - too_late
+        left = F.least(seen, F.col("near_churn") - too_late)
+        counts = F.greatest(seen, F.lit(0)).alias("seen"), F.greatest(left, F.lit(0)).alias("left")
+        return F.struct(F.lit(band).alias("tenure_band"), *counts)
+
+    known = log.where(in_history() & F.col("start_date").between(FIRST_REAL_DAY, day))
+    known = drop_hot_repeats(known.select("customer_id", "plan_id", "start_date"), ["customer_id"])
     customer = Window.partitionBy("customer_id")
     newest_first = customer.orderBy(F.desc("start_date"), F.desc("plan_id"))
     churn_date = F.when(F.col("plan_id") == CHURN, F.col("start_date"))
-    spells = drop_hot_repeats(known, ["customer_id"]).select(
-        "plan_id",
-        "start_date",
-        F.min(churn_date).over(newest_first).alias("next_churn"),
-        looks_since(F.lag("start_date").over(newest_first)).alias("newest_look"),
-        (F.least(looks_since("start_date"), F.lit(LOOK_BACKS)) - 1).alias("oldest_look"),
-    )
-
-    is_seen = F.col("plan_id").isin(*LIVE_PLANS) & (F.col("newest_look") <= F.col("oldest_look"))
-    look_day = F.date_sub(last_look, (F.col("look") * LOOK_BACK_STEP_DAYS).cast("int"))
-    churned = F.coalesce(F.datediff("next_churn", look_day) <= horizon_days, F.lit(False))
-    return (
-        spells.where(is_seen)
-        .withColumn("look", F.explode(F.sequence("newest_look", "oldest_look")))
-        .select("plan_id", _tenure_band(look_day).alias("tenure_band"), churned.alias("churned"))
-    )
+    ends = {
+        "next_churn": F.min(churn_date).over(newest_first),
+        "next_start": F.lag("start_date").over(newest_first),
+    }
+    looks = {
+        "near_churn": looks_since("next_churn", -horizon_days),
+        "after_end": looks_since("next_start"),
+    }
+    bands = [outcomes(n, *days) for n, days in enumerate(pairwise((0, *TENURE_BANDS, None)))]
+    spells = known.withColumns(ends).where(F.col("plan_id").isin(*LIVE_PLANS)).withColumns(looks)
+    return spells.select("plan_id", F.inline(F.array(*bands)))
 
 
 def _tenure_band(day: Column) -> Column:

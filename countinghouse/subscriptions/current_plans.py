@@ -24,47 +24,36 @@ def update_current_plans(
         current, changes = store.read(CURRENT_PLANS_TABLE), log
     else:
         in_snapshot = F.col("start_date") <= snapshot_day
-        current = store.replace(CURRENT_PLANS_TABLE, snapshot(log.where(in_snapshot)))
-        changes = log.where(~in_snapshot)
-    return store.replace(CURRENT_PLANS_TABLE, merge_changes(current, changes))
+        snapshot = _latest_rows(log.where(in_snapshot), snapshot_day)
+        current, changes = store.replace(CURRENT_PLANS_TABLE, snapshot), log.where(~in_snapshot)
+    merged = merge_changes(current, changes, snapshot_day)
+    return store.replace(CURRENT_PLANS_TABLE, merged).drop("snapshot_date")
 
 
-def snapshot(log: DataFrame) -> DataFrame:
-    """The table's starting content: each customer's latest history row, marked ``kept``."""
-    return _latest_rows(log).withColumns(
-        {"snapshot_plan_id": F.col("plan_id"), "outcome": F.lit("kept")}
-    )
-
-
-def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_changes(current: DataFrame, changes: DataFrame, snapshot_day: datetime.date) -> DataFrame:
     """The table after a batch of log rows, in which a customer's latest row wins.
 
-    ``outcome`` says how a row relates to the snapshot: ``kept``, ``updated`` or ``inserted``.
-    A change that is not newer than the stored row does nothing, so batches may repeat or come in
-    any order.
+    ``outcome`` says how a row relates to the snapshot: ``kept``, ``updated`` or ``inserted``. The
+    table also holds the date of the snapshot's row, so that a late row from before the snapshot
+    corrects it. Batches may therefore repeat or come in any order.
     """
-    incoming = _latest_rows(changes).select(
-        "customer_id",
-        F.col("plan_id").alias("new_plan_id"),
-        F.col("start_date").alias("new_start_date"),
-        history_order().alias("new_order"),
-    )
-    is_newer = F.col("plan_id").isNull() | (F.col("new_order") > history_order())
-    updates = {
-        "plan_id": F.col("new_plan_id"),
-        "start_date": F.col("new_start_date"),
-        "outcome": F.when(F.col("snapshot_plan_id").isNull(), "inserted").otherwise("updated"),
-    }
-    merged = {name: F.when(is_newer, new).otherwise(F.col(name)) for name, new in updates.items()}
-    return current.join(incoming, "customer_id", "full").withColumns(merged).select(current.columns)
+    latest = current.select("customer_id", "plan_id", "start_date")
+    in_snapshot = current.select("customer_id", "snapshot_plan_id", "snapshot_date")
+    known = latest.union(in_snapshot).union(changes.select(latest.columns))
+    return _latest_rows(known, snapshot_day)
 
 
-def _latest_rows(log: DataFrame) -> DataFrame:
+def _latest_rows(log: DataFrame, snapshot_day: datetime.date) -> DataFrame:
+    in_snapshot = F.col("start_date") <= snapshot_day
+    outcome = F.when(F.bool_and(in_snapshot), "kept").when(F.bool_or(in_snapshot), "updated")
     return (
         log.where(in_history())
         .groupBy("customer_id")
         .agg(
             F.max_by("plan_id", history_order()).alias("plan_id"),
             F.max("start_date").alias("start_date"),
+            F.max_by("plan_id", F.when(in_snapshot, history_order())).alias("snapshot_plan_id"),
+            F.max(F.when(in_snapshot, F.col("start_date"))).alias("snapshot_date"),
+            outcome.otherwise("inserted").alias("outcome"),
         )
     )

@@ -1,11 +1,12 @@
 """The subscription service's analyses, each run on a folder of input tables."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.sources.inputs import read_table
-from countinghouse.sources.schemas import SUBSCRIPTIONS
+from countinghouse.sources.schemas import PLANS, SUBSCRIPTIONS
 from countinghouse.sources.store import open_store
 from countinghouse.subscriptions import (
     BUSINESS,
@@ -18,6 +19,7 @@ from countinghouse.subscriptions import (
     history,
     retention,
 )
+from countinghouse.subscriptions.history import REPORT_YEAR, YEAR_END
 
 
 def total_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +54,9 @@ def trials_by_calendar_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.trials_by_calendar_month(_log(spark, data_dir))
 
 
-def events_after_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_after_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Plan changes since the report year ended."""
-    return funnel.events_after_year(_log(spark, data_dir))
+    return funnel.events_after_year(_log(spark, data_dir), year)
 
 
 def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,19 +74,19 @@ def plan_after_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.plan_after_trial(_log(spark, data_dir))
 
 
-def plan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_snapshot(spark: SparkSession, data_dir: str, day: datetime.date = YEAR_END) -> DataFrame:
     """Customers on each plan at the end of the report year."""
-    return funnel.plan_snapshot(_log(spark, data_dir))
+    return funnel.plan_snapshot(_log(spark, data_dir), day)
 
 
-def downgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+def downgrades(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Moves from pro monthly to basic monthly."""
-    return funnel.downgrades(_log(spark, data_dir))
+    return funnel.downgrades(_log(spark, data_dir), year)
 
 
-def annual_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_upgrades(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Annual plans taken in the report year."""
-    return annual.annual_upgrades(_log(spark, data_dir))
+    return annual.annual_upgrades(_log(spark, data_dir), year)
 
 
 def days_to_annual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,19 +109,19 @@ def plan_mix_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.plan_mix_forecast(_log(spark, data_dir))
 
 
-def payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment due by the end of the report year, at example prices."""
-    return billing.payments(_log(spark, data_dir))
+def payments(spark: SparkSession, data_dir: str, day: datetime.date | None = None) -> DataFrame:
+    """Every payment due up to a day, by default the log's last."""
+    return billing.payments(_log(spark, data_dir), _prices(spark, data_dir), day)
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How recurring revenue was gained and lost in each month, at example prices."""
-    return billing.revenue_bridge(_log(spark, data_dir))
+    """How recurring revenue was gained and lost in each month."""
+    return billing.revenue_bridge(_log(spark, data_dir), _prices(spark, data_dir))
 
 
-def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_scores(spark: SparkSession, data_dir: str, day: datetime.date = YEAR_END) -> DataFrame:
     """Each current customer's probability of churning within 90 days."""
-    return churn_model.churn_scores(_log(spark, data_dir))
+    return churn_model.churn_scores(_log(spark, data_dir), day)
 
 
 def store_current_plans(
@@ -137,3 +139,7 @@ def log_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SUBSCRIPTIONS)
+
+
+def _prices(spark: SparkSession, data_dir: str) -> dict[int, billing.Price]:
+    return billing.price_list(read_table(spark, data_dir, PLANS))

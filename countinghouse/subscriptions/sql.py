@@ -153,37 +153,46 @@ SELECT customer_id, arg_max(h.plan_id, step) AS plan_id, max(h.start_date) AS st
 FROM history h GROUP BY customer_id
 """
 
+_PRICES = """
+SELECT plan_id, price * 100::BIGINT AS cents, billing_months AS months
+FROM plans WHERE price > 0 AND billing_months > 0
+"""
+
 PAYMENTS = f"""
 WITH held AS (
     SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY period_no) AS held_no,
-           CASE plan_id WHEN 1 THEN 1000 WHEN 2 THEN 2000 WHEN 3 THEN 20000 END AS cents,
-           if(plan_id = 3, 12, 1) AS months
+           (SELECT max(start_date) FROM subscriptions WHERE start_date < '9999-12-31') AS through
     FROM ({PLAN_PERIODS}) WHERE valid_from < valid_to
 ), cycles AS (
-    SELECT *, unnest(generate_series(0, 12 * (2021 - year(valid_from)), months)) AS month_no
-    FROM held WHERE cents IS NOT NULL
+    SELECT held.*, cents, months,
+           unnest(generate_series(0, date_diff('month', valid_from, through), months)) AS month_no
+    FROM held JOIN ({_PRICES}) USING (plan_id)
 ), due AS (
     SELECT *, (valid_from + to_months(month_no))::DATE AS payment_date,
            (valid_from + to_months(month_no + months))::DATE AS paid_to,
-           {rounded("cents::BIGINT * (paid_to - valid_to)", "paid_to - payment_date")} AS unused
-    FROM cycles WHERE payment_date < valid_to AND year(payment_date) <= 2020
+           {rounded("cents * (paid_to - valid_to)", "paid_to - payment_date")} AS unused
+    FROM cycles WHERE payment_date < valid_to AND payment_date <= through
 ), credited AS (
     SELECT *, row_number() OVER in_order AS payment_no,
-           if(lag(held_no) OVER in_order = held_no - 1, least(lag(unused) OVER in_order, cents), 0)
-               AS off
+           if(lag(held_no) OVER in_order = held_no - 1, lag(unused) OVER in_order, 0) AS granted
     FROM due WINDOW in_order AS (PARTITION BY customer_id ORDER BY payment_date)
+), settled AS (
+    SELECT *, greatest(0, list_reduce(
+        list(cents - granted) OVER (PARTITION BY customer_id ORDER BY payment_no),
+        lambda owed, charge: least(owed, 0) + charge)) AS paid
+    FROM credited
 )
-SELECT customer_id, payment_no, payment_date, plan_id, (off * 0.01)::DECIMAL(18, 2) AS credit,
-       ((cents - off) * 0.01)::DECIMAL(18, 2) AS amount
-FROM credited
+SELECT customer_id, payment_no, payment_date, plan_id,
+       ((cents - paid) * 0.01)::DECIMAL(18, 2) AS credit, (paid * 0.01)::DECIMAL(18, 2) AS amount
+FROM settled
 """
 
 REVENUE_BRIDGE = f"""
 WITH rates AS (
     SELECT date_trunc('month', valid_from)::DATE AS month_start,
-           CASE plan_id WHEN 1 THEN 120 WHEN 2 THEN 240 WHEN 3 THEN 200 ELSE 0 END AS rate,
+           coalesce(cents * 12 // months, 0) * 0.01 AS rate,
            rate - lag(rate, 1, 0) OVER (PARTITION BY customer_id ORDER BY period_no) AS change
-    FROM ({PLAN_PERIODS})
+    FROM ({PLAN_PERIODS}) LEFT JOIN ({_PRICES}) USING (plan_id) WHERE valid_from < valid_to
 )
 SELECT month_start,
        sum(if(change = rate, change, 0))::DECIMAL(18, 2) AS gained,

@@ -10,6 +10,13 @@ from tests.support import day, moment
 
 Tables = dict[InputTable, list[tuple]]
 
+PLANS = [
+    (0, "trial", 0, None),
+    (1, "basic monthly", 10, 1),
+    (2, "pro monthly", 20, 1),
+    (3, "pro annual", 200, 12),
+    (4, "churn", None, None),
+]
 NO_VALUE = [None, "", "  ", "null", " NULL ", "Null"]
 NUMBERS = (
     "7|7.5km| 7.25 KM|7,5|about 5|0|0.0 km|-0|0.004|0.005|-0.005|.5|-.5|+3|3.|1e3|-2.675|12.345|"
@@ -35,9 +42,10 @@ AWKWARD_TIMES = [
 
 
 def odd_tables(seed: int) -> Tables:
-    """All twelve tables. They keep only the promises about keys that real inputs keep."""
+    """All thirteen tables. They keep only the promises about keys that real inputs keep."""
     chance = random.Random(seed)
-    return _diner(chance) | _pizza(chance) | _subscriptions(chance) | _bank(chance)
+    tables = _diner(chance) | _pizza(chance) | _subscriptions(chance) | _bank(chance)
+    return tables | {schemas.PLANS: PLANS}
 
 
 def with_hot_keys(tables: Tables) -> Tables:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from countinghouse.functions.dates import OPEN_END
-from countinghouse.sources.schemas import SUBSCRIPTIONS
+from countinghouse.sources.schemas import PLANS, SUBSCRIPTIONS
 from countinghouse.sources.store import TableStore
 from countinghouse.subscriptions import annual, billing, current_plans, funnel, history, retention
 from countinghouse.subscriptions.history import (
@@ -17,6 +17,7 @@ from countinghouse.subscriptions.history import (
     PRO_MONTHLY,
     TRIAL,
 )
+from tests import odd_tables
 from tests.support import Stopped, day, rows, stopping_at
 
 
@@ -91,7 +92,36 @@ def test_a_returning_customer_pays_again(log):
     ]
 
 
-def test_payments_follow_the_start_day_and_credit_unused_days(log):
+@pytest.fixture
+def prices(table):
+    return billing.price_list(table(PLANS, *odd_tables.PLANS))
+
+
+def test_credit_is_carried_until_it_is_used_up(log, prices):
+    # 355 of the year's 365 days are unused, which is $194.52. The last row dates the log.
+    switch = (1, PRO_ANNUAL, "2020-09-01"), (1, BASIC_MONTHLY, "2020-09-11")
+    paid = billing.payments(log(*switch, (2, TRIAL, "2022-05-11")), prices)
+    amounts = [amount for _, amount in rows(paid, "payment_no", "amount")]
+    assert amounts == [200, *[0] * 19, Decimal("5.48"), 10]
+
+
+def test_a_plan_dropped_on_its_first_day_moves_no_revenue(log, prices):
+    changes = log((1, PRO_MONTHLY, "2020-03-05"), (1, CHURN, "2020-03-05"))
+    assert rows(billing.revenue_bridge(changes, prices)) == [(day("2020-03-01"), 0, 0, 0, 0, 0)]
+
+
+def test_late_rows_from_before_the_snapshot_correct_it(spark, log, tmp_path):
+    store = TableStore(spark, tmp_path)
+    current_plans.update_current_plans(log((1, 1, "2020-05-01"), (3, 2, "2021-02-01")), store)
+    late = log((1, 2, "2020-12-21"), (2, 0, "2020-12-21"), (3, 1, "2020-12-21"))
+    assert rows(current_plans.update_current_plans(late, store)) == [
+        (1, 2, day("2020-12-21"), 2, "kept"),
+        (2, 0, day("2020-12-21"), 0, "kept"),
+        (3, 2, day("2021-02-01"), 1, "updated"),
+    ]
+
+
+def test_payments_follow_the_start_day_and_credit_unused_days(log, prices):
     changes = log(
         (1, TRIAL, "2020-01-24"),
         (1, BASIC_MONTHLY, "2020-01-31"),
@@ -99,7 +129,7 @@ def test_payments_follow_the_start_day_and_credit_unused_days(log):
         (1, CHURN, "2020-05-15"),
         (1, PRO_ANNUAL, "2020-12-31"),
     )
-    paid = rows(billing.payments(changes), "payment_no", "payment_date", "amount")
+    paid = rows(billing.payments(changes, prices), "payment_no", "payment_date", "amount")
     assert [(number, str(date), amount) for number, date, amount in paid] == [
         (1, "2020-01-31", 10),
         (2, "2020-02-29", 10),
@@ -107,7 +137,7 @@ def test_payments_follow_the_start_day_and_credit_unused_days(log):
         (4, "2020-04-15", 20 - Decimal(10) * 15 / 30),
         (5, "2020-12-31", 200),
     ]
-    assert [row[1:] for row in rows(billing.revenue_bridge(changes))] == [
+    assert [row[1:] for row in rows(billing.revenue_bridge(changes, prices))] == [
         (120, 0, 0, 0, 120),
         (0, 120, 0, 0, 240),
         (0, 0, 0, -240, 0),
