@@ -11,13 +11,16 @@ from pyspark.sql import SparkSession
 # How many actions one call of run_concurrently has in flight.
 MAX_CONCURRENT_JOBS = 8
 
-# Used by build_session wherever neither the caller nor the cluster has chosen a value.
-RECOMMENDED_SETTINGS = {
-    # Streaming state has one entry per customer, which would outgrow the executors' heaps.
+# Streaming state has one entry per customer, which would outgrow the executors' heaps.
+STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Used by build_session wherever neither the caller nor the cluster has chosen a value.
+RECOMMENDED_SETTINGS = {
+    **STATE_STORE_SETTINGS,
     # Lets a join skip its sorts once Spark has measured that the smaller side fits in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }

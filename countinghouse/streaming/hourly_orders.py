@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from countinghouse.functions.dates import hour_start
 from countinghouse.sources.schemas import CUSTOMER_ORDERS
-from countinghouse.streaming.job import StreamJob, within_range_of
-from countinghouse.streaming.tables import AppendTable, TotalsTable
+from countinghouse.streaming.job import StreamJob
+from countinghouse.streaming.tables import StateTable, TotalsTable
 
 # The day is stored beside the hour, so that a batch can skip the files of days it does not touch.
 ORDER_HOUR = ["day", "hour_start", "order_id"]
@@ -27,7 +27,7 @@ class HourlyOrders(StreamJob):
         super().__init__(spark, output_dir)
         counts = "hour_start timestamp_ntz, pizza_count bigint, order_count bigint"
         seen = f"day date, order_id bigint, {counts}"
-        self.seen = AppendTable(spark, f"{self.folder}/seen_orders", seen)
+        self.seen = StateTable(spark, f"{self.folder}/seen_orders", seen, key="day")
         self.counts = TotalsTable(spark, f"{self.folder}/hourly_counts", counts, ["hour_start"])
 
     def prepare(self, lines: DataFrame) -> DataFrame:
@@ -37,9 +37,11 @@ class HourlyOrders(StreamJob):
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        first_sight = F.col("order_count") == 1
+        self.seen.merge(batch_id, lambda seen: seen.where(first_sight))
         counted = (
-            within_range_of(self.seen.read(before=batch_id), batch, "day")
-            .where(F.col("order_count") == 1)
+            self.seen.near(batch, before=batch_id)
+            .where(first_sight)
             .select(*ORDER_HOUR, F.lit(True).alias("counted"))
         )
         arrived = (

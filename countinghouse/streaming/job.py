@@ -4,9 +4,9 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from countinghouse.session import STATE_STORE_SETTINGS, prefer_settings
 from countinghouse.sources.schemas import InputTable
 from countinghouse.sources.scratch import output_folder
 from countinghouse.streaming.feeds import read_feed
@@ -53,8 +53,10 @@ class StreamJob(ABC):
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run on streams from any replayable source, one for each of :attr:`inputs`.
 
-        Without ``every`` the query ends once it has worked off what has arrived so far.
+        Without ``every`` the query ends once it has worked off what has arrived so far. State
+        goes to RocksDB unless the session has chosen another store.
         """
+        prefer_settings(self.spark, STATE_STORE_SETTINGS)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*feeds)
@@ -67,13 +69,3 @@ class StreamJob(ABC):
 
     def _feeds(self, data_dir: str, min_batches: int) -> list[DataFrame]:
         return [read_feed(self.spark, data_dir, t, self.folder, min_batches) for t in self.inputs]
-
-
-def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose value lies between the batch's smallest and largest.
-
-    The bounds are constants, so Parquet's statistics skip the files outside them. Where values grow
-    with time, a batch then costs as much as its rows are late, not as much as the history is long.
-    """
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(lowest, highest))

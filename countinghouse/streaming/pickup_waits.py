@@ -8,8 +8,8 @@ from countinghouse.pizza.cleaning import clean_dispatch
 from countinghouse.pizza.delivery import wait_minutes
 from countinghouse.session import run_concurrently
 from countinghouse.sources.schemas import CUSTOMER_ORDERS, RUNNER_ORDERS
-from countinghouse.streaming.job import StreamJob, within_range_of
-from countinghouse.streaming.tables import AppendTable
+from countinghouse.streaming.job import StreamJob
+from countinghouse.streaming.tables import AppendTable, StateTable
 
 
 class PickupWaits(StreamJob):
@@ -18,6 +18,7 @@ class PickupWaits(StreamJob):
     New lines are matched with all pickups so far, and new pickups with all earlier lines. An
     order is reported once, so each line is matched once. Both sides are kept in tables: Spark's
     own join of two streams would keep them in the executors for good, a huge order in one task.
+    Matched lines are dropped whenever their table is merged.
     """
 
     name = "pickup_waits"
@@ -25,15 +26,17 @@ class PickupWaits(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.lines = AppendTable(
+        self.lines = StateTable(
             spark,
             f"{self.folder}/lines",
             "order_id bigint, pizza_id bigint, order_time timestamp_ntz",
+            key="order_id",
         )
-        self.pickups = AppendTable(
+        self.pickups = StateTable(
             spark,
             f"{self.folder}/pickups",
             "order_id bigint, runner_id bigint, pickup_time timestamp_ntz",
+            key="order_id",
         )
         self.waits = AppendTable(
             spark,
@@ -58,9 +61,11 @@ class PickupWaits(StreamJob):
                 lambda: self.pickups.append(pickups, batch_id),
             ],
         )
+        self.pickups.merge(batch_id, lambda reports: reports)
+        self.lines.merge(batch_id, lambda stored: self._unmatched(stored, batch_id))
         new_lines, new_pickups = self.lines.read(since=batch_id), self.pickups.read(since=batch_id)
-        all_pickups = within_range_of(self.pickups.read(), new_lines, "order_id")
-        earlier_lines = within_range_of(self.lines.read(before=batch_id), new_pickups, "order_id")
+        all_pickups = self.pickups.near(new_lines, before=batch_id + 1)
+        earlier_lines = self.lines.near(new_pickups, before=batch_id)
         matched = lookup_join(new_lines, all_pickups, ["order_id"]).unionByName(
             lookup_join(earlier_lines, new_pickups, ["order_id"])
         )
@@ -68,3 +73,6 @@ class PickupWaits(StreamJob):
 
     def result(self) -> DataFrame:
         return self.waits.read()
+
+    def _unmatched(self, lines: DataFrame, before: int) -> DataFrame:
+        return lookup_join(lines, self.pickups.near(lines, before), ["order_id"], "left_anti")

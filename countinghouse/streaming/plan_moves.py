@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.sources.schemas import SUBSCRIPTIONS
 from countinghouse.streaming.job import StreamJob
-from countinghouse.streaming.tables import AppendTable, TotalsTable
+from countinghouse.streaming.tables import StateTable, TotalsTable
 from countinghouse.subscriptions.history import in_history
 
 
@@ -14,7 +14,7 @@ class PlanMoves(StreamJob):
 
     A late row can fall between two known ones and undo the move between them. So for the customers
     in a batch, and only for them, the moves of their history before it are taken off the counts
-    and the moves of their history with it are added. A batch's repeats are dropped as it is stored.
+    and the moves of their history with it are added. Repeats go whenever history is written.
     """
 
     name = "plan_moves"
@@ -22,9 +22,8 @@ class PlanMoves(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.history = AppendTable(
-            spark, f"{self.folder}/history", "customer_id bigint, plan_id int, start_date date"
-        )
+        columns = "customer_id bigint, plan_id int, start_date date"
+        self.history = StateTable(spark, f"{self.folder}/history", columns, key="customer_id")
         self.counts = TotalsTable(
             spark,
             f"{self.folder}/move_counts",
@@ -37,8 +36,9 @@ class PlanMoves(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.history.append(batch.distinct(), batch_id)
+        self.history.merge(batch_id, lambda history: history.distinct())
         arrived = self.history.read(since=batch_id)
-        earlier = self.history.read(before=batch_id).join(arrived, "customer_id", "left_semi")
+        earlier = self.history.near(arrived, batch_id).join(arrived, "customer_id", "left_semi")
         self.counts.add(_corrections(earlier, arrived), batch_id)
 
     def result(self) -> DataFrame:

@@ -4,13 +4,20 @@ Spark hands a batch to ``foreachBatch`` again if the job stopped before recordin
 batch is therefore stored as the version with its number, and is skipped if that already exists.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
+from countinghouse.operators.skew import Step
 from countinghouse.sources import versions
 from countinghouse.sources.inputs import local_table
 
+# A batch's range of keys is cut into this many cells, of which it reads those that it touches.
+KEY_CELLS = 128
+
 
 class AppendTable:
     """A table to which each batch adds rows."""
@@ -19,34 +26,106 @@ class AppendTable:
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(columns)
+        # A table has one writer, which lists it once and then knows what it holds.
+        self._written: dict[int, str] | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Store a batch's rows, and say whether that was still to do."""
-        latest = max(self.batches(), default=-1)
+        written = self._folders()
+        latest = max(written, default=-1)
         if batch_id not in (latest, latest + 1):
             raise RuntimeError(
                 f"Batch {batch_id} does not follow on from {self.folder}. "
                 "The table or the stream's checkpoint has been lost."
             )
         if latest < batch_id:
-            versions.write_version(rows.to(self.schema), self.folder, batch_id)
+            self._written = None
+            folder = versions.write_version(rows.to(self.schema), self.folder, batch_id)
+            self._written = written | {batch_id: folder}
         return latest < batch_id
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""
-        return list(versions.complete_versions(self.spark, self.folder))
+        return list(self._folders())
 
     def read(self, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those in a range of numbers."""
         folders = [
             folder
-            for number, folder in versions.complete_versions(self.spark, self.folder).items()
+            for number, folder in self._folders().items()
             if number >= since and (before is None or number < before)
         ]
+        return self._read(folders)
+
+    def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return local_table(self.spark, [], self.schema)
         return versions.read_versions(self.spark, *folders, schema=self.schema)
 
+    def _folders(self) -> dict[int, str]:
+        return self._written or versions.complete_versions(self.spark, self.folder)
+
+
+class StateTable(AppendTable):
+    """An :class:`AppendTable` in which each batch looks up the earlier rows with its own keys.
+
+    Every ``FAN_IN`` batches are merged into a run that is sorted by the key, every ``FAN_IN`` runs
+    into a longer one, and so on. The folders that a lookup opens, and the times that a row is
+    rewritten, grow only with the logarithm of the number of batches.
+    """
+
+    # Part of the stored layout: changing it makes existing runs unreadable.
+    FAN_IN = 8
+
+    def __init__(self, spark: SparkSession, folder: str, columns: str, key: str):
+        super().__init__(spark, folder, columns)
+        self.key = key
+        self._runs = versions.complete_versions(spark, f"{folder}_runs")
+
+    def merge(self, batch_id: int, tidy: Step) -> None:
+        """Write the run that ends before this batch, if one is due, with what ``tidy`` keeps."""
+        if batch_id and batch_id % self.FAN_IN == 0 and batch_id not in self._runs:
+            rows = tidy(self.earlier(batch_id, since=self._run_start(batch_id))).to(self.schema)
+            folder = versions.write_version(rows.orderBy(self.key), f"{self.folder}_runs", batch_id)
+            self._runs[batch_id] = folder
+
+    def earlier(self, before: int, since: int = 0) -> DataFrame:
+        """The rows of a range of batches, from the fewest runs and batches that cover it."""
+        batches, folders = self._folders(), []
+        while before > since:
+            folders.append(self._runs.get(before) or batches[before - 1])
+            before = self._run_start(before) if before in self._runs else before - 1
+        return self._read(folders)
+
+    def near(self, batch: DataFrame, before: int) -> DataFrame:
+        """Those of the :meth:`earlier` rows whose keys lie in the stretches that a batch touches.
+
+        The bounds are constants, so Parquet's statistics skip the files and pages between them,
+        and one very late row adds only its own stretch.
+        """
+        key = F.col(self.key)
+        tests = [key.between(*stretch) for stretch in self._stretches(batch)] if before else []
+        return self.earlier(before).where(reduce(or_, tests, F.lit(False)))
+
+    def _stretches(self, batch: DataFrame) -> list[tuple]:
+        is_date = isinstance(self.schema[self.key].dataType, DateType)
+        number = (F.unix_date(self.key) if is_date else F.col(self.key)).cast("double")
+        lowest, highest = batch.agg(F.min(number), F.max(number)).first()
+        if lowest is None:
+            return []
+        cell = F.floor((number - lowest) / (highest - lowest + 1) * KEY_CELLS)
+        cells = batch.where(number.isNotNull()).groupBy(cell).agg(F.min(self.key), F.max(self.key))
+        by_last_cell = {}
+        for place, first, last in sorted(cells.collect()):
+            by_last_cell[place] = by_last_cell.pop(place - 1, (first,))[0], last
+        return list(by_last_cell.values())
+
+    def _run_start(self, end: int) -> int:
+        length = self.FAN_IN
+        while end % (length * self.FAN_IN) == 0:
+            length *= self.FAN_IN
+        return end - length
+
 
 class TotalsTable:
     """A short table of counts by key, stored whole after each batch's increases and decreases."""

@@ -15,12 +15,13 @@ from countinghouse.streaming.hourly_orders import HourlyOrders
 from countinghouse.streaming.job import BACKLOG_BATCHES
 from countinghouse.streaming.pickup_waits import PickupWaits
 from countinghouse.streaming.plan_moves import PlanMoves
-from countinghouse.streaming.tables import AppendTable, UpsertTable
+from countinghouse.streaming.tables import AppendTable, StateTable, UpsertTable
 from countinghouse.subscriptions.sql import PLAN_MOVES
 from tests.odd_tables import odd_tables
 from tests.support import (
     assert_matches_sql,
     day,
+    plan_text,
     rows,
     settings,
     stopping_at,
@@ -118,3 +119,34 @@ def test_compaction_keeps_each_keys_newest_row(spark, table, tmp_path, monkeypat
         latest.upsert(table(columns, *changes.items()), batch_id)
         expected |= changes
         assert rows(latest.read()) == sorted(expected.items())
+
+
+def test_after_fifty_batches_a_small_one_reads_little_of_the_state(spark, table, tmp_path):
+    state = StateTable(spark, str(tmp_path / "state"), "id bigint", key="id")
+    for batch_id in range(50):
+        state.append(spark.range(100 * batch_id, 100 * batch_id + 100, numPartitions=1), batch_id)
+        state.merge(batch_id, lambda stored: stored)
+    reopened = StateTable(spark, str(tmp_path / "state"), "id bigint", key="id")
+    assert rows(reopened.earlier(50)) == [(number,) for number in range(5000)]
+    assert len({Path(name).parent for name in reopened.earlier(50).inputFiles()}) == 8
+    looked_up = reopened.near(table("id bigint", (3,), (4990,), (4992,)), before=50)
+    assert rows(looked_up) == [(3,), (4990,), (4991,), (4992,)]
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(id,3)" in plan_text(looked_up, "formatted")
+
+
+@pytest.mark.parametrize("job", [HourlyOrders, PickupWaits, PlanMoves])
+def test_merged_state_gives_the_same_table_after_a_stop(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(StateTable, "FAN_IN", 2)
+    monkeypatch.setattr("countinghouse.streaming.job.BACKLOG_BATCHES", 6)
+    tables = {feed: odd_tables(seed=4)[feed] for feed in job.inputs}
+    for content in tables.values():
+        random.Random(5).shuffle(content)
+    data_dir = write_tables(tmp_path / "in", tables)
+    with stopping_at("_runs", number=4), pytest.raises(StreamingQueryException):
+        job(spark, tmp_path).catch_up(data_dir)
+    assert_matches_sql(job(spark, tmp_path).catch_up(data_dir), data_dir, STATEMENTS[job])
+
+
+def test_balances_use_rocksdb_in_a_session_that_chose_nothing(spark, odd_dir, tmp_path):
+    Balances(spark.newSession(), tmp_path).catch_up(odd_dir)
+    assert list(tmp_path.glob("streams/balances/checkpoint/state/**/*.changelog"))
