@@ -1,18 +1,19 @@
 """Readable descriptions of the pizzas ordered, for the kitchen.
 
-Customers ask for the same changes again and again, so each text is worked out once per distinct
-list and then looked up. The lines themselves are never split into toppings and regrouped. Names
-sort by code point, and ids of no known topping are ignored.
+The menu goes into the plan as constants, so each text is made where its line is read, with no
+join. Names sort by code point, and ids of no known topping are ignored.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.numbers import bit
 from countinghouse.functions.text import id_list, leading_id
-from countinghouse.operators.joins import lookup_join
-from countinghouse.pizza.cleaning import LISTS, VARIANT
-from countinghouse.sources.scratch import materialize
+
+# A menu with more pizzas or toppings than this is refused as a mistake.
+MAX_MENU_ROWS = 10_000
 
 
 def order_labels(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -21,20 +22,15 @@ def order_labels(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> D
     * ``order_item``: ``Quayside - Include Fig,Leek - Exclude Capers``
     * ``ticket_item``: ``Quayside - Exclude Capers - Extra Fig, Leek``
     """
-    lists = lines.select(F.explode(F.array(*LISTS)).alias("list")).dropna().distinct()
-    names = _each_topping(lists, id_list("list"), toppings).groupBy("list").agg(_sorted_names())
-    names = materialize(names, "list-names")
-
-    named = lookup_join(lines, recipes, ["pizza_id"], "left")
-    named = lookup_join(named, names.toDF("extras", "added"), ["extras"], "left")
-    named = lookup_join(named, names.toDF("exclusions", "removed"), ["exclusions"], "left")
+    menu = _Menu(recipes, toppings)
+    changes = {"added": menu.names(id_list("extras")), "removed": menu.names(id_list("exclusions"))}
     order_item = F.concat(
-        "pizza_name", _section("Include", "added", ","), _section("Exclude", "removed", ",")
+        menu.pizza_name, _section("Include", "added", ","), _section("Exclude", "removed", ",")
     )
     ticket_item = F.concat(
-        "pizza_name", _section("Exclude", "removed", ", "), _section("Extra", "added", ", ")
+        menu.pizza_name, _section("Exclude", "removed", ", "), _section("Extra", "added", ", ")
     )
-    return named.select(
+    return lines.withColumns(changes).select(
         "order_id", "customer_id", order_item.alias("order_item"), ticket_item.alias("ticket_item")
     )
 
@@ -45,25 +41,19 @@ def ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFrame)
     A topping gets one portion if it is in the recipe and not excluded, and one more each time it
     is listed as an extra.
     """
-    # A null would match nothing when the texts are looked up.
-    lines = lines.fillna("", LISTS)
-    kept = F.array_except(id_list("toppings"), id_list("exclusions"))
-    variants = lookup_join(lines.select(VARIANT).distinct(), recipes, ["pizza_id"]).select(
-        *VARIANT, F.concat(kept, id_list("extras")).alias("portions")
-    )
-    times = F.size("portions") - F.size(F.array_remove("portions", F.col("topping_id")))
-    entry = F.concat_ws("x", F.when(times > 1, times), "topping_name").alias("entry")
-    entries = F.sort_array(F.collect_list(F.struct("topping_name", "topping_id", entry)))
-    texts = (
-        _each_topping(variants, F.col("portions"), toppings)
-        .groupBy(*VARIANT)
-        .agg(F.array_join(entries["entry"], ", ").alias("entries"))
-    )
+    menu = _Menu(recipes, toppings)
+    portions = F.concat(F.array_except(menu.recipe, id_list("exclusions")), id_list("extras"))
+
+    def entry(topping_id: Column) -> Column:
+        times = F.size("portions") - F.size(F.array_remove("portions", topping_id))
+        return F.concat_ws("x", F.when(times > 1, times), menu.name(topping_id))
 
-    on_menu = lookup_join(lines, recipes, ["pizza_id"])
-    text = F.concat("pizza_name", F.lit(" : "), F.coalesce("entries", F.lit("")))
-    return lookup_join(on_menu, materialize(texts, "variant-texts"), VARIANT, "left").select(
-        "order_id", "customer_id", "pizza_id", text.alias("ingredient_list")
+    entries = F.transform(menu.in_order(F.col("portions")), entry)
+    text = F.concat(menu.pizza_name, F.lit(" : "), F.array_join(entries, ", "))
+    return (
+        lines.where(menu.pizza_name.isNotNull())
+        .withColumn("portions", portions)
+        .select("order_id", "customer_id", "pizza_id", text.alias("ingredient_list"))
     )
 
 
@@ -75,55 +65,58 @@ def ingredient_summaries(lines: DataFrame, recipes: DataFrame, toppings: DataFra
     character of a list, and the recipe after it loses only the first exclusion. Lines with
     nothing left of their recipe are dropped.
     """
-    variant = ["pizza_id", "exclusions"]
-    # A null would match nothing when the texts are looked up.
-    lines = lines.fillna("", "exclusions")
-    exclusions = F.nullif("exclusions", F.lit(""))
-    variants = lookup_join(lines.select(variant).distinct(), recipes, ["pizza_id"])
-    kept = F.array_except(id_list("toppings"), F.array(leading_id(exclusions)))
-    recipe_texts = (
-        _each_topping(variants, kept, toppings)
-        .groupBy(*variant, "pizza_name")
-        .agg(F.array_join(_sorted_names(), ",").alias("kept"))
-    )
-
-    merged = lines.groupBy("order_id", *variant).agg(
+    menu = _Menu(recipes, toppings)
+    merged = lines.groupBy("order_id", "pizza_id", "exclusions").agg(
         F.min("customer_id").alias("customer_id"),
         F.min("extras").alias("extras"),
         F.bit_or(_digit_bit("extras", 1).bitwiseOR(_digit_bit("extras", -1))).alias("digits"),
     )
-    added = F.coalesce("added", F.lit(""))
-    text = F.concat("pizza_name", F.lit(" : "), added, F.lit(" 2X "), "kept")
-    return (
-        lookup_join(merged, materialize(recipe_texts, "recipe-texts"), variant)
-        .join(F.broadcast(_digit_set_names(toppings)), "digits", "left")
-        .withColumns({"exclusions": exclusions, "ingredient_list": text})
-        .select("order_id", "customer_id", "pizza_id", "extras", "exclusions", "ingredient_list")
+    digits = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda digit: F.getbit("digits", digit) == 1)
+    kept = F.array_except(menu.recipe, F.array(leading_id("exclusions")))
+    added, rest = (F.array_join(menu.names(ids), ",") for ids in (digits, kept))
+    text = F.concat(menu.pizza_name, F.lit(" : "), added, F.lit(" 2X "), rest)
+    return merged.where(F.size(menu.in_order(kept)) > 0).select(
+        "order_id", "customer_id", "pizza_id", "extras", "exclusions", text.alias("ingredient_list")
     )
 
 
-def _each_topping(rows: DataFrame, ids: Column, toppings: DataFrame) -> DataFrame:
-    """Each row once for every known topping among its ids, with the topping's id and name."""
-    each_id = rows.withColumn("topping_id", F.explode(F.array_distinct(ids)))
-    return lookup_join(each_id, toppings, ["topping_id"])
+class _Menu:
+    """Constant lookups: the name and recipe of a line's pizza, and the names of toppings."""
+
+    def __init__(self, recipes: DataFrame, toppings: DataFrame):
+        details = F.struct("pizza_name", id_list("toppings").alias("recipe")).alias("details")
+        pizzas = F.map_from_entries(_constant(recipes.select("pizza_id", details)))
+        pizza = F.try_element_at(pizzas, "pizza_id")
+        self.pizza_name, self.recipe = pizza.pizza_name, pizza.recipe
+        named = toppings.select("topping_id", "topping_name")
+        self._toppings = _constant(named.orderBy("topping_name", "topping_id"))
+
+    def in_order(self, ids: Column) -> Column:
+        """The known ids, once each, by name and then by id."""
+        return F.array_intersect(self._toppings.topping_id, ids)
 
+    def name(self, topping_id: Column) -> Column:
+        """A topping's name."""
+        return F.try_element_at(F.map_from_entries(self._toppings), topping_id)
 
-def _sorted_names() -> Column:
-    return F.sort_array(F.collect_set("topping_name"))
+    def names(self, ids: Column) -> Column:
+        """The sorted, distinct names of the known ids."""
+        return F.array_distinct(F.transform(self.in_order(ids), self.name))
+
+
+def _constant(table: DataFrame) -> Column:
+    """A short table as an array of structs."""
+    rows = [row.asDict(recursive=True) for row in table.take(MAX_MENU_ROWS + 1)]
+    if len(rows) > MAX_MENU_ROWS:
+        raise ValueError(f"A menu has {MAX_MENU_ROWS} pizzas and toppings at most")
+    return F.from_json(F.lit(json.dumps(rows)), f"array<{table.schema.simpleString()}>")
 
 
 def _section(heading: str, names: str, separator: str) -> Column:
-    return F.coalesce(F.concat(F.lit(f" - {heading} "), F.array_join(names, separator)), F.lit(""))
+    listed = F.concat(F.lit(f" - {heading} "), F.array_join(names, separator))
+    return F.when(F.size(names) > 0, listed).otherwise("")
 
 
 def _digit_bit(text: str, position: int) -> Column:
     """The bit numbered by the character at a position, where anything but a digit reads as 0."""
     return bit(F.instr(F.lit("123456789"), F.substring(text, position, 1)))
-
-
-def _digit_set_names(toppings: DataFrame) -> DataFrame:
-    """The names ``added`` by each set of ``digits``, held as bits: 1,024 rows at most."""
-    digit_sets = toppings.sparkSession.range(2**10, numPartitions=1).toDF("digits")
-    ids = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda digit: F.getbit("digits", digit) == 1)
-    named = _each_topping(digit_sets, ids, toppings)
-    return named.groupBy("digits").agg(F.array_join(_sorted_names(), ",").alias("added"))
