@@ -36,6 +36,32 @@ def rounded_mean(value: Column | str, digits: int = 0) -> Column:
     return rounded_ratio(F.sum(value), F.count(value), digits)
 
 
+def mean_of_parts(number: Column, weight: Column) -> Column:
+    """Aggregate: the weighted mean, to 2 decimals, of numbers that ``number_parts`` has read.
+
+    Which way the mean rounds depends only on the whole thousandths of the exact total.
+    """
+    # With a wider weight the products would exceed 38 digits, and Spark would drop decimals.
+    coarse, fine = (
+        sum_or_zero(number[part] * weight.cast("decimal(13,0)")) for part in ("thousandths", "rest")
+    )
+    down, up = coarse + F.floor(fine), coarse + F.ceil(fine)
+    exact = rounded_ratio(F.when(down < 0, up).otherwise(down), F.sum(weight) * 1000, 2)
+    return exact + F.round(F.try_divide(sum_or_zero(number.huge * weight), F.sum(weight)), 2)
+
+
+def least_squares(y: Column, x: Column) -> tuple[Column, Column, Column]:
+    """Aggregates: slope and intercept, null unless x varies, and correlation, unless y does too."""
+    # Spark's own test for zero variance can miss, because merged moments are inexact.
+    x_varies, y_varies = (F.min(value) < F.max(value) for value in (x, y))
+    correlation = F.try_divide(F.covar_pop(y, x), F.stddev_pop(y) * F.stddev_pop(x))
+    return (
+        F.when(x_varies, F.regr_slope(y, x)),
+        F.when(x_varies, F.regr_intercept(y, x)),
+        F.when(x_varies & y_varies, correlation),
+    )
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """Aggregate: the sum, or 0 when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -29,6 +29,22 @@ def leading_decimal(text: Column | str, precision: int, scale: int) -> Column:
     return _extract(text, _LEADING_NUMBER).try_cast(DecimalType(precision, scale))
 
 
+def number_parts(text: Column | str) -> Column:
+    """The number that starts the text, in parts that together hold more than any one type.
+
+    They are its whole ``thousandths`` and the ``rest`` of a thousandth, to 24 more digits. From
+    10^15 on, where a double has no hundredths, it is ``huge`` instead. Absent parts are null.
+    """
+    number = _extract(text, _LEADING_NUMBER)
+    coarse = F.regexp_extract(number, r"^[^.]*(\.[0-9]{1,3})?", 0).try_cast("decimal(18,3)")
+    rest = F.regexp_replace(number, r"^(-?)[^.]*\.?[0-9]{0,3}([0-9]{0,24}).*", r"$1\0.$2")
+    return F.struct(
+        (coarse * 1000).cast("decimal(18,0)").alias("thousandths"),
+        rest.try_cast("decimal(24,24)").alias("rest"),
+        F.when(coarse.isNull(), number.cast("double")).alias("huge"),
+    )
+
+
 def leading_integer(text: Column | str) -> Column:
     """The number that starts the text, less its fraction; null if absent or beyond 32 bits."""
     whole_part = _extract(text, _LEADING_WHOLE_PART).try_cast("int")

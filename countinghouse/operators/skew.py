@@ -4,13 +4,16 @@ Hot keys are found from a sample when a query is built. The sample steers only w
 every row is processed either way, and no result depends on it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache, partial
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countinghouse.session import shuffle_partitions
-from countinghouse.sources.filesystem import UNKNOWN_BYTES, input_bytes
+from countinghouse.sources.filesystem import UNKNOWN_BYTES, input_bytes, plan_fingerprint
 
 # A key is hot if it has more rows than one share, and this many shares make a shuffle partition.
 SHARES_PER_PARTITION = 4
@@ -21,6 +24,18 @@ ASSUMED_ROW_BYTES = 10
 
 Step = Callable[[DataFrame], DataFrame]
 
+_shared_searches: dict[SparkSession, dict] = {}
+
+
+@contextmanager
+def sharing_hot_keys(spark: SparkSession) -> Iterator[None]:
+    """Within the block, search each table and key once, however many steps and threads ask."""
+    _shared_searches[spark] = {}
+    try:
+        yield
+    finally:
+        _shared_searches.pop(spark, None)
+
 
 def find_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     """A test for whether a key is hot among the rows, or None if none is. This samples them now.
@@ -29,6 +44,16 @@ def find_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     hot keys than shares, and however well it compresses, they are found. Null counts as a key like
     any other.
     """
+    searches = _shared_searches.get(rows.sparkSession)
+    if searches is None:
+        return _search(rows, keys)
+    question = plan_fingerprint(rows.select(*keys)), *keys
+    lock, search = searches.setdefault(question, (Lock(), cache(partial(_search, rows, keys))))
+    with lock:
+        return search()
+
+
+def _search(rows: DataFrame, keys: list[str]) -> Column | None:
     shares = shuffle_partitions(rows.sparkSession) * SHARES_PER_PARTITION
     wanted, size = shares * SAMPLED_ROWS_PER_SHARE, input_bytes(rows)
     # Equal numbers of different widths hash differently, so the rows' own types are hashed.

@@ -8,8 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.dates import sunday_week, whole_minutes
-from countinghouse.functions.numbers import percent, rounded_mean, rounded_ratio
-from countinghouse.functions.text import leading_decimal, starts_with_nonzero
+from countinghouse.functions.numbers import (
+    least_squares,
+    mean_of_parts,
+    percent,
+    rounded_mean,
+    rounded_ratio,
+)
+from countinghouse.functions.text import number_parts, starts_with_nonzero
 from countinghouse.operators.joins import lookup_join
 from countinghouse.pizza.cleaning import uncancelled
 from countinghouse.pizza.orders import summarize_orders
@@ -76,26 +82,20 @@ def avg_pickup_time(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
 def avg_distance(lines: DataFrame, dispatch_feed: DataFrame) -> DataFrame:
     """Each customer's mean distance, over pizzas and over orders, for trips that took any time.
 
-    Distances are taken as reported, to 12 digits either side of the point rather than rounded to
-    hundredths. Text without a number is 0 km, and only a true null is skipped.
+    Distances are taken as reported, and only the means are rounded. Text without a number is 0 km,
+    and only a true null is skipped.
     """
     trips = dispatch_feed.where(starts_with_nonzero("duration")).select("order_id", "distance")
-    as_reported = F.coalesce(leading_decimal("distance", 24, 12), F.lit(0))
     orders = (
         lookup_join(lines, trips, ["order_id"])
         .groupBy("order_id", "customer_id", "distance")
         .agg(F.count("distance").alias("measured_lines"))
-        .withColumn("km", F.when(F.col("distance").isNotNull(), as_reported))
+        .withColumn("km", number_parts("distance"))
     )
-    # With a wider count the product would exceed 38 digits, and Spark would drop decimals.
-    line_km = F.sum(F.col("km") * F.col("measured_lines").cast("decimal(13,0)"))
-
-    def mean(total: Column, count: Column) -> Column:
-        return F.round(F.try_divide(total, count), 2).cast("double")
-
+    km, by_line = F.col("km"), F.col("measured_lines")
     return orders.groupBy("customer_id").agg(
-        mean(line_km, F.sum("measured_lines")).alias("avg_distance_travelled"),
-        mean(F.sum("km"), F.count("distance")).alias("avg_per_order"),
+        mean_of_parts(km, by_line).alias("avg_distance_travelled"),
+        mean_of_parts(km, F.least(by_line, F.lit(1))).alias("avg_per_order"),
     )
 
 
@@ -120,10 +120,34 @@ def delivery_speed(dispatch: DataFrame) -> DataFrame:
     )
 
 
-def prep_time_by_size(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
-    """The mean wait of reported orders, for each number of pizzas in an order."""
+def speed_trend(dispatch: DataFrame) -> DataFrame:
+    """Each runner's mean speed, its least-squares change per day, and its correlation with time.
+
+    Uncancelled orders with a pickup and a speed count. The slope is null unless pickups vary, and
+    the correlation unless speeds vary too.
+    """
+    epoch = F.lit("2000-01-01").cast("timestamp_ntz")
+    days = (F.col("pickup_time") - epoch).cast("bigint") / 86_400
+    speed = speed_kmh(F.col("distance"), F.col("duration"))
+    slope, _, correlation = least_squares(F.col("speed"), F.col("days"))
     return (
-        _order_waits(lines, dispatch)
+        uncancelled(dispatch)
+        .select("runner_id", days.alias("days"), speed.alias("speed"))
+        .dropna(subset=["days", "speed"])
+        .groupBy("runner_id")
+        .agg(
+            F.count("*").alias("delivery_count"),
+            F.avg("speed").alias("mean_speed"),
+            slope.alias("slope_per_day"),
+            correlation.alias("correlation"),
+        )
+    )
+
+
+def prep_time_by_size(orders: DataFrame, dispatch: DataFrame) -> DataFrame:
+    """The mean wait of the summarised orders that were reported, for each number of pizzas."""
+    return (
+        _order_waits(orders, dispatch)
         .groupBy(F.col("line_count").alias("pizza_order_count"))
         .agg(rounded_mean("wait", 2).alias("avg_prep_time"))
     )
@@ -134,22 +158,10 @@ def prep_time_fit(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
 
     The line is null unless sizes vary, and the correlation unless waits vary too.
     """
-    wait, size = F.col("wait"), F.col("line_count")
-    # Spark's own test for zero variance can miss, because merged moments are inexact.
-    sizes_vary, waits_vary = (F.min(value) < F.max(value) for value in (size, wait))
-    correlation = F.try_divide(F.covar_pop(wait, size), F.stddev_pop(wait) * F.stddev_pop(size))
-    return (
-        _order_waits(lines, dispatch)
-        .where(wait.isNotNull())
-        .agg(
-            F.count("*").alias("order_count"),
-            F.when(sizes_vary, F.regr_slope(wait, size)).alias("slope"),
-            F.when(sizes_vary, F.regr_intercept(wait, size)).alias("intercept"),
-            F.when(sizes_vary & waits_vary, correlation).alias("correlation"),
-        )
-    )
+    timed = _order_waits(summarize_orders(lines), dispatch).dropna()
+    fitted = timed.agg(F.count("*"), *least_squares(F.col("wait"), F.col("line_count")))
+    return fitted.toDF("order_count", "slope", "intercept", "correlation")
 
 
-def _order_waits(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
-    reported = summarize_orders(lines).join(dispatch, "order_id")
-    return reported.select("line_count", wait_minutes().alias("wait"))
+def _order_waits(orders: DataFrame, dispatch: DataFrame) -> DataFrame:
+    return orders.join(dispatch, "order_id").select("line_count", wait_minutes().alias("wait"))

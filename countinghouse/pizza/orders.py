@@ -25,9 +25,9 @@ def summarize_orders(lines: DataFrame) -> DataFrame:
     )
 
 
-def order_totals(lines: DataFrame) -> DataFrame:
-    """The number of pizzas ordered, and of the orders they came in, cancelled ones included."""
-    return summarize_orders(lines).agg(
+def order_totals(orders: DataFrame) -> DataFrame:
+    """From :func:`summarize_orders`, the number of pizzas and of orders, cancelled ones too."""
+    return orders.agg(
         sum_or_zero("line_count").alias("total_orders"), F.count("*").alias("unique_orders")
     )
 
@@ -51,16 +51,15 @@ def types_by_customer(lines: DataFrame) -> DataFrame:
     )
 
 
-def largest_order(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
+def largest_order(orders: DataFrame, dispatch: DataFrame) -> DataFrame:
     """The order with the most pizzas, among ``all`` orders and among the ``uncancelled``.
 
-    Ties go to the smallest order id. Both are found in one pass.
+    ``orders`` comes from :func:`summarize_orders`. Ties go to the smallest order id.
     """
     standing = uncancelled(dispatch).select("order_id", F.lit(True).alias("stands"))
     by_size = F.struct((-F.col("line_count")).alias("minus_lines"), "order_id", "customer_id")
     return (
-        summarize_orders(lines)
-        .join(standing, "order_id", "left")
+        orders.join(standing, "order_id", "left")
         .agg(
             F.min(by_size).alias("all"),
             F.min(F.when(F.col("stands"), by_size)).alias("uncancelled"),

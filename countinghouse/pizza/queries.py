@@ -4,6 +4,8 @@ Those that take ``output_dir`` store their result in its ``pizza`` folder and re
 back. Without one they use a new folder under ``spark.checkpoint.dir``.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.pizza import (
@@ -11,6 +13,7 @@ from countinghouse.pizza import (
     audit,
     cleaning,
     delivery,
+    demand,
     duration_model,
     ingredients,
     menu,
@@ -32,6 +35,9 @@ from countinghouse.sources.schemas import (
 )
 from countinghouse.sources.store import open_store
 
+# The first day of the forecast, and of the second load of ratings, unless another is given.
+LATEST_MONTH = datetime.date(2021, 6, 1)
+
 
 def store_clean_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -59,7 +65,7 @@ def store_order_changes(
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pizzas and orders there were."""
-    return orders.order_totals(read_table(spark, data_dir, CUSTOMER_ORDERS))
+    return orders.order_totals(_orders(spark, data_dir))
 
 
 def delivered_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +81,7 @@ def types_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order with the most pizzas, with and without cancelled orders."""
-    return orders.largest_order(*_cleaned(spark, data_dir, CUSTOMER_ORDERS, RUNNER_ORDERS))
+    return orders.largest_order(_orders(spark, data_dir), *_cleaned(spark, data_dir, RUNNER_ORDERS))
 
 
 def changes_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +141,23 @@ def delivery_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.delivery_speed(*_cleaned(spark, data_dir, RUNNER_ORDERS))
 
 
+def speed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each runner gets faster or slower over time."""
+    return delivery.speed_trend(*_cleaned(spark, data_dir, RUNNER_ORDERS))
+
+
+def demand_forecast(
+    spark: SparkSession, data_dir: str, day: datetime.date = LATEST_MONTH
+) -> DataFrame:
+    """Each pizza's orders in every hour of four weeks, as predicted from the time before."""
+    lines, recipes = read_tables(spark, data_dir, CUSTOMER_ORDERS, PIZZA_RECIPES)
+    return demand.hourly_forecast(lines, recipes, day)
+
+
 def prep_time_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long orders of each size take to prepare."""
-    return delivery.prep_time_by_size(*_cleaned(spark, data_dir, CUSTOMER_ORDERS, RUNNER_ORDERS))
+    (dispatch,) = _cleaned(spark, data_dir, RUNNER_ORDERS)
+    return delivery.prep_time_by_size(_orders(spark, data_dir), dispatch)
 
 
 def prep_time_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,13 +253,28 @@ def store_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return ratings.load_ratings(submitted, open_store(spark, output_dir, BUSINESS))
 
 
+def store_rating_loads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    day: datetime.date = LATEST_MONTH,
+) -> DataFrame:
+    """Append the ratings in two loads, before and from a day, and send the second one twice."""
+    submitted = read_table(spark, data_dir, RUNNER_RATING)
+    earlier, recent = ratings.split_by_order_day(submitted, _orders(spark, data_dir), day)
+    store = open_store(spark, output_dir, BUSINESS)
+    for load_no, load in (1, earlier), (2, recent), (2, recent):
+        stored = ratings.append_ratings(load, load_no, store)
+    return stored
+
+
 def store_delivery_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store one row for every rated delivery."""
-    tables = CUSTOMER_ORDERS, RUNNER_ORDERS, RUNNER_RATING
-    lines, dispatch, submitted = _cleaned(spark, data_dir, *tables)
-    report = ratings.delivery_report(lines, dispatch, ratings.accepted_ratings(submitted))
+    dispatch, submitted = _cleaned(spark, data_dir, RUNNER_ORDERS, RUNNER_RATING)
+    accepted = ratings.accepted_ratings(submitted)
+    report = ratings.delivery_report(_orders(spark, data_dir), dispatch, accepted)
     return open_store(spark, output_dir, BUSINESS).replace(ratings.DELIVERY_REPORT_TABLE, report)
 
 
@@ -266,6 +301,10 @@ def _cleaned(spark: SparkSession, data_dir: str, *tables: InputTable) -> list[Da
     ]
 
 
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.summarize_orders(read_table(spark, data_dir, CUSTOMER_ORDERS))
+
+
 def _sold_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = CUSTOMER_ORDERS, RUNNER_ORDERS, PIZZA_RECIPES
     return takings.sold_orders(*_cleaned(spark, data_dir, *tables))

@@ -1,16 +1,20 @@
 """Customers' ratings of their runners."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.operators.joins import lookup_join
 from countinghouse.pizza.delivery import speed_kmh, wait_minutes
-from countinghouse.pizza.orders import summarize_orders
 from countinghouse.sources.store import TableStore
 
 MAX_REVIEW_LENGTH = 100
 RATINGS_TABLE = "pizza_ratings"
 RATINGS_COLUMNS = f"order_id BIGINT, rating INT, review VARCHAR({MAX_REVIEW_LENGTH})"
 REJECTED_TABLE = "pizza_ratings_rejected"
+RATING_LOADS_TABLE = "pizza_rating_loads"
+REJECTED_LOADS_TABLE = "pizza_rating_loads_rejected"
 DELIVERY_REPORT_TABLE = "pizza_delivery_report"
 
 
@@ -36,16 +40,36 @@ def load_ratings(submitted: DataFrame, store: TableStore) -> DataFrame:
     return store.create_and_load(RATINGS_TABLE, RATINGS_COLUMNS, accepted_ratings(submitted))
 
 
+def append_ratings(submitted: DataFrame, load_no: int, store: TableStore) -> DataFrame:
+    """Add a numbered load to the ratings, store its rejects apart, and read all loads back.
+
+    Earlier loads are not touched. A load is known by its number, so adding it again changes
+    nothing, or finishes it if it was stopped.
+    """
+    number = F.lit(load_no).cast("bigint").alias("load_no")
+    store.append(REJECTED_LOADS_TABLE, load_no, rejected_ratings(submitted).select("*", number))
+    store.append(RATING_LOADS_TABLE, load_no, accepted_ratings(submitted).select("*", number))
+    return store.read_loads(RATING_LOADS_TABLE)
+
+
+def split_by_order_day(
+    submitted: DataFrame, orders: DataFrame, day: datetime.date
+) -> tuple[DataFrame, DataFrame]:
+    """The ratings of all other orders, and those of the summarised orders placed from a day on."""
+    recent = orders.where(F.col("order_time").cast("date") >= day).select("order_id")
+    earlier = lookup_join(submitted, recent, ["order_id"], "left_anti")
+    return earlier, lookup_join(submitted, recent, ["order_id"], "left_semi")
+
+
 def order_ratings(ratings: DataFrame) -> DataFrame:
     """One ``rating`` for each order with accepted ratings: the lowest, if there are several."""
     return ratings.groupBy("order_id").agg(F.min("rating").alias("rating"))
 
 
-def delivery_report(lines: DataFrame, dispatch: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per reported order with accepted ratings: who, when, how fast and how many pizzas."""
+def delivery_report(orders: DataFrame, dispatch: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each summarised order that was reported and rated: who, when, how fast and how large."""
     return (
-        summarize_orders(lines)
-        .join(order_ratings(ratings), "order_id")
+        orders.join(order_ratings(ratings), "order_id")
         .join(dispatch, "order_id")
         .select(
             "customer_id",

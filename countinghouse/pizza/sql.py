@@ -401,3 +401,10 @@ UNION ALL SELECT 'uncancelled_without_pickup', count(*) FROM dispatch
 UNION ALL SELECT 'pickup_before_order', count(*) FROM dispatch d
           WHERE pickup_time < (SELECT min(order_time) FROM lines l WHERE l.order_id = d.order_id)
 """
+
+RATING_LOADS = f"""
+SELECT r.*, if(placed >= '2021-06-01', 2, 1)::BIGINT AS load_no
+FROM ({RATINGS}) r LEFT JOIN (
+    SELECT order_id, min(order_time) AS placed FROM customer_orders GROUP BY ALL
+) USING (order_id)
+"""

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from countinghouse.operators.skew import sharing_hot_keys
 from countinghouse.pizza import (
     BUSINESS,
     INPUTS,
@@ -51,27 +52,37 @@ def pizza_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
     }
 
     sections = [
+        lambda: store.replace_all(_whole_order_answers(lines, dispatch, accepted)),
         lambda: store.replace_all(_order_answers(lines, dispatch, feed, recipes)),
-        lambda: store.replace_all(_runner_answers(lines, dispatch, feed, runners, accepted)),
+        lambda: store.replace_all(_runner_answers(lines, dispatch, feed, runners)),
         lambda: store.replace_all(_ingredient_answers(lines, dispatch, recipes, toppings)),
         lambda: store.replace_all(_money_answers(lines, dispatch, recipes)),
     ]
-    for section in run_concurrently(spark, sections):
-        stored |= section
+    with sharing_hot_keys(spark):
+        for section in run_concurrently(spark, sections):
+            stored |= section
 
     stored[menu.EXTENDED_MENU_TABLE] = menu.extend_menu(recipes, toppings, store)
     return row_counts(stored)
 
 
+def _whole_order_answers(lines: DataFrame, dispatch: DataFrame, accepted: DataFrame) -> Answers:
+    whole = materialize(orders.summarize_orders(lines), "orders")
+    return {
+        "pizza_order_totals": lambda: orders.order_totals(whole),
+        "pizza_largest_order": lambda: orders.largest_order(whole, dispatch),
+        "pizza_prep_time_by_size": lambda: delivery.prep_time_by_size(whole, dispatch),
+        ratings.DELIVERY_REPORT_TABLE: lambda: ratings.delivery_report(whole, dispatch, accepted),
+    }
+
+
 def _order_answers(
     lines: DataFrame, dispatch: DataFrame, feed: DataFrame, recipes: DataFrame
 ) -> Answers:
     changes = materialize(orders.change_counts(lines, dispatch), "change-counts")
     return {
-        "pizza_order_totals": lambda: orders.order_totals(lines),
         "pizza_delivered_by_type": lambda: orders.delivered_by_type(lines, feed, recipes),
         "pizza_types_by_customer": lambda: orders.types_by_customer(lines),
-        "pizza_largest_order": lambda: orders.largest_order(lines, dispatch),
         "pizza_changes_by_customer": lambda: orders.changes_by_customer(changes),
         "pizza_both_changes": lambda: orders.both_changes(changes),
         "pizza_hourly_volume": lambda: orders.hourly_volume(lines),
@@ -80,13 +91,11 @@ def _order_answers(
 
 
 def _runner_answers(
-    lines: DataFrame, dispatch: DataFrame, feed: DataFrame, runners: DataFrame, accepted: DataFrame
+    lines: DataFrame, dispatch: DataFrame, feed: DataFrame, runners: DataFrame
 ) -> Answers:
     return {
-        ratings.DELIVERY_REPORT_TABLE: lambda: ratings.delivery_report(lines, dispatch, accepted),
         "pizza_avg_pickup_time": lambda: delivery.avg_pickup_time(lines, dispatch),
         "pizza_avg_distance": lambda: delivery.avg_distance(lines, feed),
-        "pizza_prep_time_by_size": lambda: delivery.prep_time_by_size(lines, dispatch),
         "pizza_signups_by_week": lambda: delivery.signups_by_week(runners),
         "pizza_deliveries_by_runner": lambda: delivery.deliveries_by_runner(feed),
         "pizza_success_by_runner": lambda: delivery.success_by_runner(dispatch),

@@ -44,6 +44,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
 
 
+def plan_fingerprint(rows: DataFrame) -> int:
+    """A hash that DataFrames share if they optimise to the same plan. No job runs."""
+    return rows._jdf.queryExecution().optimizedPlan().semanticHash()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

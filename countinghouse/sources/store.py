@@ -66,6 +66,19 @@ class TableStore:
         logger.info("Loaded %s", folder)
         return versions.read_versions(self.spark, folder, schema=schema)
 
+    def append(self, name: str, load_no: int, rows: DataFrame) -> None:
+        """Add a numbered load to a table that grows by loads, unless it has that load already."""
+        if load_no < 0:
+            raise ValueError(f"A load's number must be 0 or more, not {load_no}")
+        if load_no not in self._versions(f"{name}/loads"):
+            versions.write_version(rows, self._table_dir(f"{name}/loads"), load_no)
+
+    def read_loads(self, name: str) -> DataFrame:
+        """All the loads that :meth:`append` has added completely."""
+        if not (loads := self._versions(f"{name}/loads")):
+            raise LookupError(f"No loads of {name} in {self.root}")
+        return versions.read_versions(self.spark, *loads.values())
+
     def exists(self, name: str) -> bool:
         """Whether the table has ever been written completely."""
         return bool(self._versions(name))

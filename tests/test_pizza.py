@@ -20,7 +20,7 @@ from countinghouse.pizza import (
 )
 from countinghouse.sources import schemas
 from countinghouse.sources.store import TableStore
-from tests.support import day, moment, rows, settings
+from tests.support import Stopped, day, moment, rows, settings, stopping_at
 
 NOON = moment("2021-01-01 12:00")
 
@@ -189,3 +189,31 @@ def test_extending_the_menu_twice_adds_one_pizza(spark, recipes, toppings, tmp_p
     store = TableStore(spark, tmp_path)
     twice = menu.extend_menu(menu.extend_menu(recipes, toppings, store), toppings, store)
     assert rows(twice) == [*rows(recipes), (3, "Supreme", "1, 2, 3, 4, 5, 11, 12")]
+
+
+@pytest.mark.parametrize(
+    ("distances", "mean"),
+    [
+        (["1000000000000 km"], 1e12),
+        (["4" + "0" * 40, "0"], 2e40),
+        (["0.0049999999999999"], 0.0),
+        (["-0.0049999999999999", "-.0050000000000001"], -0.01),
+        (["-0.0101", "0.0002"], 0.0),
+    ],
+)
+def test_distances_are_neither_capped_nor_rounded_twice(table, lines, distances, mean):
+    feed = table(schemas.RUNNER_ORDERS, *(report(n, distance=d) for n, d in enumerate(distances)))
+    assert rows(delivery.avg_distance(lines(line(0), line(1)), feed)) == [(101, mean, mean)]
+
+
+def test_a_stopped_load_of_ratings_is_finished_once(spark, table, tmp_path):
+    store, sent = TableStore(spark, tmp_path), [(1, "5", None), (1, "5", None), (2, "six", None)]
+    load = table(schemas.RUNNER_RATING, *sent)
+    first_files = ratings.append_ratings(load, 1, store).inputFiles()
+    with stopping_at(f"{ratings.REJECTED_LOADS_TABLE}/loads", 2), pytest.raises(Stopped):
+        ratings.append_ratings(load, 2, store)
+    for _ in range(2):
+        stored = ratings.append_ratings(load, 2, store)
+        assert rows(stored) == [(1, 5, None, 1)] * 2 + [(1, 5, None, 2)] * 2
+    assert set(first_files) < set(stored.inputFiles())
+    assert rows(store.read_loads(ratings.REJECTED_LOADS_TABLE), "load_no") == [(1,), (2,)]

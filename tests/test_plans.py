@@ -1,14 +1,17 @@
 """What the physical plans must and must not contain for the queries to scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from countinghouse.bank import queries as bank
 from countinghouse.cli import BUSINESSES
 from countinghouse.diner import queries as diner
+from countinghouse.operators import skew
 from countinghouse.operators.joins import BROADCAST_SETTING
 from countinghouse.pizza import queries as pizza
+from countinghouse.plans.pizza import pizza_report
 from countinghouse.subscriptions import queries as subs
 from tests.support import plan_text, query_name, settings
 
@@ -38,22 +41,50 @@ def test_no_python_and_no_join_without_a_key(spark, hot_dir, written_plans, quer
 
 
 @pytest.mark.parametrize(
-    ("query", "shuffles"),
+    "query",
     [
-        (diner.first_item, 1),
-        (diner.member_ranking, 1),
-        (diner.customer_profile, 1),
-        (pizza.order_labels, 0),
-        (pizza.ingredient_lists, 0),
-        (subs.plan_periods, 1),
-        (subs.payments, 1),
-        (bank.node_stays, 1),
-        (bank.month_end_balances, 1),
-        (bank.monthly_interest, 1),
+        diner.first_item,
+        diner.member_ranking,
+        diner.customer_profile,
+        subs.plan_periods,
+        subs.payments,
+        bank.node_stays,
+        bank.month_end_balances,
+        bank.monthly_interest,
     ],
+    ids=query_name,
+)
+def test_steps_on_one_key_share_a_shuffle(spark, sample_dir, query):
+    with mock.patch.object(skew, "_search", return_value=None):
+        assert plan_text(query(spark, sample_dir)).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [subs.plan_periods, subs.payments, bank.node_stays, bank.month_end_balances],
+    ids=query_name,
 )
-def test_steps_on_one_key_share_a_shuffle(spark, sample_dir, query, shuffles):
-    assert plan_text(query(spark, sample_dir)).count("Exchange hashpartitioning") == shuffles
+@pytest.mark.usefixtures("nothing_is_small")
+def test_hot_keys_add_one_shuffle_of_their_own_rows(spark, hot_dir, query):
+    assert plan_text(query(spark, hot_dir)).count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize(
+    ("query", "shuffles"),
+    [(pizza.order_labels, 0), (pizza.ingredient_lists, 0), (pizza.ingredient_summaries, 1)],
+)
+@pytest.mark.usefixtures("nothing_is_small")
+def test_tickets_take_one_pass_at_any_size(spark, hot_dir, written_plans, query, shuffles):
+    plan = plan_text(query(spark, hot_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange"), written_plans) == (1, shuffles, [])
+    assert "from_json" not in plan
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_delivery_report_seeks_its_hot_orders_once(spark, hot_dir):
+    with mock.patch.object(skew, "_search", wraps=skew._search) as search:
+        pizza_report(spark, hot_dir)
+    assert [call.args[1] for call in search.call_args_list].count(["order_id"]) == 1
 
 
 @pytest.mark.parametrize("query", [bank.txn_by_node, pizza.usage_by_list], ids=query_name)
