@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countinghouse.bank import BUSINESS, audit, balances, interest, nodes, segments, transactions
+from countinghouse.bank import (
+    BUSINESS,
+    audit,
+    balances,
+    holdings,
+    interest,
+    nodes,
+    segments,
+    transactions,
+)
 from countinghouse.sources.inputs import read_table, read_tables
 from countinghouse.sources.schemas import CUSTOMER_NODES, CUSTOMER_TRANSACTIONS
 from countinghouse.sources.store import open_store
@@ -100,6 +109,12 @@ def txn_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.txn_by_node(*tables)
 
 
+def node_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money held and owed on each node at the end of every day."""
+    tables = read_tables(spark, data_dir, CUSTOMER_TRANSACTIONS, CUSTOMER_NODES)
+    return holdings.node_holdings(*tables)
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in five segments by account use."""
     return segments.customer_segments(read_table(spark, data_dir, CUSTOMER_TRANSACTIONS))

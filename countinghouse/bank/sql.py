@@ -179,3 +179,26 @@ WITH ledger_checks AS (
 UNPIVOT (FROM ledger_checks POSITIONAL JOIN period_checks)
 ON COLUMNS(*) INTO NAME check_name VALUE failed_rows
 """
+
+NODE_HOLDINGS = f"""
+{_DATED}, daily AS (
+    SELECT customer_id, txn_date AS balance_date, sum(amount) AS amount FROM ledger GROUP BY ALL
+), days AS (
+    SELECT customer_id, unnest(generate_series(
+        min(txn_date), (SELECT max(txn_date) FROM ledger), INTERVAL 1 DAY))::DATE AS balance_date
+    FROM ledger GROUP BY customer_id
+), balances AS (
+    SELECT *, sum(amount) OVER (PARTITION BY customer_id ORDER BY balance_date) AS balance
+    FROM days LEFT JOIN daily USING (customer_id, balance_date)
+), placed AS (
+    SELECT balance_date, balance, region_id, node_id
+    FROM balances b LEFT JOIN (FROM customer_nodes WHERE COLUMNS(*) IS NOT NULL) n
+        ON n.customer_id = b.customer_id AND balance_date BETWEEN start_date AND end_date
+    QUALIFY row_number() OVER (
+        PARTITION BY b.customer_id, balance_date ORDER BY start_date DESC, region_id, node_id) = 1
+)
+SELECT balance_date, region_id, node_id, count(*) AS customer_count,
+       sum(greatest(balance, 0))::BIGINT AS funds_held,
+       sum(greatest(-balance, 0))::BIGINT AS overdraft
+FROM placed GROUP BY ALL
+"""

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countinghouse.diner import BUSINESS, audit, loyalty, membership, profiles, spending, tastes
+from countinghouse.diner import (
+    BUSINESS,
+    audit,
+    baskets,
+    loyalty,
+    membership,
+    profiles,
+    spending,
+    tastes,
+)
 from countinghouse.diner.purchases import itemise, purchase_history, with_membership
 from countinghouse.sources.inputs import read_table, read_tables
 from countinghouse.sources.schemas import DINER_SALES, MEMBERS, MENU
@@ -86,6 +95,11 @@ def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return tastes.recommendations(*read_tables(spark, data_dir, DINER_SALES, MENU))
 
 
+def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of dishes bought together, and how strongly each suggests a further one."""
+    return baskets.basket_rules(*read_tables(spark, data_dir, DINER_SALES, MENU))
+
+
 def sales_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sales that the analyses leave out or cannot credit, and count them by check."""
     return audit.audit_sales(_purchases(spark, data_dir), open_store(spark, output_dir, BUSINESS))

@@ -70,6 +70,7 @@ PIZZA = {
     pizza.store_standard_ingredients: pizza_sql.STANDARD_INGREDIENTS,
     pizza.store_extended_menu: pizza_sql.EXTENDED_MENU,
     pizza.store_ratings: pizza_sql.RATINGS,
+    pizza.store_rating_loads: pizza_sql.RATING_LOADS,
     pizza.store_delivery_report: pizza_sql.DELIVERY_REPORT,
     pizza.scorecard_by_runner: pizza_sql.SCORECARD_BY_RUNNER,
 }
@@ -109,6 +110,7 @@ BANK = {
     bank.balance_growth: bank_sql.BALANCE_GROWTH,
     bank.monthly_interest: bank_sql.MONTHLY_INTEREST,
     bank.txn_by_node: bank_sql.TXN_BY_NODE,
+    bank.node_holdings: bank_sql.NODE_HOLDINGS,
     bank.active_by_month_of_year: bank_sql.ACTIVE_BY_MONTH_OF_YEAR,
     bank.active_by_calendar_month: bank_sql.ACTIVE_BY_CALENDAR_MONTH,
     bank.feed_audit: bank_sql.FEED_AUDIT,
@@ -138,7 +140,10 @@ SORTED = {
 STATEMENTS = DINER | PIZZA | SUBSCRIPTIONS | BANK
 # These are estimates or unrounded, and have tests of their own below and in test_models.
 INEXACT = {
+    diner.basket_rules,
     diner.recommendations,
+    pizza.demand_forecast,
+    pizza.speed_trend,
     pizza.prep_time_fit,
     pizza.predicted_durations,
     subs.churn_scores,

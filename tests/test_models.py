@@ -1,5 +1,6 @@
 """Estimates and learned models: held-out accuracy, brute force, and what must not sway them."""
 
+import datetime
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -13,9 +14,9 @@ from countinghouse.bank.nodes import node_flow_rank
 from countinghouse.diner import queries as diner
 from countinghouse.diner import tastes
 from countinghouse.functions.dates import OPEN_END
-from countinghouse.pizza import cleaning, duration_model
+from countinghouse.pizza import cleaning, demand, duration_model
 from countinghouse.pizza import queries as pizza
-from countinghouse.pizza.sql import CLEAN_DISPATCH
+from countinghouse.pizza.sql import CLEAN_DISPATCH, DELIVERY_SPEED
 from countinghouse.sources import schemas
 from countinghouse.sources.inputs import read_table, read_tables
 from countinghouse.subscriptions import churn_model
@@ -266,3 +267,70 @@ def test_identical_accounts_share_a_segment(table, kinds):
     found = segments.customer_segments(table(schemas.CUSTOMER_TRANSACTIONS, *entries))
     assert len(set(rows(found, "segment"))) == kinds
     assert len(set(rows(found, "mean_amount", "segment"))) == kinds
+
+
+def test_outcomes_of_years_ago_change_the_churn_score(table):
+    current = (0, 1, day("2020-12-01"))
+    short_stay = (1, day("2016-01-01")), (4, day("2016-03-15"))
+    gone = [(customer, *change) for customer in range(1, 51) for change in short_stay]
+    logs = table(schemas.SUBSCRIPTIONS, current), table(schemas.SUBSCRIPTIONS, current, *gone)
+    alone, informed = (churn_model.churn_scores(log).first().churn_probability for log in logs)
+    assert alone == 0.5 and informed > 0.99
+
+
+def test_speed_trends_equal_each_runners_own_fit(spark, data_dir):
+    trips = f"""
+        SELECT s.runner_id, epoch(pickup_time) / 86400 AS days, speed
+        FROM ({DELIVERY_SPEED}) s JOIN ({CLEAN_DISPATCH}) USING (order_id)
+        WHERE days IS NOT NULL AND speed IS NOT NULL"""
+    fits = f"""
+        SELECT runner_id, count(*), avg(speed),
+            if(count(DISTINCT days) > 1, regr_slope(speed, days), NULL),
+            if(count(DISTINCT days) > 1 AND count(DISTINCT speed) > 1, corr(speed, days), NULL)
+        FROM ({trips}) GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+    assert rows(pizza.speed_trend(spark, data_dir)) == [
+        tuple(None if value is None else pytest.approx(value, rel=1e-7, abs=1e-9) for value in fit)
+        for fit in sql_rows(data_dir, fits)
+    ]
+
+
+def test_basket_rules_equal_counting_every_subset(spark, data_dir):
+    visits = """
+        SELECT list_sort(list(DISTINCT product_id)) FROM diner_sales JOIN menu USING (product_id)
+        WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_id, order_date"""
+    baskets, holders = sql_rows(data_dir, visits), defaultdict(set)
+    for number, (basket,) in enumerate(baskets):
+        for product in basket:
+            holders[product].add(number)
+    total, frequent = len(baskets), {(): set(range(len(baskets)))}
+    for product in sorted(holders):
+        grown = {(*items, product): held & holders[product] for items, held in frequent.items()}
+        frequent |= {key: held for key, held in grown.items() if len(held) >= max(5, total / 1000)}
+    expected = []
+    for items, held in frequent.items():
+        for product in items if len(items) > 1 else ():
+            others = tuple(item for item in items if item != product)
+            confidence = len(held) / len(frequent[others])
+            measures = len(held) / total, confidence, confidence * total / len(holders[product])
+            expected.append((", ".join(map(str, others)), product, len(held), *measures))
+    assert rows(diner.basket_rules(spark, data_dir)) == list(map(pytest.approx, sorted(expected)))
+
+
+def test_demand_forecast_beats_last_week_and_ignores_the_future(spark, sample_dir):
+    lines, recipes = read_tables(spark, sample_dir, schemas.CUSTOMER_ORDERS, schemas.PIZZA_RECIPES)
+    hourly = "SELECT (pizza_id, date_trunc('hour', order_time)), count(*) FROM customer_orders"
+    counts = Counter(dict(sql_rows(sample_dir, f"{hourly} GROUP BY 1")))
+    found = rows(pizza.demand_forecast(spark, sample_dir))
+    assert [row[2] for row in found] == [counts[row[:2]] for row in found]
+
+    values = [(*row[2:], counts[row[0], row[1] - datetime.timedelta(7)]) for row in found]
+    actual, predicted, week_before = np.array(values).T.reshape(3, recipes.count(), 4, 168)
+    naive = week_before[:, :1], week_before[:, :1].mean(axis=2, keepdims=True)
+    error, *naive_errors = (((actual - guess) ** 2).mean() for guess in (predicted, *naive))
+    assert error <= 0.9 * min(naive_errors)
+
+    past = lines.where(F.col("order_time").cast("date") < pizza.LATEST_MONTH)
+    blind = rows(demand.hourly_forecast(past, recipes, pizza.LATEST_MONTH))
+    assert [row[3] for row in blind] == [row[3] for row in found]
+    no_history = demand.hourly_forecast(lines.limit(0), recipes, pizza.LATEST_MONTH)
+    assert {row[2:] for row in rows(no_history)} == {(0, 0)}
