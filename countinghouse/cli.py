@@ -1,11 +1,13 @@
 """Run the library's queries, reports and streams from the command line."""
 
 import argparse
+import datetime
 import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,14 +57,16 @@ BUSINESSES = {
     bank.BUSINESS: Business(bank.INPUTS, bank_queries, bank_report),
 }
 STREAMS = {job.name: job for job in (Balances, HourlyOrders, PickupWaits, PlanMoves)}
+# Options that go to those queries that have a parameter of the name.
+QUERY_OPTIONS = {"customer_ids": "--customers", "year": "--year", "day": "--day"}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.run is run_query and options.name not in BUSINESSES[options.business].queries:
-        parser.error(f"{options.business} has no query {options.name}; see the list command")
+    if options.run is run_query:
+        _check_query(parser, options)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("countinghouse").setLevel(logging.INFO)
     try:
@@ -82,6 +86,7 @@ def list_queries(options: argparse.Namespace) -> None:
 def run_query(options: argparse.Namespace) -> None:
     """Run one query and show its first rows. With --output, store all of them."""
     spark, query = _session(options), BUSINESSES[options.business].queries[options.name]
+    query = partial(query, **_query_arguments(options))
     if "output_dir" in inspect.signature(query).parameters:
         result = query(spark, options.data, output_dir=options.output)
     elif options.output:
@@ -118,6 +123,19 @@ def list_tables(options: argparse.Namespace) -> None:
             print(folder)
 
 
+def _check_query(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    query = BUSINESSES[options.business].queries.get(options.name)
+    if query is None:
+        parser.error(f"{options.business} has no query {options.name}; see the list command")
+    for name in _query_arguments(options).keys() - inspect.signature(query).parameters.keys():
+        parser.error(f"{options.name} takes no {QUERY_OPTIONS[name]}")
+
+
+def _query_arguments(options: argparse.Namespace) -> dict[str, object]:
+    given = {name: getattr(options, name) for name in QUERY_OPTIONS}
+    return {name: value for name, value in given.items() if value is not None}
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(dict(options.conf))
 
@@ -151,6 +169,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", **data)
     query.add_argument("--output", **output)
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    query.add_argument("--customers", dest="customer_ids", type=int, nargs="+", help="their ids")
+    query.add_argument("--year", type=int, help="the year to report on")
+    query.add_argument("--day", type=datetime.date.fromisoformat, help="the day, as YYYY-MM-DD")
 
     report = command("report", run_report)
     report.add_argument("business", choices=BUSINESSES)

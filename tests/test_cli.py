@@ -5,11 +5,11 @@ import pytest
 from countinghouse.bank import sql as bank_sql
 from countinghouse.cli import BUSINESSES, main
 from countinghouse.session import RECOMMENDED_SETTINGS
-from countinghouse.sources.schemas import MEMBERS
+from countinghouse.sources.schemas import MEMBERS, SUBSCRIPTIONS
 from countinghouse.sources.store import open_store
 from countinghouse.streaming import sql as stream_sql
 from countinghouse.streaming.balances import Balances
-from tests.support import assert_matches_sql, write_file
+from tests.support import assert_matches_sql, day, write_file, write_tables
 
 
 @pytest.fixture
@@ -71,3 +71,14 @@ def test_an_unknown_query_is_a_usage_error(capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["query", "diner", "nonsense", "--data", "anywhere"])
     assert "has no query nonsense" in capsys.readouterr().err
+
+
+def test_query_takes_customers_year_and_day(run, tmp_path):
+    changes = [(7001, 2, day("2018-03-01")), (7001, 3, day("2019-03-01")), (7002, 1, None)]
+    data = "--data", write_tables(tmp_path, {SUBSCRIPTIONS: changes})
+    journeys = run("query", "subscriptions", "journeys", *data, "--customers", 7001)
+    assert "7001" in journeys and "7002" not in journeys
+    assert "|3 " in run("query", "subscriptions", "annual_upgrades", *data, "--year", 2019)
+    assert "monthly" in run("query", "subscriptions", "plan_snapshot", *data, "--day", "2018-12-31")
+    with pytest.raises(SystemExit):
+        run("query", "subscriptions", "churn_rate", *data, "--year", 2019)
