@@ -122,6 +122,13 @@ def test_run_concurrently_keeps_order_and_raises_failures(spark):
         run_concurrently(spark, [lambda: 1, lambda: 1 / 0])
 
 
-def _session_on_a_cluster(conf: dict[str, str]) -> SimpleNamespace:
-    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+def test_only_a_single_process_may_work_in_a_temporary_folder():
+    for master in ("local", "local[8]", "local[*,2]"):
+        assert "/countinghouse-app/x-" in scratch.new_folder(_session_on_a_cluster({}, master), "x")
+    with pytest.raises(RuntimeError, match="all executors share"):
+        scratch.new_folder(_session_on_a_cluster({}, "local-cluster[3,2,3000]"), "x")
+
+
+def _session_on_a_cluster(conf: dict[str, str], master: str = "yarn") -> SimpleNamespace:
+    context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=conf, sparkContext=context)
