@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from countinghouse.llm.page_layout import Page
-from countinghouse.llm.tasks import map_column, slices
+from countinghouse.llm.tasks import map_batches, map_column, slices
 from countinghouse.operators.joins import lookup_join
 from countinghouse.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     hosted = pages.select("html", "page_id", "url", _host().alias("host"))
     advised = lookup_join(hosted, paths, ["host"], "left").select("html", "paths", "page_id", "url")
     schema = StructType([*advised.schema.fields[2:]]).add("text", "string").add("path", "string")
-    return advised.mapInArrow(_extract, schema)
+    return map_batches(advised, _extract, schema)
 
 
 def _host() -> Column:
