@@ -8,6 +8,7 @@ from html import unescape
 # HTML's elements, by what they mean for the text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = set("article center div form main section td".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = CONTAINERS | set(
     """address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer
     h1 h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th
@@ -35,7 +36,10 @@ FURNITURE_WORDS = set(
     popup promo related replies reply share sharing sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
-CONTENT_WORDS = set("article body content entry main post story text".split())
+STORY_WORDS = set("article entry post story".split())
+CONTENT_WORDS = STORY_WORDS | set("body content main text".split())
+# Marks of furniture that sites also put on an element around the whole page.
+LAYOUT_MARKS = {"form", "sidebar"}
 
 # A container passes on this part of its score, so a parent wins only if it adds a good deal.
 INHERITED = 0.7
@@ -43,6 +47,10 @@ INHERITED = 0.7
 TAG_BONUS, NAME_BONUS, TITLE_BONUS = {"article": 2.0, "main": 1.5}, 1.25, 1.5
 # A list or container is a menu if it has this many links, with this share of its text.
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
+# After a story, it is a discussion if it has this many posts, with this share of its text.
+THREAD_POSTS, THREAD_POST_SHARE = 2, 0.8
+# A story has a title and at least this much text. A post opens with a byline of at most this much.
+STORY_CHARACTERS, BYLINE_CHARACTERS = 140, 60
 # A path names this many of the innermost containers.
 PATH_STEPS = 8
 
@@ -54,9 +62,15 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTES = "class", "id", "role", "style", "hidden", "aria-label", "aria-hidden"
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Names such as has-sidebar or tag-menu describe the page and not the element.
-_ABOUT_THE_PAGE = re.compile(r"(has|no|with|without|is|tag|category|author)[-_]", re.IGNORECASE)
+_ABOUT_THE_PAGE = re.compile(
+    r"(has|no|with|without|is|tag|category|author)[-_]|comments?[-_](open|closed|enabled|disabled)",
+    re.IGNORECASE,
+)
+# Eight digits are beyond Unicode already, and Python refuses to read thousands of them.
+_DECIMAL_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NUMBERED_PART = re.compile(r"[0-9][0-9a-z]*")
 
@@ -70,14 +84,22 @@ class Element:
     start: int = 0
     end: int = 0
     containers_before: int = 0
+    title_start: int | None = None
+    follows_story: bool = False
     is_furniture: bool = False
     is_header: bool = False
+    is_layout: bool = False
     is_named_content: bool = False
+    is_named_story: bool = False
     weight: float = 0.0
     characters: int = 0
     link_characters: int = 0
     links: int = 0
+    posts: int = 0
+    post_characters: int = 0
     has_own_title: bool = False
+    opens_with_heading: bool = False
+    opens_with_byline: bool = False
     holds: frozenset[str] = frozenset()
 
     @property
@@ -91,26 +113,39 @@ class Element:
         bonus = TAG_BONUS.get(self.tag, NAME_BONUS if self.is_named_content else 1.0)
         return self.weight * bonus * (TITLE_BONUS if self.has_own_title else 1.0)
 
+    @property
+    def is_story(self) -> bool:
+        """Whether it could be a whole article, with its title and paragraphs."""
+        return {"h1", "p"} <= self.holds and self.characters >= STORY_CHARACTERS
+
+    @property
+    def is_menu(self) -> bool:
+        """Whether it is a list or container of little but links."""
+        return (
+            self.links >= MENU_LINKS
+            and self.tag in ("div", "ol", "section", "table", "td", "ul")
+            and self.link_characters >= MENU_LINK_SHARE * self.characters
+        )
+
+    @property
+    def is_thread(self) -> bool:
+        """Whether it is a run of readers' posts or teasers after the story, whatever its name."""
+        return (
+            self.posts >= THREAD_POSTS
+            and self.follows_story
+            and not self.is_named_content
+            and "h1" not in self.holds
+            and self.post_characters >= THREAD_POST_SHARE * self.characters
+        )
+
 
 class Page:
     """A page's containers that hold text. Any markup is accepted, in time linear in its length."""
 
     def __init__(self, html: str):
-        self.containers: list[Element] = []
-        self._pieces: list[str] = []
-        self._open, self._open_tags, self._in_link = [Element("body", ("body",))], Counter(), False
-        position = 0
-        for match in _MARKUP.finditer(html):
-            if match.start() > position:
-                self._add_text(html[position : match.start()])
-            position, (_, closing, tag, attributes) = match.end(), match.groups()
-            if closing:
-                self._end(tag.lower())
-            elif tag:
-                self._start(tag.lower(), attributes)
-        self._add_text(html[position:])
-        while self._open:
-            self._close()
+        self._read(html, unwrap=False)
+        if not self.containers:
+            self._read(html, unwrap=True)
 
     def best(self) -> Element | None:
         """The container with the highest score; of equals, the one that ends first."""
@@ -131,10 +166,34 @@ class Page:
             done = max(done, container.end)
         return " ".join(" ".join(parts).split())
 
+    def _read(self, html: str, unwrap: bool) -> None:
+        """With ``unwrap``, a form or sidebar that holds content is taken for the page's frame."""
+        self.containers: list[Element] = []
+        self._pieces: list[str] = []
+        self._open, self._open_tags, self._in_link = [Element("body", ("body",))], Counter(), False
+        self._unwrap, self._has_story, self._in_article_text = unwrap, False, False
+        # Where the last title starts, for as long as no text has followed it.
+        self._title_start: int | None = None
+        position = 0
+        for match in _MARKUP.finditer(html):
+            if match.start() > position:
+                self._add_text(html[position : match.start()])
+            position, (_, closing, tag, attributes) = match.end(), match.groups()
+            if closing:
+                self._end(tag.lower())
+            elif tag:
+                self._start(tag.lower(), attributes)
+        self._add_text(html[position:])
+        while self._open:
+            self._close()
+
     def _add_text(self, text: str) -> None:
-        text, element = unescape(text), self._open[-1]
+        if "&" in text:
+            text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
         self._pieces.append(text)
-        size = len(text.strip())
+        if not (size := len(text.strip())):
+            return
+        element, self._title_start = self._open[-1], None
         element.characters += size
         if self._in_link:
             element.link_characters += size
@@ -161,10 +220,15 @@ class Page:
             general = sorted({_NUMBERED_PART.sub("#", name.lower()) for name in names})
             steps = (*steps[1 - PATH_STEPS :], ".".join([tag, *general]))
         element = Element(tag, steps, len(self._pieces), containers_before=len(self.containers))
-        element.is_furniture = is_hidden or (bool(marks) and tag != "main")
-        element.is_header = marks == {"header"}
+        element.title_start, element.follows_story = self._title_start, self._has_story
+        # HTML nests articles for the comments on the outer one.
+        is_comment = tag == "article" and self._in_article_text
+        element.is_furniture = is_hidden or is_comment or (bool(marks) and tag != "main")
+        element.is_header = marks == {"header"} and not is_hidden
+        element.is_layout = marks <= LAYOUT_MARKS and not is_hidden
         element.is_named_content = not words.isdisjoint(CONTENT_WORDS)
-        element.has_own_title = tag == "h1"
+        element.is_named_story = not words.isdisjoint(STORY_WORDS)
+        element.has_own_title, element.opens_with_heading = tag == "h1", tag in HEADINGS
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -183,44 +247,78 @@ class Page:
         element.end = len(self._pieces)
         if self._is_boilerplate(element):
             del self._pieces[element.start :], self.containers[element.containers_before :]
+            self._title_start, self._has_story = None, element.follows_story
         else:
-            is_container = element.tag in CONTAINERS or not self._open
-            if is_container and element.characters:
-                self.containers.append(element)
-            if self._open:
-                _add_to_parent(self._open[-1], element, is_container)
+            self._keep(element)
+        if not self._open_tags["article"]:
+            self._in_article_text = False
         if element.tag in BLOCKS:
             self._pieces.append(" ")
         return element
 
+    def _keep(self, element: Element) -> None:
+        is_container = element.tag in CONTAINERS or not self._open
+        if is_container and element.characters:
+            # A title just before a container belongs to it, unless it has a heading of its own.
+            if element.title_start is not None and not element.opens_with_heading:
+                element.start = element.start if "h1" in element.holds else element.title_start
+            self.containers.append(element)
+            self._has_story |= element.is_story and not self._open_tags["article"]
+        elif element.tag == "h1" and element.weight:
+            self._title_start = element.start
+        if self._open:
+            parent = self._open[-1]
+            _add_to_parent(parent, element, is_container)
+            self._in_article_text |= parent.tag == "article" and parent.is_story
+
     def _is_boilerplate(self, element: Element) -> bool:
         if not element.is_furniture:
-            return (
-                element.links >= MENU_LINKS
-                and element.tag in ("div", "ol", "section", "table", "td", "ul")
-                and element.link_characters >= MENU_LINK_SHARE * element.characters
-            )
-        if element.is_header and element.has_own_title and self._open_tags["article"]:
+            return element.is_menu or element.is_thread
+        if element.is_header and element.has_own_title:
+            in_content = self._open_tags["article"] or self._open_tags["main"]
+            if in_content or element.is_named_story or self._open[-1].is_named_story:
+                return False
+        # No furniture may hold the main element, so its end tag has been left out.
+        if element.tag in BLOCKS and "main" in element.holds:
             return False
         # Whole pages get wrapped in a form, or in an element that is named after a sidebar.
         may_wrap = element.tag in CONTAINERS and not element.is_header
-        return not (may_wrap and ("main" in element.holds or {"h1", "p"} <= element.holds))
+        is_frame = self._unwrap and element.is_layout and {"content", "p"} <= element.holds
+        return not (may_wrap and (is_frame or {"h1", "p"} <= element.holds))
 
 
 def _add_to_parent(parent: Element, child: Element, is_container: bool) -> None:
+    if not parent.characters:
+        parent.opens_with_heading |= child.opens_with_heading
+    elif parent.characters <= min(BYLINE_CHARACTERS, child.characters):
+        parent.opens_with_byline = not parent.opens_with_heading
+    is_signed = child.opens_with_byline and child.tag in ("div", "li")
+    if (is_signed or child.tag == "article") and "h1" not in child.holds:
+        parent.posts += 1
+        parent.post_characters += child.characters
     parent.weight += child.weight * (INHERITED if is_container else 1.0)
     parent.characters += child.characters
     parent.link_characters += child.link_characters
     parent.links += child.links
     parent.has_own_title |= child.has_own_title and not is_container
     parent.holds |= child.holds | {child.tag} & {"main", "h1", "p"}
+    if child.tag == "article" or child.is_named_content:
+        parent.holds |= {"content"}
 
 
 def _read_attributes(source: str) -> tuple[list[str], bool]:
-    """An element's class names, id and role, and whether it is hidden."""
+    """An element's class names, id, role and one-word label, and whether it is hidden."""
+    if not source:
+        return [], False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-    if values.keys().isdisjoint(("class", "id", "role", "style", "hidden")):
+    if values.keys().isdisjoint(_TELLING_ATTRIBUTES):
         return [], False
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    if (label := values.get("aria-label", "")).isalpha():
+        names.append(label)
+    is_hidden = (
+        "hidden" in values
+        or values.get("aria-hidden") == "true"
+        or bool(_INVISIBLE.search(values.get("style", "")))
+    )
     return [name for name in names if not _ABOUT_THE_PAGE.match(name)], is_hidden

@@ -30,6 +30,7 @@ LINKS = "<a href=/a>One</a> <a href=/b>Two</a> <a href=/c>Three</a>"
         ("<article><table><tr><td>1<td>2<tr><td>3</table>1 < 2</article>", "1 2 3 1 < 2"),
         ("<nav>only</nav><footer>furniture</footer>", ""),
         ("</div>text<a href='cut off", "text"),
+        pytest.param(f"a &#{'9' * 5000}; &#{'0' * 5000}98;", "a \ufffd b", id="long numbers"),
         pytest.param("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep", id="deep"),
     ],
 )
@@ -38,6 +39,58 @@ def test_one_page(markup, expected):
     assert page.text([page.best()] if page.containers else []) == expected
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='layout sidebar-left'><article><h2>Title</h2>{body}</article></div>",
+        "<form><div class=content><h2>Title</h2>{body}</div><div class=ad>buy</div></form>",
+        "<article class='post comments-open'><h2>Title</h2>{body}</article>",
+        "<div class=post><header><h1>Title</h1></header>{body}</div>",
+        "<div><header class=entry-header><h1>Title</h1></header>{body}</div>",
+        "<header><h1>Site</h1></header><main><header><h1>Title</h1></header>{body}</main>",
+        "<nav><a href=/>Home</a><main><h1>Title</h1>{body}</main>",
+        "<main><h1>Title</h1>{body}<i aria-hidden=true>x</i><p aria-label=Advertisement>y</main>",
+        "<div><h1>Title</h1><div class=entry-content>{body}</div></div>",
+        "<div><div><h1>Title</h1></div>\n<div>{body}</div></div>",
+        "<div><h1>Site</h1></div><div class=content><h2>Title</h2>{body}</div>",
+        "<div><h1>Title</h1>{body}</div><div class=x7><h3>8 answers</h3>{signed}</div>",
+        "<main><article><h1>Title</h1>{body}</article><section>{articles}</section></main>",
+        "<article><h1>Title</h1>{body}<section>{articles}</section></article>",
+        "<article class=page><article><h1>Title</h1>{body}</article></article>",
+        "<div class=sidebar>{articles}</div><div><h2>Title</h2>{body}</div>",
+    ],
+)
+def test_title_and_body_are_all_that_is_left_of_a_layout(layout, prose):
+    body, remarks = prose.text(40), [prose.text(50) for _ in range(8)]
+    signed = "".join(f"<div><b>reader</b><p>{remark}</p></div>" for remark in remarks)
+    articles = "".join(f"<article><p>{remark}</p></article>" for remark in remarks)
+    page = Page(layout.format(body=f"<p>{body}</p>", signed=signed, articles=articles))
+    assert page.text([page.best()]) == f"Title {body}"
+
+
+@pytest.mark.parametrize(
+    "layout, part",
+    [
+        ("<main><div><h1>Title</h1><p>{}</p></div><div>{}</div></main>", "<h2>Part</h2><p>{}"),
+        ("<article><div><h1>Title</h1><p>{}</p></div><div>{}</div></article>", "<b>Part</b><p>{}"),
+        ("<div><h1>Title</h1><p>{}</p><div>{}</div></div>", "<b>Part</b><p>{}"),
+    ],
+)
+def test_an_articles_own_parts_are_no_discussion(layout, part, prose):
+    lead, *texts = (prose.text(40) for _ in range(4))
+    page = Page(layout.format(lead, "".join(f"<div>{part.format(text)}</div>" for text in texts)))
+    assert page.text([page.best()]) == " Part ".join([f"Title {lead}", *texts])
+
+
+def test_any_soup_of_tags_is_read_in_page_order(prose):
+    tags = "div article main h1 h2 p header nav form li a".split()
+    marks = [*(f"<{tag}>" for tag in tags), *(f"</{tag}>" for tag in tags), "<div class=post>"]
+    for _ in range(2000):
+        page = Page("".join(prose.choice(marks) + prose.choice(["", f"{n} "]) for n in range(30)))
+        numbers = [int(word) for word in page.text(page.containers).split()]
+        assert numbers == sorted(set(numbers))
+
+
 def test_a_hosts_vote_overrules_what_one_page_suggests(table, prose, nothing_is_small):
     small_print = prose.text(40)
     articles = [prose.text(90) for _ in range(3)] + [prose.text(3) for _ in range(30)]
