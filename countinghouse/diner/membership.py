@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.functions.dates import month_start
 from countinghouse.functions.numbers import sum_or_zero
+from countinghouse.operators.joins import lookup_join
 
 
 def premember_spend(purchases: DataFrame) -> DataFrame:
@@ -51,9 +52,12 @@ def membership_effect(items: DataFrame, members: DataFrame, days: int = 28) -> D
         (F.datediff("join_date", first_day) >= days)
         & (F.datediff(last_day, "join_date") >= days - 1)
     )
-    visits = items.groupBy("customer_id", "order_date").agg(F.sum("price").alias("spent"))
     day_number = F.datediff("order_date", "join_date")
     before, after = day_number.between(-days, -1), day_number.between(0, days - 1)
+    sales = items.select("customer_id", "order_date", "price")
+    join_dates = members.select("customer_id", "join_date")
+    near_joining = lookup_join(sales, join_dates, ["customer_id"]).where(before | after)
+    visits = near_joining.groupBy("customer_id", "order_date").agg(F.sum("price").alias("spent"))
     return (
         observed.join(visits, "customer_id", "left")
         .groupBy(month_start("join_date").alias("join_month"))

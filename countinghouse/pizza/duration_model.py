@@ -49,7 +49,8 @@ def predicted_durations(
 ) -> DataFrame:
     """Learn from trips picked up before ``first_day``; return the rest, actual beside predicted."""
     # Three passes read the trips, and their text is parsed for only one.
-    trips = materialize(dispatch, "dispatch").where(is_completed_trip())
+    needed = "order_id", "runner_id", "pickup_time", "distance", "duration"
+    trips = materialize(dispatch.where(is_completed_trip()).select(*needed), "trips")
     is_past = F.col("pickup_time").cast("date") < first_day
     model = fit_durations(trips.where(is_past))
     return model.predict(trips.where(~is_past)).select("order_id", "duration", "predicted_duration")
