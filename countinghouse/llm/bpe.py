@@ -102,6 +102,9 @@ def encode_texts(
     There are no special tokens, so their spellings are ordinary text. A null or empty text has no
     ids. A pre-token of n bytes takes n log n steps, however long it is. Repeated rows each get
     their row, and a result replaces a kept column of its name.
+
+    Letters and numbers are those of the Unicode version that the ``regex`` package knows, so pin
+    that package if the ids of newly assigned characters must stay the same.
     """
     shared, results = share(docs.sparkSession, codec), "ids array<int>"
     return map_column(docs, "text", lambda texts: [shared.value.encode(texts)], results, keep)

@@ -47,7 +47,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     The text is that of the host's first winning path that has any on the page, without menus,
     headers, footers, sidebars, notices, adverts, forms, scripts and comments. Character references
     are decoded and white space becomes single spaces. ``paths`` is a stored result of
-    :func:`host_paths`; by default these pages vote.
+    :func:`host_paths`; by default these pages vote. A title that stands just before the text is
+    part of it. Comments are known by their names, or as a run of signed posts after the article.
 
     A page without a host or without any winning path uses its own best container. Null or empty
     HTML, and a page with no main text, give an empty text and a null path. Pages of any length are
