@@ -23,6 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+from pyspark.sql.types import StructType
 
 from countinghouse.llm.arrays import (
     as_lists,
@@ -40,7 +41,10 @@ from countinghouse.llm.arrays import (
 )
 from countinghouse.llm.suffixes import anchored_runs, later_copies
 from countinghouse.llm.tasks import column
+from countinghouse.operators.joins import lookup_join
+from countinghouse.operators.skew import Step, find_hot_keys
 from countinghouse.session import shuffle_partitions
+from countinghouse.sources.scratch import materialize
 
 WINDOW_BYTES = 50
 # A shard holds about this much text at most. Less input gets smaller ones, four to a partition.
@@ -52,6 +56,7 @@ MIN_HOT_PIECES, HOT_SHARE = 256, 1 / 16
 _PLACE = np.dtype([("doc_id", "<i8"), ("shard", "<i4"), ("start", "<u4"), ("size", "<i4")])
 _SPAN = np.dtype([("start", "<u4"), ("end", "<u4")])
 _LAST_ID = np.iinfo(np.int64).max
+_REPORT = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
 def find_repeats(
@@ -66,9 +71,13 @@ def find_repeats(
     A null text is empty, and one shorter than ``length`` is kept whole. Rows that share an id do
     not count as earlier than each other, and a null id comes last. Other columns are ignored.
     """
-    with_spans, _ = _shards_with_spans(docs.select("doc_id", "text"), length, shard_bytes)
-    results = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return with_spans.applyInArrow(_report, results)
+
+    def report(rows: DataFrame) -> DataFrame:
+        with_spans, _ = _shards_with_spans(rows, length, shard_bytes)
+        fields = rows.drop("text").schema.fields + StructType.fromDDL(_REPORT).fields
+        return with_spans.applyInArrow(_report, StructType(fields))
+
+    return _once_per_repeated_row(docs.select(F.col("doc_id").cast("long"), "text"), report)
 
 
 def remove_repeats(
@@ -82,8 +91,29 @@ def remove_repeats(
     names = {name: f"c{number}" for number, name in enumerate(docs.columns)}
     names |= {name: name.lower() for name in names if name.lower() in ("doc_id", "text")}
     renamed = docs.select(*(column(name).alias(alias) for name, alias in names.items()))
-    with_spans, sharded = _shards_with_spans(renamed, length, shard_bytes)
-    return with_spans.applyInArrow(_cut, sharded.schema).drop("shard").toDF(*names)
+
+    def cut(rows: DataFrame) -> DataFrame:
+        with_spans, sharded = _shards_with_spans(rows, length, shard_bytes)
+        return with_spans.applyInArrow(_cut, sharded.schema).drop("shard")
+
+    return _once_per_repeated_row(renamed, cut).toDF(*names)
+
+
+def _once_per_repeated_row(docs: DataFrame, step: Step) -> DataFrame:
+    """Apply a step that replaces ``text`` by its results and carries all other columns.
+
+    Rows equal in id and text share a shard, so a flood of them would fill one task. Under a hot id
+    the step sees each text once, and its result is joined back to all the rows.
+    """
+    is_hot = find_hot_keys(docs, ["doc_id"])
+    if is_hot is None:
+        return step(docs)
+    keyed = docs.withColumn("key", F.when(is_hot, F.concat_ws(":", "doc_id", F.sha2("text", 256))))
+    ordinary, hot = keyed.where(~is_hot), keyed.where(is_hot)
+    done = materialize(step(ordinary.unionByName(hot.dropDuplicates(["key"]))), "repeats")
+    results = done.where(is_hot).drop(*docs.drop("text").columns)
+    restored = lookup_join(hot.drop("text"), results, ["key"])
+    return done.where(~is_hot).unionByName(restored).drop("key")
 
 
 def _shards_with_spans(
@@ -317,7 +347,7 @@ def _report(docs: pa.Table, found: pa.Table) -> pa.Table:
     spans = pa.StructArray.from_arrays([starts - base, ends - base], ["start", "end"])
     return pa.table(
         {
-            "doc_id": docs["doc_id"].cast(pa.int64()),
+            **{name: docs[name] for name in docs.column_names if name not in ("text", "shard")},
             "n_bytes": np.diff(offsets),
             "spans": as_lists(spans, per_text),
             "kept": _without(data, offsets, starts, ends),

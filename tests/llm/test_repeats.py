@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import pytest
 
@@ -56,6 +57,27 @@ def test_odd_rows(corpus, prose):
     assert find_repeats(corpus()).isEmpty()
 
 
+@pytest.mark.parametrize("flooded_id", [3, None])
+def test_a_flood_of_one_row_is_searched_once(corpus, prose, monkeypatch, flooded_id):
+    shared, searched, search = prose.text(20), [], repeats._shards_with_spans
+
+    def counting(docs, *settings):
+        searched.append(docs.count())
+        return search(docs, *settings)
+
+    monkeypatch.setattr(repeats, "_shards_with_spans", counting)
+    flood = [(flooded_id, f"<{shared}>")] * 300
+    docs = corpus(shared, *flood, (flooded_id, shared), (flooded_id, None), (flooded_id, ""))
+    assert Counter(rows(find_repeats(docs), "doc_id", "kept")) == {
+        (0, shared.encode()): 1,
+        (flooded_id, b"<>"): 300,
+        (flooded_id, b""): 3,
+    }
+    left = corpus(shared, *[(flooded_id, "<>")] * 300, (flooded_id, None), (flooded_id, ""))
+    assert rows(remove_repeats(docs)) == rows(left)
+    assert searched == [5, 5]
+
+
 def test_removal_keeps_texts_valid_and_other_columns_unchanged(corpus, prose):
     shared = prose.text(20)
     # The letters on either side differ in one of their two bytes only.
