@@ -2,7 +2,8 @@
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.sources.scratch import materialize
@@ -11,6 +12,8 @@ from countinghouse.sources.scratch import materialize
 STEPS_PER_TABLE = 10
 # The population is a whole number, so that no sum depends on the order of its terms.
 POPULATION = 2**61
+# Keeps the extrapolation solvable when the steps' changes all point the same way.
+RIDGE = 1e-14
 
 
 def long_run_shares(moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
@@ -22,7 +25,8 @@ def long_run_shares(moves: DataFrame, damping: float = 0.85, tolerance: float =
     spreads evenly. The shares' errors add up to about ``tolerance`` at most.
 
     A state's row carries its moves, so a step is one shuffle. Letting what has no way out vanish
-    only scales the result, so no step needs a total and the shares are normalised once.
+    only scales the result, so no step needs a total and the shares are normalised once. Groups of
+    states that seldom exchange people settle slowly, so each stored run of steps is extrapolated.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
@@ -37,24 +41,54 @@ def long_run_shares(moves: DataFrame, damping: float = 0.85, tolerance: float =
     sent = F.transform(
         "facts.exits", lambda way: flow(way.target, F.floor(moving * way["count"]), F.lit(None))
     )
-    flows = F.inline(F.concat(F.array(flow(F.col("state"), fresh, F.col("facts"))), sent))
+    so_far = F.array_append("facts.past", F.col("people"))
+    staying = flow(F.col("state"), fresh, F.col("facts").withField("past", so_far))
+    flows = F.inline(F.concat(F.array(staying), sent))
     arrived = F.sum("people").alias("people"), F.any_value("facts", True).alias("facts")
 
     states = states.withColumn("people", F.lit(even_part))
+    no_past = F.col("facts").withField("past", F.array().cast("array<long>"))
+    changes = F.zip_with(F.slice(so_far, 2, STEPS_PER_TABLE), "facts.past", lambda a, b: a - b)
     # Each step shrinks the error by at least the damping factor, so a change bounds what is left.
-    shrinkage, before = damping**STEPS_PER_TABLE, F.col("facts.before")
-    change = F.try_divide(F.sum(F.abs(F.col("people") - before)), F.sum("people"))
-    for _ in range(math.ceil(math.log(tolerance) / math.log(shrinkage))):
-        states = states.withColumn("facts", F.col("facts").withField("before", F.col("people")))
+    small_change = tolerance * (1 - damping) / damping
+    for _ in range(math.ceil(math.log(small_change, damping) / STEPS_PER_TABLE)):
+        states = states.withColumn("facts", no_past)
         for _ in range(STEPS_PER_TABLE):
             states = states.select(flows).groupBy("state").agg(*arrived)
-        states = materialize(states, "states")
-        if (states.agg(change).first()[0] or 0) * shrinkage < tolerance * (1 - shrinkage):
+        states = materialize(states.withColumn("changes", changes), "states")
+        last, total = states.agg(F.sum(F.abs(F.element_at("changes", -1))), F.sum("people")).first()
+        if not total or last < small_change * total:
             break
+        states = _extrapolated(states, last)
     share = F.col("people") / states.agg(F.sum("people")).scalar()
     return states.select("state", "facts.moves_in", share.alias("share"))
 
 
+def _extrapolated(states: DataFrame, last_change: int) -> DataFrame:
+    """Mix the last steps' populations so that their ``changes`` cancel as far as they can.
+
+    This is reduced rank extrapolation. A mix that changes no less than the last step is not used.
+    """
+    exact = F.col("changes").cast("array<decimal(19, 0)>")
+    products = F.flatten(F.transform(exact, lambda a: F.transform(exact, lambda b: a * b)))
+    # One sum for each pair of steps, however many states there are.
+    sums = sorted(states.select(F.posexplode(products)).groupBy("pos").sum("col").collect())
+    gram = np.array([total for _, total in sums], float).reshape(STEPS_PER_TABLE, -1)
+    scale = 1 / np.sqrt(gram.diagonal())
+    cosines = gram * np.outer(scale, scale)
+    weights = scale * np.linalg.solve(cosines + RIDGE * np.eye(STEPS_PER_TABLE), scale)
+    weights /= weights.sum()
+
+    def mixed(factors: np.ndarray) -> Column:
+        terms = F.zip_with("changes", F.lit(factors.tolist()), lambda change, by: change * by)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    if not states.agg(F.sum(F.abs(mixed(weights)))).first()[0] < last_change:
+        return states
+    undone = mixed(np.cumsum(weights) - weights).cast("long")
+    return states.withColumn("people", F.col("people") - undone)
+
+
 def _states(moves: DataFrame) -> DataFrame:
     """Each ``state`` with the ``facts`` that no step changes: its moves in, out and to where."""
     is_move = F.col("source").isNotNull()

@@ -192,5 +192,20 @@ def test_long_run_shares_solve_the_balance_equations(table):
     assert [row[2] for row in found] == pytest.approx(expected, abs=1e-11)
 
 
+def test_loosely_joined_groups_settle_in_few_steps(table, monkeypatch):
+    group = np.arange(30) // 10
+    counts = np.random.default_rng(0).integers(1, 1000, (30, 30)) * (group[:, None] == group)
+    counts[0, 10], counts[10, 20], counts[20, 0] = 300, 20, 1
+    rates = counts / counts.sum(1, keepdims=True)
+    expected = np.linalg.solve(np.eye(30) - 0.85 * rates.T, np.full(30, 0.15 / 30))
+    stored, store = [], markov.materialize
+    monkeypatch.setattr(markov, "materialize", lambda *args: stored.append(args) or store(*args))
+
+    moves = [(a, b, int(count)) for (a, b), count in np.ndenumerate(counts) if count]
+    found = rows(markov.long_run_shares(table("source int, target int, count bigint", *moves)))
+    assert np.abs([row[2] for row in found] - expected).sum() < 1e-11
+    assert len(stored) <= 4
+
+
 def _day(number: int) -> datetime.date:
     return day("2020-01-01") + datetime.timedelta(number)
