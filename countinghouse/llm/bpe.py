@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,18 @@ from countinghouse.llm.tasks import map_column, share
 # The pattern that cuts text into pre-tokens for byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers added in Unicode 17 and 18, which tiktoken splits off like punctuation.
+NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = "[" + regex.sub(r"\s*(\w+)\s*", lambda at: chr(int(at[1], 16)), NEWER_CODE_POINTS) + "]"
+_SPLIT_BY_UNICODE_16 = "(?V1)" + regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{_NEWER}]", SPLIT_PATTERN)
+
 
 class BytePairCodec:
     """Turns texts into ids and ids into bytes. A token's rank is its id and its merge priority."""
@@ -52,7 +65,9 @@ class BytePairCodec:
         return pack(data, offsets[offsets_of(lengths_of(ids))])
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        split = regex.compile(SPLIT_PATTERN).findall
+        # The two patterns agree on all other characters, and the plain one has less to test.
+        has_newer = pc.any(pc.match_substring_regex(chunks, _NEWER)).as_py()
+        split = regex.compile(_SPLIT_BY_UNICODE_16 if has_newer else SPLIT_PATTERN).findall
         pre_tokens = pa.array(map(split, chunks.to_pylist()), pa.list_(pa.string()))
         distinct = pre_tokens.flatten().cast(pa.binary()).dictionary_encode()
         entries = self.whole_tokens.find(distinct.dictionary)
@@ -103,8 +118,8 @@ def encode_texts(
     ids. A pre-token of n bytes takes n log n steps, however long it is. Repeated rows each get
     their row, and a result replaces a kept column of its name.
 
-    Letters and numbers are those of the Unicode version that the ``regex`` package knows, so pin
-    that package if the ids of newly assigned characters must stay the same.
+    Letters and numbers are those of Unicode 16, as in tiktoken 0.14, provided that the ``regex``
+    package knows a version from 16 to 18.
     """
     shared, results = share(docs.sparkSession, codec), "ids array<int>"
     return map_column(docs, "text", lambda texts: [shared.value.encode(texts)], results, keep)

@@ -5,6 +5,7 @@ import unicodedata
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from countinghouse.llm import queries
@@ -43,6 +44,13 @@ def test_every_assigned_character_splits_as_in_tiktoken(codec, expected_ids):
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_letters_and_numbers_of_later_unicode_versions_split_as_in_tiktoken(codec, expected_ids):
+    unassigned = "".join(c for c in map(chr, range(0x40000)) if unicodedata.category(c) == "Cn")
+    texts = [f"a{c}'s  {c}1 2{c}'ll é{c}." for c in regex.findall(r"[\p{L}\p{N}]", unassigned)]
+    texts.append("It's 12 o'clock,  Zoë!\n")
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_odd_rows_come_back_exactly(codec, expected_ids, corpus, prose):
     texts = [None, "", "<|endoftext|>", "ab" * 20_000, prose.text(400_000)]
     docs = [(None, "no id"), *enumerate(texts), (9, "twice"), (9, "twice")]
