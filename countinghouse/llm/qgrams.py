@@ -12,7 +12,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from countinghouse.llm.arrays import blocks, code_points, offsets_of, ranges, row_at, runs
+from countinghouse.llm.arrays import (
+    blocks,
+    code_points,
+    offsets_of,
+    ranges,
+    row_at,
+    runs,
+    starts_run,
+)
 
 # Shared q-grams that a task counts at a time, and bands that it aligns at a time.
 HIT_BLOCK, BAND_BLOCK = 1 << 20, 1 << 12
@@ -29,16 +37,16 @@ _SEPARATOR = "\uffff"
 class Matching:
     """What counts as a copy. Lengths are in characters, after case and punctuation are folded.
 
-    An item is cut into passages of ``passage`` characters, one every ``stride`` and one at its end.
-    A shorter item is one passage, unless it is below ``shortest`` and would match by chance. A text
-    holds a passage if some part of it is at most ``edit_percent`` of its length in edits away.
+    Every ``passage`` characters in a row of an item are a passage, at whatever offset. An item too
+    short for two passages side by side is also one as a whole, since its edits may all lie in the
+    middle. An item below ``shortest`` would match by chance and has none. A text holds a passage if
+    some part of it is at most ``edit_percent`` of its length in edits away.
     """
 
-    passage: int = 100
-    stride: int = 25
+    passage: int = 50
     shortest: int = 30
     edit_percent: int = 8
-    gram: int = 10
+    gram: int = 8
 
     def __post_init__(self):
         if not self.gram + MIN_SHARED_GRAMS - 1 <= self.shortest <= self.passage:
@@ -53,22 +61,27 @@ class Matching:
 
 
 class PassageIndex:
-    """The q-grams of some items' passages, sorted by hash."""
+    """The q-grams of some items, sorted by hash.
+
+    An entry is an item's characters with a length of passage. All its passages share its q-grams,
+    and each is known by its place among the characters of all entries.
+    """
 
     def __init__(self, item_ids: Sequence[int], texts: Sequence[str], matching: Matching):
         self.matching, self.item_ids, self.folding = matching, list(item_ids), _folding_table()
-        self.cell = int(matching.edits(matching.passage)) + 1
-        cut = [(item, part) for item, text in enumerate(texts) for part in self._passages(text)]
-        self.items = np.array([item for item, _ in cut], np.int64)
-        self.lengths = np.array([len(part) for _, part in cut], np.int64)
-        self.passages = np.zeros((len(cut), matching.passage), np.uint32)
-        for row, (_, part) in zip(self.passages, cut):
-            row[: len(part)] = part
+        entries = [(n, *entry) for n, text in enumerate(texts) for entry in self._entries(text)]
+        parts = [part for _, part, _ in entries]
+        self.items = np.array([item for item, _, _ in entries], np.int64)
+        self.lengths = np.array([length for _, _, length in entries], np.int64)
+        self.characters = np.concatenate([np.zeros(0, np.uint32), *parts])
+        self.bounds = offsets_of([len(part) for part in parts])
         self.budgets = matching.edits(self.lengths)
         self.needed = self.lengths + 1 - matching.gram * (self.budgets + 1)
+        self.cell = int(self.budgets.max(initial=0)) + 1
+        self.longest = int(self.lengths.max(initial=0))
 
-        places = ranges(np.arange(len(cut)) * matching.passage, self.lengths - matching.gram + 1)
-        hashes = self._gram_hashes(self.passages.ravel())[places]
+        places = ranges(self.bounds[:-1], np.diff(self.bounds) - matching.gram + 1)
+        hashes = self._gram_hashes(self.characters)[places]
         order = np.argsort(hashes)
         self.places, (self.hashes, self.offsets) = places[order], runs(hashes[order])
         self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
@@ -80,29 +93,30 @@ class PassageIndex:
         offsets = offsets_of([len(text) + len(gap) for text in strings])
         folded, origins = self._fold(gap.join(strings) + gap)
         matches = [{} for _ in strings]
-        for passages, diagonals in self._promising_bands(folded):
-            edits, ends = self._align(folded, passages, diagonals)
-            near = edits <= self.budgets[passages]
-            passages, edits, ends = passages[near], edits[near], ends[near]
-            lengths = self.lengths[passages]
+        for places, diagonals in self._promising_bands(folded):
+            entries = row_at(self.bounds, places)
+            edits, ends = self._align(folded, places, self.lengths[entries], diagonals)
+            near = edits <= self.budgets[entries]
+            entries, edits, ends = entries[near], edits[near], ends[near]
+            lengths = self.lengths[entries]
             first, middle, last = (
                 origins.take(ends - back, mode="clip") for back in (lengths, lengths // 2, 1)
             )
             rows = row_at(offsets, middle)
             starts = np.maximum(first - offsets[rows], 0)
             stops = np.minimum(last + 1, offsets[rows + 1] - len(gap)) - offsets[rows]
-            found = np.column_stack([rows, self.items[passages], starts, stops, edits])
+            found = np.column_stack([rows, self.items[entries], starts, stops, edits])
             for row, item, start, stop, cost in found.tolist():
                 old = matches[row].get(item, (start, stop, cost))
                 matches[row][item] = min(old[0], start), max(old[1], stop), min(old[2], cost)
         return [[(self.item_ids[item], *found) for item, found in row.items()] for row in matches]
 
-    def _passages(self, text: str) -> list[np.ndarray]:
+    def _entries(self, text: str) -> list[tuple[np.ndarray, int]]:
         folded, size = self._fold(f" {text} ")[0][1:-1], self.matching.passage
         if len(folded) < self.matching.shortest:
             return []
-        last = max(len(folded) - size, 0)
-        return [folded[at : at + size] for at in (*range(0, last, self.matching.stride), last)]
+        in_parts = [(folded, size)] if len(folded) > size else []
+        return in_parts + ([(folded, len(folded))] if len(folded) < 2 * size else [])
 
     def _fold(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The text in lower case with one space for each gap, and where each character was."""
@@ -121,8 +135,8 @@ class PassageIndex:
         return hashes
 
     def _promising_bands(self, folded: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of every band that has enough shared q-grams."""
-        size, hashes = self.matching.passage, self._gram_hashes(folded)
+        """The passage's place and first diagonal of every band that has enough shared q-grams."""
+        hashes, shift = self._gram_hashes(folded), len(self.characters) + self.cell
         positions = np.flatnonzero(self.sieve.take(hashes >> 32 - _SIEVE_BITS))
         grams = np.searchsorted(self.hashes, hashes[positions]).clip(max=len(self.hashes) - 1)
         is_known = self.hashes[grams] == hashes[positions]
@@ -131,34 +145,49 @@ class PassageIndex:
 
         for block in blocks(counts, HIT_BLOCK):
             # A block reaches on far enough to hold every band that begins in it.
-            reach = np.searchsorted(positions, positions[block.stop - 1] + size + 2 * self.cell)
-            part = slice(block.start, reach)
+            end = positions[block.stop - 1] + self.longest + 2 * self.cell
+            part = slice(block.start, np.searchsorted(positions, end))
             places = self.places[ranges(self.offsets[grams[part]], counts[part])]
-            passages, within = np.divmod(places, size)
-            shifted = np.repeat(positions[part], counts[part]) - within + size + self.cell
-            hits = np.sort(passages << 32 | shifted // self.cell)
-            cells, bounds = runs(hits)
-            cells = cells[2 * np.diff(bounds) >= self.needed[cells >> 32]]
-            bands = np.union1d(cells - 1, cells)
-            shared = np.searchsorted(hits, bands + 2) - np.searchsorted(hits, bands)
-            bands = bands[shared >= self.needed[bands >> 32]]
-            for first in range(0, len(bands), BAND_BLOCK):
-                chosen = bands[first : first + BAND_BLOCK]
-                yield chosen >> 32, ((chosen & 0xFFFFFFFF) - 1) * self.cell - size
+            cells = (np.repeat(positions[part], counts[part]) - places + shift) // self.cell
+            hits = np.sort(np.concatenate([cells << 32 | places, cells - 1 << 32 | places]))
+            firsts, sizes = self._dense_passages(hits[starts_run(hits)])
+            for some in blocks(sizes, BAND_BLOCK):
+                bands, starts = np.divmod(ranges(firsts[some], sizes[some]), 1 << 32)
+                yield starts, bands * self.cell - shift + starts
+
+    def _dense_passages(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the size of each range of passages with enough of the sorted hits.
+
+        Hits and passages are both numbers with a band in the upper half and a place in the lower.
+        """
+        ahead = hits[self.needed.min() - 1 :]
+        at = np.flatnonzero(ahead - hits[: len(ahead)] < self.longest)
+        entries = row_at(self.bounds, hits[at] & 0xFFFFFFFF)
+        enough = at + self.needed[entries] <= len(hits)
+        at, entries = at[enough], entries[enough]
+        # These passages hold both a hit and the later one that completes the count.
+        bands, lengths = hits[at] >> 32 << 32, self.lengths[entries]
+        ends = hits[at + self.needed[entries] - 1] + self.matching.gram
+        firsts = np.maximum(ends - lengths, bands + self.bounds[entries])
+        stops = np.minimum(hits[at], bands + self.bounds[entries + 1] - lengths) + 1
+        firsts, stops = firsts[firsts < stops], stops[firsts < stops]
+        firsts[1:] = np.maximum(firsts[1:], stops[:-1])
+        return firsts, stops - firsts
 
     def _align(
-        self, folded: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+        self, folded: np.ndarray, places: np.ndarray, lengths: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The fewest edits that fit each passage into its band, and where that copy ends."""
-        width, lengths = 2 * self.cell, self.lengths[passages]
-        reach = np.arange(self.matching.passage + width)[:, None] + diagonals
+        width, longest = 2 * self.cell, lengths.max(initial=0)
+        reach = np.arange(longest + width)[:, None] + diagonals
         regions = np.where(reach < 0, ord(_SEPARATOR), folded.take(reach, mode="clip"))
-        steps = np.arange(width, dtype=np.int32)[:, None]
-        costs = np.zeros((width, len(passages)), np.int32)
-        for row, characters in enumerate(self.passages[passages].T):
+        costs = np.zeros((width, len(places)), np.int32)
+        for row in range(longest):
+            characters = self.characters.take(places + row, mode="clip")
             new = costs + (regions[row : row + width] != characters)
             np.minimum(new[:-1], costs[1:] + 1, out=new[:-1])
-            new = np.minimum.accumulate(new - steps) + steps
+            for step in range(1, width):
+                np.minimum(new[step], new[step - 1] + 1, out=new[step])
             costs = np.where(row < lengths, new, costs)
         return costs.min(axis=0), diagonals + costs.argmin(axis=0) + lengths
 

@@ -21,41 +21,66 @@ def fewest_edits(item, text):
     return min(costs)
 
 
+def edits_of_copies(item, text, matching):
+    """The edits of each of the item's passages that the text holds, tried one by one."""
+    size = matching.passage
+    passages = [item[at : at + size] for at in range(len(item) - size + 1)]
+    passages += [item] * (len(item) < 2 * size)
+    distances = [(fewest_edits(passage, text), len(passage)) for passage in passages]
+    return [edits for edits, length in distances if edits <= matching.edits(length)]
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(passage=100, gram=10)])
 @pytest.mark.parametrize("alphabet", ["ab", "abcdéfgh日"])
-def test_filter_and_bands_lose_nothing(prose, monkeypatch, alphabet):
+def test_filter_and_bands_lose_nothing(prose, monkeypatch, alphabet, matching):
     def letters(count):
         return "".join(prose.choices(alphabet, k=count))
 
     monkeypatch.setattr(qgrams, "HIT_BLOCK", 64)
-    matching, items, texts = Matching(), [letters(size) for size in (30, 64, 100)], []
+    items, texts = [letters(size) for size in (30, 64, 100)], []
     for text in items * 25:
         for _ in range(prose.randint(0, len(text) // 6)):
             at = prose.randrange(len(text))
             text = text[:at] + letters(prose.randint(0, 2)) + text[at + prose.randint(0, 2) :]
         texts.append(letters(prose.randint(0, 20)) + text + letters(prose.randint(0, 20)))
-    distances = [[fewest_edits(item, text) for item in items] for text in texts]
-    expected = [
-        [(n, edits) for n, edits in enumerate(row) if edits <= matching.edits(len(items[n]))]
-        for row in distances
-    ]
+    copies = [[edits_of_copies(item, text, matching) for item in items] for text in texts]
+    expected = [[(n, min(edits)) for n, edits in enumerate(row) if edits] for row in copies]
     assert 10 < expected.count([]) < len(texts) - 10
     found = PassageIndex(range(3), items, matching).search(pa.array(texts))
     assert [sorted((item, edits) for item, _, _, edits in row) for row in found] == expected
 
 
+def test_thirteen_words_are_found_at_every_offset(prose):
+    words = prose.words(120)
+    excerpts = [" ".join(words[at : at + 13]) for at in range(len(words) - 12)]
+    texts = excerpts + [f"{prose.text(20)} {excerpt} {prose.text(20)}" for excerpt in excerpts]
+    index = PassageIndex([1, 2], [prose.text(40), " ".join(words)], Matching())
+    found = index.search(pa.array(texts))
+    assert [[match[0] for match in row] for row in found] == [[2]] * len(texts)
+
+
+def test_a_short_item_may_have_all_its_edits_in_the_middle(prose):
+    item = "".join(prose.words(40))[:75]
+    # The damaged copies are made up for the test.
+    texts = [item[:34] + "0" * edits + item[34 + edits :] for edits in (6, 7)]
+    assert PassageIndex([1], [item], Matching()).search(pa.array(texts)) == [[(1, 0, 75, 6)], []]
+
+
 def test_finds_reformatted_and_partial_quotes_across_blocks(table, corpus, prose):
     first, second, before = prose.text(60), prose.text(60), prose.text(300_000)
     benchmark = table(BENCHMARK, (1, first), (1, first), (None, second), (3, None), (4, "the end"))
-    clean = [(3, first[:60]), (4, first[60:120]), (5, "the end"), (6, None), (7, ""), (7, "")]
+    clean = [(3, first[:40]), (4, first[40:80]), (5, "the end"), (6, None), (7, ""), (7, "")]
     docs = corpus(
         f"{before} {first} the end",
         first.upper().replace(" ", " ,\n"),
         f"{prose.text(9)} {second[90:220]}",
         (None, second),
+        (8, first[:60]),
+        (9, first[60:120]),
         *clean,
     )
     found = by_id(find_contamination(docs, benchmark, index_characters=500))
-    assert {n for n, row in found.items() if row.contaminated} == {0, 1, 2, None}
+    assert {n for n, row in found.items() if row.contaminated} == {0, 1, 2, 8, 9, None}
     assert found[0].matches == [(1, len(before) + 1, len(before) + 1 + len(first), 0)]
     assert [match.item_id for match in found[2].matches] == [None] and found[6].matches == []
     assert rows(drop_contaminated(docs, benchmark, index_characters=500)) == rows(corpus(*clean))
