@@ -6,7 +6,7 @@ The scan is one projection of Spark's own functions: no Python in the tasks, no
 import json
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +15,21 @@ from pyspark.sql import functions as F
 from countinghouse.llm.licence_templates import TEMPLATES
 from countinghouse.llm.tasks import column
 
-# A text is compared whole, and cut at each of these: into paragraphs, lines and sentences.
-PASSAGE_BREAKS = (r"\n\s*\n", r"\n", r"\n|(?<=[.!?])\s")
+# A text is cut into pieces at the ends of lines and sentences. Any run of pieces is a passage.
+PIECE_BREAK = r"\n|(?<=[.!?])\s"
 
 _TEMPLATE_TYPE = "array<struct<licence: string, bigrams: array<string>, fewest: int, most: int>>"
+# A run's bigrams are those known from a template and the others. It grew if its last piece added
+# a known one.
+_RUNS_TYPE = (
+    "array<struct<first: int, last: int, known: array<string>, others: array<string>, "
+    "grew: boolean>>"
+)
+# A match's misfit is the number of bigrams in which it differs from its template, less the shared.
+_MATCHES_TYPE = (
+    "array<struct<misfit: int, negated_dice: double, licence: string, pieces: int, first: int, "
+    "template: int>>"
+)
 
 
 def scan_licences(
@@ -30,9 +41,11 @@ def scan_licences(
     """For every row, the columns in ``keep`` and the licences that its ``text`` states.
 
     ``templates`` are pairs of a licence and a wording. Case, punctuation, comment marks, spacing
-    and the spelling of "licence" are ignored. A passage matches the template with which it has the
-    highest Dice coefficient, if that is ``percent`` or more. ``licences`` lists all that match,
-    sorted. ``licence`` and ``dice`` give the closest, and a tie goes to the first name in order.
+    and the spelling of "licence" are ignored. A passage is any run of consecutive lines or
+    sentences. It matches the template with which it has the highest Dice coefficient, if that is
+    ``percent`` or more. ``licences`` lists all that match, sorted, except those that match only as
+    a part or variant of a fuller match in the same place, as BSD-2-Clause does in BSD-3-Clause.
+    ``licence`` and ``dice`` give the closest of them, and a tie goes to the first name in order.
 
     Null, empty and unlicensed texts get an empty list and nulls. Texts of any length are read
     whole, repeated rows each get their row, and a result replaces a kept column of its name.
@@ -40,17 +53,25 @@ def scan_licences(
     if not 0 < percent <= 100:
         raise ValueError(f"percent must be from 1 to 100, not {percent}")
     described = [_describe(licence, wording, percent) for licence, wording in templates]
-    known = F.from_json(F.lit(json.dumps(described)), _TEMPLATE_TYPE)
-    cues = F.from_json(F.lit(json.dumps(_cue_words(described))), "array<string>")
+    all_templates = _constant(described, _TEMPLATE_TYPE)
+    all_bigrams = _constant(sorted({pair for t in described for pair in t["bigrams"]}))
+    cues = _constant(_cue_words(described))
 
-    def has_cue(words: Column) -> Column:
-        return F.arrays_overlap(words, cues)
+    def search(known: Column) -> Column:
+        def is_possible(template: Column) -> Column:
+            shared = F.size(F.array_intersect(known, template.bigrams))
+            return (F.size(known) >= template.fewest) & (shared >= template.fewest)
 
-    text = F.col("text")
-    passages = F.concat(F.array(text), *(F.split(text, pattern) for pattern in PASSAGE_BREAKS))
-    likely = F.filter(F.transform(F.array_distinct(passages), _words), has_cue)
-    closest = F.transform(F.transform(likely, _bigrams), lambda own: _closest(own, known))
-    matches = F.array_sort(F.filter(closest, lambda match: -match.negated_dice >= percent / 100))
+        def stated(possible: Column) -> Column:
+            pieces = _pieces(F.col("text"), known)
+            matches = _once(pieces, lambda cut: _matches(cut, possible, percent))
+            return F.when(F.size(possible) > 0, _once(matches, _stated))
+
+        return _once(F.filter(all_templates, is_possible), stated)
+
+    def if_likely(words: Column) -> Column:
+        known = F.array_intersect(_pairs(words), all_bigrams)
+        return F.when(F.arrays_overlap(words, cues), _once(known, search))
 
     best = F.get("matches", 0)
     names = F.array_sort(F.array_distinct(F.col("matches").licence))
@@ -60,8 +81,8 @@ def scan_licences(
         "licences": F.coalesce(names, F.array()),
     }
     kept = F.struct(*(column(name) for name in keep if name.lower() not in results))
-    if_likely = F.when(has_cue(_words(text)), matches)
-    scanned = docs.select(kept.alias("kept"), if_likely.alias("matches"))
+    found = _once(_words(F.col("text")), if_likely)
+    scanned = docs.select(kept.alias("kept"), found.alias("matches"))
     return scanned.select("kept.*", *(value.alias(name) for name, value in results.items()))
 
 
@@ -93,24 +114,163 @@ def _cue_words(templates: list[dict]) -> list[str]:
     return sorted(cues)
 
 
+def _constant(values: list, kind: str = "array<string>") -> Column:
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _words(text: Column) -> Column:
     respelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     return F.regexp_extract_all(respelled, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _bigrams(words: Column) -> Column:
+def _pairs(words: Column) -> Column:
     count = F.size(words) - 1
     firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
-    return F.array_distinct(F.zip_with(firsts, seconds, lambda a, b: F.concat_ws(" ", a, b)))
+    return F.zip_with(firsts, seconds, lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _pieces(text: Column, known: Column) -> Column:
+    """Each piece with words as a run: ``alone``, and ``joined`` to the word before it."""
+
+    def as_run(words: Column, number: Column) -> Column:
+        def sort_out(pairs: Column) -> Column:
+            parts = F.array_intersect(pairs, known), F.array_except(pairs, known)
+            return _run(number, number, *parts, F.lit(True))
+
+        return _once(_pairs(words), sort_out)
+
+    def describe(pieces: Column) -> Column:
+        def both(words: Column, number: Column) -> Column:
+            before = F.coalesce(F.slice(F.get(pieces, number - 1), -1, 1), F.array())
+            alone, joined = as_run(words, number), as_run(F.concat(before, words), number)
+            return F.struct(alone.alias("alone"), joined.alias("joined"))
+
+        return F.transform(pieces, both)
+
+    split = F.transform(F.split(text, PIECE_BREAK), _words)
+    return _once(F.filter(split, lambda words: F.size(words) > 0), describe)
+
+
+def _run(*fields: Column) -> Column:
+    names = "first", "last", "known", "others", "grew"
+    return F.struct(*(field.alias(name) for field, name in zip(fields, names)))
+
+
+def _size(run: Column) -> Column:
+    return F.size(run.known) + F.size(run.others)
+
+
+def _matches(pieces: Column, templates: Column, percent: int) -> Column:
+    """The runs that match, best fit first, from one pass that carries along those that still could.
+
+    Spark copies an aggregate's state at every step, so the ``shared`` bigrams are added afterwards.
+    """
+
+    def is_promising(run: Column) -> Column:
+        known = F.size(run.known)
+        return run.grew & (known > 0) & (known * (200 - percent) >= _size(run) * percent)
+
+    def found(state: Column) -> Column:
+        closest = F.transform(F.filter(state.runs, is_promising), lambda r: _closest(r, templates))
+        return F.concat(state.found, F.filter(closest, lambda m: -m.negated_dice >= percent / 100))
+
+    def step(state: Column, piece: Column) -> Column:
+        runs = _extended(state.runs, piece, templates)
+        return F.struct(runs.alias("runs"), found(state).alias("found"))
+
+    def with_shared(match: Column) -> Column:
+        later = F.flatten(F.slice(pieces, match.first + 2, match.pieces - 1).joined.known)
+        known = F.concat(F.get(pieces, match.first).alone.known, later)
+        shared = F.array_intersect(known, F.get(templates, match.template).bigrams)
+        return match.withField("shared", shared)
+
+    runs, matches = F.array().cast(_RUNS_TYPE), F.array().cast(_MATCHES_TYPE)
+    start = F.struct(runs.alias("runs"), matches.alias("found"))
+    return F.transform(F.sort_array(F.aggregate(pieces, start, step, found)), with_shared)
+
+
+def _extended(runs: Column, piece: Column, templates: Column) -> Column:
+    """The runs that end with the next piece, longest first.
+
+    A run is given up once the size bound rules out a match, or when the next shorter run has the
+    same known bigrams and so is at least as close to every template from now on.
+    """
+
+    def extend(run: Column) -> Column:
+        known = F.array_union(run.known, piece.joined.known)
+        others = F.array_union(run.others, piece.joined.others)
+        grew = F.exists(piece.joined.known, lambda pair: ~F.array_contains(run.known, pair))
+        return _run(run.first, piece.joined.last, known, others, grew)
+
+    def fits(run: Column) -> Column:
+        def has_room(template: Column) -> Column:
+            spare = template.most - F.size(template.bigrams)
+            return (_size(run) <= template.most) & (F.size(run.others) <= spare)
+
+        return F.exists(templates, has_room)
+
+    def prune(longer: Column) -> Column:
+        def stays(run: Column, number: Column) -> Column:
+            is_needless = F.size(run.known).eqNullSafe(F.size(F.get(longer, number + 1).known))
+            return ~is_needless & fits(run)
+
+        return F.filter(longer, stays)
+
+    return _once(F.concat(F.transform(runs, extend), F.array(piece.alone)), prune)
+
+
+def _closest(run: Column, templates: Column) -> Column:
+    """The run's match with the closest of the templates whose size allows one."""
+
+    def compare(template: Column, number: Column) -> Column:
+        def scored(shared: Column) -> Column:
+            total = _size(run) + F.size(template.bigrams)
+            return F.struct(
+                (total - 3 * shared).alias("misfit"),
+                (-2 * shared / total).alias("negated_dice"),
+                template.licence.alias("licence"),
+                (run.last - run.first + 1).alias("pieces"),
+                run.first.alias("first"),
+                number.alias("template"),
+            )
+
+        shared = F.size(F.array_intersect(run.known, template.bigrams))
+        return F.when(_size(run).between(template.fewest, template.most), _once(shared, scored))
+
+    def ranked(match: Column) -> Column:
+        return F.struct(match.negated_dice, match.licence, match.alias("match"))
+
+    return F.array_min(F.transform(F.array_compact(F.transform(templates, compare)), ranked)).match
+
+
+def _stated(matches: Column) -> Column:
+    """The Dice coefficients and names of the licences that a text states, closest first.
+
+    Matches are taken from the best fit down. One adds no licence if it overlaps a match already
+    taken that accounts for most of its shared bigrams.
+    """
 
+    def take(taken: Column, number: Column) -> Column:
+        def explains(earlier: Column) -> Column:
+            match, other = F.get(matches, number), F.get(matches, earlier)
+            return (
+                (other.first < match.first + match.pieces)
+                & (match.first < other.first + other.pieces)
+                & (2 * F.size(F.array_intersect(other.shared, match.shared)) > F.size(match.shared))
+            )
 
-def _closest(bigrams: Column, templates: Column) -> Column:
-    """The best of the templates whose size allows a match, in a form that sorts best first."""
+        return F.when(F.exists(taken, explains), taken).otherwise(F.concat(taken, F.array(number)))
 
-    def compare(template: Column) -> Column:
-        shared = F.size(F.array_intersect(bigrams, template.bigrams))
-        dice = 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
-        return F.struct((-dice).alias("negated_dice"), template.licence.alias("licence"))
+    def closest(name: Column) -> Column:
+        own = F.filter(matches, lambda match: match.licence == name)
+        return F.struct(F.array_min(own.negated_dice).alias("negated_dice"), name.alias("licence"))
 
-    possible = F.filter(templates, lambda t: F.size(bigrams).between(t.fewest, t.most))
-    return F.array_min(F.transform(possible, compare))
+    numbers = F.transform(matches, lambda _, number: number)
+    taken = F.aggregate(numbers, F.array().cast("array<int>"), take)
+    names = F.array_distinct(F.transform(taken, lambda number: F.get(matches, number).licence))
+    return F.sort_array(F.transform(names, closest))

@@ -1,11 +1,11 @@
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
 from countinghouse.llm import queries
 from countinghouse.llm.licence_templates import TEMPLATES
-from countinghouse.llm.licences import PASSAGE_BREAKS, scan_licences
+from countinghouse.llm.licences import scan_licences
 from tests.llm.support import by_id
 from tests.support import plan_text, rows, sql_rows
 
@@ -17,15 +17,25 @@ def bigrams(text):
 
 
 def brute_force(text, templates):
-    """Every passage against every template, with no cue words and no size bounds."""
-    passages = [text, *(part for pattern in PASSAGE_BREAKS for part in re.split(pattern, text))]
-    closest = [
-        min((-2 * len(own & known) / (len(own) + len(known)), name) for name, known in templates)
-        for own in map(bigrams, passages)
-    ]
-    matches = sorted(match for match in closest if -match[0] >= 0.8)
-    best = (matches[0][1], -matches[0][0]) if matches else (None, None)
-    return (*best, sorted({name for _, name in matches}))
+    """Every run of lines and sentences against every template, with no cues and no size bounds."""
+    pieces = [piece for piece in re.split(r"\n|(?<=[.!?])\s", text) if re.search(r"[^\W_]", piece)]
+    matches, taken = [], []
+    for first, stop in combinations(range(len(pieces) + 1), 2):
+        own = bigrams(" ".join(pieces[first:stop]))
+        negated_dice, name, misfit, shared = min(
+            (-2 * len(both) / (len(own) + len(known)), name, len(own ^ known) - len(both), both)
+            for name, known in templates
+            for both in [own & known]
+        )
+        if -negated_dice >= 0.8:
+            matches.append((misfit, negated_dice, name, stop - first, first, shared))
+    for _, _, name, count, first, shared in sorted(matches):
+        place = set(range(first, first + count))
+        if not any(place & at and 2 * len(shared & its) > len(shared) for _, at, its in taken):
+            taken.append((name, place, shared))
+    names = sorted({name for name, _, _ in taken})
+    best = min((match[1:3] for match in matches if match[2] in names), default=None)
+    return (best[1], -best[0], names) if best else (None, None, [])
 
 
 def test_finds_texts_headers_and_notices(corpus, prose):
@@ -50,6 +60,50 @@ def test_finds_texts_headers_and_notices(corpus, prose):
     ]
 
 
+@pytest.mark.parametrize("licence", ["BSD-2-Clause", "BSD-3-Clause"])
+def test_a_licence_of_several_paragraphs_is_found_in_a_long_text(corpus, prose, licence):
+    spaced = re.sub(r"\n\s*(?=[123]\. |This software)", "\n\n", FULL_TEXTS[licence])
+    # The copyright holder is made up for the test.
+    header = "Copyright 2020 Somebody\nAll rights reserved.\n"
+    named = spaced.replace("the copyright holder nor", "Somebody nor")
+    texts = spaced, header + spaced, named
+    docs = corpus(*(f"{prose.text(500)}\n\n{text}\n\n{prose.text(500)}" for text in texts))
+    found = rows(scan_licences(docs))
+    assert found[0] == (0, licence, 1, [licence])
+    assert found[1] == (1, licence, 1, [licence, "LicenseRef-All-Rights-Reserved"])
+    assert (found[2][1], found[2][3]) == (licence, [licence])
+
+
+def test_wrapped_neighbouring_and_repeated_notices(corpus, prose):
+    docs = corpus(
+        f"{prose.text(50)}. This project is licensed\nunder the MIT License. {prose.text(50)}",
+        "\n".join(FULL_TEXTS["BSD-3-Clause"].split()),
+        "\n".join(FULL_TEXTS[name] for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT")),
+        FULL_TEXTS["BSD-2-Clause"].replace("This software", "All rights reserved.\nThis software"),
+        "Released under\nthe MIT License.\n" * 300,
+    )
+    assert rows(scan_licences(docs), "doc_id", "licences") == [
+        (0, ["MIT"]),
+        (1, ["BSD-3-Clause"]),
+        (2, ["BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"]),
+        (3, ["BSD-2-Clause", "LicenseRef-All-Rights-Reserved"]),
+        (4, ["MIT"]),
+    ]
+
+
+def test_runs_of_lines_equal_brute_force(corpus, prose):
+    texts = []
+    for chosen in TEMPLATES[:24] + TEMPLATES[24::6]:
+        words = prose.words(prose.randint(0, 20))
+        for _, wording in chosen, prose.choice(TEMPLATES):
+            words += f"{wording}.".split() + prose.words(prose.randint(0, 2))
+        words = prose.changed(words, prose.randint(0, len(words) // 12)).split()
+        texts.append("".join(word + prose.choice(" " * 9 + "\n") for word in words))
+    templates = [(name, bigrams(wording)) for name, wording in TEMPLATES]
+    expected = [(n, *brute_force(text, templates)) for n, text in enumerate(texts)]
+    assert rows(scan_licences(corpus(*texts))) == expected
+
+
 def test_pruning_loses_nothing_that_brute_force_finds(corpus, prose):
     texts = []
     for _, wording in TEMPLATES[:24] * 4 + TEMPLATES[24::3]:
