@@ -152,11 +152,20 @@ class Page:
         return max(self.containers, key=lambda container: container.score, default=None)
 
     def at(self, path: str) -> list[Element]:
-        """The best container with a path, or all of them if their name marks them as content."""
-        found = [container for container in self.containers if container.path == path]
-        if len(found) > 1 and not found[0].is_named_content:
-            return [max(found, key=lambda container: container.score)]
-        return found
+        """The containers with a path that make up the article, in the order in which they end.
+
+        A name that marks them as content keeps them all. Otherwise they are the best one, its
+        siblings if they share a name, and all that lie inside the page's own best container.
+        """
+        containers = self.containers
+        found = [n for n, container in enumerate(containers) if container.path == path]
+        if len(found) > 1 and not containers[found[0]].is_named_content:
+            top = max(found, key=lambda n: containers[n].score)
+            best = max(range(len(containers)), key=lambda n: containers[n].score)
+            has_name = containers[top].steps[-1] != containers[top].tag
+            frames = best, self._parent(top) if has_name else top
+            found = [n for n in found if any(self._holds(frame, n) for frame in frames)]
+        return [containers[n] for n in found]
 
     def text(self, containers: list[Element]) -> str:
         """The containers' text in page order, with all white space as single spaces."""
@@ -166,6 +175,14 @@ class Page:
             done = max(done, container.end)
         return " ".join(" ".join(parts).split())
 
+    def _holds(self, outer: int, inner: int) -> bool:
+        """Whether a container is another or lies around it, by their places in ``containers``."""
+        return self.containers[outer].containers_before <= inner <= outer
+
+    def _parent(self, inner: int) -> int:
+        later = range(inner + 1, len(self.containers))
+        return next((outer for outer in later if self._holds(outer, inner)), inner)
+
     def _read(self, html: str, unwrap: bool) -> None:
         """With ``unwrap``, a form or sidebar that holds content is taken for the page's frame."""
         self.containers: list[Element] = []

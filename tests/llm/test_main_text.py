@@ -106,6 +106,27 @@ def test_a_hosts_vote_overrules_what_one_page_suggests(table, prose, nothing_is_
     assert texts == [*articles, "second template 40", "second template 41", small_print]
 
 
+@pytest.mark.parametrize(
+    "block, sizes, other_size",
+    [
+        ("<div class=block>", (40, 40, 40), 5),
+        ("<div class=block>", (5, 200, 5), 5),
+        ("<div class=block>", (20, 20, 20), 300),
+        ("<div>", (40, 40, 40), 5),
+    ],
+)
+def test_a_split_article_stays_whole_among_single_blocks(table, prose, block, sizes, other_size):
+    def wrapped(*texts):
+        return "<div>" + "".join(f"{block}<p>{text}</p></div>" for text in texts) + "</div>"
+
+    singles, parts = [prose.text(60) for _ in range(4)], [prose.text(size) for size in sizes]
+    split = f"{wrapped(*parts)}{wrapped('stray')}<div class=low>{prose.text(other_size)}</div>"
+    sources = [*map(wrapped, singles), split]
+    pages = table(PAGES, *((n, "//site.example/", source) for n, source in enumerate(sources)))
+    texts = [text for _, text in rows(extract_main_text(pages), "page_id", "text")]
+    assert texts == [*singles, " ".join(parts)]
+
+
 def test_odd_rows(table, prose):
     long = prose.text(400_000)
     pages = [(None, None, "<p>a"), (1, "//h", None), (2, "junk", ""), (3, "//h", f"<p>{long}")]
