@@ -67,6 +67,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def count_rows(copies: str | None = None) -> Column:
+    """Aggregate: the number of rows, each counted as often as its column ``copies`` says."""
+    return F.count("*") if copies is None else sum_or_zero(copies)
+
+
 def bit(position: Column) -> Column:
     """A bigint with only the bit from 0 to 63 set. Aggregating with ``bit_or`` gives a set."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)

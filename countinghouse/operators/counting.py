@@ -1,4 +1,4 @@
-"""Counts that show a zero rather than leaving a row out."""
+"""Counts that show a zero rather than leaving a row out, and counts that share one pass."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.sources.scratch import materialize
+
 
 def count_by_label(parts: Sequence[DataFrame], labels: Sequence[str]) -> DataFrame:
     """How often each of the labels occurs in the one-column parts: ``label`` and ``count``."""
@@ -13,3 +15,15 @@ def count_by_label(parts: Sequence[DataFrame], labels: Sequence[str]) -> DataFra
     zeros = one_row.select(F.explode(F.lit(list(labels))).alias("label"), F.lit(0).alias("count"))
     ones = reduce(DataFrame.union, parts).withColumn("count", F.lit(1))
     return zeros.union(ones).groupBy("label").agg(F.sum("count").alias("count"))
+
+
+def value_counts(rows: DataFrame) -> dict[str, DataFrame]:
+    """For each column, its distinct values, null included, with the ``count`` of each.
+
+    The rows are read once, now, and all the tables read the stored counts.
+    """
+    names = rows.columns
+    marks = [(F.grouping(name) == 0).alias(f"_by_{name}") for name in names]
+    each_alone = rows.groupingSets([[name] for name in names], *names)
+    counts = materialize(each_alone.agg(F.count("*").alias("count"), *marks), "value-counts")
+    return {name: counts.where(F.col(f"_by_{name}")).select(name, "count") for name in names}

@@ -18,7 +18,7 @@ from countinghouse.functions.numbers import (
 from countinghouse.functions.text import number_parts, starts_with_nonzero
 from countinghouse.operators.joins import lookup_join
 from countinghouse.pizza.cleaning import uncancelled
-from countinghouse.pizza.orders import summarize_orders
+from countinghouse.pizza.orders import summarize_orders, with_reports
 
 
 def wait_minutes() -> Column:
@@ -144,10 +144,10 @@ def speed_trend(dispatch: DataFrame) -> DataFrame:
     )
 
 
-def prep_time_by_size(orders: DataFrame, dispatch: DataFrame) -> DataFrame:
-    """The mean wait of the summarised orders that were reported, for each number of pizzas."""
+def prep_time_by_size(orders: DataFrame) -> DataFrame:
+    """From :func:`with_reports`, the mean wait of reported orders for each number of pizzas."""
     return (
-        _order_waits(orders, dispatch)
+        _order_waits(orders)
         .groupBy(F.col("line_count").alias("pizza_order_count"))
         .agg(rounded_mean("wait", 2).alias("avg_prep_time"))
     )
@@ -158,10 +158,10 @@ def prep_time_fit(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
 
     The line is null unless sizes vary, and the correlation unless waits vary too.
     """
-    timed = _order_waits(summarize_orders(lines), dispatch).dropna()
+    timed = _order_waits(with_reports(summarize_orders(lines), dispatch)).dropna()
     fitted = timed.agg(F.count("*"), *least_squares(F.col("wait"), F.col("line_count")))
     return fitted.toDF("order_count", "slope", "intercept", "correlation")
 
 
-def _order_waits(orders: DataFrame, dispatch: DataFrame) -> DataFrame:
-    return orders.join(dispatch, "order_id").select("line_count", wait_minutes().alias("wait"))
+def _order_waits(orders: DataFrame) -> DataFrame:
+    return orders.where("reported").select("line_count", wait_minutes().alias("wait"))

@@ -1,12 +1,13 @@
 """How much of each topping is asked for and used.
 
 Lines are counted per distinct text first, so each list is parsed once however often it occurs.
+If they have been counted already, ``copies`` names the column of counts.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.functions.numbers import sum_or_zero
+from countinghouse.functions.numbers import count_rows, sum_or_zero
 from countinghouse.functions.text import id_list, leading_id
 from countinghouse.operators.joins import fan_out_join, lookup_join
 from countinghouse.pizza.cleaning import VARIANT, uncancelled
@@ -14,14 +15,14 @@ from countinghouse.pizza.menu import recipe_toppings
 from countinghouse.sources.scratch import materialize
 
 
-def top_extra(lines: DataFrame, toppings: DataFrame) -> DataFrame:
+def top_extra(lines: DataFrame, toppings: DataFrame, copies: str | None = None) -> DataFrame:
     """The topping added most often, cancelled orders included. Ties go to the first name."""
-    return _most_listed(lines, "extras", toppings)
+    return _most_listed(lines, "extras", toppings, copies)
 
 
-def top_exclusion(lines: DataFrame, toppings: DataFrame) -> DataFrame:
+def top_exclusion(lines: DataFrame, toppings: DataFrame, copies: str | None = None) -> DataFrame:
     """The topping left off most often, cancelled orders included. Ties go to the first name."""
-    return _most_listed(lines, "exclusions", toppings)
+    return _most_listed(lines, "exclusions", toppings, copies)
 
 
 def portions_used(
@@ -91,10 +92,12 @@ def usage_by_list(
     )
 
 
-def _most_listed(lines: DataFrame, column: str, toppings: DataFrame) -> DataFrame:
+def _most_listed(
+    lines: DataFrame, column: str, toppings: DataFrame, copies: str | None
+) -> DataFrame:
     return (
         lines.groupBy(column)
-        .count()
+        .agg(count_rows(copies).alias("count"))
         .select(F.explode(id_list(column)).alias("topping_id"), "count")
         .groupBy("topping_id")
         .agg(F.sum("count").alias("purchase_count"))

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countinghouse.functions.dates import weekday_name
-from countinghouse.functions.numbers import percent, sum_or_zero
+from countinghouse.functions.numbers import count_rows, percent, sum_or_zero
 from countinghouse.functions.text import starts_with_nonzero
 from countinghouse.operators.joins import lookup_join
-from countinghouse.pizza.cleaning import LISTS, uncancelled
+from countinghouse.pizza.cleaning import LISTS
 from countinghouse.pizza.menu import MEAT_PIZZA, VEGETARIAN_PIZZA
 
 
@@ -25,6 +25,16 @@ def summarize_orders(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_reports(orders: DataFrame, dispatch: DataFrame) -> DataFrame:
+    """The summarised orders with their dispatch reports, and ``reported`` if they have one.
+
+    An order that was reported twice has two rows, and ``repeated`` marks the second.
+    """
+    number = F.row_number().over(Window.partitionBy("order_id").orderBy("pickup_time"))
+    reports = dispatch.withColumns({"reported": F.lit(True), "repeated": number > 1})
+    return orders.join(reports, "order_id", "left").fillna(False, "repeated")
+
+
 def order_totals(orders: DataFrame) -> DataFrame:
     """From :func:`summarize_orders`, the number of pizzas and of orders, cancelled ones too."""
     return orders.agg(
@@ -51,18 +61,17 @@ def types_by_customer(lines: DataFrame) -> DataFrame:
     )
 
 
-def largest_order(orders: DataFrame, dispatch: DataFrame) -> DataFrame:
+def largest_order(orders: DataFrame) -> DataFrame:
     """The order with the most pizzas, among ``all`` orders and among the ``uncancelled``.
 
-    ``orders`` comes from :func:`summarize_orders`. Ties go to the smallest order id.
+    ``orders`` comes from :func:`with_reports`. Ties go to the smallest order id.
     """
-    standing = uncancelled(dispatch).select("order_id", F.lit(True).alias("stands"))
+    stands = F.col("reported") & F.col("cancellation").isNull()
     by_size = F.struct((-F.col("line_count")).alias("minus_lines"), "order_id", "customer_id")
     return (
-        orders.join(standing, "order_id", "left")
-        .agg(
+        orders.agg(
             F.min(by_size).alias("all"),
-            F.min(F.when(F.col("stands"), by_size)).alias("uncancelled"),
+            F.min(F.when(stands, by_size)).alias("uncancelled"),
         )
         .unpivot([], ["all", "uncancelled"], "scope", "largest")
         .where(F.col("largest").isNotNull())
@@ -104,26 +113,29 @@ def both_changes(counts: DataFrame) -> DataFrame:
     return counts.select("customer_id", "pizza_count_w_exclusions_extras")
 
 
-def hourly_volume(lines: DataFrame) -> DataFrame:
-    """Pizzas ordered in each hour of the day, and each hour's percentage of all."""
+def hourly_volume(lines: DataFrame, copies: str | None = None) -> DataFrame:
+    """Pizzas ordered in each hour of the day, and each hour's percentage of all.
+
+    If the lines have been counted already, ``copies`` names the column of counts.
+    """
     hour = F.hour("order_time").cast("bigint").alias("hour_of_day")
-    return _volume_by(lines, hour).orderBy("hour_of_day")
+    return _volume_by(lines, hour, copies).orderBy("hour_of_day")
 
 
-def weekday_volume(lines: DataFrame) -> DataFrame:
-    """Pizzas ordered on each day of the week, and each day's percentage of all."""
+def weekday_volume(lines: DataFrame, copies: str | None = None) -> DataFrame:
+    """As :func:`hourly_volume`, for each day of the week."""
     return (
-        _volume_by(lines, F.dayofweek("order_time").alias("day_of_week"))
+        _volume_by(lines, F.dayofweek("order_time").alias("day_of_week"), copies)
         .withColumn("day_of_week", weekday_name(F.col("day_of_week")))
         .orderBy(F.desc("day_of_week"))
     )
 
 
-def _volume_by(lines: DataFrame, period: Column) -> DataFrame:
+def _volume_by(lines: DataFrame, period: Column, copies: str | None) -> DataFrame:
     # The window sees one row per hour or weekday, plus one for lines without a time.
     all_lines = F.sum("pizza_count").over(Window.partitionBy())
     return (
         lines.groupBy(period)
-        .agg(F.count("*").alias("pizza_count"))
+        .agg(count_rows(copies).alias("pizza_count"))
         .withColumn("volume_of_pizzas_ordered", percent(F.col("pizza_count"), all_lines, 2))
     )

@@ -81,7 +81,8 @@ def types_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order with the most pizzas, with and without cancelled orders."""
-    return orders.largest_order(_orders(spark, data_dir), *_cleaned(spark, data_dir, RUNNER_ORDERS))
+    standing = cleaning.uncancelled(*_cleaned(spark, data_dir, RUNNER_ORDERS))
+    return orders.largest_order(orders.with_reports(_orders(spark, data_dir), standing))
 
 
 def changes_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def demand_forecast(
 def prep_time_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long orders of each size take to prepare."""
     (dispatch,) = _cleaned(spark, data_dir, RUNNER_ORDERS)
-    return delivery.prep_time_by_size(_orders(spark, data_dir), dispatch)
+    return delivery.prep_time_by_size(orders.with_reports(_orders(spark, data_dir), dispatch))
 
 
 def prep_time_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +275,8 @@ def store_delivery_report(
     """Store one row for every rated delivery."""
     dispatch, submitted = _cleaned(spark, data_dir, RUNNER_ORDERS, RUNNER_RATING)
     accepted = ratings.accepted_ratings(submitted)
-    report = ratings.delivery_report(_orders(spark, data_dir), dispatch, accepted)
+    whole = orders.with_reports(_orders(spark, data_dir), dispatch)
+    report = ratings.delivery_report(whole, accepted)
     return open_store(spark, output_dir, BUSINESS).replace(ratings.DELIVERY_REPORT_TABLE, report)
 
 

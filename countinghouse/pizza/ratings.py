@@ -66,11 +66,11 @@ def order_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("order_id").agg(F.min("rating").alias("rating"))
 
 
-def delivery_report(orders: DataFrame, dispatch: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Each summarised order that was reported and rated: who, when, how fast and how large."""
+def delivery_report(orders: DataFrame, ratings: DataFrame) -> DataFrame:
+    """From ``with_reports``, each reported and rated order: who, when, how fast and how large."""
     return (
-        orders.join(order_ratings(ratings), "order_id")
-        .join(dispatch, "order_id")
+        orders.where("reported")
+        .join(order_ratings(ratings), "order_id")
         .select(
             "customer_id",
             "order_id",

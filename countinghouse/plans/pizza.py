@@ -3,7 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from countinghouse.functions.dates import hour_start
+from countinghouse.operators.counting import value_counts
 from countinghouse.operators.skew import sharing_hot_keys
 from countinghouse.pizza import (
     BUSINESS,
@@ -57,6 +60,7 @@ def pizza_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
         lambda: store.replace_all(_runner_answers(lines, dispatch, feed, runners)),
         lambda: store.replace_all(_ingredient_answers(lines, dispatch, recipes, toppings)),
         lambda: store.replace_all(_money_answers(lines, dispatch, recipes)),
+        lambda: store.replace_all(_popularity_answers(lines, toppings)),
     ]
     with sharing_hot_keys(spark):
         for section in run_concurrently(spark, sections):
@@ -67,12 +71,12 @@ def pizza_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def _whole_order_answers(lines: DataFrame, dispatch: DataFrame, accepted: DataFrame) -> Answers:
-    whole = materialize(orders.summarize_orders(lines), "orders")
+    whole = materialize(orders.with_reports(orders.summarize_orders(lines), dispatch), "orders")
     return {
-        "pizza_order_totals": lambda: orders.order_totals(whole),
-        "pizza_largest_order": lambda: orders.largest_order(whole, dispatch),
-        "pizza_prep_time_by_size": lambda: delivery.prep_time_by_size(whole, dispatch),
-        ratings.DELIVERY_REPORT_TABLE: lambda: ratings.delivery_report(whole, dispatch, accepted),
+        "pizza_order_totals": lambda: orders.order_totals(whole.where(~F.col("repeated"))),
+        "pizza_largest_order": lambda: orders.largest_order(whole),
+        "pizza_prep_time_by_size": lambda: delivery.prep_time_by_size(whole),
+        ratings.DELIVERY_REPORT_TABLE: lambda: ratings.delivery_report(whole, accepted),
     }
 
 
@@ -85,8 +89,17 @@ def _order_answers(
         "pizza_types_by_customer": lambda: orders.types_by_customer(lines),
         "pizza_changes_by_customer": lambda: orders.changes_by_customer(changes),
         "pizza_both_changes": lambda: orders.both_changes(changes),
-        "pizza_hourly_volume": lambda: orders.hourly_volume(lines),
-        "pizza_weekday_volume": lambda: orders.weekday_volume(lines),
+    }
+
+
+def _popularity_answers(lines: DataFrame, toppings: DataFrame) -> Answers:
+    hour = hour_start(F.col("order_time")).alias("order_time")
+    hours, extras, exclusions = value_counts(lines.select(hour, "extras", "exclusions")).values()
+    return {
+        "pizza_hourly_volume": lambda: orders.hourly_volume(hours, "count"),
+        "pizza_weekday_volume": lambda: orders.weekday_volume(hours, "count"),
+        "pizza_top_extra": lambda: ingredients.top_extra(extras, toppings, "count"),
+        "pizza_top_exclusion": lambda: ingredients.top_exclusion(exclusions, toppings, "count"),
     }
 
 
@@ -113,8 +126,6 @@ def _ingredient_answers(
         "pizza_ingredient_lists": lambda: tickets.ingredient_summaries(lines, *kitchen),
         "pizza_ingredient_usage": lambda: ingredients.usage_by_list(lines, dispatch, *kitchen),
         "pizza_order_labels": lambda: tickets.order_labels(lines, *kitchen),
-        "pizza_top_extra": lambda: ingredients.top_extra(lines, toppings),
-        "pizza_top_exclusion": lambda: ingredients.top_exclusion(lines, toppings),
     }
 
 

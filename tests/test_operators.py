@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from countinghouse.functions.dates import OPEN_END
-from countinghouse.operators import histories, intervals, joins, markov, ranking, skew
+from countinghouse.operators import counting, histories, intervals, joins, markov, ranking, skew
 from tests.support import day, plan_text, rows, settings
 
 
@@ -209,3 +209,11 @@ def test_loosely_joined_groups_settle_in_few_steps(table, monkeypatch):
 
 def _day(number: int) -> datetime.date:
     return day("2020-01-01") + datetime.timedelta(number)
+
+
+@pytest.mark.parametrize("content", [[], [("a", None), ("a", None), (None, "a"), ("", None)]])
+def test_value_counts_keep_the_nulls_of_each_column_apart(table, content):
+    pairs = table("one string, other string", *content)
+    counts = counting.value_counts(pairs)
+    for name in pairs.columns:
+        assert rows(counts[name]) == rows(pairs.groupBy(name).count())

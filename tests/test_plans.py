@@ -1,6 +1,7 @@
 """What the physical plans must and must not contain for the queries to scale."""
 
 import re
+from threading import Lock
 from unittest import mock
 
 import pytest
@@ -11,6 +12,7 @@ from countinghouse.diner import queries as diner
 from countinghouse.operators import skew
 from countinghouse.operators.joins import BROADCAST_SETTING
 from countinghouse.pizza import queries as pizza
+from countinghouse.pizza.cleaning import DISPATCH_TABLE, LINES_TABLE
 from countinghouse.plans.pizza import pizza_report
 from countinghouse.subscriptions import queries as subs
 from tests.support import plan_text, query_name, settings
@@ -22,10 +24,11 @@ ALL_QUERIES = [query for business in BUSINESSES.values() for query in business.q
 def written_plans(spark, monkeypatch):
     """The plans of the tables that are written along the way, as they accumulate."""
     frame_class, plans = type(spark.range(0)), []
-    writer = frame_class.write.fget
+    writer, one_at_a_time = frame_class.write.fget, Lock()
 
     def recording_writer(frame):
-        plans.append(plan_text(frame))
+        with one_at_a_time:
+            plans.append(plan_text(frame))
         return writer(frame)
 
     monkeypatch.setattr(frame_class, "write", property(recording_writer))
@@ -87,6 +90,14 @@ def test_the_delivery_report_seeks_its_hot_orders_once(spark, hot_dir):
     assert [call.args[1] for call in search.call_args_list].count(["order_id"]) == 1
 
 
+def test_the_delivery_report_shares_its_passes_over_the_feeds(spark, odd_dir, written_plans):
+    whole_paths = {"spark.sql.maxMetadataStringLength": "1000"}
+    with settings(spark, whole_paths), mock.patch.object(skew, "_search", return_value=None):
+        pizza_report(spark, odd_dir)
+    plans = "".join(written_plans)
+    assert (plans.count(f"/{LINES_TABLE}/"), plans.count(f"/{DISPATCH_TABLE}/")) == (12, 8)
+
+
 @pytest.mark.parametrize("query", [bank.txn_by_node, pizza.usage_by_list], ids=query_name)
 def test_a_side_that_was_multiplied_is_shuffled_however_small_its_files(spark, sample_dir, query):
     last_join = re.search(r"\w+Join", plan_text(query(spark, sample_dir)))

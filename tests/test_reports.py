@@ -14,6 +14,7 @@ from countinghouse.plans.subscriptions import subscription_report
 from countinghouse.sources import schemas
 from countinghouse.sources.inputs import SchemaError, read_table
 from countinghouse.sources.store import open_store
+from tests.odd_tables import odd_tables
 from tests.support import Stopped, assert_matches_sql, stopping_at, write_tables
 
 REPORTS = {
@@ -52,6 +53,17 @@ def test_the_shared_history_serves_every_answer_with_hot_keys_too(spark, hot_dir
         assert_matches_sql(open_store(spark, tmp_path, "diner").read(name), hot_dir, statement)
 
 
+def test_an_order_reported_twice_is_still_one_order(spark, tmp_path):
+    tables = odd_tables(seed=1)
+    tables[schemas.RUNNER_ORDERS] = tables[schemas.RUNNER_ORDERS] * 2
+    data_dir = write_tables(tmp_path / "in", tables)
+    pizza_report(spark, data_dir, tmp_path)
+    store = open_store(spark, tmp_path, "pizza")
+    for answer in "order_totals", "largest_order", "prep_time_by_size", "delivery_report":
+        name = f"pizza_{answer}"
+        assert_matches_sql(store.read(name), data_dir, sql.PIZZA_TABLES[name])
+
+
 def test_the_subscription_report_can_be_run_for_another_year(spark, odd_dir, tmp_path):
     subscription_report(spark, odd_dir, tmp_path, year=2021, customer_ids=[2])
     store = open_store(spark, tmp_path, "subscriptions")
