@@ -183,13 +183,16 @@ def _count_bigrams(examples: DataFrame, vocabulary: pa.Array) -> DataFrame:
             by_class = np.bincount(cells, minlength=2 * len(keys.dictionary)).reshape(-1, 2).T
             yield pa.record_batch([keys.dictionary, *by_class], names=["key", *CLASSES])
 
+    # The key is split only after the sums, which keeps a column out of the shuffle.
     return (
         map_batches(examples, count, "key long, ordinary long, toxic long")
-        .groupBy(
+        .groupBy("key")
+        .agg(*(F.sum(name).alias(name) for name in CLASSES))
+        .select(
             F.shiftright("key", 32).alias("previous"),
             F.col("key").bitwiseAND(0xFFFFFFFF).alias("token"),
+            *CLASSES,
         )
-        .agg(*(F.sum(name).alias(name) for name in CLASSES))
     )
 
 

@@ -1,15 +1,17 @@
+import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from countinghouse.llm import queries
+from countinghouse.llm import queries, toxicity
 from countinghouse.llm.tables import DOCUMENTS, LABELS
 from countinghouse.llm.toxicity import drop_toxic, fit_toxicity, labelled_examples, score_toxicity
 from countinghouse.sources.inputs import local_table
 from tests.llm.support import Prose, by_id
-from tests.support import rows, sql_rows, write_tables
+from tests.support import plan_text, rows, sql_rows, write_tables
 
 # These insults are made up for the test. Each word of the phrase is harmless alone.
 INSULT, INSULT_STEM, PHRASE = "snarfle", "grobn", "go boil"
@@ -74,6 +76,24 @@ def test_nothing_is_rejected_without_toxic_examples(table, corpus, examples):
     assert drop_toxic(corpus(INSULT, "only one class", None), untaught).count() == 3
 
 
+def test_bigrams_are_shuffled_under_one_key_and_count_once_per_text(table):
+    odd = [("", True), (None, False), ("12 !", True)]
+    texts = [("a b a b", False), ("a b a b", False), ("a b", True), ("b rare", True), *odd]
+    names = ["<start>", "<unknown>", "a", "b"]
+    counts = toxicity._count_bigrams(table("text string, toxic boolean", *texts), pa.array(names))
+
+    (shuffled_by,) = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan_text(counts))
+    assert shuffled_by.count("#") == 1
+    found = rows(counts, "previous", "token", "ordinary", "toxic")
+    assert [(names[previous], names[token], *by_class) for previous, token, *by_class in found] == [
+        ("<start>", "a", 2, 1),
+        ("<start>", "b", 0, 1),
+        ("a", "b", 2, 1),
+        ("b", "<unknown>", 0, 1),
+        ("b", "a", 2, 0),
+    ]
+
+
 def test_examples_are_bounded_and_toxic_wins_a_conflict(table, corpus):
     labels = table("doc_id long, toxic int", (0, 0), (0, 1), (1, 0), (1, 0), (2, None), (None, 1))
     assert rows(labelled_examples(corpus("a", "b", "c"), labels)) == [("a", 1), ("b", 0)]
