diner_favourite_item: shuffle ids instead of product names

Symptom: Finding each customer's favourite items shuffled 51 MB for about 8 MB of sales.
Evidence: The count wrote 33 MB and the ranking 18 MB, and every row of both carried the product's full name.
Fix: Count and rank by the smallest product id with each name, and look the names up for the winners only. A menu that is too large to broadcast, or that repeats an id, keeps the old plan.
Effect: at 1 GB of input CPU 289 -> 272 s, shuffle 0.55 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 958 -> 890 s, shuffle 3.49 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 242 -> 223 s, shuffle 0.48 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -40,7 +40,7 @@ def top_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def favourite_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer buys most."""
-    return spending.favourite_item(_items(spark, data_dir))
+    return spending.favourite_item(_items(spark, data_dir), read_table(spark, data_dir, MENU))
 
 
 def first_member_item(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """What customers spend, how often they come, and what they like."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from countinghouse.operators.joins import broadcast_limit, lookup_join
 from countinghouse.operators.ranking import top_per_group
 from countinghouse.operators.skew import drop_hot_repeats
+from countinghouse.sources.filesystem import input_bytes
 
 
 def total_spend(items: DataFrame) -> DataFrame:
@@ -40,11 +42,28 @@ def top_item(items: DataFrame) -> DataFrame:
     )
 
 
-def favourite_item(items: DataFrame) -> DataFrame:
-    """The menu items that each customer bought most often, with all ties."""
-    times_bought = (
-        items.where("on_menu")
-        .groupBy("customer_id", "product_name")
-        .agg(F.count("*").alias("num_orders"))
-    )
+def favourite_item(items: DataFrame, menu: DataFrame | None = None) -> DataFrame:
+    """The menu items that each customer bought most often, with all ties.
+
+    Products that share a name count together. Giving the items' ``menu`` changes no result, but
+    if it can be broadcast, the smallest id with each name is shuffled in place of the name.
+    """
+    bought = items.where("on_menu")
+    if menu is None or not _is_small_with_unique_ids(menu):
+        return _most_bought(bought, "product_name")
+    name_id = F.min("product_id").over(Window.partitionBy("product_name")).alias("name_id")
+    name_ids = menu.coalesce(1).select("product_id", name_id)
+    favourites = _most_bought(lookup_join(bought, name_ids, ["product_id"]), "name_id")
+    named = lookup_join(favourites, menu.withColumnRenamed("product_id", "name_id"), ["name_id"])
+    return named.select("customer_id", "product_name", "num_orders")
+
+
+def _most_bought(items: DataFrame, product: str) -> DataFrame:
+    times_bought = items.groupBy("customer_id", product).agg(F.count("*").alias("num_orders"))
     return top_per_group(times_bought, ["customer_id"], F.desc("num_orders"))
+
+
+def _is_small_with_unique_ids(menu: DataFrame) -> bool:
+    if input_bytes(menu) > broadcast_limit(menu.sparkSession):
+        return False
+    return menu.coalesce(1).groupBy("product_id").count().where(F.col("count") > 1).isEmpty()

@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 
 from countinghouse.diner import loyalty, membership, profiles, spending
-from countinghouse.diner.purchases import purchase_history
+from countinghouse.diner.purchases import itemise, purchase_history
 from countinghouse.sources.schemas import DINER_SALES, MEMBERS, MENU
 from tests.support import AS_IF_LARGE, day, rows, settings
 
@@ -37,6 +37,25 @@ def test_items_of_one_day_tie_for_first_and_for_favourite(history):
     assert rows(spending.top_item(bought)) == [("ramen", 1)]
 
 
+@pytest.mark.parametrize(
+    ("also_listed", "favourites"),
+    [
+        ([], [(None, "ramen", 1), (None, "sushi", 1), ("A", "sushi", 3)]),
+        ([(RAMEN, "ramen", 10)], [(None, "ramen", 2), ("A", "ramen", 4)]),
+        ([(RAMEN, "sushi", 10)], [(None, "sushi", 2), ("A", "sushi", 5)]),
+    ],
+)
+def test_favourites_go_by_name_whatever_the_ids(table, also_listed, favourites):
+    odd = [(4, "sushi", 9), (5, None, 1), (None, "ramen", 1), *also_listed]
+    menu = table(MENU, (SUSHI, "sushi", 7), (RAMEN, "ramen", 10), *odd)
+    baskets = {"A": [SUSHI, 4, 4, RAMEN, RAMEN], None: [4, RAMEN], "B": [5, OFF_MENU, None]}
+    sales = [(card, None, item) for card, basket in baskets.items() for item in basket]
+    items = itemise(table(DINER_SALES, *sales), menu)
+    assert rows(spending.favourite_item(items)) == favourites
+    assert rows(spending.favourite_item(items, menu)) == favourites
+    assert spending.favourite_item(items.limit(0), menu).isEmpty()
+
+
 def test_spend_is_unknown_when_nothing_has_a_price(history):
     bought = history(("A", on(0), UNPRICED), (None, None, RAMEN), (None, None, RAMEN))
     assert rows(spending.total_spend(bought)) == [(None, 20), ("A", None)]

@@ -72,6 +72,19 @@ def test_hot_keys_add_one_shuffle_of_their_own_rows(spark, hot_dir, query):
     assert plan_text(query(spark, hot_dir)).count("Exchange hashpartitioning") == 2
 
 
+def test_favourites_are_counted_without_their_names(spark, sample_dir):
+    plan = plan_text(diner.favourite_item(spark, sample_dir))
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert len(shuffled_by) == 2 and "product_name" not in "".join(shuffled_by)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_favourites_join_a_large_menu_once_and_do_not_broadcast_it(spark, sample_dir):
+    with mock.patch.object(skew, "_search", return_value=None):
+        plan = plan_text(diner.favourite_item(spark, sample_dir))
+    assert re.findall(r"\w+Join", plan) == ["SortMergeJoin"]
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [(pizza.order_labels, 0), (pizza.ingredient_lists, 0), (pizza.ingredient_summaries, 1)],
